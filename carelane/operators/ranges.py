@@ -1,0 +1,42 @@
+"""Lookup of text codes in prioritised, overlapping ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from carelane.operators.ranking import first_per_key
+
+
+def range_lookup(
+    codes: DataFrame,
+    ranges: DataFrame,
+    *,
+    code: str,
+    low: str,
+    high: str,
+    precedence: Sequence[str],
+) -> DataFrame:
+    """One row per distinct code that lies in a range, with the columns of the winning range.
+
+    Both ends are included, and the least ``precedence`` wins, nulls last. Each range is filed
+    under every initial letter that it spans, which turns the lookup into an equi-join.
+    """
+    initials = F.explode(F.sequence(_initial(low), _initial(high)))
+    filed = ranges.withColumn("_initial", initials)
+    matches = (
+        codes.select(code)
+        .distinct()
+        .withColumn("_initial", _initial(code))
+        .join(filed, "_initial")
+        .where(f"`{code}` between `{low}` and `{high}`")
+        .drop("_initial")
+    )
+    return first_per_key(matches, [code], precedence)
+
+
+def _initial(text: str) -> Column:
+    """The first code point, with everything beyond ASCII lumped together."""
+    return F.least(F.ascii(text), F.lit(128))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from carelane.forecasts import risk_model
 from carelane.functions.rules import band
 from carelane.functions.times import elapsed_days, wall_clock
-from carelane.operators.hot_keys import HotKeys, find_hot_keys
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.timeline import running_join
-from carelane.plans.rt_episodes import Link, link_keys, linked_episodes
+from carelane.plans.rt_episodes import Link, linked_episodes
 from carelane.plans.rt_events import EPISODE_KEY
 from carelane.sources.tables import Tables
 from carelane.standards import RT_REFERRAL_STANDARD_DAYS
@@ -23,7 +23,7 @@ FEATURES = ("kind", "has_nhs_number", "has_diagnosis", "last_referred")
 _FOLLOW_UP = timedelta(RT_REFERRAL_STANDARD_DAYS + 1)
 
 
-def referral_features(staged: DataFrame, hot: HotKeys) -> DataFrame:
+def referral_features(staged: DataFrame) -> DataFrame:
     """What is known of each identified referral on the day that it is made."""
     dated = staged.dropna(subset=EPISODE_KEY)
     referrals = dated.groupBy(*EPISODE_KEY).agg(
@@ -41,7 +41,7 @@ def referral_features(staged: DataFrame, hot: HotKeys) -> DataFrame:
         extreme=F.max,
         value="rt_referral_date",
         name="previous_referral",
-        hot=hot,
+        hot=find_hot_keys(KeyColumn(staged, "r_number")),
     )
     gap = elapsed_days("previous_referral", "rt_referral_date")
     recency = band(gap, {"this month": 30, "this quarter": 90}, "long ago or never")
@@ -50,10 +50,9 @@ def referral_features(staged: DataFrame, hot: HotKeys) -> DataFrame:
 
 def breach_probabilities(tables: Tables, train_before: datetime, model_dir: str) -> DataFrame:
     """Train on the referrals before a time, and score those made once all these had played out."""
-    hot = find_hot_keys(*link_keys(tables, Link.TREATMENT))
-    features = referral_features(tables["rt_referral"], hot)
+    features = referral_features(tables["rt_referral"])
     wait = elapsed_days("rt_referral_date", "first_completed_treat_date")
-    outcomes = linked_episodes(tables, Link.TREATMENT, hot).select(
+    outcomes = linked_episodes(tables, Link.TREATMENT).select(
         *EPISODE_KEY, (wait.isNull() | (wait > RT_REFERRAL_STANDARD_DAYS)).alias("breached")
     )
     referred = F.col("rt_referral_date")

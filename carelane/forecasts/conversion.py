@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelane.forecasts import risk_model
 from carelane.functions.text import strip
 from carelane.functions.times import add_days, wall_clock
-from carelane.operators.hot_keys import find_hot_keys
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.timeline import asof_join
 from carelane.plans import oncology
 
@@ -47,7 +47,7 @@ def conversion_probabilities(
         right_time="rt_referral_date",
         direction="forward",
         payload=["rt_referral_date"],
-        hot=find_hot_keys((rt_referrals, "r_number")),
+        hot=find_hot_keys(KeyColumn(rt_referrals, "r_number")),
     )
     soon = F.col("rt_referral_date") <= add_days(referred, CONVERSION_DAYS)
     examples = followed_up.withColumn("converted", F.isnotnull("rt_referral_date") & soon)

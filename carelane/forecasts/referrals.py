@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelane.functions.times import calendar_days
 from carelane.plans.rt_events import EPISODE_KEY
 
 _LEVEL_WEEKS = 12
@@ -24,7 +25,7 @@ def weekly_forecast(staged: DataFrame, first_monday: date, weeks: int) -> DataFr
         staged.dropna(subset=EPISODE_KEY)
         .groupBy(*EPISODE_KEY)
         .agg(F.expr("min(activity_name) as activity_name"))
-        .withColumn("week", F.expr(f"floor(datediff(date(rt_referral_date), '{first_monday}') / 7)"))
+        .withColumn("week", F.floor(calendar_days(F.lit(first_monday), "rt_referral_date") / 7))
         .groupBy("activity_name", "week")
         .count()
     )
@@ -32,7 +33,7 @@ def weekly_forecast(staged: DataFrame, first_monday: date, weeks: int) -> DataFr
     spread = sum((week - trend_centre) ** 2 for week in range(-_TREND_WEEKS, 0))
     week, count = F.col("week"), F.col("count")
 
-    def total(first_week: int, last_week: int, value):
+    def total(first_week: int, last_week: int, value: Column) -> Column:
         return F.sum(F.when(week.between(first_week, last_week), value).otherwise(0))
 
     fitted = per_week.groupBy("activity_name").agg(

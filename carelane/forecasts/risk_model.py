@@ -16,7 +16,7 @@ from carelane.session import materialize
 
 # The precision of the normal prior on each coefficient: rare values stay near the overall rate.
 _PRIOR_PRECISION = 2.0
-_HASH_BUCKETS = 1 << 14
+_BUCKETS = 1 << 14
 
 
 def train(examples: DataFrame, features: Sequence[str], outcome: str, model_dir: str) -> None:
@@ -31,7 +31,7 @@ def train(examples: DataFrame, features: Sequence[str], outcome: str, model_dir:
     counts = stack([labelled, neutral]).groupBy(*features, "label").count()
     in_order = counts.sortWithinPartitions(*features, "label")
     cells = materialize(in_order.observe(size, F.expr("sum(count) as examples")), "training")
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASH_BUCKETS)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_BUCKETS)
     regression = LogisticRegression(
         family="binomial",
         weightCol="count",

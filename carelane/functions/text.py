@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
 
-# Every Unicode white-space character; none lies above the ideographic space, U+3000.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_WHITE_SPACE = r"\s\p{Z}\x1c-\x1f\x85"
+_STRIPPED = rf"(?s)\A[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])?"
 
 # Spellings of "no value" that spreadsheets and report tools put into extracts.
 MISSING_MARKERS = (
@@ -36,7 +36,7 @@ MISSING_MARKERS = (
 
 def strip(text: Expression) -> Column:
     """The text without white space of any kind at its ends."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    return F.regexp_extract(column(text), _STRIPPED, 1)
 
 
 def blank_to_null(text: Expression) -> Column:
@@ -47,8 +47,7 @@ def blank_to_null(text: Expression) -> Column:
 def marker_to_null(text: Expression) -> Column:
     """The text, or null if it is exactly one of the missing-value markers."""
     value = column(text)
-    is_marker = F.array_contains(F.expr(f"array{MISSING_MARKERS}"), value)
-    return F.when(~is_marker, value)
+    return F.when(~value.isin(*MISSING_MARKERS), value)
 
 
 def usable_id(text: Expression) -> Column:

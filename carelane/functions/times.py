@@ -51,7 +51,7 @@ def wall_clock(moment: datetime) -> Column:
 
 def add_days(time: Expression, days: int) -> Column:
     """The same time of day, a number of days later."""
-    return column(time) + F.expr(f"interval {days} days")
+    return column(time) + F.expr(f"interval {days} days") if days else column(time)
 
 
 def day_of(time: Expression) -> Column:

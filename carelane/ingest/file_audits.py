@@ -12,6 +12,7 @@ from carelane.ingest.extracts import summarise
 from carelane.ingest.rules import ACTIVITY_FEEDS, ALL_FEEDS
 from carelane.operators.ranking import key_frequencies, top_per_key
 from carelane.sources.csv_files import (
+    FILE_ORDER,
     feed_files,
     field_index,
     field_text,
@@ -82,7 +83,7 @@ def bad_values(files: DataFrame) -> DataFrame:
     time = per_feed(ALL_FEEDS, lambda layout: parse_time("raw_value", layout.times))
     is_bad = F.when(is_id, usable_id(value).isNull()).otherwise(time.isNull() & value.isNotNull())
     reason = classify({"bad key": is_id}, "bad time").alias("reason")
-    return fields.where(is_bad).select("path", "record_no", "column_name", "feed", reason, "raw_value")
+    return fields.where(is_bad).select(*FILE_ORDER, "column_name", "feed", reason, "raw_value")
 
 
 def top_keys(files: DataFrame, count: int = 5) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
 from carelane.functions.times import wall_clock
-from carelane.ingest.extracts import Extract, kept_records
+from carelane.ingest.extracts import Extract, kept_records, newest_extracts
 from carelane.ingest.rules import MERGE_RULES, REFERRAL_KEY
 from carelane.operators.merge import ACTIONS, absent_rows, upsert
 from carelane.operators.ranking import assert_unique
@@ -92,6 +92,12 @@ def load_extract(change: Change, tables: Tables, extract: Extract, clock: RunClo
     return _logged(LoadReport(extract.feed, extract.records, problem=extract.problem, **counts))
 
 
+def load_newest(change: Change, tables: Tables, feed: str, clock: RunClock) -> LoadReport:
+    """Load the feed's newest extract; raise `LoadError` if it has none."""
+    extract = required_extract(newest_extracts(tables["extract_files"], [feed]), feed)
+    return load_extract(change, tables, extract, clock)
+
+
 def load_newest_workbooks(change: Change, tables: Tables, clock: RunClock) -> LoadReport:
     """Append the workbooks with the latest extraction time; having none is not an error."""
     found = workbooks.workbook_files(tables["clinic_workbooks"])

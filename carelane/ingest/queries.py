@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from carelane.clock import DEFAULT_CLOCK, RunClock
 from carelane.ingest import file_audits, load_audits, loads
-from carelane.ingest.extracts import files_of, list_extracts, newest_extracts
+from carelane.ingest.extracts import files_of, list_extracts
 from carelane.ingest.records import keyed_intake_records
 from carelane.sources import workbooks
 from carelane.sources.csv_files import FILE_ORDER, feed_files, read_records
@@ -143,10 +143,10 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return Tables.open(spark, folder)["extract_files"]
 
 
-def _load(feed: str, spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK) -> DataFrame:
-    tables = Tables.open(spark, folder)
-    extract = loads.required_extract(newest_extracts(tables["extract_files"], [feed]), feed)
+def _load(
+    feed: str, spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
+) -> DataFrame:
     warehouse = Warehouse(spark)
     with warehouse.change() as change:
-        loads.load_extract(change, tables, extract, clock)
+        loads.load_newest(change, Tables.open(spark, folder), feed, clock)
     return warehouse.read(feed)

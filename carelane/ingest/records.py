@@ -32,7 +32,9 @@ def keyed_intake_records(files: DataFrame) -> DataFrame:
     ``key_origin`` says whether ``source_id`` is the file's own id or the record's position.
     """
     sizes = files.select("extracted_at", "path", record_count(lines()).alias("records"))
-    offsets = total_before(sizes, group="extracted_at", order="path", amount="records", name="offset")
+    offsets = total_before(
+        sizes, group="extracted_at", order="path", amount="records", name="offset"
+    )
     records = read_records(files.join(offsets.select("path", "offset"), "path"), "oncology_intake")
     has_id = "array_contains(header, 'source_id')"
     return records.withColumns(

@@ -10,6 +10,7 @@ import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -63,6 +64,14 @@ def rebuild(inputs: Tables, warehouse: Warehouse, clock: RunClock) -> dict[str,
     return catalog.publish_models(inputs.over(warehouse.snapshot()), clock)
 
 
+def last_clock(warehouse: Warehouse) -> RunClock | None:
+    """The clock of the run that last completed a stage in the warehouse."""
+    marks = warehouse.snapshot().marks
+    if "today" not in marks:
+        return None
+    return RunClock(date.fromisoformat(marks["today"]), datetime.fromisoformat(marks["run_time"]))
+
+
 class _Run:
     """One attempt at a named run."""
 
@@ -100,7 +109,12 @@ class _Run:
     def _commit(self, stage: str) -> None:
         with self._recording_failure(stage), self.warehouse.change() as change:
             detail = self._perform(stage, change)
-            change.marks |= {f"stage:{stage}": self.name, INPUT_MARK: self.inputs.input_dir}
+            change.marks |= {
+                f"stage:{stage}": self.name,
+                "today": self.clock.today.isoformat(),
+                "run_time": self.clock.run_time.isoformat(),
+                INPUT_MARK: self.inputs.input_dir,
+            }
         self._record(stage, "completed", detail)
 
     def _perform(self, stage: str, change: Change) -> str:

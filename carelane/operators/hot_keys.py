@@ -10,17 +10,35 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
+from carelane.session import estimated_bytes
 
+# A key is hot if it has more rows in one table than this setting allows.
 HOT_ROWS_SETTING = "spark.carelane.hotKeyRows"
-DEFAULT_HOT_ROWS = 5_000
+DEFAULT_HOT_ROWS = 50_000
+
 MAX_LISTED_KEYS = 10_000
 SALTS = 64
 
+# Turns the row limit into the size of a table that one task can take whole: 8 MB by default.
+_BYTES_PER_ROW = 160
+
+
+class KeyColumn(NamedTuple):
+    """Where to look for hot keys.
+
+    ``pair_limit`` is a lower row limit, for rows that are paired with all of another table's.
+    """
+
+    rows: DataFrame
+    key: Expression
+    pair_limit: int | None = None
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -58,21 +76,24 @@ NO_KEYS = HotKeys(())
 EVERY_KEY = HotKeys(None)
 
 
-def find_hot_keys(*sources: tuple[DataFrame, Expression]) -> HotKeys:
-    """The keys that stand on more than ``spark.carelane.hotKeyRows`` rows of the sources.
+def find_hot_keys(*columns: KeyColumn) -> HotKeys:
+    """The keys that have too many rows in any of the columns.
 
-    This runs one job over the key columns only. Should there be too many hot keys to list,
-    every key is treated as hot.
+    This runs at most one job, over the key columns only, and leaves out tables that are small as
+    a whole. Should there be too many hot keys to list, every key is treated as hot.
     """
-    hashes = reduce(
-        DataFrame.union, (rows.select(F.xxhash64(column(key))) for rows, key in sources)
-    ).toDF("hash")
-    threshold = int(hashes.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    crowded = hashes.groupBy("hash").count().where(f"count > {threshold}")
-    found = crowded.orderBy("hash").take(MAX_LISTED_KEYS + 1)
+    crowded = []
+    for rows, key, pair_limit in columns:
+        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if pair_limit or estimated_bytes(rows) > limit * _BYTES_PER_ROW:
+            counts = rows.groupBy(F.xxhash64(column(key)).alias("hash")).count()
+            crowded.append(counts.where(f"count > {min(limit, pair_limit or limit)}"))
+    if not crowded:
+        return NO_KEYS
+    found = reduce(DataFrame.union, crowded).orderBy("hash").take(MAX_LISTED_KEYS + 1)
     if len(found) > MAX_LISTED_KEYS:
         return EVERY_KEY
-    return HotKeys(tuple(row["hash"] for row in found))
+    return HotKeys(tuple(dict.fromkeys(row["hash"] for row in found)))
 
 
 def salted_left_join(

@@ -19,11 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
-from carelane.functions.times import since_epoch
+from carelane.functions.times import add_days, since_epoch
 from carelane.operators.hot_keys import HotKeys
-from carelane.operators.reshape import stack
+from carelane.operators.reshape import spread, stack
 from carelane.operators.timeline import Extreme
 
+# The ``pair_limit`` to find hot keys with: how many intervals of one key are compared directly.
+MAX_AGGREGATED_INTERVALS = 200
+MAX_SEARCHED_INTERVALS = 32
+
 # Cells are numbered as in a heap. The leaves span 127 years from 1970; times outside share the
 # outermost leaves. A negated leaf is a "cut" minute, whose events are still told apart by time.
 _LEVELS = 26
@@ -81,8 +85,7 @@ def aggregate_in_intervals(
     ]
     reach = f"`{start}` - make_dt_interval(_lookback)"
     inside = F.expr(
-        f"`{key}` = _key and _time + make_dt_interval(_lead) >= `{start}`"
-        f" and (`{end}` is null or _time < `{end}`)"
+        f"`{key}` = _key and `{start}` <= _started_by and (`{end}` is null or _time < `{end}`)"
     )
 
     def plan(indexed: HotKeys, spans: DataFrame, events: DataFrame) -> DataFrame:
@@ -145,18 +148,22 @@ def latest_interval_holding(
 
 
 def _measured(source: Events, key: str) -> DataFrame:
-    values = {name: column(value) for name, (_, value) in source.measures.items()}
-    picked = source.rows.select(key, source.time, F.lit(source.lookback_days), *values.values())
-    return picked.toDF(key, "_time", "_lead", *values)
+    columns = {
+        "_time": column(source.time),
+        "_lead": F.lit(source.lookback_days),
+        "_started_by": add_days(source.time, source.lookback_days),
+        **{name: column(value) for name, (_, value) in source.measures.items()},
+    }
+    return source.rows.select(key, *columns.values()).toDF(key, *columns)
 
 
 def _aggregate_per_cell(events: DataFrame, measures: Sequence[Column]) -> DataFrame:
     """One row per whole cell, and one per instant for the cut minutes."""
-    instants = events.groupBy("_key", "_lead", "_time").agg(*measures)
+    instants = events.groupBy("_key", "_lead", "_time", "_started_by").agg(*measures)
     return (
         _place(instants, "_time")
         .groupBy("_key", "_lead", "_cell", F.expr("if(_cell < 0, _time, null)"))
-        .agg(F.min("_time").alias("_time"), *measures)
+        .agg(F.expr("min(_time) as _time"), F.expr("min(_started_by) as _started_by"), *measures)
     )
 
 
@@ -167,7 +174,7 @@ def _leaf(time: Expression) -> Column:
 
 def _place(instants: DataFrame, time: str) -> DataFrame:
     """Repeat each row for every ``_cell`` that holds its time."""
-    placed = instants.withColumn("_leaf", _leaf(time))
+    placed = spread(instants, time).withColumn("_leaf", _leaf(time))
     return placed.withColumn("_cell", F.explode(F.expr(_CELLS_OF_INSTANT))).drop("_leaf")
 
 

@@ -21,6 +21,11 @@ def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return stack(frame.withColumn(tag, F.lit(name)) for name, frame in frames.items())
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all cores, for work that is far larger than the rows' size suggests."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few rows as a local relation, whose size the optimiser knows exactly."""
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}

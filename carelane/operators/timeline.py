@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
 from carelane.functions.times import since_epoch
 from carelane.operators.hot_keys import HotKeys
+from carelane.operators.reshape import stack
 
 Direction = Literal["backward", "forward"]
 Extreme = Callable[[Expression], Column]
@@ -40,10 +41,11 @@ def asof_join(
     times never match, and a left row without a match gets nulls.
     """
     instant = since_epoch("microsecond", right_time)
-    preference = [instant if direction == "forward" else -instant]
-    for tie in map(column, ties):
-        preference += [F.isnull(tie), tie]
-    ranks = [rank.alias(f"_rank{place}") for place, rank in enumerate(preference)]
+    fields = {"_distance": instant if direction == "forward" else -instant}
+    for place, tie in enumerate(ties):
+        fields[f"_lacks{place}"] = F.isnull(column(tie))
+        fields[tie if isinstance(tie, str) else f"_tie{place}"] = column(tie)
+    fields |= {name: column(name) for name in payload}
     matched = running_join(
         left,
         right,
@@ -52,7 +54,7 @@ def asof_join(
         right_time=right_time,
         direction=direction,
         extreme=F.min,
-        value=F.struct(*ranks, *payload),
+        value=F.struct(*(value.alias(name) for name, value in fields.items())),
         name="_match",
         hot=hot,
     )
@@ -79,15 +81,16 @@ def running_join(
     """
     offers = right.select(column(key), column(right_time), column(value))
     offers = offers.toDF("_key", "_time", "_value").where("_key is not null and _time is not null")
-
-    def one_per_instant(crowded: HotKeys, offers: DataFrame) -> DataFrame:
-        if not crowded:
-            return offers
-        return offers.groupBy("_key", "_time").agg(extreme("_value").alias("_value"))
-
     asks = left.withColumns({"_key": column(key), "_time": column(left_time), "_asks": F.lit(True)})
-    rows = asks.unionByName(hot.route("_key", [offers], one_per_instant), allowMissingColumns=True)
-    swept = _sweep(rows, extreme, direction, [F.asc_nulls_first("_asks")], name, hot)
+    seeds = None
+    if hot:
+        is_hot = hot.holds("_key")
+        instants = offers.where(is_hot).groupBy("_key", "_time").agg(_best(extreme))
+        offers = offers.where(~is_hot).union(instants)
+        hot_asks = asks.where(is_hot).select("_key", "_time")
+        seeds = _seeds(stack([instants, hot_asks]), extreme, direction)
+    offers_first = [F.asc_nulls_first("_asks")]
+    swept = _sweep(stack([asks, offers]), seeds, hot, extreme, direction, offers_first, name)
     return swept.where("_asks").drop("_asks")
 
 
@@ -99,39 +102,53 @@ def next_time(
     Times must not be null. Rows with a null key form one timeline.
     """
     marked = rows.withColumns({"_key": column(key), "_time": column(time), "_value": column(time)})
-    return _sweep(marked, F.min, "forward", [F.desc_nulls_first(tie) for tie in ties], name, hot)
+    seeds = _seeds(marked.where(hot.holds("_key")), F.min, "forward") if hot else None
+    last_first = [F.desc_nulls_first(tie) for tie in ties]
+    return _sweep(marked, seeds, hot, F.min, "forward", last_first, name)
 
 
 def _sweep(
     rows: DataFrame,
+    seeds: DataFrame | None,
+    hot: HotKeys,
     extreme: Extreme,
     looking: Direction,
     then_by: Sequence[Column],
     name: str,
-    hot: HotKeys,
 ) -> DataFrame:
     """Replace ``_key``, ``_time`` and ``_value`` by the extreme of the values swept so far."""
-    in_turn = F.asc_nulls_first if looking == "backward" else F.desc_nulls_first
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    if not hot:
-        timeline = before.partitionBy("_key").orderBy(in_turn("_time"), *then_by)
-        swept = rows.withColumn(name, extreme("_value").over(timeline))
-        return swept.drop("_key", "_time", "_value")
-
-    sliced = rows.withColumn("_slice", F.when(hot.holds("_key"), since_epoch("hour", "_time")))
-    earlier_slices = before.partitionBy("_key").orderBy(in_turn("_slice"))
-    seeds = (
-        sliced.where("_slice is not null")
-        .groupBy("_key", "_slice")
-        .agg(extreme("_value").alias("_value"))
-        .withColumns({"_value": extreme("_value").over(earlier_slices), "_seed": F.lit(True)})
-    )
-    one_slice = before.partitionBy("_key", "_slice").orderBy(
-        F.asc_nulls_last("_seed"), in_turn("_time"), *then_by
-    )
+    timeline, order = ["_key"], [_in_turn("_time", looking), *then_by]
+    if seeds is not None:
+        rows = stack([rows.withColumn("_slice", F.when(hot.holds("_key"), _slice())), seeds])
+        timeline, order = ["_key", "_slice"], [F.asc_nulls_last("_seed"), *order]
+    swept = rows.withColumn(name, extreme("_value").over(_before(timeline, order)))
+    if seeds is not None:
+        swept = swept.where("_seed is null")
+    return swept.drop("_key", "_time", "_value", "_slice", "_seed")
+
+
+def _seeds(hot_rows: DataFrame, extreme: Extreme, looking: Direction) -> DataFrame:
+    """For each slice of a hot key, the extreme over all the slices swept before it."""
+    carried = extreme("_value").over(_before(["_key"], [_in_turn("_slice", looking)]))
     return (
-        sliced.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, extreme("_value").over(one_slice))
-        .where("_seed is null")
-        .drop("_key", "_time", "_value", "_slice", "_seed")
+        hot_rows.groupBy("_key", _slice().alias("_slice"))
+        .agg(_best(extreme))
+        .withColumns({"_value": carried, "_seed": F.lit(True)})
     )
+
+
+def _slice() -> Column:
+    return since_epoch("hour", "_time")
+
+
+def _best(extreme: Extreme) -> Column:
+    return extreme("_value").alias("_value")
+
+
+def _in_turn(name: str, looking: Direction) -> Column:
+    """The sweep meets undated rows first, so that they see nothing."""
+    return F.asc_nulls_first(name) if looking == "backward" else F.desc_nulls_first(name)
+
+
+def _before(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

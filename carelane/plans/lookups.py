@@ -108,12 +108,12 @@ def standard_targets(spark: SparkSession) -> DataFrame:
 
 
 def categories(tables: Tables) -> DataFrame:
-    """The stored categories, which Spark broadcasts by their file size, or else the standard five."""
+    """The stored categories, which Spark broadcasts if they are small, or the standard five."""
     return tables.stored_or(CATEGORIES, lambda: F.broadcast(standard_categories(tables.spark)))
 
 
 def targets(tables: Tables) -> DataFrame:
-    """The stored targets, which Spark broadcasts by their file size, or else the standard five."""
+    """The stored targets, which Spark broadcasts if they are small, or the standard five."""
     return tables.stored_or(TARGETS, lambda: F.broadcast(standard_targets(tables.spark)))
 
 

@@ -6,7 +6,7 @@ starts. Durations are added up in whole microseconds, so that thresholds are met
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import classify, only_if, percentage
@@ -19,8 +19,6 @@ _OPENS = f"startswith(r_number, '{DUMMY_PATIENT_PREFIX}') is true"
 _CLOSES = "contains(lower(activity_name), 'closed') is true"
 _CANCELLED = "contains(lower(appointment_status), 'cancelled') is true"
 _FOR_PATIENT = f"r_number is not null and not ({_CLOSES}) and not ({_CANCELLED})"
-_IN_A_DIARY = "machine is not null and appt_start is not null"
-_OPEN_LONG_ENOUGH = "capacity_end > capacity_start + interval 1 hour"
 
 
 def typed_slots(appointments: DataFrame) -> DataFrame:
@@ -44,23 +42,9 @@ def patient_slots(appointments: DataFrame) -> DataFrame:
     return appointments.where(f"appt_start is not null and {_FOR_PATIENT}")
 
 
-def operating_windows(appointments: DataFrame) -> DataFrame:
-    """The opening hours of every machine-day that has both markers, over an hour apart."""
-    markers = appointments.where(f"{_IN_A_DIARY} and ({_OPENS} or {_CLOSES})")
-    return (
-        markers.groupBy("machine", day_of("appt_start").alias("appt_date"))
-        .agg(
-            F.min(only_if(_OPENS, "appt_end")).alias("capacity_start"),
-            F.min(only_if(_CLOSES, "appt_start")).alias("capacity_end"),
-        )
-        .where(_OPEN_LONG_ENOUGH)
-        .withColumn("capacity_minutes", elapsed_minutes("capacity_start", "capacity_end"))
-    )
-
-
 def diary_entries(appointments: DataFrame) -> DataFrame:
     """Slots reduced to what capacity depends on: their times and the roles that they play."""
-    return appointments.where(_IN_A_DIARY).selectExpr(
+    return appointments.where("machine is not null and appt_start is not null").selectExpr(
         "machine",
         "date(appt_start) as appt_date",
         "appt_start",
@@ -71,25 +55,30 @@ def diary_entries(appointments: DataFrame) -> DataFrame:
     )
 
 
+def operating_windows(entries: DataFrame) -> DataFrame:
+    """The opening hours of each machine-day whose `diary_entries` mark it open for over an hour."""
+    return (
+        entries.where("opens or closes")
+        .groupBy(*MACHINE_DAY)
+        .agg(
+            F.min(only_if("opens", "appt_end")).alias("capacity_start"),
+            F.min(only_if("closes", "appt_start")).alias("capacity_end"),
+        )
+        .where("capacity_end > capacity_start + interval 1 hour")
+        .withColumn("capacity_minutes", elapsed_minutes("capacity_start", "capacity_end"))
+    )
+
+
 def open_day_entries(entries: DataFrame) -> DataFrame:
     """The distinct stretches of each open machine-day, with that day's opening hours.
 
-    Entries with the same start and end merge before the shuffle, so what reaches a machine-day's
-    window is limited by the times in a day and not by the number of rows.
+    Entries with the same start and end merge before the shuffle, so copies cannot pile up in one
+    task. There is one window to dozens of entries, so hashing the windows spares sorting both.
     """
-    roles = [F.expr(f"bool_or({role}) as {role}") for role in ("opens", "closes", "for_patient")]
-    one_day = Window.partitionBy(*MACHINE_DAY)
-    return (
-        entries.groupBy(*MACHINE_DAY, "appt_start", "appt_end")
-        .agg(*roles)
-        .withColumns(
-            {
-                "capacity_start": F.min(only_if("opens", "appt_end")).over(one_day),
-                "capacity_end": F.min(only_if("closes", "appt_start")).over(one_day),
-            }
-        )
-        .where(_OPEN_LONG_ENOUGH)
+    stretches = entries.groupBy(*MACHINE_DAY, "appt_start", "appt_end").agg(
+        F.expr("bool_or(closes) as closes"), F.expr("bool_or(for_patient) as for_patient")
     )
+    return stretches.join(operating_windows(entries).hint("shuffle_hash"), MACHINE_DAY)
 
 
 def daily_capacity(entries: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from carelane import standards
 from carelane.clock import RunClock
-from carelane.functions.rules import Expression, band, classify, flag, only_if
+from carelane.functions.rules import band, classify, flag, only_if
 from carelane.functions.text import blank_to_null, compact_id
 from carelane.functions.times import calendar_days, month_of, since_epoch, week_of
-from carelane.operators.hot_keys import HotKeys, find_hot_keys
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.ranking import first_per_key
 from carelane.operators.reshape import distinct_concat
 from carelane.operators.timeline import asof_join
@@ -69,28 +69,27 @@ def clinic_events(clinic: DataFrame) -> DataFrame:
     return booked.join(latest, visit, "left").select(*booked.columns, *outcome)
 
 
-def clinic_link_keys(intake: DataFrame, clinic: DataFrame) -> list[tuple[DataFrame, Expression]]:
-    """The ids that `first_clinics` matches on, for `find_hot_keys`."""
-    return [(intake, compact_id("nhs_number")), (clinic, compact_id("nhs_number"))]
+def dated_referrals(intake: DataFrame) -> DataFrame:
+    """The `referrals` that start a pathway, which are those with a ``referral_date``."""
+    referred = referrals(intake).withColumnRenamed("date_referred", "referral_date")
+    return referred.where("referral_date is not null")
 
 
-def first_clinics(intake: DataFrame, clinic: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def first_clinics(intake: DataFrame, clinic: DataFrame) -> DataFrame:
     """Each dated referral with the first clinic booking made at or after it.
 
     The clinic system spaces its national ids, so spaces are ignored when matching.
     """
-    if hot is None:
-        hot = find_hot_keys(*clinic_link_keys(intake, clinic))
-    referred = referrals(intake).withColumnRenamed("date_referred", "referral_date")
+    patient = compact_id("nhs_number")
     roles = {
         "booking_date": "first_booking_date",
         "appointment_date": "first_clinic_date",
         "ref_to_local_code": "clinic_speciality",
     }
     return asof_join(
-        referred.where("referral_date is not null"),
+        dated_referrals(intake),
         clinic.withColumnsRenamed(roles),
-        key=compact_id("nhs_number"),
+        key=patient,
         left_time="referral_date",
         right_time="first_booking_date",
         direction="forward",
@@ -102,7 +101,7 @@ def first_clinics(intake: DataFrame, clinic: DataFrame, hot: HotKeys | None = No
             "appointment_attendance_status",
             "clinic_speciality",
         ],
-        hot=hot,
+        hot=find_hot_keys(KeyColumn(intake, patient), KeyColumn(clinic, patient)),
     )
 
 

@@ -172,7 +172,7 @@ def rt_episode_oncology_link(spark: SparkSession, folder: str) -> DataFrame:
     """The oncology referral that led to each episode."""
     columns = """nhs_number oncology_referral_date oncology_booking_date oncology_clinic_date
         oncology_appointment_attendance_status speciality_referred"""
-    return _episodes(spark, folder, Link.ONCOLOGY, columns)
+    return _episodes(spark, folder, Link.CLINIC, columns)
 
 
 def rt_pathway_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def rt_pathway_intervals(spark: SparkSession, folder: str) -> DataFrame:
         days_oncology_booking_to_oncology_clinic days_rt_to_booking days_rt_to_ct days_booking_to_ct
         days_rt_to_treat days_ecad_to_treat days_ct_to_treat days_oncology_to_treatment
         days_rt_to_treatment days_ecad_to_treatment days_oncology_to_rt"""
-    return _pathways(spark, folder, Link.ECAD | Link.CT | Link.ONCOLOGY, columns)
+    return _pathways(spark, folder, Link.ECAD | Link.CT | Link.ONCOLOGY | Link.CLINIC, columns)
 
 
 def rt_target_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ it by the radiotherapy id, so the episodes of one ``r_number`` can overlap and s
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import flag, only_if
 from carelane.functions.text import code_prefix, hash_key
-from carelane.operators.hot_keys import HotKeys, find_hot_keys, salted_left_join
-from carelane.operators.intervals import Events, aggregate_in_intervals
+from carelane.operators.hot_keys import NO_KEYS, HotKeys, KeyColumn, find_hot_keys, salted_left_join
+from carelane.operators.intervals import MAX_AGGREGATED_INTERVALS, Events, aggregate_in_intervals
 from carelane.operators.ranges import range_lookup
 from carelane.operators.timeline import asof_join, next_time
 from carelane.plans import lookups, oncology, rt_events
 from carelane.plans.rt_events import IS_CANCELLED, IS_COMPLETED, IS_PENDING
+from carelane.session import materialize, together
 from carelane.sources.tables import Tables
 from carelane.standards import ECAD_LOOKBACK_DAYS
 
@@ -43,7 +45,10 @@ _PRESENCE_FLAGS = {
 
 
 class Link(Flag):
-    """What to attach to the episodes. A table that is not linked is not read."""
+    """What to attach to the episodes. A table that is not linked is not read.
+
+    ``CLINIC`` is the ``ONCOLOGY`` referral together with its first clinic.
+    """
 
     NOTHING = 0
     ECAD = auto()
@@ -51,77 +56,61 @@ class Link(Flag):
     TREATMENT = auto()
     BOOKING = auto()
     ONCOLOGY = auto()
+    CLINIC = auto()
     TUMOUR_GROUP = auto()
-    EVERYTHING = ECAD | CT | TREATMENT | BOOKING | ONCOLOGY | TUMOUR_GROUP
+    EVERYTHING = ECAD | CT | TREATMENT | BOOKING | ONCOLOGY | CLINIC | TUMOUR_GROUP
 
 
-def linked_episodes(tables: Tables, links: Link, hot: HotKeys | None = None) -> DataFrame:
+# The staging tables that are linked by ``r_number``.
+_PATIENT_TABLES = {
+    Link.ECAD: "rt_ecad",
+    Link.CT: "rt_ct",
+    Link.TREATMENT: "rt_treat",
+    Link.BOOKING: "rt_booking",
+}
+
+
+def linked_episodes(tables: Tables, links: Link) -> DataFrame:
     """One row per episode with the linked columns; linking bookings can repeat an episode.
 
     The steps that go by national id come first and those that go by ``r_number`` follow, so that
-    the latter share a single shuffle of the episodes.
+    the latter share a single shuffle of the episodes. Where hot keys make a step read its input
+    twice, that input is written down first rather than computed twice.
     """
-    if hot is None:
-        hot = find_hot_keys(*link_keys(tables, links))
-    episodes = cut_episodes(rt_events.referrals(tables["rt_referral"]), hot)
-    if Link.ONCOLOGY in links:
-        pathways = tables.stored_or(
-            "fact_oncology_pathway",
-            lambda: oncology.first_clinics(
-                tables["oncology_intake"], tables["oncology_clinic"], hot
-            ),
-        )
-        episodes = with_oncology_referral(episodes, pathways, hot)
-    if sources := _milestones(tables, links):
-        episodes = aggregate_in_intervals(episodes, sources, key="r_number", hot=hot, **SPAN)
-        found = {name: time for name, time in _PRESENCE_FLAGS.items() if time in episodes.columns}
-        episodes = episodes.withColumns(
-            {name: flag(F.isnotnull(time)) for name, time in found.items()}
-        )
-    if Link.BOOKING in links:
-        bookings = rt_events.bookings(tables["rt_booking"], lookups.categories(tables))
-        episodes = with_bookings(episodes, bookings, lookups.targets(tables), hot)
-    if Link.TUMOUR_GROUP in links:
-        episodes = with_tumour_group(episodes, tables["rt_referral"], tables["icd_ranges"])
-    return episodes
-
-
-def link_keys(tables: Tables, links: Link) -> list[tuple]:
-    """The staged ids that `linked_episodes` matches on, for `find_hot_keys`."""
-    by_patient = {
-        Link.ECAD: "rt_ecad",
-        Link.CT: "rt_ct",
-        Link.TREATMENT: "rt_treat",
-        Link.BOOKING: "rt_booking",
-    }
-    keys = [(tables[table], "r_number") for link, table in by_patient.items() if link in links]
-    if keys:
-        keys.append((tables["rt_referral"], "r_number"))
-    keys.append((tables["rt_referral"], "nhs_number"))
-    if Link.ONCOLOGY in links:
-        intake = tables["oncology_intake"]
-        keys.append((intake, "nhs_number"))
-        if not tables.is_stored("fact_oncology_pathway"):
-            keys += oncology.clinic_link_keys(intake, tables["oncology_clinic"])
-    return keys
-
-
-def cut_episodes(referrals: DataFrame, hot: HotKeys) -> DataFrame:
-    """Give each referral a stable id, the time at which its episode ends and its code category."""
-    spans = next_time(
-        referrals,
-        key="nhs_number",
-        time="rt_referral_date",
-        ties=["r_number"],
-        name="next_rt_referral_date",
-        hot=hot,
+    referrals = tables["rt_referral"]
+    staged = {link: tables[name] for link, name in _PATIENT_TABLES.items() if link in links}
+
+    def with_patient_rows(hot: HotKeys, episodes: DataFrame, *frames: DataFrame) -> DataFrame:
+        rows = dict(zip(staged, frames))
+        episodes = with_milestones(episodes, rows, hot)
+        if Link.BOOKING not in rows:
+            return episodes
+        bookings = rt_events.bookings(rows[Link.BOOKING], lookups.categories(tables))
+        return with_bookings(episodes, bookings, lookups.targets(tables), hot)
+
+    episodes, hot_patients = together(
+        tables.spark,
+        lambda: _linked_by_national_id(tables, links),
+        lambda: _hot_patients(referrals, staged.values()),
     )
-    return spans.withColumns(
+    if hot_patients:
+        episodes = materialize(episodes, "episodes")
+    episodes = hot_patients.route("r_number", [episodes, *staged.values()], with_patient_rows)
+    episodes = episodes.withColumns(
         {
             "rt_pathway_id": hash_key("nhs_number", "rt_referral_date"),
             "icd_prefix": code_prefix("diagnosis_icd10"),
         }
     )
+    if Link.TUMOUR_GROUP in links:
+        episodes = with_tumour_group(episodes, referrals, tables["icd_ranges"])
+    return episodes
+
+
+def cut_episodes(referrals: DataFrame, hot: HotKeys) -> DataFrame:
+    """Give each referral the time at which its episode ends; null while it is the last."""
+    start, end = SPAN.values()
+    return next_time(referrals, key="nhs_number", time=start, ties=["r_number"], name=end, hot=hot)
 
 
 def with_oncology_referral(episodes: DataFrame, pathways: DataFrame, hot: HotKeys) -> DataFrame:
@@ -133,12 +122,40 @@ def with_oncology_referral(episodes: DataFrame, pathways: DataFrame, hot: HotKey
         left_time="rt_referral_date",
         right_time="oncology_referral_date",
         direction="backward",
-        payload=list(_ONCOLOGY_COLUMNS.values()),
+        payload=[new for old, new in _ONCOLOGY_COLUMNS.items() if old in pathways.columns],
         ties=["r_number"],
         hot=hot,
     )
 
 
+def with_milestones(
+    episodes: DataFrame, staged: Mapping[Link, DataFrame], hot: HotKeys
+) -> DataFrame:
+    """Attach the latest ECAD, the first scan and the treatments, from the staging tables given."""
+    sources = []
+    if Link.ECAD in staged:
+        latest = {"ecad_referral_date": (F.max, "ecad_date")}
+        dates = rt_events.ecads(staged[Link.ECAD])
+        sources.append(Events(dates, "ecad_date", latest, lookback_days=ECAD_LOOKBACK_DAYS))
+    if Link.CT in staged:
+        first = {"ct_date": (F.min, "ct_date")}
+        sources.append(Events(rt_events.scans(staged[Link.CT]), "ct_date", first))
+    if Link.TREATMENT in staged:
+        time = "first_treat_date"
+        per_status = {
+            "first_completed_treat_date": (F.min, only_if(IS_COMPLETED, time)),
+            "first_cancelled_date": (F.min, only_if(IS_CANCELLED, time)),
+            "next_treatment_date": (F.min, only_if(IS_PENDING, time)),
+            "activity_note": (F.max, only_if(IS_PENDING, "activity_note")),
+        }
+        sources.append(Events(rt_events.treatments(staged[Link.TREATMENT]), time, per_status))
+    if not sources:
+        return episodes
+    found = aggregate_in_intervals(episodes, sources, key="r_number", hot=hot, **SPAN)
+    flags = {name: time for name, time in _PRESENCE_FLAGS.items() if time in found.columns}
+    return found.withColumns({name: flag(F.isnotnull(time)) for name, time in flags.items()})
+
+
 def with_bookings(
     episodes: DataFrame, bookings: DataFrame, targets: DataFrame, hot: HotKeys
 ) -> DataFrame:
@@ -168,22 +185,30 @@ def with_tumour_group(episodes: DataFrame, diagnosed: DataFrame, ranges: DataFra
     return grouped.withColumn("tumour_group", F.coalesce("tumour_group", fallback))
 
 
-def _milestones(tables: Tables, links: Link) -> list[Events]:
-    sources = []
-    if Link.ECAD in links:
-        latest = {"ecad_referral_date": (F.max, "ecad_date")}
-        dates = rt_events.ecads(tables["rt_ecad"])
-        sources.append(Events(dates, "ecad_date", latest, lookback_days=ECAD_LOOKBACK_DAYS))
-    if Link.CT in links:
-        first = {"ct_date": (F.min, "ct_date")}
-        sources.append(Events(rt_events.scans(tables["rt_ct"]), "ct_date", first))
-    if Link.TREATMENT in links:
-        time = "first_treat_date"
-        per_status = {
-            "first_completed_treat_date": (F.min, only_if(IS_COMPLETED, time)),
-            "first_cancelled_date": (F.min, only_if(IS_CANCELLED, time)),
-            "next_treatment_date": (F.min, only_if(IS_PENDING, time)),
-            "activity_note": (F.max, only_if(IS_PENDING, "activity_note")),
-        }
-        sources.append(Events(rt_events.treatments(tables["rt_treat"]), time, per_status))
-    return sources
+def _linked_by_national_id(tables: Tables, links: Link) -> DataFrame:
+    referrals = tables["rt_referral"]
+    ids = [KeyColumn(referrals, "nhs_number")]
+    if not links & (Link.ONCOLOGY | Link.CLINIC):
+        return cut_episodes(rt_events.referrals(referrals), find_hot_keys(*ids))
+    hot, pathways = together(
+        tables.spark,
+        lambda: find_hot_keys(*ids, KeyColumn(tables["oncology_intake"], "nhs_number")),
+        lambda: tables.stored_or("fact_oncology_pathway", lambda: _oncology_side(tables, links)),
+    )
+    if hot and not tables.is_stored("fact_oncology_pathway"):
+        carried = (name for name in _ONCOLOGY_COLUMNS if name in pathways.columns)
+        pathways = materialize(pathways.select("r_number", "nhs_number", *carried), "oncology")
+    return with_oncology_referral(cut_episodes(rt_events.referrals(referrals), hot), pathways, hot)
+
+
+def _oncology_side(tables: Tables, links: Link) -> DataFrame:
+    if Link.CLINIC in links:
+        return oncology.first_clinics(tables["oncology_intake"], tables["oncology_clinic"])
+    return oncology.dated_referrals(tables["oncology_intake"])
+
+
+def _hot_patients(referrals: DataFrame, staged: Collection[DataFrame]) -> HotKeys:
+    if not staged:
+        return NO_KEYS
+    paired = KeyColumn(referrals, "r_number", MAX_AGGREGATED_INTERVALS)
+    return find_hot_keys(paired, *(KeyColumn(rows, "r_number") for rows in staged))

@@ -79,6 +79,8 @@ def pathway(tables: Tables, clock: RunClock, links: Link = Link.EVERYTHING) -> D
         measures |= _planning_waits()
     if Link.ONCOLOGY in links:
         measures |= _oncology_waits(clock)
+    if Link.CLINIC in links:
+        measures |= _clinic_waits()
     return linked_episodes(tables, links | Link.BOOKING | Link.TREATMENT).withColumns(measures)
 
 
@@ -183,13 +185,19 @@ def _oncology_waits(clock: RunClock) -> dict[str, Column]:
     whole_wait = elapsed_days(_ONCOLOGY_REFERRAL, _TREATMENT)
     age = only_if(_UNTREATED, elapsed_days(_ONCOLOGY_REFERRAL, clock.midnight()))
     return {
-        "days_oncology_to_booking": forward_days(_ONCOLOGY_REFERRAL, _CLINIC_BOOKED),
-        "days_oncology_booking_to_oncology_clinic": forward_days(_CLINIC_BOOKED, _CLINIC),
-        "days_onc_to_clinic": forward_days(_ONCOLOGY_REFERRAL, _CLINIC),
-        "days_clinic_to_rt": forward_days(_CLINIC, _REFERRAL),
         "days_oncology_to_rt": F.zeroifnull(elapsed_days(_ONCOLOGY_REFERRAL, _REFERRAL)),
         "days_oncology_to_treatment": whole_wait,
         "cwt_62_day_flag": flag(whole_wait <= ONCOLOGY_REFERRAL_STANDARD_DAYS),
         "days_to_62_breach": ONCOLOGY_REFERRAL_STANDARD_DAYS - age,
         "currently_breaching_62_flag": flag(age > ONCOLOGY_REFERRAL_STANDARD_DAYS),
     }
+
+
+def _clinic_waits() -> dict[str, Column]:
+    """The waits on either side of the first oncology clinic."""
+    return {
+        "days_oncology_to_booking": forward_days(_ONCOLOGY_REFERRAL, _CLINIC_BOOKED),
+        "days_oncology_booking_to_oncology_clinic": forward_days(_CLINIC_BOOKED, _CLINIC),
+        "days_onc_to_clinic": forward_days(_ONCOLOGY_REFERRAL, _CLINIC),
+        "days_clinic_to_rt": forward_days(_CLINIC, _REFERRAL),
+    }

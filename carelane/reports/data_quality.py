@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from carelane.functions.rules import classify, only_if
 from carelane.functions.text import compact_id
 from carelane.operators.components import connected_components
-from carelane.operators.hot_keys import find_hot_keys, salted_left_join
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.reshape import stack, tagged_union
 from carelane.operators.timeline import running_join
 from carelane.plans import rt_events
-from carelane.plans.rt_episodes import Link, link_keys, linked_episodes
+from carelane.plans.rt_episodes import Link, linked_episodes
 from carelane.session import materialize
 from carelane.sources.layouts import ACTIVITY_ID
 from carelane.sources.tables import Tables
@@ -41,7 +41,8 @@ def unlinked_events(tables: Tables) -> DataFrame:
     An event lies in some episode exactly if the furthest end among the episodes begun by then is
     after it, which a running maximum tells without pairing events with episodes.
     """
-    hot = find_hot_keys(*link_keys(tables, Link.ECAD | Link.CT | Link.TREATMENT))
+    staging = ("rt_referral", "rt_ecad", "rt_ct", "rt_treat")
+    hot = find_hot_keys(*(KeyColumn(tables[name], "r_number") for name in staging))
     sources = {
         "ecad": (rt_events.ecads(tables["rt_ecad"]), "ecad_date", ECAD_LOOKBACK_DAYS),
         "ct": (rt_events.scans(tables["rt_ct"]), "ct_date", 0),
@@ -59,7 +60,7 @@ def unlinked_events(tables: Tables) -> DataFrame:
     )
     reached = running_join(
         events,
-        linked_episodes(tables, Link.NOTHING, hot),
+        linked_episodes(tables, Link.NOTHING),
         key="r_number",
         left_time="referred_by",
         right_time="rt_referral_date",
@@ -72,7 +73,8 @@ def unlinked_events(tables: Tables) -> DataFrame:
     unlinked = reached.where("(furthest.open or furthest.end > event_time) is not true")
     referred = tables["rt_referral"].where("rt_referral_date is not null")
     patients = referred.selectExpr("r_number", "true as referred").distinct()
-    reason = classify({"no patient id": "r_number is null", "outside episodes": "referred"}, "no referral")
+    reasons = {"no patient id": "r_number is null", "no referral": "referred is null"}
+    reason = classify(reasons, "outside episodes")
     return salted_left_join(unlinked, patients, "r_number", ACTIVITY_ID, hot).select(
         "event_type", ACTIVITY_ID, "r_number", "event_time", reason.alias("reason")
     )
@@ -132,7 +134,7 @@ def identity_clusters(sources: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("count(*) as cluster_size"),
         F.expr("count_if(startswith(node, 'R:')) as r_numbers"),
     )
-    hot = find_hot_keys((members, "component"))
+    hot = find_hot_keys(KeyColumn(members, "component"))
     described = salted_left_join(members, clusters, "component", "node", hot)
     return described.drop("component").withColumnRenamed("node", "identifier")
 

@@ -52,13 +52,14 @@ def occupancy(entries: DataFrame) -> DataFrame:
         return f"struct({clipped} as at, {weight} as step)"
 
     through_day = Window.partitionBy(*MACHINE_DAY).orderBy("at")
+    so_far = through_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stretches = (
         open_day_entries(entries)
         .selectExpr("*", f"inline(array({edge('appt_start', 1)}, {edge('appt_end', -1)}))")
         .where("step != 0 or at in (capacity_start, capacity_end)")
         .withColumns(
             {
-                "running": F.sum("step").over(through_day.rowsBetween(Window.unboundedPreceding, 0)),
+                "running": F.sum("step").over(so_far),
                 "micros": elapsed("microsecond", "at", F.lead("at").over(through_day)),
             }
         )
@@ -70,7 +71,7 @@ def occupancy(entries: DataFrame) -> DataFrame:
         "longest_idle_minutes": F.max(only_if("running = 0", "micros")),
     }
     return stretches.groupBy(*MACHINE_DAY).agg(
-        *((F.zeroifnull(micros) / MICROS_PER_MINUTE).alias(name) for name, micros in measures.items())
+        *((F.zeroifnull(time) / MICROS_PER_MINUTE).alias(name) for name, time in measures.items())
     )
 
 

@@ -12,7 +12,11 @@ from carelane.plans.oncology_legacy import IS_REPORTED, with_legacy_rules
 # Each headline count: the flag that it counts, the days that it averages and the mean's name.
 _HEADLINES = {
     "waiting": ("active_referral_flag", "current_wait_days", "mean_current_wait"),
-    "recent_bookings": ("last_30_day_booking_flag", "days_received_to_triage", "mean_days_to_triage"),
+    "recent_bookings": (
+        "last_30_day_booking_flag",
+        "days_received_to_triage",
+        "mean_days_to_triage",
+    ),
     "recent_clinics": ("last_30_day_clinic_flag", "days_to_clinic", "mean_days_to_clinic"),
     "future_clinics": (
         "future_operational_clinic_flag",

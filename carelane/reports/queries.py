@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carelane.clock import DEFAULT_CLOCK, RunClock
 from carelane.ingest.extracts import newest_extracts
 from carelane.ingest.loads import load_extract, required_extract
-from carelane.operators.hot_keys import find_hot_keys
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
+from carelane.operators.intervals import MAX_SEARCHED_INTERVALS
 from carelane.plans import catalog, rt_pathway
 from carelane.plans.machines import diary_entries
-from carelane.plans.rt_episodes import Link, link_keys, linked_episodes
+from carelane.plans.rt_episodes import Link, linked_episodes
 from carelane.reports import data_quality, machines, oncology, radiotherapy
 from carelane.session import concurrently
 from carelane.sources.schemas import STAGING
@@ -61,7 +62,7 @@ def rcr_category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def pathway_stage_waits(spark: SparkSession, folder: str) -> DataFrame:
     """The bottlenecks: typical and long waits at each stage of the pathway, by tumour group."""
-    links = Link.CT | Link.ONCOLOGY | Link.TUMOUR_GROUP
+    links = Link.CT | Link.CLINIC | Link.TUMOUR_GROUP
     return radiotherapy.stage_waits(_rt_pathways(spark, folder, links))
 
 
@@ -136,10 +137,12 @@ def rt_demand_outlook(
 def machine_time_by_tumour_group(spark: SparkSession, folder: str) -> DataFrame:
     """The machines' patient time, attributed to episodes, by tumour group and month."""
     tables = Tables.open(spark, folder)
-    slots, links = tables["machine_appointments"], Link.TUMOUR_GROUP
-    patients = [(slots, "r_number"), (tables["rt_referral"], "r_number")]
-    hot = find_hot_keys(*patients, *link_keys(tables, links))
-    return machines.time_by_tumour_group(slots, linked_episodes(tables, links, hot), hot)
+    slots = tables["machine_appointments"]
+    hot = find_hot_keys(
+        KeyColumn(slots, "r_number"),
+        KeyColumn(tables["rt_referral"], "r_number", MAX_SEARCHED_INTERVALS),
+    )
+    return machines.time_by_tumour_group(slots, linked_episodes(tables, Link.TUMOUR_GROUP), hot)
 
 
 def approx_machine_patients(spark: SparkSession, folder: str) -> DataFrame:

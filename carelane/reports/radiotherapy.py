@@ -50,7 +50,8 @@ def monthly_compliance(pathways: DataFrame) -> DataFrame:
             F.expr("count(oncology_referral_date) as linked"),
             F.expr("sum(cwt_62_day_flag) as within_62"),
         )
-        .selectExpr("*", "within_31 / treated as rate_31", "try_divide(within_62, linked) as rate_62")
+        .withColumn("rate_31", F.expr("within_31 / treated"))
+        .withColumn("rate_62", F.try_divide("within_62", "linked"))
     )
 
 

@@ -2,7 +2,7 @@
 
 Spark's CSV reader matches columns by position, but here every file has its own column order. The
 files are therefore split with regular expressions inside the JVM: a header is resolved once per
-file, and only the columns that a query asks for are unquoted and typed.
+file, and each record then picks its fields by position.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from carelane.functions.rules import Expression, column
 from carelane.functions.text import marker_to_null
 from carelane.functions.times import parse_time
+from carelane.operators.reshape import spread
 from carelane.sources.layouts import LAYOUTS, Layout
 from carelane.sources.schemas import STAGING
 
@@ -86,15 +86,18 @@ def field_text(fields: Expression, index: Expression) -> Column:
     return _unquote(F.get(column(fields), column(index)))
 
 
+def field_indexes(names: Sequence[str]) -> Column:
+    """The `field_index` of each of the names."""
+    indexes = ", ".join(f"int(array_position(header, '{name}')) - 1" for name in names)
+    return F.expr(f"array({indexes})")
+
+
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with its ``record_no`` from 1 and its ``fields`` in place of ``content``."""
+    """One row per record, with ``record_no``, from 1, and ``fields`` instead of ``content``."""
     carried = [name for name in files.columns if name != "content"]
-    numbered = files.select(*carried, F.posexplode(lines()).alias("position", "line"))
-    # Filters cannot be pushed through a generator, so the line is split once and not once per
-    # mention of a field in a later filter.
-    fields = F.explode(F.array(split_line(column("line"))))
-    return numbered.where("position > 0").select(
-        *carried, F.expr("bigint(position) as record_no"), fields.alias("fields")
+    numbered = files.select(*carried, F.posexplode(lines()).alias("place", "line"))
+    return numbered.where("place > 0").select(
+        *carried, F.expr("bigint(place) as record_no"), split_line(column("line")).alias("fields")
     )
 
 
@@ -105,21 +108,19 @@ def read_records(files: DataFrame, feed: str) -> DataFrame:
     numbers are null. Each record keeps its file's columns, ``header`` and ``record_no``.
     """
     layout = LAYOUTS[feed]
-    indexes = F.transform(names_per_feed([feed], lambda _: layout.columns), field_index)
-    records = split_records(with_header(files, [feed]).withColumn("indexes", indexes))
-    texts = {
-        name: field_text("fields", f"indexes[{place}]") for place, name in enumerate(layout.columns)
-    }
-    typed = {name: parse_time(name, layout.times) for name in layout.time_columns}
-    for name in layout.columns:
-        if STAGING[feed][name].dataType == LongType():
-            typed[name] = column(name).try_cast("long")
-    return (
-        records.withColumns(texts)
-        .withColumns({name: marker_to_null(name) for name in layout.columns})
-        .withColumns(typed)
-        .drop("fields", "indexes")
-    )
+    headed = with_header(spread(files, "path"), [feed])
+    records = split_records(headed.withColumn("indexes", field_indexes(layout.columns)))
+    texts = F.transform("indexes", lambda index: field_text("fields", index))
+    # No filter is pushed through a generator, so a later filter cannot cause a second parse.
+    parsed = records.withColumn("values", F.explode(F.array(F.transform(texts, marker_to_null))))
+
+    def typed(place: int, name: str) -> Column:
+        if name in layout.time_columns:
+            return parse_time(f"values[{place}]", layout.times)
+        return F.expr(f"try_cast(values[{place}] as {STAGING[feed][name].dataType.simpleString()})")
+
+    columns = {name: typed(place, name) for place, name in enumerate(layout.columns)}
+    return parsed.withColumns(columns).drop("fields", "indexes", "values")
 
 
 def _unquote(field: Column) -> Column:

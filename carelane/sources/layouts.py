@@ -56,7 +56,7 @@ class Layout:
         renames = F.str_to_map(F.lit(pairs), F.lit(";"), F.lit("="))
 
         def translated(heading: Column) -> Column:
-            tidy = F.lower(strip(F.replace(heading, F.lit("\ufeff"))))
+            tidy = F.lower(strip(F.regexp_replace(heading, r"\uFEFF", "")))
             name = F.translate(tidy, self.separators, "_" * len(self.separators))
             return F.coalesce(F.try_element_at(renames, name), name)
 

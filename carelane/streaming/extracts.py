@@ -31,7 +31,7 @@ from carelane.operators.merge import absent_rows, version_history
 from carelane.operators.reshape import literal_table, stack
 from carelane.session import concurrently
 from carelane.sources.csv_files import FILE_ORDER, feed_files
-from carelane.sources.schemas import INPUTS, STAGING, schema_of
+from carelane.sources.schemas import INPUTS, schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.streaming.runner import follow
@@ -121,7 +121,8 @@ class ExtractIngest:
         applied = sorted(_Applied(*row) for row in logged)
         landed = list_extracts(inbox, self.feeds)
         passes = [self._plan(feed, landed, applied, closed, change) for feed in self.feeds]
-        busy = [each for each in passes if each.pending or (closed and each.feed not in change.base)]
+        unstored = {feed for feed in self.feeds if closed and feed not in change.base}
+        busy = [each for each in passes if each.pending or each.feed in unstored]
         if not busy:
             return
         rows = [row for each in passes for row in each.settled]
@@ -164,7 +165,7 @@ class ExtractIngest:
             for step in range(len(extracts) + 1)
         ]
         history = staging_history(staged, inbox, extracts).observe(sizes, *standing)
-        change.replace(work.feed, history.where("ended_at is null").select(*STAGING[work.feed].names))
+        change.replace(work.feed, history.where("ended_at is null").select(*staged.columns))
         staged_rows = sizes.get
         return [
             _Applied(

@@ -45,7 +45,7 @@ def _update_capacity(batch: DataFrame, change: Change) -> None:
     touched = arrived.select(*MACHINE_DAY).distinct()
     entries = change.view.read(_DIARY, months).join(touched, MACHINE_DAY, "left_semi")
     others = change.base.read(CAPACITY, months).join(touched, MACHINE_DAY, "left_anti")
-    change.replace_partitions(CAPACITY, others.unionByName(daily_capacity(entries)), by_month, months)
+    change.replace_partitions(CAPACITY, others.union(daily_capacity(entries)), by_month, months)
 
 
 def _update_courses(slots: DataFrame, change: Change) -> None:

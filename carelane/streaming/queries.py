@@ -45,7 +45,8 @@ def stream_clinic_workbooks(
 ) -> DataFrame:
     """The clinic staging table, with each arriving workbook appended exactly once."""
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
-    clinics.follow_workbooks(inputs.stream("clinic_workbooks"), inputs, warehouse).awaitTermination()
+    files = inputs.stream("clinic_workbooks")
+    clinics.follow_workbooks(files, inputs, warehouse).awaitTermination()
     return warehouse.read(CLINIC)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelane.functions.rules import only_if
 from carelane.functions.times import add_days, elapsed_days
-from carelane.operators.hot_keys import find_hot_keys
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.timeline import asof_join
 from carelane.plans import rt_events
 from carelane.plans.rt_events import EPISODE_KEY
@@ -48,7 +48,7 @@ def treated_in_time(referrals: DataFrame, treatments: DataFrame) -> DataFrame:
         right_time="treated_at",
         direction="forward",
         payload=["treated_at"],
-        hot=find_hot_keys((referrals, "r_number"), (treatments, "r_number")),
+        hot=find_hot_keys(KeyColumn(referrals, "r_number"), KeyColumn(treatments, "r_number")),
     )
     wait = elapsed_days("rt_referral_date", "treated_at")
     in_time = F.isnotnull("treated_at") & (wait <= RT_REFERRAL_STANDARD_DAYS)

@@ -18,7 +18,7 @@ from carelane.functions.text import marker_to_null, usable_id
 from carelane.functions.times import wall_clock
 from carelane.ingest.records import clean_records, keyed_intake_records
 from carelane.ingest.rules import DELETING_FEEDS, MERGE_RULES
-from carelane.operators.ranking import keep_latest, key_frequencies
+from carelane.operators.ranking import first_per_key, keep_latest, key_frequencies
 from carelane.session import concurrently
 from carelane.sources import csv_files
 from carelane.sources.layouts import ACTIVITY_ID, LAYOUTS
@@ -53,18 +53,14 @@ class Extract:
 
 def list_extracts(files: DataFrame, feeds: Sequence[str]) -> list[Extract]:
     """The feeds' extracts, oldest first within a feed. No content is read."""
-    listing = (
-        csv_files.feed_files(files, feeds)
-        .groupBy("feed", "extracted_at")
-        .agg(F.expr("count(*)"), F.min("path"), F.max("path"))
-    )
-    return sorted(Extract(*row) for row in listing.collect())
+    return sorted(Extract(*row) for row in _listing(files, feeds).collect())
 
 
 def newest_extracts(files: DataFrame, feeds: Sequence[str]) -> dict[str, Extract]:
     """The newest extract, inspected, of each of the feeds that has one."""
-    newest = {extract.feed: extract for extract in list_extracts(files, feeds)}
-    return {extract.feed: extract for extract in inspect(files, list(newest.values()))}
+    newest = first_per_key(_listing(files, feeds), ["feed"], [F.desc("extracted_at")])
+    extracts = inspect(files, [Extract(*row) for row in newest.collect()])
+    return {extract.feed: extract for extract in extracts}
 
 
 def files_of(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
@@ -144,13 +140,18 @@ def kept_records(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     """The records that loads take from accepted extracts of one feed: one per id and extract."""
     records = _records(files, extracts)
     rule = MERGE_RULES.get(extracts[0].feed)
-    if not rule or not rule.event_time:
+    if not rule or rule.strict_ids:
         return records
     # Partitioned by the id alone, a single extract needs no second shuffle for its merge.
     keys = [rule.key] if len(extracts) == 1 else [rule.key, "extracted_at"]
     return keep_latest(records, keys, rule.event_time, csv_files.FILE_ORDER)
 
 
+def _listing(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    per_extract = csv_files.feed_files(files, feeds).groupBy("feed", "extracted_at")
+    return per_extract.agg(F.expr("count(*)"), F.min("path"), F.max("path"))
+
+
 def _records(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     chosen = files_of(files, extracts)
     if any("source_id" in extract.absent_columns for extract in extracts):
@@ -162,7 +163,7 @@ def _check_ids(files: DataFrame, extracts: list[Extract]) -> list[Extract]:
     """Reject the extracts with null or repeated ids, if their feed does not tolerate them."""
     rule = MERGE_RULES.get(extracts[0].feed)
     complete = [extract for extract in extracts if extract.accepted]
-    if not rule or rule.event_time or not complete:
+    if not rule or not rule.strict_ids or not complete:
         return extracts
     faults = dict(
         key_frequencies(_records(files, complete), ["extracted_at", rule.key])

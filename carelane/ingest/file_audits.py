@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import classify
 from carelane.functions.text import marker_to_null, usable_id
-from carelane.functions.times import parse_time
+from carelane.functions.times import TimeFormat, parse_time
 from carelane.ingest.extracts import summarise
 from carelane.ingest.rules import ACTIVITY_FEEDS, ALL_FEEDS
 from carelane.operators.ranking import key_frequencies, top_per_key
+from carelane.operators.reshape import spread
 from carelane.sources.csv_files import (
     FILE_ORDER,
     feed_files,
     field_index,
-    field_text,
+    field_indexes,
     names_per_feed,
-    per_feed,
-    split_records,
+    pick_fields,
     with_header,
 )
-from carelane.sources.layouts import ACTIVITY_ID
+from carelane.sources.layouts import ACTIVITY_ID, LAYOUTS
 
 EXTRACT = ["feed", "extracted_at"]
 
@@ -68,31 +68,30 @@ def bad_values(files: DataFrame) -> DataFrame:
             name for name in layout.columns if name == ACTIVITY_ID or name in layout.time_columns
         ],
     )
-    checks = F.transform(
-        F.array_intersect(risky, "header"),
-        lambda name: F.struct(name.alias("column_name"), field_index(name).alias("index")),
+    checked = (
+        with_header(spread(feed_files(files, ALL_FEEDS), "path"), ALL_FEEDS)
+        .withColumn("names", F.array_intersect(risky, "header"))
+        .withColumn("indexes", F.transform("names", field_index))
     )
-    headed = with_header(feed_files(files, ALL_FEEDS), ALL_FEEDS)
-    fields = (
-        split_records(headed.select("path", "feed", "content", checks.alias("checks")))
-        .select("*", F.inline("checks"))
-        .withColumn("raw_value", F.coalesce(field_text("fields", "index"), F.lit("")))
+    fields = pick_fields(checked, lambda text: F.coalesce(text, F.lit(""))).selectExpr(
+        *FILE_ORDER, "feed", "inline(arrays_zip(names, values)) as (column_name, raw_value)"
     )
     is_id = F.col("column_name") == ACTIVITY_ID
-    value = marker_to_null("raw_value")
-    time = per_feed(ALL_FEEDS, lambda layout: parse_time("raw_value", layout.times))
-    is_bad = F.when(is_id, usable_id(value).isNull()).otherwise(time.isNull() & value.isNotNull())
+    is_bad = F.when(F.isnull(marker_to_null("raw_value")), is_id)
+    is_bad = is_bad.when(is_id, F.isnull(usable_id("raw_value")))
+    for spelling in TimeFormat:
+        feeds = [feed for feed, layout in LAYOUTS.items() if layout.times is spelling]
+        is_bad = is_bad.when(F.col("feed").isin(feeds), F.isnull(parse_time("raw_value", spelling)))
     reason = classify({"bad key": is_id}, "bad time").alias("reason")
     return fields.where(is_bad).select(*FILE_ORDER, "column_name", "feed", reason, "raw_value")
 
 
 def top_keys(files: DataFrame, count: int = 5) -> DataFrame:
     """The most repeated activity ids of each extract, before duplicates are removed."""
-    headed = with_header(feed_files(files, ACTIVITY_FEEDS), ACTIVITY_FEEDS)
-    records = split_records(
-        headed.select(*EXTRACT, "path", "content", field_index(ACTIVITY_ID).alias("index"))
-    )
-    ids = records.withColumn(ACTIVITY_ID, usable_id(marker_to_null(field_text("fields", "index"))))
+    headed = with_header(spread(feed_files(files, ACTIVITY_FEEDS), "path"), ACTIVITY_FEEDS)
+    indexed = headed.withColumn("indexes", field_indexes([ACTIVITY_ID]))
+    records = pick_fields(indexed, lambda text: usable_id(marker_to_null(text)))
+    ids = records.withColumn(ACTIVITY_ID, F.expr("values[0]"))
     repeats = key_frequencies(ids.where(F.isnotnull(ACTIVITY_ID)), [*EXTRACT, ACTIVITY_ID])
     ranked = top_per_key(repeats, EXTRACT, [F.desc("records"), ACTIVITY_ID], count, "position")
     return ranked.select(*EXTRACT, "position", ACTIVITY_ID, "records")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
-from carelane.ingest.extracts import files_of, kept_records, newest_extracts
+from carelane.ingest.extracts import Extract, files_of, kept_records, newest_extracts
 from carelane.ingest.loads import loaded_rows, with_action
 from carelane.ingest.records import clean_records
 from carelane.ingest.rules import ACTIVITY_FEEDS, DELETING_FEEDS, KEYED_FEEDS, MERGE_RULES
 from carelane.operators.merge import vanished
-from carelane.operators.reshape import literal_table, stack, tagged_union
+from carelane.operators.reshape import literal_table, stack
+from carelane.session import concurrently
 from carelane.sources.layouts import ACTIVITY_ID, LAYOUTS
 from carelane.sources.schemas import schema_of
 from carelane.sources.tables import Tables
@@ -29,6 +30,7 @@ def row_counts(tables: Tables, clock: RunClock) -> DataFrame:
         if extract := extracts.get(feed):
             records, rows = extract.records, loaded_rows(tables, extract, clock)
         return rows.selectExpr(
+            f"'{feed}' as feed",
             f"bigint({records}) as records_read",
             "count_if(action != 'inserted') as rows_before",
             "count_if(action = 'inserted') as inserted",
@@ -37,32 +39,35 @@ def row_counts(tables: Tables, clock: RunClock) -> DataFrame:
             "count_if(action != 'deleted') as rows_after",
         )
 
-    counts = tagged_union({feed: counted(feed) for feed in KEYED_FEEDS}, "feed")
-    return counts.select("feed", *counts.columns[:-1])
+    return stack(concurrently(tables.spark, counted, KEYED_FEEDS))
 
 
 def pending_deletions(tables: Tables, clock: RunClock) -> DataFrame:
     """The staged appointments that the next loads would delete, as the source has dropped them."""
     files = tables["extract_files"]
-    found = [literal_table(tables.spark, [], _DELETIONS)]
-    for feed, extract in newest_extracts(files, DELETING_FEEDS).items():
-        if extract.deletes:
-            rule = MERGE_RULES[feed]
-            reported = clean_records(files_of(files, [extract]), feed)
-            gone = vanished(tables[feed], reported, rule.key, rule.expected(clock))
-            labelled = gone.withColumns({"feed": F.lit(feed), "event_time": F.col(rule.event_time)})
-            found.append(labelled.select(*_DELETIONS.names))
-    return stack(found)
+
+    def deletions(extract: Extract) -> DataFrame:
+        feed, rule = extract.feed, MERGE_RULES[extract.feed]
+        reported = clean_records(files_of(files, [extract]), feed)
+        gone = vanished(tables[feed], reported, rule.key, rule.expected(clock))
+        labelled = gone.withColumns({"feed": F.lit(feed), "event_time": F.col(rule.event_time)})
+        return labelled.select(*_DELETIONS.names)
+
+    extracts = [each for each in newest_extracts(files, DELETING_FEEDS).values() if each.deletes]
+    found = concurrently(tables.spark, deletions, extracts)
+    return stack(found) if found else literal_table(tables.spark, [], _DELETIONS)
 
 
 def ignored_corrections(tables: Tables) -> DataFrame:
     """New values in the newest extracts for columns that a merge never overwrites."""
     files = tables["extract_files"]
-    found = [literal_table(tables.spark, [], _CORRECTIONS)]
-    for feed, extract in newest_extracts(files, ACTIVITY_FEEDS).items():
-        if extract.accepted:
-            found.append(_discarded_values(tables[feed], kept_records(files, [extract]), feed))
-    return stack(found)
+
+    def corrections(extract: Extract) -> DataFrame:
+        return _discarded_values(tables[extract.feed], kept_records(files, [extract]), extract.feed)
+
+    extracts = [each for each in newest_extracts(files, ACTIVITY_FEEDS).values() if each.accepted]
+    found = concurrently(tables.spark, corrections, extracts)
+    return stack(found) if found else literal_table(tables.spark, [], _CORRECTIONS)
 
 
 def _discarded_values(staged: DataFrame, records: DataFrame, feed: str) -> DataFrame:

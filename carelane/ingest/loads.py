@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -15,12 +15,13 @@ from carelane.ingest.extracts import Extract, kept_records, newest_extracts
 from carelane.ingest.rules import MERGE_RULES, REFERRAL_KEY
 from carelane.operators.merge import ACTIONS, absent_rows, upsert
 from carelane.operators.ranking import assert_unique
+from carelane.operators.reshape import stack
 from carelane.session import materialize
 from carelane.sources import workbooks
 from carelane.sources.csv_files import FILE_ORDER
-from carelane.sources.schemas import STAGING
+from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.tables import Tables
-from carelane.sources.warehouse import Change
+from carelane.sources.warehouse import UNPARTITIONED, Change
 
 log = logging.getLogger(__name__)
 
@@ -76,9 +77,8 @@ def loaded_rows(tables: Tables, extract: Extract, clock: RunClock) -> DataFrame:
     if not extract.accepted:
         return with_action(staged, "untouched")
     records = kept_records(tables["extract_files"], [extract])
-    if rule := MERGE_RULES.get(extract.feed):
-        expected = rule.expected(clock) if extract.deletes else None
-        return upsert(staged, assert_unique(records, rule.key), rule.key, rule.overwrite, expected)
+    if extract.feed in MERGE_RULES:
+        return _merged(staged, records, extract, clock)
     if extract.feed == CLINIC:
         audit = {"record_source": F.lit(None).cast("string"), "load_timestamp": clock.stamp()}
         return _appended(staged, records.withColumns(audit))
@@ -86,10 +86,16 @@ def loaded_rows(tables: Tables, extract: Extract, clock: RunClock) -> DataFrame:
 
 
 def load_extract(change: Change, tables: Tables, extract: Extract, clock: RunClock) -> LoadReport:
-    """Write the staging table as the extract leaves it; a rejected extract leaves it as it is."""
-    only_adds = extract.feed not in MERGE_RULES or not extract.accepted
-    counts = _write_staging(change, extract.feed, loaded_rows(tables, extract, clock), only_adds)
-    return _logged(LoadReport(extract.feed, extract.records, problem=extract.problem, **counts))
+    """Write the staging table as the extract leaves it; a rejected extract leaves it as it is.
+
+    A table's first load writes it whole. Later ones append, or rewrite the months they touch.
+    """
+    feed = extract.feed
+    if feed in MERGE_RULES and feed in change.base and extract.accepted:
+        counts = _merge_into_months(change, tables["extract_files"], extract, clock)
+    else:
+        counts = _create_or_extend(change, feed, loaded_rows(tables, extract, clock))
+    return _logged(LoadReport(feed, extract.records, problem=extract.problem, **counts))
 
 
 def load_newest(change: Change, tables: Tables, feed: str, clock: RunClock) -> LoadReport:
@@ -103,7 +109,7 @@ def load_newest_workbooks(change: Change, tables: Tables, clock: RunClock) -> Lo
     found = workbooks.workbook_files(tables["clinic_workbooks"])
     newest = found.agg(F.max("extracted_at")).first()[0]
     if newest is None:
-        _write_staging(change, CLINIC, with_action(tables[CLINIC], "untouched"), only_adds=True)
+        _create_or_extend(change, CLINIC, with_action(tables[CLINIC], "untouched"))
         return _logged(LoadReport(CLINIC, problem="skipped, as there is no workbook"))
     chosen = found.where(F.col("extracted_at") == wall_clock(newest))
     return load_workbooks(change, tables[CLINIC], chosen, clock.stamp())
@@ -122,7 +128,7 @@ def load_workbooks(
         files = files.join(loaded, ["path", "extracted_at"], "left_anti")
     unpacked, problem = open_workbooks(files)
     records = workbooks.workbook_records(unpacked).withColumn("load_timestamp", load_timestamp)
-    counts = _write_staging(change, CLINIC, _appended(staged, records), only_adds=True)
+    counts = _create_or_extend(change, CLINIC, _appended(staged, records))
     change.append(WORKBOOK_LOG, unpacked.select("path", "extracted_at", "problem"))
     return _logged(LoadReport(CLINIC, counts["inserted"], problem=problem, **counts))
 
@@ -146,16 +152,41 @@ def _appended(staged: DataFrame, additions: DataFrame) -> DataFrame:
     return with_action(staged, "untouched").union(inserted)
 
 
-def _write_staging(change: Change, table: str, rows: DataFrame, only_adds: bool) -> dict[str, int]:
-    """Store rows that carry an ``action``, and count the actions in the same pass."""
-    extend = only_adds and table in change.base
-    if extend:
+def _merged(staged: DataFrame, records: DataFrame, extract: Extract, clock: RunClock) -> DataFrame:
+    rule = MERGE_RULES[extract.feed]
+    expected = rule.expected(clock) if extract.deletes else None
+    return upsert(staged, assert_unique(records, rule.key), rule.key, rule.overwrite, expected)
+
+
+def _create_or_extend(change: Change, table: str, rows: DataFrame) -> dict[str, int]:
+    if table in change.base:
         rows = rows.where("action = 'inserted'")
+    return _counting_actions(rows, lambda remaining: change.append(table, remaining))
+
+
+def _merge_into_months(
+    change: Change, files: DataFrame, extract: Extract, clock: RunClock
+) -> dict[str, int]:
+    """Rewrite the months in which a row comes, changes or goes; the rest is only searched."""
+    feed, rule = extract.feed, MERGE_RULES[extract.feed]
+    staged = change.base.read(feed)
+    records = materialize(kept_records(files, [extract]).select(*staged.columns), "records")
+    affected = [records, staged.join(records, rule.key, "left_semi")]
+    if extract.deletes:
+        affected.append(staged.where(rule.expected(clock)))
+    months = months_of(stack(affected), rule.event_time) | {UNPARTITIONED}
+    by_month = month_partition(rule.event_time)
+    return _counting_actions(
+        _merged(change.base.read(feed, months), records, extract, clock),
+        lambda remaining: change.replace_partitions(feed, remaining, by_month, months),
+    )
+
+
+def _counting_actions(rows: DataFrame, write: Callable[[DataFrame], object]) -> dict[str, int]:
+    """Write the rows that their ``action`` does not delete, counting the actions on the way."""
     tally = Observation()
     counts = [F.expr(f"count_if(action = '{action}') as {action}") for action in ACTIONS]
-    remaining = rows.observe(tally, *counts).where("action != 'deleted'")
-    write = change.append if extend else change.replace
-    write(table, remaining.select(*STAGING[table].names))
+    write(rows.observe(tally, *counts).where("action != 'deleted'").drop("action"))
     return {action: number for action, number in tally.get.items() if action != "untouched"}
 
 

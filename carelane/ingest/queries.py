@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelane.clock import DEFAULT_CLOCK, RunClock
-from carelane.ingest import file_audits, load_audits, loads
+from carelane.ingest import file_audits, history, load_audits, loads
 from carelane.ingest.extracts import files_of, list_extracts
 from carelane.ingest.records import keyed_intake_records
 from carelane.sources import workbooks
@@ -115,6 +115,12 @@ def load_ignored_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return load_audits.ignored_corrections(Tables.open(spark, folder))
 
 
+def treatment_reschedules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every move or removal of a treatment appointment in the extracts, which merges overwrite."""
+    tables = Tables.open(spark, folder)
+    return history.reschedules(tables["rt_treat"], tables["extract_files"])
+
+
 def intake_export_for_day(spark: SparkSession, folder: str, day: date = _YESTERDAY) -> DataFrame:
     """The last export of the referral list whose file names carry a given day."""
     layout = LAYOUTS[_INTAKE]

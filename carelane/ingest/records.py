@@ -21,7 +21,7 @@ def clean_records(files: DataFrame, feed: str) -> DataFrame:
         status = F.upper(strip("coalesce(appointment_status, '')"))
         records = records.withColumn("appointment_status", status)
     rule = MERGE_RULES.get(feed)
-    if rule and rule.event_time:
+    if rule and not rule.strict_ids:
         return records.withColumn(rule.key, usable_id(rule.key)).where(F.isnotnull(rule.key))
     return records
 

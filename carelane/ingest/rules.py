@@ -16,16 +16,17 @@ from carelane.sources.schemas import STAGING
 class MergeRule:
     """The upsert of a feed whose records carry an id.
 
-    With an ``event_time``, records with unusable ids are dropped and the latest record of an id
-    wins. Without one, a single unusable or repeated id gets the whole extract rejected.
+    Records with unusable ids are dropped, and of repeats the latest by ``event_time`` wins. With
+    ``strict_ids``, a single unusable or repeated id gets the whole extract rejected instead.
 
     ``days_back`` and ``days_ahead`` span the period around today that the source reports in full,
     so that a staged row missing from it must have been deleted there.
     """
 
     overwrite: tuple[str, ...]
+    event_time: str
     key: str = ACTIVITY_ID
-    event_time: str | None = None
+    strict_ids: bool = False
     days_back: int | None = None
     days_ahead: int | None = None
 
@@ -52,7 +53,11 @@ MERGE_RULES = {
         event_time="ecad",
         days_back=90,
     ),
-    "rt_ct": MergeRule(overwrite=("ct_date", "appointment_status", "resource_name", "oncologist")),
+    "rt_ct": MergeRule(
+        overwrite=("ct_date", "appointment_status", "resource_name", "oncologist"),
+        event_time="ct_date",
+        strict_ids=True,
+    ),
     "rt_treat": MergeRule(
         overwrite=(
             "first_treat_date",
@@ -71,7 +76,9 @@ MERGE_RULES = {
     ),
     "oncology_intake": MergeRule(
         overwrite=tuple(name for name in STAGING["oncology_intake"].names if name != "source_id"),
+        event_time="date_referred",
         key="source_id",
+        strict_ids=True,
     ),
 }
 

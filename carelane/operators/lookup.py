@@ -1,4 +1,4 @@
-"""Lookup of text codes in prioritised, overlapping ranges."""
+"""Lookups: codes in prioritised ranges, and broadcasting behind a check of size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelane.operators.ranking import first_per_key
+from carelane.operators.reshape import literal_table
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The lookup, computed now and marked for broadcast; unchanged if it has too many rows."""
+    rows = lookup.take(max_rows + 1)
+    if len(rows) > max_rows:
+        return lookup
+    return F.broadcast(literal_table(lookup.sparkSession, rows, lookup.schema))
 
 
 def range_lookup(

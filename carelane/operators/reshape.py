@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelane.session import estimated_bytes
+
+_SPREAD_BYTES = 16 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -23,7 +27,10 @@ def tagged_union(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal rows out to all cores, for work that is far larger than the rows' size suggests."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(usual, estimated_bytes(rows) // _SPREAD_BYTES)
+    return rows.repartition(max(by_size, spark.sparkContext.defaultParallelism), *by)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:

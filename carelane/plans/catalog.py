@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from carelane.clock import RunClock
 from carelane.plans import lookups, machines, oncology, rt_events, rt_pathway
 from carelane.plans.rt_episodes import Link
+from carelane.session import concurrently
 from carelane.sources.tables import Tables, publish
 
 Model = Callable[[Tables, RunClock], DataFrame]
@@ -74,4 +75,5 @@ def rt_pathways(tables: Tables, clock: RunClock, links: Link) -> DataFrame:
 
 def publish_models(tables: Tables, clock: RunClock) -> dict[str, DataFrame]:
     """Expose every model to SQL under its name."""
-    return {name: publish(name, model(name, tables, clock)) for name in MODELS}
+    models = concurrently(tables.spark, lambda name: model(name, tables, clock), MODELS)
+    return {name: publish(name, rows) for name, rows in zip(MODELS, models)}

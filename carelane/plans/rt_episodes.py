@@ -16,7 +16,7 @@ from carelane.functions.rules import flag, only_if
 from carelane.functions.text import code_prefix, hash_key
 from carelane.operators.hot_keys import NO_KEYS, HotKeys, KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.intervals import MAX_AGGREGATED_INTERVALS, Events, aggregate_in_intervals
-from carelane.operators.ranges import range_lookup
+from carelane.operators.lookup import broadcast_if_small, range_lookup
 from carelane.operators.timeline import asof_join, next_time
 from carelane.plans import lookups, oncology, rt_events
 from carelane.plans.rt_events import IS_CANCELLED, IS_COMPLETED, IS_PENDING
@@ -88,23 +88,30 @@ def linked_episodes(tables: Tables, links: Link) -> DataFrame:
         bookings = rt_events.bookings(rows[Link.BOOKING], lookups.categories(tables))
         return with_bookings(episodes, bookings, lookups.targets(tables), hot)
 
-    episodes, hot_patients = together(
+    episodes, crowded, groups = together(
         tables.spark,
         lambda: _linked_by_national_id(tables, links),
-        lambda: _hot_patients(referrals, staged.values()),
+        lambda: hot_patients(referrals, staged.values()),
+        lambda: tumour_groups(tables) if Link.TUMOUR_GROUP in links else None,
     )
-    if hot_patients:
+    if crowded:
         episodes = materialize(episodes, "episodes")
-    episodes = hot_patients.route("r_number", [episodes, *staged.values()], with_patient_rows)
+    episodes = crowded.route("r_number", [episodes, *staged.values()], with_patient_rows)
     episodes = episodes.withColumns(
         {
             "rt_pathway_id": hash_key("nhs_number", "rt_referral_date"),
             "icd_prefix": code_prefix("diagnosis_icd10"),
         }
     )
-    if Link.TUMOUR_GROUP in links:
-        episodes = with_tumour_group(episodes, referrals, tables["icd_ranges"])
-    return episodes
+    return episodes if groups is None else with_tumour_group(episodes, groups)
+
+
+def hot_patients(referrals: DataFrame, staged: Collection[DataFrame]) -> HotKeys:
+    """The ids with too many referrals or ``staged`` rows to be matched up directly."""
+    if not staged:
+        return NO_KEYS
+    paired = KeyColumn(referrals, "r_number", MAX_AGGREGATED_INTERVALS)
+    return find_hot_keys(paired, *(KeyColumn(rows, "r_number") for rows in staged))
 
 
 def cut_episodes(referrals: DataFrame, hot: HotKeys) -> DataFrame:
@@ -170,18 +177,23 @@ def with_bookings(
     return salted_left_join(episodes, urgencies, "r_number", "rt_referral_date", hot)
 
 
-def with_tumour_group(episodes: DataFrame, diagnosed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Attach the tumour group, looked up once for each code category found in ``diagnosed``."""
+def tumour_groups(tables: Tables) -> DataFrame:
+    """The tumour group of each code category that a referral has and an included range covers."""
     groups = range_lookup(
-        diagnosed.select(code_prefix("diagnosis_icd10").alias("icd_prefix")),
-        ranges.where("include_flag = 1"),
+        tables["rt_referral"].select(code_prefix("diagnosis_icd10").alias("icd_prefix")),
+        tables["icd_ranges"].where("include_flag = 1"),
         code="icd_prefix",
         low="code_start",
         high="code_end",
         precedence=["priority", "tumour_group"],
     )
+    return broadcast_if_small(groups.select("icd_prefix", "tumour_group"))
+
+
+def with_tumour_group(episodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Attach the group from `tumour_groups`, or say why there is none."""
     fallback = F.expr("if(diagnosis_icd10 is null, 'Missing ICD', 'Unmapped')")
-    grouped = episodes.join(groups.select("icd_prefix", "tumour_group"), "icd_prefix", "left")
+    grouped = episodes.join(groups, "icd_prefix", "left")
     return grouped.withColumn("tumour_group", F.coalesce("tumour_group", fallback))
 
 
@@ -205,10 +217,3 @@ def _oncology_side(tables: Tables, links: Link) -> DataFrame:
     if Link.CLINIC in links:
         return oncology.first_clinics(tables["oncology_intake"], tables["oncology_clinic"])
     return oncology.dated_referrals(tables["oncology_intake"])
-
-
-def _hot_patients(referrals: DataFrame, staged: Collection[DataFrame]) -> HotKeys:
-    if not staged:
-        return NO_KEYS
-    paired = KeyColumn(referrals, "r_number", MAX_AGGREGATED_INTERVALS)
-    return find_hot_keys(paired, *(KeyColumn(rows, "r_number") for rows in staged))

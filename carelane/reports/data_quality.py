@@ -11,10 +11,13 @@ from carelane.functions.rules import classify, only_if
 from carelane.functions.text import compact_id
 from carelane.operators.components import connected_components
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
+from carelane.operators.intervals import Events, aggregate_in_intervals
 from carelane.operators.reshape import stack, tagged_union
 from carelane.operators.timeline import running_join
 from carelane.plans import rt_events
-from carelane.plans.rt_episodes import Link, linked_episodes
+from carelane.plans.rt_episodes import SPAN, Link, hot_patients, linked_episodes
+from carelane.plans.rt_events import EPISODE_KEY
+from carelane.plans.rt_pathway import analysed
 from carelane.session import materialize
 from carelane.sources.layouts import ACTIVITY_ID
 from carelane.sources.tables import Tables
@@ -27,12 +30,24 @@ _ID_KINDS = {
     "pas_number": ("P:", "true"),
 }
 
+# The stages whose two milestones can be recorded in the wrong order.
+_ORDERED_STAGES = {
+    "clinic booking to clinic": ("oncology_booking_date", "oncology_clinic_date"),
+    "clinic to referral": ("oncology_clinic_date", "rt_referral_date"),
+    "referral to booking": ("rt_referral_date", "booking_completed_date"),
+    "booking to scan": ("booking_completed_date", "ct_date"),
+    "scan to treatment": ("ct_date", "first_completed_treat_date"),
+    "ECAD to treatment": ("ecad_referral_date", "first_completed_treat_date"),
+}
+
 # An id is frequent if it has at least this many rows, and at least one in this many of all rows.
 _FREQUENT_ROWS = 10
 _FREQUENT_ONE_IN = 500
 
 # A sketch that tracks this many ids overcounts none by more than 0.03% of the rows.
-_TRACKED_IDS = 10_000
+_TRACKED = 10_000
+_LISTED = 2 * _FREQUENT_ONE_IN
+_SKETCHES_PER_LOT = 256
 
 
 def unlinked_events(tables: Tables) -> DataFrame:
@@ -80,6 +95,38 @@ def unlinked_events(tables: Tables) -> DataFrame:
     )
 
 
+def sequence_faults(pathways: DataFrame) -> DataFrame:
+    """The pairs of milestones that are recorded in the wrong order, and so have no wait."""
+    stages = ", ".join(
+        f"struct('{stage}' as stage, {start} as start_time, {end} as end_time)"
+        for stage, (start, end) in _ORDERED_STAGES.items()
+    )
+    return (
+        analysed(pathways)
+        .selectExpr(*EPISODE_KEY, f"inline(array({stages}))")
+        .where("end_time < start_time")
+        .distinct()
+    )
+
+
+def cancelled_ecads_in_use(tables: Tables) -> DataFrame:
+    """The episodes whose target clock starts from a cancelled date, and the date that is left.
+
+    The pathways pass over only the exact status ``Cancelled``, while loads write upper case.
+    """
+    dates = rt_events.ecads(tables["rt_ecad"])
+    standing = only_if("(appointment_status ilike '%cancel%') is not true", "ecad_date")
+    measures = {"ecad_in_use": (F.max, "ecad_date"), "uncancelled_ecad": (F.max, standing)}
+    found = aggregate_in_intervals(
+        linked_episodes(tables, Link.NOTHING).select("r_number", *SPAN.values()),
+        [Events(dates, "ecad_date", measures, ECAD_LOOKBACK_DAYS)],
+        key="r_number",
+        hot=hot_patients(tables["rt_referral"], [tables["rt_ecad"]]),
+        **SPAN,
+    )
+    return found.where("ecad_in_use is distinct from uncancelled_ecad").drop(SPAN["end"])
+
+
 def id_conflicts(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The patients whom the tables record under more than one national id."""
     pairs = tagged_union(
@@ -142,18 +189,25 @@ def identity_clusters(sources: Mapping[str, DataFrame]) -> DataFrame:
 def frequent_ids(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The patient ids that hold an outsized share of a table, such as dummies and placeholders.
 
-    Each column is summarised by a frequent-items sketch of fixed size, so no id is shuffled.
+    Each column is summarised by a frequent-items sketch of fixed size, so no id is shuffled. The
+    tasks' sketches are merged in two tiers, lest one task receive them all.
     """
-    top = 2 * _FREQUENT_ONE_IN
 
     def sketched(rows: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"""struct('{name}' as column_name, count({name}) as filled_rows,
-                approx_top_k({name}, {top}, {_TRACKED_IDS}) as top)"""
-            for name in ("r_number", "nhs_number")
-            if name in rows.columns
+        names = [name for name in ("r_number", "nhs_number") if name in rows.columns]
+        lots = rows.withColumn("lot", F.expr(f"spark_partition_id() div {_SKETCHES_PER_LOT}"))
+        per_lot = lots.groupBy("lot").agg(
+            *(F.expr(f"count({name}) as filled_{name}") for name in names),
+            *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED}) as {name}") for name in names),
+        )
+        summaries = ", ".join(
+            f"""struct('{name}' as column_name, sum(filled_{name}) as filled_rows,
+                approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED}), {_LISTED}) as top
+            )"""
+            for name in names
         )
-        return rows.selectExpr(f"inline(array({columns}))")
+        whole = per_lot.groupBy(F.lit(True)).agg(F.expr(f"array({summaries}) as summaries"))
+        return whole.select(F.inline("summaries"))
 
     return (
         tagged_union({name: sketched(rows) for name, rows in sources.items()}, "table_name")

@@ -1,4 +1,4 @@
-"""Reports on the oncology pathway fact."""
+"""Reports on the oncology pathways and clinics."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
+from carelane.functions.text import strip
+from carelane.functions.times import month_of
+from carelane.operators.ranking import first_per_key
 from carelane.operators.reshape import with_totals
 from carelane.plans.oncology_legacy import IS_REPORTED, with_legacy_rules
 
@@ -97,3 +100,26 @@ def rule_change_impact(pathways: DataFrame, clock: RunClock) -> DataFrame:
             F.expr("count_if(kept and wait_week_bucket != current_bucket) as bucket_changed"),
         )
     )
+
+
+def non_attendance(clinic: DataFrame) -> DataFrame:
+    """Missed clinic appointments per speciality and month, by their last-loaded outcomes."""
+    outcomes = clinic.where("record_source = 'Appointment' and appointment_date is not null")
+    latest = first_per_key(
+        outcomes,
+        ["pas_number", "nhs_number", "appointment_date"],
+        [F.desc("load_timestamp"), "appointment_attended", "ref_to_local_code"],
+    )
+    answer = F.upper(strip("appointment_attended"))
+    return (
+        latest.groupBy(
+            F.col("ref_to_local_code").alias("clinic_speciality"),
+            month_of("appointment_date").alias("clinic_month"),
+        )
+        .agg(
+            F.expr("count(*) as appointments"),
+            F.count_if(answer == "Y").alias("attended"),
+            F.count_if(answer == "N").alias("missed"),
+        )
+        .withColumn("missed_rate", F.expr("try_divide(missed, attended + missed)"))
+    )

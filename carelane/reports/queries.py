@@ -49,6 +49,11 @@ def oncology_rule_change_impact(
     return oncology.rule_change_impact(_oncology_pathways(spark, folder, clock), clock)
 
 
+def clinic_non_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clinic appointments are missed, per speciality and month."""
+    return oncology.non_attendance(Tables.open(spark, folder)["oncology_clinic"])
+
+
 def waiting_time_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly compliance with the 31-day and 62-day standards, by tumour group and in total."""
     links = Link.ECAD | Link.ONCOLOGY | Link.TUMOUR_GROUP
@@ -78,7 +83,14 @@ def rt_waiting_list_history(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """The size and age of the radiotherapy waiting list on every Monday of the past year."""
-    return radiotherapy.waiting_list_history(_treated_episodes(spark, folder), clock)
+    return radiotherapy.waiting_list_history(_grouped_episodes(spark, folder), clock)
+
+
+def rt_time_to_treatment_curve(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """The share treated by each day after referral, allowing for those who are still waiting."""
+    return radiotherapy.time_to_treatment_curve(_grouped_episodes(spark, folder), clock)
 
 
 def rt_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +118,7 @@ def rt_pathway_load_changes(
 
 def approx_wait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the wait from referral to treatment, by tumour group and overall."""
-    return radiotherapy.wait_percentiles(_treated_episodes(spark, folder))
+    return radiotherapy.wait_percentiles(_grouped_episodes(spark, folder))
 
 
 def machine_weekly_utilisation(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +167,17 @@ def unlinked_events(spark: SparkSession, folder: str) -> DataFrame:
     return data_quality.unlinked_events(Tables.open(spark, folder))
 
 
+def pathway_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Milestones recorded in the wrong order, which the stage waits silently leave out."""
+    pathways = _rt_pathways(spark, folder, Link.ECAD | Link.CT | Link.CLINIC)
+    return data_quality.sequence_faults(pathways)
+
+
+def cancelled_ecads_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    """The episodes that are timed from an earliest appropriate date which was cancelled."""
+    return data_quality.cancelled_ecads_in_use(Tables.open(spark, folder))
+
+
 def patient_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The patients recorded under several national ids, which doubles or breaks their pathways."""
     return data_quality.id_conflicts(_staging_with(spark, folder, "r_number", "nhs_number"))
@@ -182,7 +205,7 @@ def _rt_pathways(
     return catalog.rt_pathways(Tables.open(spark, folder), clock, links)
 
 
-def _treated_episodes(spark: SparkSession, folder: str) -> DataFrame:
+def _grouped_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return linked_episodes(Tables.open(spark, folder), Link.TREATMENT | Link.TUMOUR_GROUP)
 
 

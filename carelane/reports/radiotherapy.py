@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
 from carelane.functions.rules import classify
-from carelane.functions.times import MICROS_PER_DAY, calendar_days, elapsed, month_of
+from carelane.functions.times import MICROS_PER_DAY, calendar_days, elapsed, elapsed_days, month_of
 from carelane.operators.ranking import first_per_key, top_per_key
 from carelane.operators.reshape import stack, with_totals
 from carelane.plans.rt_events import EPISODE_KEY
@@ -191,3 +191,27 @@ def wait_percentiles(episodes: DataFrame) -> DataFrame:
         F.expr("count(wait) as episodes"),
         *(quantiles[place].alias(f"p{p}_days") for place, p in enumerate((50, 90, 95))),
     ).drop("is_total")
+
+
+def time_to_treatment_curve(episodes: DataFrame, clock: RunClock) -> DataFrame:
+    """The share of a tumour group treated by each day of waiting, by the Kaplan-Meier method.
+
+    Figures over treated patients alone flatter a service whose queue is growing. Here a patient
+    who is booked but still waiting counts for the days waited so far.
+    """
+    today = clock.midnight()
+    treated = F.col("first_completed_treat_date") <= today
+    days = elapsed_days("rt_referral_date", F.least("first_completed_treat_date", today))
+    group = Window.partitionBy("tumour_group")
+    untreated = F.product(F.expr("1 - treated / waiting")).over(group.orderBy("day"))
+    return (
+        episodes.where("has_completed = 1 or has_active_booking = 1")
+        .where(F.col("rt_referral_date") <= today)
+        .withColumn("day", days)
+        .groupBy("tumour_group", "day")
+        .agg(
+            F.sum(F.count("*")).over(group.orderBy(F.desc("day"))).alias("waiting"),
+            F.count_if(treated).alias("treated"),
+        )
+        .withColumn("share_treated", 1 - untreated)
+    )

@@ -37,17 +37,14 @@ def per_feed(feeds: Iterable[str], value: Callable[[Layout], Column]) -> Column:
 
 def names_per_feed(feeds: Iterable[str], names: Callable[[Layout], Sequence[str]]) -> Column:
     """An array of the column names that go with each row's ``feed``."""
+    arrays = (f"'{feed}', array({', '.join(map(repr, names(LAYOUTS[feed])))})" for feed in feeds)
+    return F.expr(f"map({', '.join(arrays)})[feed]")
 
-    def literal(layout: Layout) -> Column:
-        return F.expr(f"cast(array({', '.join(map(repr, names(layout)))}) as array<string>)")
 
-    return per_feed(feeds, literal)
-
-
-def feed_files(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
+def feed_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
     """The files that belong to the feeds, without the strays that share their folders."""
-    named_rightly = per_feed(feeds, lambda layout: F.rlike("path", F.lit(layout.file_pattern)))
-    return files.where(F.col("feed").isin(*feeds) & named_rightly)
+    belongs = (f"feed = '{feed}' and path rlike r'{LAYOUTS[feed].file_pattern}'" for feed in feeds)
+    return files.where(" or ".join(belongs))
 
 
 def with_header(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
@@ -92,12 +89,20 @@ def field_indexes(names: Sequence[str]) -> Column:
     return F.expr(f"array({indexes})")
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record, with ``record_no``, from 1, and ``fields`` instead of ``content``."""
-    carried = [name for name in files.columns if name != "content"]
-    numbered = files.select(*carried, F.posexplode(lines()).alias("place", "line"))
-    return numbered.where("place > 0").select(
-        *carried, F.expr("bigint(place) as record_no"), split_line(column("line")).alias("fields")
+def pick_fields(files: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
+    """One row per record, with ``record_no``, from 1, and ``values`` instead of ``content``.
+
+    The values are the unquoted and cleaned fields at each file's ``indexes``.
+    """
+    carried = [name for name in files.columns if name not in ("content", "indexes")]
+    texts = F.transform("indexes", lambda index: field_text("fields", index))
+    # No filter is pushed through a generator, so a later filter cannot cause a second parse.
+    values = F.explode(F.array(F.transform(texts, clean)))
+    return (
+        files.select(*carried, "indexes", F.posexplode(lines()).alias("place", "line"))
+        .where("place > 0")
+        .withColumn("fields", split_line(column("line")))
+        .select(*carried, F.expr("bigint(place) as record_no"), values.alias("values"))
     )
 
 
@@ -109,10 +114,8 @@ def read_records(files: DataFrame, feed: str) -> DataFrame:
     """
     layout = LAYOUTS[feed]
     headed = with_header(spread(files, "path"), [feed])
-    records = split_records(headed.withColumn("indexes", field_indexes(layout.columns)))
-    texts = F.transform("indexes", lambda index: field_text("fields", index))
-    # No filter is pushed through a generator, so a later filter cannot cause a second parse.
-    parsed = records.withColumn("values", F.explode(F.array(F.transform(texts, marker_to_null))))
+    indexed = headed.withColumn("indexes", field_indexes(layout.columns))
+    records = pick_fields(indexed, marker_to_null)
 
     def typed(place: int, name: str) -> Column:
         if name in layout.time_columns:
@@ -120,7 +123,7 @@ def read_records(files: DataFrame, feed: str) -> DataFrame:
         return F.expr(f"try_cast(values[{place}] as {STAGING[feed][name].dataType.simpleString()})")
 
     columns = {name: typed(place, name) for place, name in enumerate(layout.columns)}
-    return parsed.withColumns(columns).drop("fields", "indexes", "values")
+    return records.withColumns(columns).drop("values")
 
 
 def _unquote(field: Column) -> Column:

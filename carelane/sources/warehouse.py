@@ -24,6 +24,9 @@ from carelane.operators.reshape import literal_table
 from carelane.session import scratch_folder
 from carelane.sources.filesystem import FileSystem
 
+# The partition of rows that were written without one.
+UNPARTITIONED = ""
+
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -47,7 +50,7 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def folders(self, table: str) -> dict[str, str | None]:
+    def folders(self, table: str) -> dict[str, str]:
         """The table's folders and their partitions; empty if it is not stored."""
         return self.tables[table]["folders"] if table in self else {}
 
@@ -94,12 +97,14 @@ class Change:
         kept = {folder: part for folder, part in folders.items() if part not in replaced}
         return self._write(table, rows, partition, kept)
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None, kept: dict):
+    def _write(
+        self, table: str, rows: DataFrame, partition: Column | None, kept: dict[str, str]
+    ) -> DataFrame:
         folder = f"{table}/{uuid.uuid4().hex}"
         path = f"{self.base.root}/{folder}"
         if partition is None:
             rows.write.parquet(path)
-            written = {folder: None}
+            written = {folder: UNPARTITIONED}
         else:
             rows.withColumn("part", partition).write.partitionBy("part").parquet(path)
             names = self._files.names(f"{path}/part=*")
@@ -116,7 +121,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch_folder(spark, "warehouse")).rstrip("/")
+        self.root = str(root or scratch_folder(spark, "warehouse")).rstrip("/")
         self._files = FileSystem(spark, self.root)
 
     def snapshot(self, number: int | None = None) -> Snapshot:

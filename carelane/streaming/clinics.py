@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelane.functions.times import since_epoch
 from carelane.ingest.loads import CLINIC, load_workbooks
+from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.sources.workbooks import workbook_files
-from carelane.streaming.runner import follow, month_partition, months_of
+from carelane.streaming.runner import follow
 
 ATTENDANCE = "clinic_attendance"
 

@@ -23,14 +23,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carelane.clock import RunClock
-from carelane.functions.times import wall_clock
-from carelane.ingest.extracts import Extract, inspect, kept_records, list_extracts
-from carelane.ingest.rules import DELETING_FEEDS, KEYED_FEEDS, MERGE_RULES, REFERRAL_KEY
-from carelane.operators.merge import absent_rows, version_history
-from carelane.operators.reshape import literal_table, stack
+from carelane.ingest.extracts import Extract, inspect, list_extracts
+from carelane.ingest.history import staging_history
+from carelane.ingest.rules import DELETING_FEEDS, KEYED_FEEDS
+from carelane.operators.reshape import literal_table
 from carelane.session import concurrently
-from carelane.sources.csv_files import FILE_ORDER, feed_files
+from carelane.sources.csv_files import feed_files
 from carelane.sources.schemas import INPUTS, schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Change, Warehouse
@@ -39,6 +37,9 @@ from carelane.streaming.runner import follow
 INBOX = "extract_inbox"
 EXTRACT_LOG = "extract_log"
 
+# A backlog is applied this many extracts at a time, each lot in one pass over the staging table.
+_EXTRACTS_PER_JOB = 16
+
 _LOG_SCHEMA = schema_of(
     """feed extracted_at:time files:long records:long accepted:boolean problem staged_rows:long
     base_commit:long"""
@@ -57,6 +58,11 @@ class _Applied(NamedTuple):
     staged_rows: int
     base_commit: int
 
+    @classmethod
+    def of(cls, extract: Extract, staged_rows: int, base_commit: int) -> _Applied:
+        facts = (getattr(extract, name) for name in cls._fields[:-2])
+        return cls(*facts, staged_rows, base_commit)
+
 
 class _Pass(NamedTuple):
     """The work of one feed: the state to start from, the log rows that stand, what to apply."""
@@ -67,30 +73,6 @@ class _Pass(NamedTuple):
     pending: list[Extract]
 
 
-def staging_history(staged: DataFrame, files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
-    """The `version_history` of a staging table under a series of its feed's inspected extracts.
-
-    Step ``n`` is the n-th extract, loaded with its own day as today.
-    """
-    unchanged = staged.selectExpr("*", "0 as step", "int(null) as ended_at")
-    accepted = [extract for extract in extracts if extract.accepted]
-    if not accepted:
-        return unchanged
-    times = F.array(*(wall_clock(extract.extracted_at) for extract in extracts))
-    step = F.array_position(times, F.col("extracted_at")).cast("int")
-    records = kept_records(files, accepted).withColumn("step", step)
-    rule = MERGE_RULES.get(accepted[0].feed)
-    if not rule:
-        added = absent_rows(staged, records, REFERRAL_KEY, ["step", *FILE_ORDER])
-        return stack([unchanged, added.select(*staged.columns, "step")])
-    expected = {
-        number: rule.expected(RunClock.at(extract.extracted_at))
-        for number, extract in enumerate(extracts, start=1)
-        if extract.deletes
-    }
-    return version_history(staged, records, rule.key, rule.overwrite, expected)
-
-
 @dataclass(frozen=True)
 class ExtractIngest:
     """The ingest of a warehouse. It must be the only writer of its feeds' staging tables."""
@@ -156,27 +138,20 @@ class ExtractIngest:
         return extract.feed not in DELETING_FEEDS
 
     def _run(self, work: _Pass, inbox: DataFrame, change: Change) -> list[_Applied]:
-        """Apply all pending extracts of a feed in one job, counting the rows after each."""
         staged = self.inputs.over(self.warehouse.snapshot(work.base_commit))[work.feed]
-        extracts = inspect(inbox, work.pending)
-        sizes = Observation()
-        standing = [
-            F.expr(f"count_if(step <= {step} and (ended_at > {step}) is not false) as `{step}`")
-            for step in range(len(extracts) + 1)
-        ]
-        history = staging_history(staged, inbox, extracts).observe(sizes, *standing)
-        change.replace(work.feed, history.where("ended_at is null").select(*staged.columns))
-        staged_rows = sizes.get
-        return [
-            _Applied(
-                work.feed,
-                extract.extracted_at,
-                extract.files,
-                extract.records,
-                extract.accepted,
-                extract.problem,
-                staged_rows[str(step)],
-                work.base_commit,
-            )
-            for step, extract in enumerate(extracts, start=1)
-        ]
+        if not work.pending:
+            change.replace(work.feed, staged)
+        applied = []
+        for first in range(0, len(work.pending), _EXTRACTS_PER_JOB):
+            extracts = inspect(inbox, work.pending[first : first + _EXTRACTS_PER_JOB])
+            sizes = Observation()
+            standing = [
+                F.expr(f"count_if(step <= {step} and (ended_at > {step}) is not false) as `{step}`")
+                for step in range(1, len(extracts) + 1)
+            ]
+            history = staging_history(staged, inbox, extracts).observe(sizes, *standing)
+            current = history.where("ended_at is null").select(*staged.columns)
+            staged = change.replace(work.feed, current)
+            for extract, staged_rows in zip(extracts, sizes.get.values()):
+                applied.append(_Applied.of(extract, staged_rows, work.base_commit))
+        return applied

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from carelane.functions.rules import flag
 from carelane.functions.times import add_days, day_of
 from carelane.plans.machines import MACHINE_DAY, daily_capacity, diary_entries, patient_slots
+from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.standards import COURSE_BREAK_DAYS
-from carelane.streaming.runner import follow, month_partition, months_of
+from carelane.streaming.runner import follow
 
 CAPACITY = "live_machine_capacity"
 COURSES = "treatment_courses"

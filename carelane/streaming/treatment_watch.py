@@ -12,9 +12,10 @@ from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.timeline import asof_join
 from carelane.plans import rt_events
 from carelane.plans.rt_events import EPISODE_KEY
+from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.standards import RT_REFERRAL_STANDARD_DAYS
-from carelane.streaming.runner import follow, month_partition, months_of
+from carelane.streaming.runner import follow
 
 WAITS = "referral_to_treatment"
 

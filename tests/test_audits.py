@@ -151,6 +151,24 @@ def test_ignored_corrections_are_what_the_loads_leave_out(spark, folder, files):
     assert_same_rows(queries.load_ignored_corrections(spark, folder), expected)
 
 
+def test_reschedules_are_the_moves_between_one_load_and_the_next(spark, folder, files):
+    table, expected = read_table(folder, "rt_treat"), []
+    for moment, extract in brute_force.extracts(files, "rt_treat").items():
+        after = brute_force.load(table, extract, moment.replace(hour=0, minute=0)) or table
+        times = {row[ACTIVITY_ID]: row["first_treat_date"] for row in after}
+        for row in table:
+            key, old = row[ACTIVITY_ID], row["first_treat_date"]
+            if old and old != (new := times.get(key)):
+                change = "undated" if key in times else "removed"
+                change = change if not new else "postponed" if new > old else "brought forward"
+                moved = new and (new.date() - old.date()).days
+                expected.append((key, moment, row["r_number"], change, old, new, moved))
+        table = after
+    found = queries.treatment_reschedules(spark, folder)
+    assert {"removed", "postponed"} <= {row[3] for row in expected}
+    assert_same_rows(found, [dict(zip(found.columns, row)) for row in expected])
+
+
 def test_the_export_of_a_day_goes_by_file_name(spark, folder, files):
     named = [file for file in files if "/oncology_intake_2025-06-26" in file["path"]]
     expected = [

@@ -17,6 +17,7 @@ from tests.helpers import (
     read_table,
     values,
     write_inputs,
+    write_part,
 )
 
 LOADS = {
@@ -55,6 +56,22 @@ def test_merging_twice_equals_merging_once(warehouse, small_dir):
     assert_same_rows(warehouse.read("rt_treat"), once)
 
 
+def test_later_merges_rewrite_only_the_months_that_they_touch(warehouse, tmp_path):
+    time = "first_treat_date"
+    offsets = {"old": -300, "moved": -200, "dropped": 60}
+    staged = [{ID: name, time: day(days)} for name, days in offsets.items()]
+    first = feed_file("rt_treat", day(-1), staged[2:])
+    folder = write_inputs(tmp_path, rt_treat=staged, extract_files=[first])
+    for _ in range(2):
+        load(warehouse, folder, "rt_treat")
+    before = set(warehouse.read("rt_treat").inputFiles())
+    write_part(tmp_path, "extract_files", [feed_file("rt_treat", day(0), [{ID: "moved"}])])
+    report = load(warehouse, folder, "rt_treat")
+    assert (report.inserted, report.changed, report.deleted) == (0, 1, 1)
+    assert values(warehouse.read("rt_treat"), ID, time) == [("moved", None), ("old", day(-300))]
+    assert len(before & set(warehouse.read("rt_treat").inputFiles())) == 1
+
+
 def test_reloading_referrals_appends_only_those_with_a_null_in_their_key(warehouse, tmp_path):
     records = [{"nhs_number": "1", "rt_referral_date": day(0)}, {"nhs_number": "2"}]
     folder = write_inputs(tmp_path, extract_files=[feed_file("rt_referral", day(0), records)])

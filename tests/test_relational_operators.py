@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from carelane.operators import merge, ranking, reshape
 from carelane.operators.components import connected_components
+from carelane.operators.lookup import broadcast_if_small, range_lookup
 from carelane.operators.prefix_sums import total_before
-from carelane.operators.ranges import range_lookup
 from tests.helpers import assert_same_rows, day, dicts, frame, values
 
 
@@ -94,6 +94,12 @@ def test_range_lookup_equals_brute_force(spark):
     assert_same_rows(found.select("code", "rank"), expected)
 
 
+def test_a_lookup_over_the_limit_stays_whole_and_is_not_broadcast(spark):
+    lookup = spark.range(4)
+    assert broadcast_if_small(lookup, max_rows=3) is lookup
+    assert values(broadcast_if_small(lookup, max_rows=4), "id") == [0, 1, 2, 3]
+
+
 def test_prefix_sums_carry_across_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

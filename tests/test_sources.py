@@ -50,7 +50,7 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
 
 def test_marks_empty_lines_and_ragged_records(spark, tmp_path):
     contents = [
-        '\ufeff"R Number",ActivityNote\r\n\r\n1,a 5" tube\n\n2\n3,x,surplus\n""\n4,"no end of line"',
+        '\ufeff"R Number",ActivityNote\r\n\r\n1,a 5" tube\n\n2\n3,x,surplus\n""\n4,"last line"',
         "\ufeff\nR Number\n5\n",
         "R Number\n",
         "",
@@ -61,7 +61,7 @@ def test_marks_empty_lines_and_ragged_records(spark, tmp_path):
         ("1", 1, 'a 5" tube'),
         ("2", 2, None),
         ("3", 3, "x"),
-        ("4", 5, "no end of line"),
+        ("4", 5, "last line"),
         ("5", 1, None),
         (None, 4, None),
     ]

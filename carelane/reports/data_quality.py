@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelane.functions.rules import classify, only_if
 from carelane.functions.text import compact_id
 from carelane.operators.components import connected_components
-from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
+from carelane.operators.hot_keys import HotKeys, KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.intervals import Events, aggregate_in_intervals
 from carelane.operators.reshape import stack, tagged_union
 from carelane.operators.timeline import running_join
@@ -56,8 +56,6 @@ def unlinked_events(tables: Tables) -> DataFrame:
     An event lies in some episode exactly if the furthest end among the episodes begun by then is
     after it, which a running maximum tells without pairing events with episodes.
     """
-    staging = ("rt_referral", "rt_ecad", "rt_ct", "rt_treat")
-    hot = find_hot_keys(*(KeyColumn(tables[name], "r_number") for name in staging))
     sources = {
         "ecad": (rt_events.ecads(tables["rt_ecad"]), "ecad_date", ECAD_LOOKBACK_DAYS),
         "ct": (rt_events.scans(tables["rt_ct"]), "ct_date", 0),
@@ -73,9 +71,23 @@ def unlinked_events(tables: Tables) -> DataFrame:
         )
         for kind, (rows, time, lookback) in sources.items()
     )
+    referrals = tables["rt_referral"].where("rt_referral_date is not null")
+    hot = find_hot_keys(KeyColumn(events, "r_number"), KeyColumn(referrals, "r_number"))
+    episodes = linked_episodes(tables, Link.NOTHING)
+    unlinked = hot.route("r_number", [events, episodes, referrals], _outside_episodes)
+    reasons = {"no patient id": "r_number is null", "no referral": "referred is null"}
+    reason = classify(reasons, "outside episodes").alias("reason")
+    return unlinked.select("event_type", ACTIVITY_ID, "r_number", "event_time", reason)
+
+
+def _outside_episodes(
+    hot: HotKeys, events: DataFrame, episodes: DataFrame, referrals: DataFrame
+) -> DataFrame:
+    """The unlinked events, with ``referred`` set. A hot id is judged once per distinct moment."""
+    moment = ("r_number", "event_time", "referred_by")
     reached = running_join(
-        events,
-        linked_episodes(tables, Link.NOTHING),
+        events.select(*moment).distinct() if hot else events,
+        episodes,
         key="r_number",
         left_time="referred_by",
         right_time="rt_referral_date",
@@ -85,14 +97,14 @@ def unlinked_events(tables: Tables) -> DataFrame:
         name="furthest",
         hot=hot,
     )
-    unlinked = reached.where("(furthest.open or furthest.end > event_time) is not true")
-    referred = tables["rt_referral"].where("rt_referral_date is not null")
-    patients = referred.selectExpr("r_number", "true as referred").distinct()
-    reasons = {"no patient id": "r_number is null", "no referral": "referred is null"}
-    reason = classify(reasons, "outside episodes")
-    return salted_left_join(unlinked, patients, "r_number", ACTIVITY_ID, hot).select(
-        "event_type", ACTIVITY_ID, "r_number", "event_time", reason.alias("reason")
-    )
+    outside = reached.where("(furthest.open or furthest.end > event_time) is not true")
+    patients = referrals.selectExpr("r_number", "true as referred").distinct()
+    judged = salted_left_join(outside.drop("furthest"), patients, "r_number", "event_time", hot)
+    if not hot:
+        return judged
+    # Unlike plain columns, structs match where both hold a null id.
+    verdicts = judged.select(F.struct(*moment).alias("moment"), "referred")
+    return events.withColumn("moment", F.struct(*moment)).join(verdicts, "moment").drop("moment")
 
 
 def sequence_faults(pathways: DataFrame) -> DataFrame:
@@ -163,17 +175,20 @@ def identity_clusters(sources: Mapping[str, DataFrame]) -> DataFrame:
         frame.select(*(name for name in _ID_KINDS if name in frame.columns))
         for frame in sources.values()
     )
-    tagged = ", ".join(
-        f"if({name} != '' and {is_real}, '{tag}' || {name}, null)"
+    tagged = {
+        name: F.expr(f"if({name} != '' and {is_real}, '{tag}' || {name}, null)")
         for name, (tag, is_real) in _ID_KINDS.items()
-        if name in rows.columns
-    )
-    # Each id is linked to the next one of its row, in a ring; a lone id is linked to itself.
+    }
+    # A row's ids are linked in a ring that skips the missing ones; a lone id is linked to itself.
+    ring = """inline(array(
+        (r_number as a, coalesce(nhs_number, pas_number, r_number) as b),
+        (nhs_number as a, coalesce(pas_number, r_number, nhs_number) as b),
+        (pas_number as a, coalesce(r_number, nhs_number, pas_number) as b)))"""
     links = (
-        rows.withColumns({name: compact_id(name) for name in rows.columns})
-        .selectExpr(f"array_compact(array({tagged})) as ids")
-        .selectExpr("ids", "posexplode(ids) as (place, id)")
-        .selectExpr("id", "coalesce(get(ids, place + 1), ids[0])")
+        rows.withColumns({name: compact_id(name) for name in _ID_KINDS})
+        .withColumns(tagged)
+        .selectExpr(ring)
+        .where("a is not null")
     )
     members = materialize(connected_components(links), "members")
     clusters = members.groupBy("component").agg(

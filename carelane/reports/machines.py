@@ -13,6 +13,7 @@ from carelane.operators.intervals import latest_interval_holding
 from carelane.operators.reshape import stack, with_totals
 from carelane.plans.machines import MACHINE_DAY, open_day_entries, patient_slots
 from carelane.plans.rt_episodes import SPAN
+from carelane.session import materialize
 from carelane.standards import OUTLOOK_DAYS
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
@@ -127,25 +128,25 @@ def demand_outlook(
 def time_by_tumour_group(appointments: DataFrame, episodes: DataFrame, hot: HotKeys) -> DataFrame:
     """Patient time on the machines per tumour group and month, each slot counted once."""
     slots = patient_slots(appointments).where("appt_end > appt_start")
-    placed = latest_interval_holding(
-        slots.select("r_number", "appt_start", "appt_end"),
-        episodes.select("r_number", *SPAN.values(), "tumour_group"),
-        key="r_number",
-        time="appt_start",
-        hot=hot,
-        **SPAN,
-    )
+    length = elapsed("microsecond", "appt_start", "appt_end") / 1_000_000
+    slots = slots.select("r_number", "appt_start", F.expr("1L as slots"), length.alias("seconds"))
+    totals = F.expr("sum(slots) as slots"), F.expr("sum(seconds) as seconds")
+
+    def placed(crowded: HotKeys, slots: DataFrame, spans: DataFrame) -> DataFrame:
+        if crowded:
+            slots = materialize(slots.groupBy("r_number", "appt_start").agg(*totals), "slots")
+        return latest_interval_holding(
+            slots, spans, key="r_number", time="appt_start", hot=crowded, **SPAN
+        )
+
+    spans = episodes.select("r_number", *SPAN.values(), "tumour_group")
     group = ["tumour_group", "appt_month"]
     per_episode = (
-        placed.withColumns(
-            {
-                "tumour_group": F.expr("coalesce(tumour_group, 'No Episode')"),
-                "appt_month": month_of("appt_start"),
-                "seconds": elapsed("microsecond", "appt_start", "appt_end") / 1_000_000,
-            }
-        )
+        hot.route("r_number", [slots, spans], placed)
+        .fillna("No Episode", ["tumour_group"])
+        .withColumn("appt_month", month_of("appt_start"))
         .groupBy(*group, "r_number", "rt_referral_date")
-        .agg(F.expr("count(*) as slots"), F.expr("sum(seconds) as seconds"))
+        .agg(*totals)
     )
     return per_episode.groupBy(*group).agg(
         F.expr("sum(slots) as slots"),

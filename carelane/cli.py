@@ -76,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, output)
     sql.add_argument("warehouse")
     sql.add_argument("statement")
+    command("unused", _unused).add_argument("warehouse")
     return parser
 
 
@@ -151,6 +152,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the warehouse folders that no current table needs."""
+    for folder in Warehouse(spark, options.warehouse).unused_folders():
+        print(folder)
+
+
 def _folders(spark: SparkSession, options: argparse.Namespace) -> tuple[Tables, Warehouse]:
     return Tables(spark, options.input, options.drop_dir), Warehouse(spark, options.warehouse)
 

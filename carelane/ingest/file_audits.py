@@ -11,13 +11,13 @@ from carelane.functions.times import TimeFormat, parse_time
 from carelane.ingest.extracts import summarise
 from carelane.ingest.rules import ACTIVITY_FEEDS, ALL_FEEDS
 from carelane.operators.ranking import key_frequencies, top_per_key
-from carelane.operators.reshape import spread
 from carelane.sources.csv_files import (
     FILE_ORDER,
     feed_files,
     field_index,
     field_indexes,
     names_per_feed,
+    open_files,
     pick_fields,
     with_header,
 )
@@ -69,7 +69,7 @@ def bad_values(files: DataFrame) -> DataFrame:
         ],
     )
     checked = (
-        with_header(spread(feed_files(files, ALL_FEEDS), "path"), ALL_FEEDS)
+        open_files(feed_files(files, ALL_FEEDS), ALL_FEEDS)
         .withColumn("names", F.array_intersect(risky, "header"))
         .withColumn("indexes", F.transform("names", field_index))
     )
@@ -88,8 +88,8 @@ def bad_values(files: DataFrame) -> DataFrame:
 
 def top_keys(files: DataFrame, count: int = 5) -> DataFrame:
     """The most repeated activity ids of each extract, before duplicates are removed."""
-    headed = with_header(spread(feed_files(files, ACTIVITY_FEEDS), "path"), ACTIVITY_FEEDS)
-    indexed = headed.withColumn("indexes", field_indexes([ACTIVITY_ID]))
+    opened = open_files(feed_files(files, ACTIVITY_FEEDS), ACTIVITY_FEEDS)
+    indexed = opened.withColumn("indexes", field_indexes([ACTIVITY_ID]))
     records = pick_fields(indexed, lambda text: usable_id(marker_to_null(text)))
     ids = records.withColumn(ACTIVITY_ID, F.expr("values[0]"))
     repeats = key_frequencies(ids.where(F.isnotnull(ACTIVITY_ID)), [*EXTRACT, ACTIVITY_ID])

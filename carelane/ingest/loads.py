@@ -107,11 +107,13 @@ def load_newest(change: Change, tables: Tables, feed: str, clock: RunClock) -> L
 def load_newest_workbooks(change: Change, tables: Tables, clock: RunClock) -> LoadReport:
     """Append the workbooks with the latest extraction time; having none is not an error."""
     found = workbooks.workbook_files(tables["clinic_workbooks"])
-    newest = found.agg(F.max("extracted_at")).first()[0]
+    listing = found.groupBy("extracted_at").agg(F.min("path"), F.max("path"))
+    newest = listing.orderBy(F.desc("extracted_at")).first()
     if newest is None:
         _create_or_extend(change, CLINIC, with_action(tables[CLINIC], "untouched"))
         return _logged(LoadReport(CLINIC, problem="skipped, as there is no workbook"))
-    chosen = found.where(F.col("extracted_at") == wall_clock(newest))
+    time, *paths = newest
+    chosen = found.where(F.col("path").between(*paths) & (found.extracted_at == wall_clock(time)))
     return load_workbooks(change, tables[CLINIC], chosen, clock.stamp())
 
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelane.functions.rules import Expression, column
+from carelane.functions.rules import Expression, column, only_if
 from carelane.functions.text import marker_to_null
 from carelane.functions.times import parse_time
 from carelane.operators.reshape import spread
@@ -21,6 +21,10 @@ from carelane.sources.schemas import STAGING
 
 FILE_ORDER = ("path", "record_no")
 
+# Files over this size are parsed in pieces of this many records.
+_LARGE_BYTES = 1 << 20
+_PIECE_RECORDS = 2_000
+
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is. A quote
 # opens a quoted field only at the start of a field.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -89,20 +93,39 @@ def field_indexes(names: Sequence[str]) -> Column:
     return F.expr(f"array({indexes})")
 
 
+def open_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """The files with their ``header``, dealt out to all cores.
+
+    A large file is first cut into numbered pieces that each repeat its header line, so that one
+    busy centre does not leave a single task with most of the parsing.
+    """
+    carried = [name for name in files.columns if name != "content"]
+    pieces = f"""
+        if(size(lines) > 1,
+            transform(sequence(2, size(lines), {_PIECE_RECORDS}),
+                start -> concat_ws('\\n', lines[0], slice(lines, start, {_PIECE_RECORDS}))),
+            array(string(content)))"""
+    cut = files.withColumn("lines", only_if(f"length(content) > {_LARGE_BYTES}", lines())).select(
+        *carried, F.posexplode(F.expr(pieces)).alias("piece", "content")
+    )
+    return with_header(spread(cut, "path", "piece"), feeds)
+
+
 def pick_fields(files: DataFrame, clean: Callable[[Column], Column]) -> DataFrame:
-    """One row per record, with ``record_no``, from 1, and ``values`` instead of ``content``.
+    """One row per record of `open_files`, with ``record_no``, from 1, and ``values``.
 
     The values are the unquoted and cleaned fields at each file's ``indexes``.
     """
-    carried = [name for name in files.columns if name not in ("content", "indexes")]
+    carried = [name for name in files.columns if name not in ("content", "piece", "indexes")]
+    record_no = F.expr(f"bigint(piece) * {_PIECE_RECORDS} + place as record_no")
     texts = F.transform("indexes", lambda index: field_text("fields", index))
     # No filter is pushed through a generator, so a later filter cannot cause a second parse.
     values = F.explode(F.array(F.transform(texts, clean)))
     return (
-        files.select(*carried, "indexes", F.posexplode(lines()).alias("place", "line"))
+        files.select(*carried, "piece", "indexes", F.posexplode(lines()).alias("place", "line"))
         .where("place > 0")
         .withColumn("fields", split_line(column("line")))
-        .select(*carried, F.expr("bigint(place) as record_no"), values.alias("values"))
+        .select(*carried, record_no, values.alias("values"))
     )
 
 
@@ -113,8 +136,7 @@ def read_records(files: DataFrame, feed: str) -> DataFrame:
     numbers are null. Each record keeps its file's columns, ``header`` and ``record_no``.
     """
     layout = LAYOUTS[feed]
-    headed = with_header(spread(files, "path"), [feed])
-    indexed = headed.withColumn("indexes", field_indexes(layout.columns))
+    indexed = open_files(files, [feed]).withColumn("indexes", field_indexes(layout.columns))
     records = pick_fields(indexed, marker_to_null)
 
     def typed(place: int, name: str) -> Column:

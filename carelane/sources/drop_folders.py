@@ -24,12 +24,16 @@ def dropped_files(
     ``extracted_at`` is the stamp ``yyyy-MM-dd_HHmm`` in the file's name, which ties the files of
     several centres into one extract. A file without a stamp goes by its modification time.
     """
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(f"{drop_dir}/*")
+    everything = reader.format("binaryFile").schema(_FILE_SCHEMA).load(f"{drop_dir}/*")
+    # Spark applies filters on ``_metadata`` to the listing, before it opens any file.
+    files = everything.selectExpr(
+        "_metadata.file_path as path", "_metadata.file_modification_time as modified", "content"
+    )
     stamp = parse_time(F.regexp_replace("path", _STAMPED_NAME, "$1 $2:$3"), TimeFormat.ISO)
     listed = files.withColumns(
         {
             "feed": F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1),
-            "extracted_at": F.coalesce(stamp, F.col("modificationTime").cast("timestamp_ntz")),
+            "extracted_at": F.coalesce(stamp, F.col("modified").cast("timestamp_ntz")),
         }
     )
     return listed.where(F.col("feed").like(FOLDERS[table])).select(*INPUTS[table].names)

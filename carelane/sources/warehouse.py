@@ -142,6 +142,21 @@ class Warehouse:
         with self.change() as change:
             return change.replace(table, rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced versions and failed writes, for the operator to clear away.
+
+        Ask only while nothing is writing, since a write in progress is not in use yet either.
+        """
+        state, unused = self.snapshot(), []
+        for table in state.tables:
+            in_use = state.folders(table)
+            for name in self._files.names(f"{self.root}/{table}/*"):
+                write = f"{table}/{name}"
+                parts = self._files.names(f"{self.root}/{write}/part=*")
+                folders = [f"{write}/{part}" for part in parts] or [write]
+                unused += [f"{self.root}/{folder}" for folder in folders if folder not in in_use]
+        return unused
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Collect writes and marks, and commit them together unless the block fails."""

@@ -4,6 +4,8 @@ import os
 import random
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from carelane.ingest.queries import read_clinic_workbooks
 from carelane.sources.csv_files import feed_files, read_records
 from carelane.sources.layouts import LAYOUTS
@@ -48,6 +50,16 @@ def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
     assert_same_rows(records.select("path", "record_no", *LAYOUTS["rt_treat"].columns), expected)
 
 
+def test_a_large_file_is_shared_between_tasks_and_keeps_its_numbering(spark, tmp_path):
+    size = 6_001
+    records = [["R Number", "ActivityNote"], *([n, "two\nlines " * 20] for n in range(1, size + 1))]
+    files = files_table(spark, tmp_path, [csv_file("rt_treat", "RT_Treat.csv", day(0), records)])
+    read = read_records(files, "rt_treat").withColumn("task", F.spark_partition_id())
+    rows = read.select("record_no", "r_number", "task").collect()
+    assert sorted(row[:2] for row in rows) == [(n, str(n)) for n in range(1, size + 1)]
+    assert len({row.task for row in rows}) > 1
+
+
 def test_marks_empty_lines_and_ragged_records(spark, tmp_path):
     contents = [
         '\ufeff"R Number",ActivityNote\r\n\r\n1,a 5" tube\n\n2\n3,x,surplus\n""\n4,"last line"',

@@ -27,6 +27,7 @@ def test_a_failed_change_leaves_no_trace(spark, warehouse):
         change.replace("others", failing)
     state = warehouse.snapshot()
     assert (values(state.read("numbers"), "id"), "others" in state, state.marks) == ([0], False, {})
+    assert [spark.read.parquet(folder).count() for folder in warehouse.unused_folders()] == [5]
 
 
 def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
@@ -39,6 +40,7 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert sorted(values(warehouse.read("numbers"), "id")) == [5, 11]
     assert set(untouched) < set(warehouse.read("numbers").inputFiles())
     assert warehouse.snapshot().read("numbers", {"2"}).count() == 0
+    assert [folder[-6:] for folder in warehouse.unused_folders()] == ["part=1", "part=2"]
 
 
 def test_overlapping_changes_merge_unless_they_touch_the_same_table(spark, warehouse):

@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,14 @@ from carelane.streaming.extracts import ExtractIngest
 
 log = logging.getLogger(__name__)
 
+# Each live table's stream, and the input tables that it reads.
+_LIVE_TABLES = {
+    "attendance": (clinics.follow_attendance, "oncology_clinic"),
+    "capacity": (machines.follow_capacity, "machine_appointments"),
+    "courses": (machines.follow_courses, "machine_appointments"),
+    "waits": (treatment_watch.follow_waits, "rt_referral", "rt_treat"),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -65,9 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("rebuild", _rebuild, folders, clock)
     command("load", _load, folders, clock).add_argument("feed", choices=[*ALL_FEEDS, "workbooks"])
+    command("seed-ranges", _seed_ranges, folders)
     follow = command("follow", _follow, folders)
-    follow.add_argument("stream", choices=["extracts", *_STREAMS])
+    follow.add_argument("stream", choices=["extracts", "workbooks", *_LIVE_TABLES])
     follow.add_argument("--every", help="keep running, with this trigger interval")
+    follow.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
     follow.add_argument("--centres", type=int, help="number of files that make a whole extract")
     follow.add_argument("--close", action="store_true", help="all extract files have arrived")
     query = command("query", _query, clock, output)
@@ -103,35 +114,26 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
             raise loads.LoadError(problem)
 
 
-_STREAMS = {
-    "workbooks": lambda inputs, *target: clinics.follow_workbooks(
-        inputs.stream("clinic_workbooks"), inputs, *target
-    ),
-    "attendance": lambda inputs, *target: clinics.follow_attendance(
-        inputs.stream("oncology_clinic"), *target
-    ),
-    "capacity": lambda inputs, *target: machines.follow_capacity(
-        inputs.stream("machine_appointments"), *target
-    ),
-    "courses": lambda inputs, *target: machines.follow_courses(
-        inputs.stream("machine_appointments"), *target
-    ),
-    "waits": lambda inputs, *target: treatment_watch.follow_waits(
-        inputs.stream("rt_referral"), inputs.stream("rt_treat"), *target
-    ),
-}
+def _seed_ranges(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the standard diagnosis ranges to the warehouse's lookup."""
+    QUERIES["dim_icd10_seed"](spark, options.input, options.warehouse)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep tables current from a stream."""
     inputs, warehouse = _folders(spark, options)
-    if options.stream in _STREAMS:
-        _STREAMS[options.stream](inputs, warehouse, options.every).awaitTermination()
-        return
-    ingest = ExtractIngest(inputs, warehouse, centres=options.centres)
-    ingest.follow(inputs.stream("extract_files"), options.every).awaitTermination()
-    if options.close:
-        ingest.close_delivery()
+    stream = partial(inputs.stream, files_per_batch=options.files_per_batch)
+    if options.stream in _LIVE_TABLES:
+        start, *tables = _LIVE_TABLES[options.stream]
+        start(*map(stream, tables), warehouse, options.every).awaitTermination()
+    elif options.stream == "workbooks":
+        files = stream("clinic_workbooks")
+        clinics.follow_workbooks(files, inputs, warehouse, options.every).awaitTermination()
+    else:
+        ingest = ExtractIngest(inputs, warehouse, centres=options.centres)
+        ingest.follow(stream("extract_files"), options.every).awaitTermination()
+        if options.close:
+            ingest.close_delivery()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

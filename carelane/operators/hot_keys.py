@@ -99,11 +99,11 @@ def find_hot_keys(*columns: KeyColumn) -> HotKeys:
 def salted_left_join(
     left: DataFrame, right: DataFrame, key: str, spread_by: str, hot: HotKeys
 ) -> DataFrame:
-    """A left equi-join that splits the left rows of each hot key by the ``spread_by`` column."""
+    """A left join of two large sides; a hot key's left rows are split by ``spread_by``."""
 
     def plan(spread: HotKeys, left: DataFrame, right: DataFrame) -> DataFrame:
         if not spread:
-            return left.join(right, key, "left")
+            return left.join(right.hint("merge"), key, "left")
         salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
         copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copied, [key, "_salt"], "left").drop("_salt")

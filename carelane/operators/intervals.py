@@ -96,6 +96,9 @@ def aggregate_in_intervals(
             spans = _tile(spans.withColumn("_lookback", F.explode(F.lit(lookbacks))), reach, end)
             events = _aggregate_per_cell(events, measures)
             matches &= F.expr("_tile = _cell and _lookback = _lead")
+        else:
+            # The grouping reuses the shuffle of a merge join, so a broadcast would save nothing.
+            events = events.hint("merge")
         return spans.join(events, matches, "left").groupBy(*intervals.columns).agg(*measures)
 
     return hot.route(key, [intervals, events], plan)

@@ -14,6 +14,7 @@ from carelane.sources.warehouse import Change
 
 CATEGORIES = "dim_rcr_category"
 TARGETS = "dim_rcr_targets"
+ICD_RANGES = "icd_ranges"
 
 # Each urgency category with its target from ECAD to treatment, in days and, if set, in hours.
 RCR_TARGETS = (
@@ -137,10 +138,11 @@ def seed_rcr_lookups(change: Change) -> None:
     change.replace(TARGETS, limits.coalesce(1))
 
 
-def with_standard_ranges(ranges: DataFrame) -> DataFrame:
-    """The service's own diagnosis ranges, followed by the standard ones that they lack."""
-    standard = literal_table(ranges.sparkSession, STANDARD_ICD_RANGES, INPUTS["icd_ranges"])
-    return ranges.unionByName(standard.subtract(ranges))
+def seed_icd_ranges(change: Change, inputs: Tables) -> DataFrame:
+    """Store the service's own diagnosis ranges together with the standard ones that they lack."""
+    ranges = inputs.over(change.base)[ICD_RANGES]
+    standard = literal_table(inputs.spark, STANDARD_ICD_RANGES, INPUTS[ICD_RANGES])
+    return change.replace(ICD_RANGES, ranges.unionByName(standard.subtract(ranges)))
 
 
 def _checked(lookup: DataFrame, key: str, value: str) -> DataFrame:

@@ -13,9 +13,9 @@ from carelane.sources.tables import Tables, publish
 from carelane.sources.warehouse import Warehouse
 
 
-def dim_rcr_seed(spark: SparkSession, folder: str) -> DataFrame:
+def dim_rcr_seed(spark: SparkSession, folder: str, warehouse_dir: str | None = None) -> DataFrame:
     """Seed the urgency categories and their targets, and count the bookings that each covers."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.change() as change:
         lookups.seed_rcr_lookups(change)
     categories = publish(lookups.CATEGORIES, warehouse.read(lookups.CATEGORIES))
@@ -30,10 +30,13 @@ def dim_rcr_seed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def dim_icd10_seed(spark: SparkSession, folder: str) -> DataFrame:
+def dim_icd10_seed(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Add the standard ranges of diagnosis codes to the service's own, and store the lookup."""
-    ranges = lookups.with_standard_ranges(Tables.open(spark, folder)["icd_ranges"])
-    return publish("dim_icd10_mapping", Warehouse(spark).replace("icd_ranges", ranges))
+    with Warehouse(spark, warehouse_dir).change() as change:
+        ranges = lookups.seed_icd_ranges(change, Tables(spark, input_dir))
+    return publish("dim_icd10_mapping", ranges)
 
 
 def int_rt_machine_appointments(spark: SparkSession, folder: str) -> DataFrame:

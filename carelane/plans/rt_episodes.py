@@ -20,7 +20,7 @@ from carelane.operators.lookup import broadcast_if_small, range_lookup
 from carelane.operators.timeline import asof_join, next_time
 from carelane.plans import lookups, oncology, rt_events
 from carelane.plans.rt_events import IS_CANCELLED, IS_COMPLETED, IS_PENDING
-from carelane.session import materialize, together
+from carelane.session import together
 from carelane.sources.tables import Tables
 from carelane.standards import ECAD_LOOKBACK_DAYS
 
@@ -74,8 +74,8 @@ def linked_episodes(tables: Tables, links: Link) -> DataFrame:
     """One row per episode with the linked columns; linking bookings can repeat an episode.
 
     The steps that go by national id come first and those that go by ``r_number`` follow, so that
-    the latter share a single shuffle of the episodes. Where hot keys make a step read its input
-    twice, that input is written down first rather than computed twice.
+    the latter share a single shuffle of the episodes. The result is lazy, but the searches for
+    hot keys and for tumour groups run at once.
     """
     referrals = tables["rt_referral"]
     staged = {link: tables[name] for link, name in _PATIENT_TABLES.items() if link in links}
@@ -94,8 +94,6 @@ def linked_episodes(tables: Tables, links: Link) -> DataFrame:
         lambda: hot_patients(referrals, staged.values()),
         lambda: tumour_groups(tables) if Link.TUMOUR_GROUP in links else None,
     )
-    if crowded:
-        episodes = materialize(episodes, "episodes")
     episodes = crowded.route("r_number", [episodes, *staged.values()], with_patient_rows)
     episodes = episodes.withColumns(
         {
@@ -198,22 +196,20 @@ def with_tumour_group(episodes: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _linked_by_national_id(tables: Tables, links: Link) -> DataFrame:
-    referrals = tables["rt_referral"]
-    ids = [KeyColumn(referrals, "nhs_number")]
+    staged = tables["rt_referral"]
+    referrals, ids = rt_events.referrals(staged), KeyColumn(staged, "nhs_number")
     if not links & (Link.ONCOLOGY | Link.CLINIC):
-        return cut_episodes(rt_events.referrals(referrals), find_hot_keys(*ids))
+        return cut_episodes(referrals, find_hot_keys(ids))
+    intake = tables["oncology_intake"]
+
+    def derived_pathways() -> DataFrame:
+        if Link.CLINIC in links:
+            return oncology.first_clinics(intake, tables["oncology_clinic"])
+        return oncology.dated_referrals(intake)
+
     hot, pathways = together(
         tables.spark,
-        lambda: find_hot_keys(*ids, KeyColumn(tables["oncology_intake"], "nhs_number")),
-        lambda: tables.stored_or("fact_oncology_pathway", lambda: _oncology_side(tables, links)),
+        lambda: find_hot_keys(ids, KeyColumn(intake, "nhs_number")),
+        lambda: tables.stored_or("fact_oncology_pathway", derived_pathways),
     )
-    if hot and not tables.is_stored("fact_oncology_pathway"):
-        carried = (name for name in _ONCOLOGY_COLUMNS if name in pathways.columns)
-        pathways = materialize(pathways.select("r_number", "nhs_number", *carried), "oncology")
-    return with_oncology_referral(cut_episodes(rt_events.referrals(referrals), hot), pathways, hot)
-
-
-def _oncology_side(tables: Tables, links: Link) -> DataFrame:
-    if Link.CLINIC in links:
-        return oncology.first_clinics(tables["oncology_intake"], tables["oncology_clinic"])
-    return oncology.dated_referrals(tables["oncology_intake"])
+    return with_oncology_referral(cut_episodes(referrals, hot), pathways, hot)

@@ -75,7 +75,10 @@ class _Pass(NamedTuple):
 
 @dataclass(frozen=True)
 class ExtractIngest:
-    """The ingest of a warehouse. It must be the only writer of its feeds' staging tables."""
+    """The one ingest of a warehouse.
+
+    It must be the only writer of its feeds' staging tables, and keep its feeds across restarts.
+    """
 
     inputs: Tables
     warehouse: Warehouse

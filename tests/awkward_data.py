@@ -1,12 +1,14 @@
-"""Made-up staging tables that are dense with ties, nulls, copies, boundary gaps and hot keys."""
+"""Made-up tables and files that are dense with ties, nulls, copies, boundaries and hot keys."""
 
 from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
+from carelane.sources.layouts import LAYOUTS
 from carelane.sources.schemas import STAGING
-from tests.helpers import day
+from tests.helpers import csv_file, day
 
 _SIZES = {"machine_appointments": 3000, "rt_treat": 900, "oncology_clinic": 700, "rt_booking": 150}
 
@@ -58,6 +60,42 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return tables | {"icd_ranges": [dict(zip(names, row)) for row in _RANGES * 2]}
 
 
+def awkward_files(seed: int) -> list[dict]:
+    """Four days of extracts from two centres; the second day's are faulty, the last day's sound."""
+    dice = random.Random(seed)
+    files = []
+    for feed, layout in LAYOUTS.items():
+        for back, centre in product(range(4), range(2)):
+            faulty = (back, centre) == (2, 0)
+            optional = [name for name in layout.columns[1:] if name not in layout.required]
+            left_out = dice.choice(layout.columns if faulty else [*optional, None])
+            header = [name for name in [*layout.columns, "page"] if name != left_out]
+            dice.shuffle(header)
+            ids = dice.sample(range(centre, 500, 2), 60)
+            records = [_row(dice, feed) | _key(dice, feed, number) for number in ids]
+            rows = [[_spelt(dice, feed, record.get(name)) for name in header] for record in records]
+            headings = [f" {name.upper().replace('_', ' ')}" for name in header]
+            name = f"{layout.prefix}{back}{centre}.csv"
+            files.append(csv_file(feed, name, day(-back, 5), [headings, *rows]))
+    return files
+
+
+def _key(dice: random.Random, feed: str, number: int) -> dict:
+    if feed in ("rt_ct", "oncology_intake"):
+        return {"activity_instance_id": number, "source_id": number}
+    spellings = [number, number, number % 9, f" {number % 9}\t", " None", ""]
+    return {"activity_instance_id": dice.choice(spellings)}
+
+
+def _spelt(dice: random.Random, feed: str, value):
+    if value is None:
+        return dice.choice(["", "NULL", "n/a"])
+    if not isinstance(value, datetime):
+        return value
+    date = "%d/%m/%Y" if feed == "oncology_clinic" else "%Y-%m-%d"
+    return value.strftime(dice.choice([date, f"{date} %H:%M", f"{date} %H:%M:%S", f"{date} "]))
+
+
 def _row(dice: random.Random, table: str) -> dict:
     patient = dice.randrange(120)
     ids = {

@@ -10,6 +10,8 @@ import pytest
 from carelane.operators.hot_keys import HOT_ROWS_SETTING
 from carelane.session import build_session
 from carelane.sources.warehouse import Warehouse
+from tests.awkward_data import awkward_files, awkward_tables
+from tests.helpers import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,12 @@ def medium_dir(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    tables = awkward_tables(seed=1) | {"extract_files": awkward_files(seed=1)}
+    return write_inputs(tmp_path_factory.mktemp("awkward"), **tables)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

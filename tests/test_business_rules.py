@@ -96,7 +96,7 @@ def test_capacity_thresholds(spark, tmp_path):
     assert "one hour" not in rows
 
 
-def test_the_standard_ranges_group_the_usual_codes(spark, tmp_path):
+def test_the_standard_ranges_group_the_usual_codes(spark, warehouse, tmp_path):
     groups = {
         "c50.9": "Breast",
         "C25.0": "Pancreas",
@@ -109,8 +109,10 @@ def test_the_standard_ranges_group_the_usual_codes(spark, tmp_path):
         None: "Missing ICD",
     }
     own = dict(tumour_group="Our own", code_start="Y00", code_end="Y09", include_flag=1)
-    seeded = queries.dim_icd10_seed(spark, write_inputs(tmp_path / "own", icd_ranges=[own]))
-    assert seeded.count() == lookups.with_standard_ranges(seeded).count() == 67
+    own_dir = write_inputs(tmp_path / "own", icd_ranges=[own])
+    for _ in range(2):
+        seeded = queries.dim_icd10_seed(spark, own_dir, warehouse.root)
+        assert seeded.count() == 1 + 66
     referrals = [dict(rt_referral_date=day(n), diagnosis_icd10=c) for n, c in enumerate(groups)]
     folder = write_inputs(tmp_path / "seeded", icd_ranges=dicts(seeded), rt_referral=referrals)
     found = queries.rt_episode_tumour_group(spark, folder)

@@ -28,14 +28,19 @@ def large_dir(data_dir):
     return str(data_dir / "sf0.1")
 
 
-def test_wait_percentiles_are_within_one_percent_of_their_rank(spark, large_dir):
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_wait_percentiles_are_within_one_percent_of_their_rank(spark, folder):
     waits = {}
-    for row in by_plain_sql(large_dir, "grouped_episodes"):
+    for row in by_plain_sql(folder, "grouped_episodes"):
         if row["has_completed"]:
             wait = (row["first_completed_treat_date"] - row["rt_referral_date"]) / timedelta(1)
             for group in (row["tumour_group"], None):
                 waits.setdefault(group, []).append(wait)
-    rows = dicts(reports.approx_wait_percentiles(spark, large_dir))
+    rows = dicts(reports.approx_wait_percentiles(spark, folder))
     assert len(rows) == len(waits)
     for row in rows:
         exact, size = sorted(waits[row["tumour_group"]]), row["episodes"]
@@ -45,9 +50,9 @@ def test_wait_percentiles_are_within_one_percent_of_their_rank(spark, large_dir)
             assert exact[max(low, 1) - 1] <= row[f"p{percent}_days"] <= exact[high - 1]
 
 
-def test_patient_counts_are_within_five_percent(spark, large_dir):
+def test_patient_counts_are_within_five_percent(spark, folder):
     exact = run_sql(
-        large_dir,
+        folder,
         f"""SELECT machine, date_trunc('month', appt_date)::date AS appt_month, count(*) AS slots,
             count(DISTINCT r_number) AS patients
         FROM ({plain_sql.statement("int_rt_machine_appointments")})
@@ -55,16 +60,16 @@ def test_patient_counts_are_within_five_percent(spark, large_dir):
         GROUP BY CUBE (1, 2)""",
     )
     patients = {(row["machine"], row["appt_month"]): row.pop("patients") for row in exact}
-    rows = dicts(reports.approx_machine_patients(spark, large_dir))
+    rows = dicts(reports.approx_machine_patients(spark, folder))
     estimates = {(row["machine"], row["appt_month"]): row.pop("patients") for row in rows}
     assert_same_rows(rows, exact)
     assert estimates == pytest.approx(patients, rel=0.05, abs=2)
 
 
-def test_frequent_ids_are_all_found_and_nearly_exact(spark, large_dir):
-    rows = dicts(reports.approx_frequent_ids(spark, large_dir))
+def test_frequent_ids_are_all_found_and_nearly_exact(spark, folder):
+    rows = dicts(reports.approx_frequent_ids(spark, folder))
     for table, schema in STAGING.items():
-        staged = read_table(large_dir, table)
+        staged = run_sql(folder, f"SELECT COLUMNS('_number') FROM {table}")
         of_table = [row for row in rows if row["table_name"] == table]
         for name in {"r_number", "nhs_number"} & set(schema.names):
             exact = Counter(row[name] for row in staged if row[name] is not None)

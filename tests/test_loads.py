@@ -42,10 +42,12 @@ def load(warehouse, folder, feed):
 
 
 @pytest.mark.parametrize("feed", LOADS)
-def test_load_equals_brute_force(spark, medium_dir, feed):
-    extract = brute_force.newest(read_table(medium_dir, "extract_files"), feed)
-    expected = brute_force.load(read_table(medium_dir, feed), extract, TODAY)
-    assert_same_rows(LOADS[feed](spark, medium_dir), expected)
+@pytest.mark.parametrize("inputs", ["medium_dir", "awkward_dir"])
+def test_load_equals_brute_force(spark, request, inputs, feed):
+    folder = request.getfixturevalue(inputs)
+    extract = brute_force.newest(read_table(folder, "extract_files"), feed)
+    expected = brute_force.load(read_table(folder, feed), extract, TODAY)
+    assert_same_rows(LOADS[feed](spark, folder), expected)
 
 
 def test_merging_twice_equals_merging_once(warehouse, small_dir):

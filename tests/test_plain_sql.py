@@ -4,17 +4,11 @@ import pytest
 
 from carelane import plain_sql
 from carelane.queries import QUERIES
-from tests.awkward_data import awkward_tables
 from tests.helpers import assert_same_rows, by_plain_sql, write_inputs
 
 STATED = [name for name in plain_sql.names() if name in QUERIES]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
 def check(spark, folder, name):
     expected = by_plain_sql(folder, name)
     result = QUERIES[name](spark, folder)

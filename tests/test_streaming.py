@@ -98,10 +98,12 @@ def test_a_late_treatment_reaches_a_referral_two_months_back(spark, warehouse, t
     assert arrive(datetime(2025, 1, 1)) == [31]
 
 
-def test_all_keyed_feeds_equal_one_load_after_another(spark, medium_dir, warehouse):
-    log = queries.stream_keyed_feeds(spark, medium_dir, warehouse.root)
+@pytest.mark.parametrize("inputs", ["medium_dir", "awkward_dir"])
+def test_all_keyed_feeds_equal_one_load_after_another(spark, request, inputs, warehouse):
+    folder = request.getfixturevalue(inputs)
+    log = queries.stream_keyed_feeds(spark, folder, warehouse.root)
     for feed in KEYED_FEEDS:
-        table, entries = replayed(medium_dir, feed)
+        table, entries = replayed(folder, feed)
         assert_same_rows(warehouse.read(feed), table)
         assert_same_rows(log.where(log.feed == feed), entries)
 
@@ -126,6 +128,12 @@ def test_files_in_any_order_over_restarts(spark, medium_dir, warehouse, tmp_path
     assert_same_rows(warehouse.read(EXTRACT_LOG).select(*entries[0]), entries)
 
 
+def test_a_backlog_is_applied_in_lots(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("carelane.streaming.extracts._EXTRACTS_PER_JOB", 3)
+    table, _ = replayed(awkward_dir, "rt_treat")
+    assert_same_rows(queries.stream_treat_extracts(spark, awkward_dir), table)
+
+
 @pytest.mark.parametrize("centres", [2, None])
 def test_a_partly_arrived_extract_deletes_nothing(spark, warehouse, tmp_path, centres):
     staged = [{ID: name, "first_treat_date": day(5)} for name in ("dropped", "east", "west")]

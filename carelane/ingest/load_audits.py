@@ -23,12 +23,14 @@ _CORRECTIONS = schema_of("feed activity_instance_id column_name staged_value ext
 
 def row_counts(tables: Tables, clock: RunClock) -> DataFrame:
     """For each keyed feed, the rows that its load reads, inserts, changes and deletes."""
-    extracts = newest_extracts(tables["extract_files"], KEYED_FEEDS)
+    files = tables["extract_files"]
+    extracts = newest_extracts(files, KEYED_FEEDS)
 
     def counted(feed: str) -> DataFrame:
-        records, rows = 0, with_action(tables[feed], "untouched")
         if extract := extracts.get(feed):
-            records, rows = extract.records, loaded_rows(tables, extract, clock)
+            records, rows = extract.records, loaded_rows(tables[feed], files, extract, clock)
+        else:
+            records, rows = 0, with_action(tables[feed], "untouched")
         return rows.selectExpr(
             f"'{feed}' as feed",
             f"bigint({records}) as records_read",

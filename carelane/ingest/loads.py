@@ -68,15 +68,16 @@ def with_action(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumn("action", F.lit(action))
 
 
-def loaded_rows(tables: Tables, extract: Extract, clock: RunClock) -> DataFrame:
+def loaded_rows(
+    staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
+) -> DataFrame:
     """The staging table under a load of the extract, each row with the ``action`` taken on it.
 
     Deleted rows are still in. Nothing is written, so this also serves as a dry run.
     """
-    staged = tables[extract.feed]
     if not extract.accepted:
         return with_action(staged, "untouched")
-    records = kept_records(tables["extract_files"], [extract])
+    records = kept_records(files, [extract])
     if extract.feed in MERGE_RULES:
         return _merged(staged, records, extract, clock)
     if extract.feed == CLINIC:
@@ -85,23 +86,26 @@ def loaded_rows(tables: Tables, extract: Extract, clock: RunClock) -> DataFrame:
     return _appended(staged, absent_rows(staged, records, REFERRAL_KEY, FILE_ORDER))
 
 
-def load_extract(change: Change, tables: Tables, extract: Extract, clock: RunClock) -> LoadReport:
+def load_extract(
+    change: Change, staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
+) -> LoadReport:
     """Write the staging table as the extract leaves it; a rejected extract leaves it as it is.
 
     A table's first load writes it whole. Later ones append, or rewrite the months they touch.
     """
     feed = extract.feed
     if feed in MERGE_RULES and feed in change.base and extract.accepted:
-        counts = _merge_into_months(change, tables["extract_files"], extract, clock)
+        counts = _merge_into_months(change, files, extract, clock)
     else:
-        counts = _create_or_extend(change, feed, loaded_rows(tables, extract, clock))
+        counts = _create_or_extend(change, feed, loaded_rows(staged, files, extract, clock))
     return _logged(LoadReport(feed, extract.records, problem=extract.problem, **counts))
 
 
 def load_newest(change: Change, tables: Tables, feed: str, clock: RunClock) -> LoadReport:
     """Load the feed's newest extract; raise `LoadError` if it has none."""
-    extract = required_extract(newest_extracts(tables["extract_files"], [feed]), feed)
-    return load_extract(change, tables, extract, clock)
+    files = tables["extract_files"]
+    extract = required_extract(newest_extracts(files, [feed]), feed)
+    return load_extract(change, tables[feed], files, extract, clock)
 
 
 def load_newest_workbooks(change: Change, tables: Tables, clock: RunClock) -> LoadReport:

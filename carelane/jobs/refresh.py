@@ -120,7 +120,8 @@ class _Run:
     def _perform(self, stage: str, change: Change) -> str:
         tables = self.inputs.over(change.base)
         if stage in KEYED_FEEDS:
-            return str(loads.load_extract(change, tables, self.extracts[stage], self.clock))
+            files, extract = tables["extract_files"], self.extracts[stage]
+            return str(loads.load_extract(change, tables[stage], files, extract, self.clock))
         if stage == loads.CLINIC:
             return str(loads.load_newest_workbooks(change, tables, self.clock))
         if stage == "lookups":

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.reshape import literal_table
 from carelane.session import materialize
 
@@ -58,12 +59,10 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    return (
-        edges.join(leaders.toDF("a", "new_a"), "a")
-        .join(leaders.toDF("b", "new_b"), "b")
-        .where("new_a != new_b")
-        .select("new_a", "new_b")
-    )
+    hubs = find_hot_keys(KeyColumn(edges, "a"), KeyColumn(edges, "b"))
+    for end, other_end in ("ab", "ba"):
+        edges = salted_left_join(edges, leaders.toDF(end, f"new_{end}"), end, other_end, hubs)
+    return edges.where("new_a != new_b").select("new_a", "new_b")
 
 
 def _joined_up(edges: DataFrame, schema: StructType) -> DataFrame:

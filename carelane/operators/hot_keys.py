@@ -25,8 +25,8 @@ DEFAULT_HOT_ROWS = 50_000
 MAX_LISTED_KEYS = 10_000
 SALTS = 64
 
-# Turns the row limit into the size of a table that one task can take whole: 8 MB by default.
-_BYTES_PER_ROW = 160
+# Turns the row limit into the size of a table that is too small to search: 2 MB by default.
+_BYTES_PER_ROW = 40
 
 
 class KeyColumn(NamedTuple):
@@ -100,12 +100,9 @@ def salted_left_join(
     left: DataFrame, right: DataFrame, key: str, spread_by: str, hot: HotKeys
 ) -> DataFrame:
     """A left join of two large sides; a hot key's left rows are split by ``spread_by``."""
-
-    def plan(spread: HotKeys, left: DataFrame, right: DataFrame) -> DataFrame:
-        if not spread:
-            return left.join(right.hint("merge"), key, "left")
-        salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-        copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copied, [key, "_salt"], "left").drop("_salt")
-
-    return hot.route(key, [left, right], plan)
+    if not hot:
+        return left.join(right.hint("merge"), key, "left")
+    salts = F.when(hot.holds(key), SALTS).otherwise(1)
+    salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], "left").drop("_salt")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
 from carelane.functions.times import add_days, since_epoch
-from carelane.operators.hot_keys import HotKeys
+from carelane.operators.hot_keys import SALTS, HotKeys
 from carelane.operators.reshape import spread, stack
 from carelane.operators.timeline import Extreme
 
@@ -33,6 +33,9 @@ MAX_SEARCHED_INTERVALS = 32
 _LEVELS = 26
 _LEAVES = 1 << _LEVELS
 
+# The cells up to this number span over ten days, so that very many intervals can share one.
+_WIDE_CELLS = (1 << 13) - 1
+
 _CELLS_OF_INSTANT = "array(-_leaf, {})".format(
     ", ".join(f"shiftright(_leaf, {level})" for level in range(_LEVELS))
 )
@@ -83,7 +86,6 @@ def aggregate_in_intervals(
         for source in sources
         for name, (extreme, _) in source.measures.items()
     ]
-    reach = f"`{start}` - make_dt_interval(_lookback)"
     inside = F.expr(
         f"`{key}` = _key and `{start}` <= _started_by and (`{end}` is null or _time < `{end}`)"
     )
@@ -93,9 +95,9 @@ def aggregate_in_intervals(
         matches = inside
         if indexed:
             lookbacks = sorted({source.lookback_days for source in sources})
-            spans = _tile(spans.withColumn("_lookback", F.explode(F.lit(lookbacks))), reach, end)
-            events = _aggregate_per_cell(events, measures)
-            matches &= F.expr("_tile = _cell and _lookback = _lead")
+            spans = _salted_tiles(spans, start, end, lookbacks)
+            events = _salted_cells(events, measures)
+            matches &= F.expr("_tile = _cell and _tile_lookback = _lookback and _tile_salt = _salt")
         else:
             # The grouping reuses the shuffle of a merge join, so a broadcast would save nothing.
             events = events.hint("merge")
@@ -153,23 +155,33 @@ def latest_interval_holding(
 def _measured(source: Events, key: str) -> DataFrame:
     columns = {
         "_time": column(source.time),
-        "_lead": F.lit(source.lookback_days),
+        "_lookback": F.lit(source.lookback_days),
         "_started_by": add_days(source.time, source.lookback_days),
         **{name: column(value) for name, (_, value) in source.measures.items()},
     }
     return source.rows.select(key, *columns.values()).toDF(key, *columns)
 
 
-def _aggregate_per_cell(events: DataFrame, measures: Sequence[Column]) -> DataFrame:
-    """One row per whole cell, and one per instant for the cut minutes."""
-    instants = events.groupBy("_key", "_lead", "_time", "_started_by").agg(*measures)
+def _salted_cells(events: DataFrame, measures: Sequence[Column]) -> DataFrame:
+    """The measures per whole cell and per instant of a cut minute; wide cells once per salt."""
+    instants = events.groupBy("_key", "_lookback", "_time", "_started_by").agg(*measures)
+    salts = f"sequence(0, if(_cell between 1 and {_WIDE_CELLS}, {SALTS - 1}, 0))"
     return (
         _place(instants, "_time")
-        .groupBy("_key", "_lead", "_cell", F.expr("if(_cell < 0, _time, null)"))
+        .groupBy("_key", "_lookback", "_cell", F.expr("if(_cell < 0, _time, null)"))
         .agg(F.expr("min(_time) as _time"), F.expr("min(_started_by) as _started_by"), *measures)
+        .withColumn("_salt", F.explode(F.expr(salts)))
     )
 
 
+def _salted_tiles(spans: DataFrame, start: str, end: str, lookbacks: list[int]) -> DataFrame:
+    """The tiles of each interval for each look-back, with the salt to ask a wide cell by."""
+    widened = spans.withColumn("_tile_lookback", F.explode(F.lit(lookbacks)))
+    tiles = _tile(widened, f"`{start}` - make_dt_interval(_tile_lookback)", end)
+    salt = f"if(_tile between 1 and {_WIDE_CELLS}, pmod(hash(`{start}`), {SALTS}), 0)"
+    return tiles.withColumn("_tile_salt", F.expr(salt))
+
+
 def _leaf(time: Expression) -> Column:
     minute = F.least(F.greatest(since_epoch("minute", time), F.lit(0)), F.lit(_LEAVES - 1))
     return (minute + _LEAVES).cast("int")

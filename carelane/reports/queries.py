@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelane.clock import DEFAULT_CLOCK, RunClock
-from carelane.ingest.extracts import newest_extracts
-from carelane.ingest.loads import load_extract, required_extract
+from carelane.ingest.loads import load_newest
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.intervals import MAX_SEARCHED_INTERVALS
 from carelane.plans import catalog, rt_pathway
@@ -104,10 +103,8 @@ def rt_pathway_load_changes(
     """The episodes that today's loads add or alter, tried out in a scratch warehouse."""
     staged = Tables.open(spark, folder)
     feeds = ("rt_referral", "rt_booking", "rt_treat")
-    newest = newest_extracts(staged["extract_files"], feeds)
-    extracts = [required_extract(newest, feed) for feed in feeds]
     with Warehouse(spark).change() as trial:
-        concurrently(spark, lambda extract: load_extract(trial, staged, extract, clock), extracts)
+        concurrently(spark, lambda feed: load_newest(trial, staged, feed, clock), feeds)
     before, after = concurrently(
         spark,
         lambda tables: rt_pathway.pathway(tables, clock, Link.NOTHING),

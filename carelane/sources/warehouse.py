@@ -14,6 +14,7 @@ import dataclasses
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -27,6 +28,9 @@ from carelane.sources.filesystem import FileSystem
 # The partition of rows that were written without one.
 UNPARTITIONED = ""
 
+# How many appends a partition takes before its folders are merged into one.
+MAX_FOLDERS = 200
+
 _COMMIT_LOCK = threading.Lock()
 
 
@@ -86,11 +90,14 @@ class Change:
         return self._write(table, rows, None, kept={})
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add ``rows`` without rewriting what is stored."""
+        """Add ``rows``. What is stored is rewritten only once it has split into many folders."""
+        pieces = Counter(self.view.folders(table).values())
+        if split := {part for part, count in pieces.items() if count >= MAX_FOLDERS}:
+            self.replace_partitions(table, self.view.read(table, split), partition, split)
         return self._write(table, rows, partition, self.view.folders(table))
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition: Column, replaced: Collection[str]
+        self, table: str, rows: DataFrame, partition: Column | None, replaced: Collection[str]
     ) -> DataFrame:
         """Put ``rows`` in place of some partitions, and leave the others as they are."""
         folders = self.view.folders(table)

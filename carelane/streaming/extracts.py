@@ -4,7 +4,7 @@ Files arrive one by one and in any order, and no file says how many others its e
 arriving files are first landed in an inbox, and an extract is applied when it is *due*:
 
 * when it has a file from each of the ``centres``, if their number is given;
-* otherwise at once for a feed that never deletes, where a later file can only add to it;
+* otherwise at once for a feed that never deletes, as a part can do it no harm;
 * in any case when the caller closes the delivery, which says that all files are in.
 
 If a file turns up for an extract that is already applied, or for an older one, the feed goes
@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carelane.clock import RunClock
 from carelane.ingest.extracts import Extract, inspect, list_extracts
 from carelane.ingest.history import staging_history
+from carelane.ingest.loads import load_extract
 from carelane.ingest.rules import DELETING_FEEDS, KEYED_FEEDS
 from carelane.operators.reshape import literal_table
 from carelane.session import concurrently
@@ -60,8 +62,8 @@ class _Applied(NamedTuple):
 
     @classmethod
     def of(cls, extract: Extract, staged_rows: int, base_commit: int) -> _Applied:
-        facts = (getattr(extract, name) for name in cls._fields[:-2])
-        return cls(*facts, staged_rows, base_commit)
+        arrived = extract.feed, extract.extracted_at, extract.files, extract.records
+        return cls(*arrived, extract.accepted, extract.problem, staged_rows, base_commit)
 
 
 class _Pass(NamedTuple):
@@ -105,7 +107,7 @@ class ExtractIngest:
         logged = stored[EXTRACT_LOG].collect() if stored.is_stored(EXTRACT_LOG) else []
         applied = sorted(_Applied(*row) for row in logged)
         landed = list_extracts(inbox, self.feeds)
-        passes = [self._plan(feed, landed, applied, closed, change) for feed in self.feeds]
+        passes = [self._work(feed, landed, applied, closed, change) for feed in self.feeds]
         unstored = {feed for feed in self.feeds if closed and feed not in change.base}
         busy = [each for each in passes if each.pending or each.feed in unstored]
         if not busy:
@@ -115,9 +117,10 @@ class ExtractIngest:
             rows += new_rows
         change.replace(EXTRACT_LOG, literal_table(spark, rows, _LOG_SCHEMA).coalesce(1))
 
-    def _plan(
+    def _work(
         self, feed: str, landed: list[Extract], log: list[_Applied], closed: bool, change: Change
     ) -> _Pass:
+        """Find where the feed's log stops agreeing with its due extracts, and start from there."""
         applied = [row for row in log if row.feed == feed]
         begun = {row.extracted_at for row in applied}
         due = [
@@ -141,6 +144,17 @@ class ExtractIngest:
         return extract.feed not in DELETING_FEEDS
 
     def _run(self, work: _Pass, inbox: DataFrame, change: Change) -> list[_Applied]:
+        """Load a feed's next extract in the usual way, and replay anything more."""
+        if len(work.pending) != 1 or not work.settled or work.base_commit != change.base.number:
+            return self._replay(work, inbox, change)
+        (extract,) = inspect(inbox, work.pending)
+        staged, clock = change.base.read(work.feed), RunClock.at(extract.extracted_at)
+        report = load_extract(change, staged, inbox, extract, clock)
+        staged_rows = work.settled[-1].staged_rows + report.inserted - report.deleted
+        return [_Applied.of(extract, staged_rows, work.base_commit)]
+
+    def _replay(self, work: _Pass, inbox: DataFrame, change: Change) -> list[_Applied]:
+        """Write the whole table anew, counting its rows after each extract on the way."""
         staged = self.inputs.over(self.warehouse.snapshot(work.base_commit))[work.feed]
         if not work.pending:
             change.replace(work.feed, staged)

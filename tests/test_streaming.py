@@ -128,6 +128,18 @@ def test_files_in_any_order_over_restarts(spark, medium_dir, warehouse, tmp_path
     assert_same_rows(warehouse.read(EXTRACT_LOG).select(*entries[0]), entries)
 
 
+def test_extracts_day_by_day_and_then_a_straggler(spark, awkward_dir, warehouse, tmp_path):
+    write_part(tmp_path, "rt_treat", read_table(awkward_dir, "rt_treat"))
+    files = [row for row in read_table(awkward_dir, "extract_files") if row["feed"] == "rt_treat"]
+    files.sort(key=lambda file: file["extracted_at"])
+    for lot in (files[:2], files[2:4], files[4:5], files[6:], files[5:6]):
+        write_part(tmp_path, "extract_files", lot)
+        result = queries.stream_treat_extracts(spark, str(tmp_path), warehouse.root)
+        table, entries = replayed(tmp_path, "rt_treat")
+        assert_same_rows(result, table)
+        assert_same_rows(warehouse.read(EXTRACT_LOG).select(*entries[0]), entries)
+
+
 def test_a_backlog_is_applied_in_lots(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("carelane.streaming.extracts._EXTRACTS_PER_JOB", 3)
     table, _ = replayed(awkward_dir, "rt_treat")

@@ -43,6 +43,15 @@ def test_replacing_partitions_leaves_the_other_files_alone(spark, warehouse):
     assert [folder[-6:] for folder in warehouse.unused_folders()] == ["part=1", "part=2"]
 
 
+def test_many_appends_do_not_leave_many_folders(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("carelane.sources.warehouse.MAX_FOLDERS", 2)
+    for number in range(4):
+        with warehouse.change() as change:
+            change.append("numbers", spark.range(number, number + 1))
+    assert values(warehouse.read("numbers"), "id") == [0, 1, 2, 3]
+    assert len(warehouse.snapshot().folders("numbers")) == 2
+
+
 def test_overlapping_changes_merge_unless_they_touch_the_same_table(spark, warehouse):
     with warehouse.change() as change:
         change.replace("first", spark.range(1))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
 from carelane.plans import lookups, machines, oncology, rt_events, rt_pathway
@@ -69,8 +70,13 @@ def model(name: str, tables: Tables, clock: RunClock) -> DataFrame:
 
 
 def rt_pathways(tables: Tables, clock: RunClock, links: Link) -> DataFrame:
-    """The stored radiotherapy fact, or else just the part of it that ``links`` give."""
-    return tables.stored_or("fact_rt_pathway", lambda: rt_pathway.pathway(tables, clock, links))
+    """The stored radiotherapy fact, or else just the part of it that ``links`` give.
+
+    Unless bookings are linked, a row stands for as many pathways as its ``copies`` column says.
+    """
+    if tables.is_stored("fact_rt_pathway"):
+        return tables["fact_rt_pathway"].withColumn("copies", F.lit(1))
+    return rt_pathway.pathway(tables, clock, links)
 
 
 def publish_models(tables: Tables, clock: RunClock) -> dict[str, DataFrame]:

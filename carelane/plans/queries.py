@@ -249,5 +249,5 @@ def _episodes(spark: SparkSession, folder: str, links: Link, columns: str) -> Da
 def _pathways(
     spark: SparkSession, folder: str, links: Link, columns: str, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
-    pathways = rt_pathway.pathway(Tables.open(spark, folder), clock, links)
+    pathways = rt_pathway.pathway(Tables.open(spark, folder), clock, links | Link.BOOKING)
     return pathways.select(*rt_pathway.PATHWAY_KEY, *columns.split())

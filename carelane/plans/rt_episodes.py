@@ -47,7 +47,9 @@ _PRESENCE_FLAGS = {
 class Link(Flag):
     """What to attach to the episodes. A table that is not linked is not read.
 
-    ``CLINIC`` is the ``ONCOLOGY`` referral together with its first clinic.
+    ``CLINIC`` is the ``ONCOLOGY`` referral together with its first clinic. ``BOOKING`` repeats an
+    episode for each national id that its patient is booked under. ``URGENCY`` in its place gives
+    one row per urgency category, with the number of ``copies`` that the row stands for.
     """
 
     NOTHING = 0
@@ -55,6 +57,7 @@ class Link(Flag):
     CT = auto()
     TREATMENT = auto()
     BOOKING = auto()
+    URGENCY = auto()
     ONCOLOGY = auto()
     CLINIC = auto()
     TUMOUR_GROUP = auto()
@@ -67,6 +70,7 @@ _PATIENT_TABLES = {
     Link.CT: "rt_ct",
     Link.TREATMENT: "rt_treat",
     Link.BOOKING: "rt_booking",
+    Link.URGENCY: "rt_booking",
 }
 
 
@@ -83,10 +87,10 @@ def linked_episodes(tables: Tables, links: Link) -> DataFrame:
     def with_patient_rows(hot: HotKeys, episodes: DataFrame, *frames: DataFrame) -> DataFrame:
         rows = dict(zip(staged, frames))
         episodes = with_milestones(episodes, rows, hot)
-        if Link.BOOKING not in rows:
-            return episodes
-        bookings = rt_events.bookings(rows[Link.BOOKING], lookups.categories(tables))
-        return with_bookings(episodes, bookings, lookups.targets(tables), hot)
+        for link in rows.keys() & {Link.BOOKING, Link.URGENCY}:
+            bookings = _targeted_bookings(rows[link], tables, link)
+            episodes = salted_left_join(episodes, bookings, "r_number", "rt_referral_date", hot)
+        return episodes.fillna({"copies": 1}) if Link.URGENCY in links else episodes
 
     episodes, crowded, groups = together(
         tables.spark,
@@ -161,20 +165,6 @@ def with_milestones(
     return found.withColumns({name: flag(F.isnotnull(time)) for name, time in flags.items()})
 
 
-def with_bookings(
-    episodes: DataFrame, bookings: DataFrame, targets: DataFrame, hot: HotKeys
-) -> DataFrame:
-    """Attach urgency and target; a patient booked under two national ids gets two rows."""
-    urgencies = bookings.join(targets, "rcr_category", "left").selectExpr(
-        "r_number",
-        "nhs_number as booking_nhs_number",
-        "rcr_category",
-        "target_days",
-        "booking_completed_date",
-    )
-    return salted_left_join(episodes, urgencies, "r_number", "rt_referral_date", hot)
-
-
 def tumour_groups(tables: Tables) -> DataFrame:
     """The tumour group of each code category that a referral has and an included range covers."""
     groups = range_lookup(
@@ -195,6 +185,16 @@ def with_tumour_group(episodes: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.withColumn("tumour_group", F.coalesce("tumour_group", fallback))
 
 
+def _targeted_bookings(staged: DataFrame, tables: Tables, link: Link) -> DataFrame:
+    bookings = rt_events.bookings(staged, lookups.categories(tables)).selectExpr(
+        "r_number", "nhs_number as booking_nhs_number", "rcr_category", "booking_completed_date"
+    )
+    if link is Link.URGENCY:
+        bookings = bookings.groupBy("r_number", "rcr_category").agg(F.expr("count(*) as copies"))
+    targets = lookups.targets(tables).select("rcr_category", "target_days")
+    return bookings.join(targets, "rcr_category", "left")
+
+
 def _linked_by_national_id(tables: Tables, links: Link) -> DataFrame:
     staged = tables["rt_referral"]
     referrals, ids = rt_events.referrals(staged), KeyColumn(staged, "nhs_number")

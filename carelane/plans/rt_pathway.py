@@ -71,17 +71,25 @@ _ACTIVE = "has_completed = 0 and has_active_booking = 1"
 
 
 def pathway(tables: Tables, clock: RunClock, links: Link = Link.EVERYTHING) -> DataFrame:
-    """Episodes with their bookings, treatments and ``links``, and the measures these allow."""
-    measures = _progress(clock)
-    if Link.ECAD in links:
-        measures |= _category_outcome() | _category_outlook(clock)
-    if Link.CT in links:
-        measures |= _planning_waits()
-    if Link.ONCOLOGY in links:
-        measures |= _oncology_waits(clock)
-    if Link.CLINIC in links:
-        measures |= _clinic_waits()
-    return linked_episodes(tables, links | Link.BOOKING | Link.TREATMENT).withColumns(measures)
+    """Episodes with their treatments and further ``links``, and the measures that these allow."""
+    allowed_by = {
+        Link.TREATMENT: lambda: _progress(clock),
+        Link.BOOKING: _booking_state,
+        Link.ECAD: lambda: _category_outcome() | _category_outlook(clock),
+        Link.ECAD | Link.BOOKING: _booking_outlook,
+        Link.CT: _planning_waits,
+        Link.CT | Link.BOOKING: lambda: {"days_booking_to_ct": forward_days(_BOOKED, _SCAN)},
+        Link.ONCOLOGY: lambda: _oncology_waits(clock),
+        Link.CLINIC: _clinic_waits,
+    }
+    links |= Link.TREATMENT
+    if Link.BOOKING not in links:
+        links |= Link.URGENCY
+    measures = {}
+    for needed, group in allowed_by.items():
+        if needed in links:
+            measures |= group()
+    return linked_episodes(tables, links).withColumns(measures)
 
 
 def analysed(pathways: DataFrame) -> DataFrame:
@@ -102,22 +110,13 @@ def full_pathway(pathways: DataFrame, clock: RunClock) -> DataFrame:
 
 def _progress(clock: RunClock) -> dict[str, Column]:
     """Where an episode stands, and how it fares against the standard from its own referral."""
-    states = {
-        "Treated": _TREATED,
-        "Active": _ACTIVE,
-        "Closed - Cancelled": "has_cancelled = 1",
-        "Closed - No Treatment": F.isnotnull(_BOOKED),
-    }
     wait = elapsed_days(_REFERRAL, _TREATMENT)
     long_ago = F.col(_REFERRAL) < clock.midnight(-ONCOLOGY_REFERRAL_STANDARD_DAYS)
     return {
-        "rt_pathway_status": classify(states, "Awaiting Booking"),
         "performance_group": classify({"Historic": _TREATED, "Active": _ACTIVE}, "Exclude"),
         "treated_flag": F.col("has_completed"),
         "is_active_pathway": flag(_ACTIVE),
         "include_in_analysis_flag": F.greatest("has_completed", "has_active_booking"),
-        "booking_open_flag": flag(F.isnull(_BOOKED)),
-        "days_rt_to_booking": forward_days(_REFERRAL, _BOOKED),
         "days_rt_to_treat": wait,
         "days_rt_to_treatment": wait,
         "cwt_31_day_flag": flag(wait <= RT_REFERRAL_STANDARD_DAYS),
@@ -128,6 +127,27 @@ def _progress(clock: RunClock) -> dict[str, Column]:
     }
 
 
+def _booking_state() -> dict[str, Column]:
+    """What the completion of its booking task adds to an episode's state."""
+    states = {
+        "Treated": _TREATED,
+        "Active": _ACTIVE,
+        "Closed - Cancelled": "has_cancelled = 1",
+        "Closed - No Treatment": F.isnotnull(_BOOKED),
+    }
+    return {
+        "rt_pathway_status": classify(states, "Awaiting Booking"),
+        "booking_open_flag": flag(F.isnull(_BOOKED)),
+        "days_rt_to_booking": forward_days(_REFERRAL, _BOOKED),
+    }
+
+
+def _booking_outlook() -> dict[str, Column]:
+    """Whether the booking task alone took longer than the category's target allows."""
+    late_by = only_if(_ACTIVE, elapsed_days(_ECAD, _BOOKED) - F.col("target_days"))
+    return {"predicted_breach_days": late_by, "predicted_breach_flag": flag(late_by > 0)}
+
+
 def _category_outcome() -> dict[str, Column]:
     """How a treated episode did against the target of its urgency category."""
     late_by = elapsed_days(_ECAD, _TREATMENT) - F.col("target_days")
@@ -148,13 +168,12 @@ def _category_outcome() -> dict[str, Column]:
 
 
 def _category_outlook(clock: RunClock) -> dict[str, Column]:
-    """Whether the booking, or the time already gone, puts the category's target in danger."""
+    """Whether the appointment, or the time already gone, puts the category's target in danger."""
     start = F.coalesce(_ECAD, _REFERRAL)
     target = F.col("target_days")
     age = only_if(_UNTREATED, elapsed_days(start, clock.midnight()))
     days_left = target - age
     risks = {"Completed": _TREATED, "Breaching": days_left < 0, "At Risk": days_left < AT_RISK_DAYS}
-    booked_late_by = only_if(_ACTIVE, elapsed_days(_ECAD, _BOOKED) - target)
     booked_wait = elapsed_days(start, _APPOINTMENT)
     light = band(booked_wait, {"GREEN": target, "AMBER": RT_REFERRAL_STANDARD_DAYS}, "RED")
     return {
@@ -163,8 +182,6 @@ def _category_outlook(clock: RunClock) -> dict[str, Column]:
         "days_to_rcr_breach": days_left,
         "active_rcr_breach_flag": flag(days_left < 0),
         "operational_risk_group": classify(risks, "Within Target"),
-        "predicted_breach_days": booked_late_by,
-        "predicted_breach_flag": flag(booked_late_by > 0),
         "days_ecad_to_treatment": booked_wait,
         "booking_rag_status": F.when(F.isnull(_APPOINTMENT), "Unbooked").otherwise(light),
     }
@@ -174,7 +191,6 @@ def _planning_waits() -> dict[str, Column]:
     """The waits on either side of the planning scan."""
     return {
         "days_rt_to_ct": forward_days(_REFERRAL, _SCAN),
-        "days_booking_to_ct": forward_days(_BOOKED, _SCAN),
         "days_ct_to_treat": forward_days(_SCAN, _TREATMENT),
         "ct_week_commencing": week_of(_SCAN),
     }

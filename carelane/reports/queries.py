@@ -66,7 +66,7 @@ def rcr_category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def pathway_stage_waits(spark: SparkSession, folder: str) -> DataFrame:
     """The bottlenecks: typical and long waits at each stage of the pathway, by tumour group."""
-    links = Link.CT | Link.CLINIC | Link.TUMOUR_GROUP
+    links = Link.BOOKING | Link.CT | Link.CLINIC | Link.TUMOUR_GROUP
     return radiotherapy.stage_waits(_rt_pathways(spark, folder, links))
 
 
@@ -107,7 +107,7 @@ def rt_pathway_load_changes(
         concurrently(spark, lambda feed: load_newest(trial, staged, feed, clock), feeds)
     before, after = concurrently(
         spark,
-        lambda tables: rt_pathway.pathway(tables, clock, Link.NOTHING),
+        lambda tables: rt_pathway.pathway(tables, clock, Link.BOOKING),
         [staged, staged.over(trial.view)],
     )
     return radiotherapy.pathway_changes(before, after)
@@ -166,7 +166,7 @@ def unlinked_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def pathway_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Milestones recorded in the wrong order, which the stage waits silently leave out."""
-    pathways = _rt_pathways(spark, folder, Link.ECAD | Link.CT | Link.CLINIC)
+    pathways = _rt_pathways(spark, folder, Link.BOOKING | Link.ECAD | Link.CT | Link.CLINIC)
     return data_quality.sequence_faults(pathways)
 
 

@@ -1,10 +1,14 @@
-"""Reports on radiotherapy episodes and pathways."""
+"""Reports on radiotherapy episodes and pathways.
+
+The reports that count pathways weigh each row by its ``copies``. An id that many people share
+thus need not have every episode paired with every booking.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
@@ -44,11 +48,11 @@ def monthly_compliance(pathways: DataFrame) -> DataFrame:
         treated.withColumn("treat_month", month_of("first_completed_treat_date"))
         .groupingSets([keys, keys[:1]], *keys)
         .agg(
-            F.expr("count(*) as treated"),
-            F.expr("sum(cwt_31_day_flag) as within_31"),
-            F.expr("sum(valid_clinical_delay_flag) as clinical_delays"),
-            F.expr("count(oncology_referral_date) as linked"),
-            F.expr("sum(cwt_62_day_flag) as within_62"),
+            F.expr("sum(copies) as treated"),
+            F.expr("sum(copies * cwt_31_day_flag) as within_31"),
+            F.expr("sum(copies * valid_clinical_delay_flag) as clinical_delays"),
+            _pathways_with("oncology_referral_date is not null", "linked"),
+            F.expr("sum(copies * cwt_62_day_flag) as within_62"),
         )
         .withColumn("rate_31", F.expr("within_31 / treated"))
         .withColumn("rate_62", F.try_divide("within_62", "linked"))
@@ -67,9 +71,9 @@ def category_performance(pathways: DataFrame) -> DataFrame:
         pathways.where("treated_flag = 1")
         .groupBy("rcr_category", "treat_week_commencing")
         .agg(
-            F.expr("count(*) as treated"),
+            F.expr("sum(copies) as treated"),
             *(
-                F.expr(f"count_if(rcr_performance_band = '{band}') as {name}")
+                _pathways_with(f"rcr_performance_band = '{band}'", name)
                 for name, band in _BANDS.items()
             ),
             F.expr("max(rcr_breach_days) as worst_breach_days"),
@@ -154,10 +158,10 @@ def weekly_activity(pathways: DataFrame) -> DataFrame:
     }
     return (
         analysed(pathways)
-        .unpivot("tumour_group", list(weeks.values()), "stage", "week_commencing")
+        .unpivot(["tumour_group", "copies"], list(weeks.values()), "stage", "week_commencing")
         .where("week_commencing is not null")
         .groupBy("tumour_group", "week_commencing")
-        .agg(*(F.expr(f"count_if(stage = '{week}') as {name}") for name, week in weeks.items()))
+        .agg(*(_pathways_with(f"stage = '{week}'", name) for name, week in weeks.items()))
     )
 
 
@@ -215,3 +219,7 @@ def time_to_treatment_curve(episodes: DataFrame, clock: RunClock) -> DataFrame:
         )
         .withColumn("share_treated", 1 - untreated)
     )
+
+
+def _pathways_with(condition: str, name: str) -> Column:
+    return F.expr(f"sum(if({condition}, copies, 0)) as {name}")

@@ -24,7 +24,7 @@ def dropped_files(
     ``extracted_at`` is the stamp ``yyyy-MM-dd_HHmm`` in the file's name, which ties the files of
     several centres into one extract. A file without a stamp goes by its modification time.
     """
-    everything = reader.format("binaryFile").schema(_FILE_SCHEMA).load(f"{drop_dir}/*")
+    everything = reader.load(drop_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     # Spark applies filters on ``_metadata`` to the listing, before it opens any file.
     files = everything.selectExpr(
         "_metadata.file_path as path", "_metadata.file_modification_time as modified", "content"

@@ -70,7 +70,10 @@ def write_part(folder: Path, name: str, rows: Sequence[Mapping]) -> None:
     table_dir = folder / f"{name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUTS[name]))
-    pq.write_table(table, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+    file = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, table_dir / "_draft")
+    (table_dir / "_draft").rename(file)
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from carelane.queries import QUERIES
+from tests.helpers import day, values, write_inputs
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
@@ -57,3 +58,17 @@ def test_the_choice_of_an_extract_reaches_the_scan(plan_of):
     plan = plan_of("intake_export_for_day", "formatted")
     (pushed,) = re.findall("PushedFilters.*", plan)
     assert "EqualTo(feed,oncology_intake)" in pushed and "GreaterThanOrEqual(path" in pushed
+
+
+def test_counting_pathways_does_not_pair_episodes_with_bookings(spark, tmp_path):
+    """One made-up placeholder id, used for 30,000 people, stands for 900 million pathways."""
+    people = [{"r_number": "TEMP", "nhs_number": str(number)} for number in range(30_000)]
+    treatment = {"r_number": "TEMP", "first_treat_date": day(0), "appointment_status": "Completed"}
+    folder = write_inputs(
+        tmp_path,
+        rt_referral=[row | {"rt_referral_date": day(-n / 1000)} for n, row in enumerate(people)],
+        rt_booking=people,
+        rt_treat=[treatment],
+    )
+    report = QUERIES["waiting_time_compliance"](spark, folder)
+    assert values(report, "treated", "rate_31") == [(900_000_000, 1.0)] * 2

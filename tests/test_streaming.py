@@ -10,6 +10,7 @@ from carelane import cli
 from carelane.ingest.rules import KEYED_FEEDS
 from carelane.sources.tables import Tables
 from carelane.streaming import queries
+from carelane.streaming.clinics import ATTENDANCE, follow_attendance
 from carelane.streaming.extracts import EXTRACT_LOG, ExtractIngest
 from carelane.streaming.runner import follow
 from tests import brute_force
@@ -73,6 +74,19 @@ def test_a_late_marker_removes_a_machine_day(spark, warehouse, tmp_path):
     assert arrive({"activity_name": "Closed", "appt_start": day(0, 9)}) == []
 
 
+def test_a_running_stream_keeps_the_last_loaded_outcome(spark, warehouse, tmp_path):
+    clinic = Tables(spark, write_inputs(tmp_path)).stream("oncology_clinic")
+    running = follow_attendance(clinic, warehouse, every="100 milliseconds")
+    try:
+        for attended, loaded in [("Y", day(0)), ("N", day(-1))]:
+            outcome = {"appointment_attended": attended, "load_timestamp": loaded}
+            write_part(tmp_path, "oncology_clinic", [outcome | {"record_source": "Appointment"}])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read(ATTENDANCE), "appointment_attended", "versions") == [("Y", 2)]
+
+
 def test_a_late_slot_joins_two_courses(spark, warehouse, tmp_path):
     def arrive(*starts):
         slots = [{"r_number": "R1", "appt_start": start} for start in starts]

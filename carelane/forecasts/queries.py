@@ -1,4 +1,4 @@
-"""The predictions as ready-made queries, each judged on a period that it has not learnt from.
+"""The predictions as ready-made queries, each made for a period that it has not learnt from.
 
 A model is stored in ``model_dir``, which must be new, or else in scratch space.
 """

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -83,7 +84,13 @@ class _Run:
         self.extracts: dict[str, Extract] = {}
         self.outcomes: list[tuple] = []
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """One listing for the whole attempt, so that no file is loaded without being checked."""
+        return self.inputs["extract_files"]
+
     def complete(self, stages: Sequence[str]) -> None:
+        """Do the stages that this run has not done yet, and log the outcomes even on failure."""
         marks = self.warehouse.snapshot().marks
         pending = [stage for stage in stages if marks.get(f"stage:{stage}") != self.name]
         for stage in stages:
@@ -100,7 +107,7 @@ class _Run:
 
     def _validate(self, feeds: Sequence[str]) -> None:
         if feeds:
-            self.extracts = newest_extracts(self.inputs["extract_files"], feeds)
+            self.extracts = newest_extracts(self.files, feeds)
         for feed in feeds:
             with self._recording_failure(feed):
                 if problem := loads.required_extract(self.extracts, feed).problem:
@@ -120,8 +127,8 @@ class _Run:
     def _perform(self, stage: str, change: Change) -> str:
         tables = self.inputs.over(change.base)
         if stage in KEYED_FEEDS:
-            files, extract = tables["extract_files"], self.extracts[stage]
-            return str(loads.load_extract(change, tables[stage], files, extract, self.clock))
+            extract = self.extracts[stage]
+            return str(loads.load_extract(change, tables[stage], self.files, extract, self.clock))
         if stage == loads.CLINIC:
             return str(loads.load_newest_workbooks(change, tables, self.clock))
         if stage == "lookups":

@@ -1,34 +1,22 @@
-"""Faults in the staged data that make pathways go missing, double or mix up."""
+"""Faults in the staged data that keep events out of the pathways or distort their waits."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import classify, only_if
-from carelane.functions.text import compact_id
-from carelane.operators.components import connected_components
 from carelane.operators.hot_keys import HotKeys, KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.intervals import Events, aggregate_in_intervals
-from carelane.operators.reshape import stack, tagged_union
+from carelane.operators.reshape import stack
 from carelane.operators.timeline import running_join
 from carelane.plans import rt_events
 from carelane.plans.rt_episodes import SPAN, Link, hot_patients, linked_episodes
 from carelane.plans.rt_events import EPISODE_KEY
 from carelane.plans.rt_pathway import analysed
-from carelane.session import materialize
 from carelane.sources.layouts import ACTIVITY_ID
 from carelane.sources.tables import Tables
-from carelane.standards import DUMMY_PATIENT_PREFIX, ECAD_LOOKBACK_DAYS, UNKNOWN_NHS_NUMBER
-
-# Each kind of id: the tag that keeps it apart from the other kinds, and the test of a real value.
-_ID_KINDS = {
-    "r_number": ("R:", f"not startswith(r_number, '{DUMMY_PATIENT_PREFIX}')"),
-    "nhs_number": ("N:", f"nhs_number != '{UNKNOWN_NHS_NUMBER}'"),
-    "pas_number": ("P:", "true"),
-}
+from carelane.standards import ECAD_LOOKBACK_DAYS
 
 # The stages whose two milestones can be recorded in the wrong order.
 _ORDERED_STAGES = {
@@ -40,15 +28,6 @@ _ORDERED_STAGES = {
     "ECAD to treatment": ("ecad_referral_date", "first_completed_treat_date"),
 }
 
-# An id is frequent if it has at least this many rows, and at least one in this many of all rows.
-_FREQUENT_ROWS = 10
-_FREQUENT_ONE_IN = 500
-
-# A sketch that tracks this many ids overcounts none by more than 0.03% of the rows.
-_TRACKED = 10_000
-_LISTED = 2 * _FREQUENT_ONE_IN
-_SKETCHES_PER_LOT = 256
-
 
 def unlinked_events(tables: Tables) -> DataFrame:
     """The dates, scans and treatments that lie in no episode, with the reason.
@@ -83,7 +62,7 @@ def unlinked_events(tables: Tables) -> DataFrame:
 def _outside_episodes(
     hot: HotKeys, events: DataFrame, episodes: DataFrame, referrals: DataFrame
 ) -> DataFrame:
-    """The unlinked events, with ``referred`` set. A hot id is judged once per distinct moment."""
+    """The unlinked events, with ``referred`` set. A hot id is looked up once per moment."""
     moment = ("r_number", "event_time", "referred_by")
     reached = running_join(
         events.select(*moment).distinct() if hot else events,
@@ -99,12 +78,12 @@ def _outside_episodes(
     )
     outside = reached.where("(furthest.open or furthest.end > event_time) is not true")
     patients = referrals.selectExpr("r_number", "true as referred").distinct()
-    judged = salted_left_join(outside.drop("furthest"), patients, "r_number", "event_time", hot)
+    unlinked = salted_left_join(outside.drop("furthest"), patients, "r_number", "event_time", hot)
     if not hot:
-        return judged
+        return unlinked
     # Unlike plain columns, structs match where both hold a null id.
-    verdicts = judged.select(F.struct(*moment).alias("moment"), "referred")
-    return events.withColumn("moment", F.struct(*moment)).join(verdicts, "moment").drop("moment")
+    moments = unlinked.select(F.struct(*moment).alias("moment"), "referred")
+    return events.withColumn("moment", F.struct(*moment)).join(moments, "moment").drop("moment")
 
 
 def sequence_faults(pathways: DataFrame) -> DataFrame:
@@ -137,97 +116,3 @@ def cancelled_ecads_in_use(tables: Tables) -> DataFrame:
         **SPAN,
     )
     return found.where("ecad_in_use is distinct from uncancelled_ecad").drop(SPAN["end"])
-
-
-def id_conflicts(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The patients whom the tables record under more than one national id."""
-    pairs = tagged_union(
-        {name: rows.select("r_number", "nhs_number").dropna() for name, rows in sources.items()},
-        "source",
-    )
-    names = sorted(sources)
-    seen_in = [F.expr(f"bool_or({name}) as {name}") for name in names]
-    per_spelling = pairs.groupBy("r_number", "nhs_number").agg(
-        F.expr("count(*) as uses"),
-        *(F.expr(f"bool_or(source = '{name}') as {name}") for name in names),
-    )
-    per_number = per_spelling.groupBy("r_number", compact_id("nhs_number").alias("number")).agg(
-        F.expr("count(*) as spellings"), F.expr("sum(uses) as uses"), *seen_in
-    )
-    return (
-        per_number.groupBy("r_number")
-        .agg(
-            F.expr("sum(spellings) as spellings"),
-            F.expr("count(*) as numbers"),
-            classify({"spacing": "count(*) = 1"}, "different ids").alias("conflict"),
-            F.expr("min(struct(-uses, number)).number as usual_nhs_number"),
-            F.concat_ws(";", *(only_if(F.bool_or(name), F.lit(name)) for name in names)).alias(
-                "sources"
-            ),
-        )
-        .where("spellings > 1")
-    )
-
-
-def identity_clusters(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """Every id with the cluster of ids that rows tie it to, directly or through other ids."""
-    rows = stack(
-        frame.select(*(name for name in _ID_KINDS if name in frame.columns))
-        for frame in sources.values()
-    )
-    tagged = {
-        name: F.expr(f"if({name} != '' and {is_real}, '{tag}' || {name}, null)")
-        for name, (tag, is_real) in _ID_KINDS.items()
-    }
-    # A row's ids are linked in a ring that skips the missing ones; a lone id is linked to itself.
-    ring = """inline(array(
-        (r_number as a, coalesce(nhs_number, pas_number, r_number) as b),
-        (nhs_number as a, coalesce(pas_number, r_number, nhs_number) as b),
-        (pas_number as a, coalesce(r_number, nhs_number, pas_number) as b)))"""
-    links = (
-        rows.withColumns({name: compact_id(name) for name in _ID_KINDS})
-        .withColumns(tagged)
-        .selectExpr(ring)
-        .where("a is not null")
-    )
-    members = materialize(connected_components(links), "members")
-    clusters = members.groupBy("component").agg(
-        F.expr("min(node) as cluster_id"),
-        F.expr("count(*) as cluster_size"),
-        F.expr("count_if(startswith(node, 'R:')) as r_numbers"),
-    )
-    hot = find_hot_keys(KeyColumn(members, "component"))
-    described = salted_left_join(members, clusters, "component", "node", hot)
-    return described.drop("component").withColumnRenamed("node", "identifier")
-
-
-def frequent_ids(sources: Mapping[str, DataFrame]) -> DataFrame:
-    """The patient ids that hold an outsized share of a table, such as dummies and placeholders.
-
-    Each column is summarised by a frequent-items sketch of fixed size, so no id is shuffled. The
-    tasks' sketches are merged in two tiers, lest one task receive them all.
-    """
-
-    def sketched(rows: DataFrame) -> DataFrame:
-        names = [name for name in ("r_number", "nhs_number") if name in rows.columns]
-        lots = rows.withColumn("lot", F.expr(f"spark_partition_id() div {_SKETCHES_PER_LOT}"))
-        per_lot = lots.groupBy("lot").agg(
-            *(F.expr(f"count({name}) as filled_{name}") for name in names),
-            *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED}) as {name}") for name in names),
-        )
-        summaries = ", ".join(
-            f"""struct('{name}' as column_name, sum(filled_{name}) as filled_rows,
-                approx_top_k_estimate(approx_top_k_combine({name}, {_TRACKED}), {_LISTED}) as top
-            )"""
-            for name in names
-        )
-        whole = per_lot.groupBy(F.lit(True)).agg(F.expr(f"array({summaries}) as summaries"))
-        return whole.select(F.inline("summaries"))
-
-    return (
-        tagged_union({name: sketched(rows) for name, rows in sources.items()}, "table_name")
-        .selectExpr("*", "inline(top) as (id_value, estimated_rows)")
-        .where(f"id_value is not null and estimated_rows >= {_FREQUENT_ROWS}")
-        .where(f"estimated_rows * {_FREQUENT_ONE_IN} >= filled_rows")
-        .select("table_name", "column_name", "id_value", "filled_rows", "estimated_rows")
-    )

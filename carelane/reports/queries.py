@@ -15,7 +15,7 @@ from carelane.operators.intervals import MAX_SEARCHED_INTERVALS
 from carelane.plans import catalog, rt_pathway
 from carelane.plans.machines import diary_entries
 from carelane.plans.rt_episodes import Link, linked_episodes
-from carelane.reports import data_quality, machines, oncology, radiotherapy
+from carelane.reports import data_quality, identities, machines, oncology, radiotherapy
 from carelane.session import concurrently
 from carelane.sources.schemas import STAGING
 from carelane.sources.tables import Tables
@@ -177,17 +177,17 @@ def cancelled_ecads_in_use(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The patients recorded under several national ids, which doubles or breaks their pathways."""
-    return data_quality.id_conflicts(_staging_with(spark, folder, "r_number", "nhs_number"))
+    return identities.id_conflicts(_staging_with(spark, folder, "r_number", "nhs_number"))
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Which radiotherapy, national and hospital ids belong together across all feeds."""
-    return data_quality.identity_clusters(_staging_with(spark, folder, "nhs_number"))
+    return identities.identity_clusters(_staging_with(spark, folder, "nhs_number"))
 
 
 def approx_frequent_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Dummy and placeholder patient ids that hold an outsized share of a staging table."""
-    return data_quality.frequent_ids(_staging_with(spark, folder))
+    return identities.frequent_ids(_staging_with(spark, folder))
 
 
 def _oncology_pathways(

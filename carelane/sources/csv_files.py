@@ -34,9 +34,7 @@ _FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
 
 def per_feed(feeds: Iterable[str], value: Callable[[Layout], Column]) -> Column:
     """The value that goes with each row's ``feed``; null for any other feed."""
-    return F.coalesce(
-        *(F.when(F.expr(f"feed = '{feed}'"), value(LAYOUTS[feed])) for feed in feeds)
-    )
+    return F.coalesce(*(only_if(f"feed = '{feed}'", value(LAYOUTS[feed])) for feed in feeds))
 
 
 def names_per_feed(feeds: Iterable[str], names: Callable[[Layout], Sequence[str]]) -> Column:

@@ -91,7 +91,7 @@ def test_sketches_of_nothing_keep_their_total_row(spark, tmp_path):
     assert reports.approx_frequent_ids(spark, folder).isEmpty()
 
 
-def relative_error(cases, scores, train_before, judge_before):
+def relative_error(cases, scores, train_before, known_before):
     """Squared error of the scores over that of each class's training rate.
 
     Cases are (patient, time, class, outcome).
@@ -101,9 +101,9 @@ def relative_error(cases, scores, train_before, judge_before):
         if time < train_before:
             learnt.setdefault(kind, []).append(outcome)
     rates = {kind: fmean(outcomes) for kind, outcomes in learnt.items()}
-    judged = [case for case in cases if case[:2] in scores and case[1] < judge_before]
-    model = fmean((scores[case[:2]] - case[3]) ** 2 for case in judged)
-    return model / fmean((rates[kind] - outcome) ** 2 for _, _, kind, outcome in judged)
+    held_back = [case for case in cases if case[:2] in scores and case[1] < known_before]
+    model = fmean((scores[case[:2]] - case[3]) ** 2 for case in held_back)
+    return model / fmean((rates[kind] - outcome) ** 2 for _, _, kind, outcome in held_back)
 
 
 def scores_of(predictions):

@@ -52,18 +52,23 @@ def _update_capacity(batch: DataFrame, change: Change) -> None:
 def _update_courses(slots: DataFrame, change: Change) -> None:
     """Fold new slots into the courses that they can reach.
 
-    Slots are first reduced to one piece per patient and day, so that even a dummy patient has no
-    more pieces than the calendar has days.
+    No break fits inside a period of `COURSE_BREAK_DAYS` days, so slots are first reduced to one
+    piece per patient and period. Even a dummy patient then has only a few pieces a month.
     """
+    period = F.expr(f"floor(unix_date(date(appt_start)) / {COURSE_BREAK_DAYS})")
+    place = f"pmod(unix_date(day), {COURSE_BREAK_DAYS})"
+    spanned = "sequence(date(course_start), date(course_end))"
     pieces = (
-        slots.groupBy("r_number", day_of("appt_start").alias("day"))
+        slots.withColumn("day", day_of("appt_start"))
+        .groupBy("r_number", period.alias("period"))
         .agg(
             F.expr("min(appt_start) as course_start"),
             F.expr("max(appt_start) as course_end"),
             F.expr("count(*) as slots"),
+            F.expr(f"bit_or(shiftleft(1, {place})) as attended"),
         )
-        .withColumn("dates", F.array("day"))
-        .drop("day")
+        .withColumn("dates", F.expr(f"filter({spanned}, day -> bit_get(attended, {place}) = 1)"))
+        .drop("period", "attended")
     )
     months = set()
     if COURSES in change.base:

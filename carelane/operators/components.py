@@ -7,35 +7,29 @@ logarithmic number of passes, each cheaper than the last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
-from carelane.operators.reshape import literal_table
-from carelane.session import materialize
+from carelane.session import materialize, materialize_counted
 
-SMALL_REMAINDER = 20_000
 
-
-def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDER) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column edge list with its ``component``, named after one member.
 
-    A node without neighbours is given as an edge to itself. Once contraction has left no more than
-    ``small_remainder`` edges, these are joined up locally, which saves the many small last passes.
-    Every pass is written to shared storage, so a lost executor costs one pass at most.
+    A node without neighbours is given as an edge to itself. Every pass is written to shared
+    storage, so a lost executor costs one pass at most.
     """
-    edges, _ = _distinct_edges(links)
+    edges, remaining = _distinct_edges(links)
     merges = []
-    while True:
+    while remaining or not merges:
         merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
         edges, remaining = _distinct_edges(_contracted(edges, merges[-1]))
-        if remaining <= small_remainder:
-            break
-    components = _joined_up(edges, merges[-1].schema)
+    components = merges.pop()
+    hubs = find_hot_keys(*(KeyColumn(leaders, "component") for leaders in merges))
     for leaders in reversed(merges):
         onward = components.toDF("component", "final")
-        components = leaders.join(onward, "component", "left").selectExpr(
+        components = salted_left_join(leaders, onward, "component", "node", hubs).selectExpr(
             "node", "coalesce(final, component) as component"
         )
     return components
@@ -43,9 +37,7 @@ def connected_components(links: DataFrame, small_remainder: int = SMALL_REMAINDE
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     undirected = links.toDF("a", "b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
-    size = Observation()
-    edges = materialize(undirected.distinct().observe(size, F.expr("count(*) as edges")), "edges")
-    return edges, size.get["edges"]
+    return materialize_counted(undirected.distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -63,18 +55,3 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end, other_end in ("ab", "ba"):
         edges = salted_left_join(edges, leaders.toDF(end, f"new_{end}"), end, other_end, hubs)
     return edges.where("new_a != new_b").select("new_a", "new_b")
-
-
-def _joined_up(edges: DataFrame, schema: StructType) -> DataFrame:
-    """Union-find over a number of edges that the caller has checked to be small."""
-    parent = {}
-
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for a, b in edges.collect():
-        parent[root(a)] = root(b)
-    return literal_table(edges.sparkSession, [(node, root(node)) for node in parent], schema)

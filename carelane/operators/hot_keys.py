@@ -2,28 +2,29 @@
 
 A real patient has a handful of rows, while a dummy patient or an unknown id can hold a third
 of a table. The temporal operators give such *hot* keys a plan of their own. Both plans are
-exact, so the choice of hot keys affects the speed of a query and never its result.
+exact, so the choice of hot keys affects the speed of a query and never its result. However many
+keys are hot, the others keep the ordinary plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
-from carelane.session import estimated_bytes
+from carelane.session import estimated_bytes, materialize_counted
 
 # A key is hot if it has more rows in one table than this setting allows.
 HOT_ROWS_SETTING = "spark.carelane.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 
-MAX_LISTED_KEYS = 10_000
-SALTS = 64
+MAX_BROADCAST_KEYS = 2_000_000
+MAX_SALTS = 4096
 
 # Turns the row limit into the size of a table that is too small to search: 2 MB by default.
 _BYTES_PER_ROW = 40
@@ -33,76 +34,110 @@ class KeyColumn(NamedTuple):
     """Where to look for hot keys.
 
     ``pair_limit`` is a lower row limit, for rows that are paired with all of another table's.
+    ``is_split`` says that salts will split these rows, so that a key needs more of them the more
+    rows it has here.
     """
 
     rows: DataFrame
     key: Expression
     pair_limit: int | None = None
+    is_split: bool = True
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """A set of keys, held as hashes so that no patient id shows in a query plan.
+    """A table of key hashes, with the number of salts that each key needs; None if it is empty.
 
-    ``None`` stands for every key.
+    ``routed`` promises that the rows which it is applied to have hot keys only.
     """
 
-    hashes: tuple[int, ...] | None
+    listed: DataFrame | None
+    routed: bool = False
 
     def __bool__(self) -> bool:
-        return self.hashes != ()
-
-    def holds(self, key: Expression) -> Column:
-        """Whether a row's key is hot; never null, since a null key can be hot too."""
-        if not self.hashes:
-            return F.lit(self.hashes is None)
-        return F.xxhash64(column(key)).isin(*self.hashes)
+        return self.listed is not None
+
+    def only(self, rows: DataFrame, key: Expression) -> DataFrame:
+        """The rows whose key is hot; a null key can be hot too."""
+        if not self:
+            return rows.limit(0)
+        return rows if self.routed else self._join(rows, key, "semi")
+
+    def without(self, rows: DataFrame, key: Expression) -> DataFrame:
+        """The rows whose key is ordinary."""
+        if not self:
+            return rows
+        return rows.limit(0) if self.routed else self._join(rows, key, "anti")
+
+    def tagged(self, rows: DataFrame, key: Expression) -> DataFrame:
+        """Add the number of ``_salts`` of each row's key; null for an ordinary key."""
+        if not self:
+            return rows.withColumn("_salts", F.lit(None).cast("int"))
+        return self._join(rows, key, "left").drop("_hot_hash")
+
+    def salted(self, rows: DataFrame, key: Expression, *spread_by: str) -> DataFrame:
+        """Give each row one ``_salt`` of its key; an ordinary key has only the salt 0."""
+        salt = F.pmod(F.hash(*spread_by), F.coalesce("_salts", F.lit(1)))
+        return self.tagged(rows, key).withColumn("_salt", salt).drop("_salts")
+
+    def copied(self, rows: DataFrame, key: Expression) -> DataFrame:
+        """Repeat each row for every ``_salt`` of its key."""
+        salts = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return self.tagged(rows, key).withColumn("_salt", salts).drop("_salts")
 
     def route(
         self, key: str, frames: Sequence[DataFrame], plan: Callable[..., DataFrame]
     ) -> DataFrame:
         """Run ``plan(hot, *frames)`` over the ordinary and the hot keys, and stack the results.
 
-        ``hot`` is `NO_KEYS` for the former and `EVERY_KEY` for the latter.
+        ``hot`` is `NO_KEYS` for the former. Both runs read the frames, which should be cheap.
         """
-        if not self.hashes:
+        if not self or self.routed:
             return plan(self, *frames)
-        is_hot = self.holds(key)
-        ordinary = plan(NO_KEYS, *(frame.where(~is_hot) for frame in frames))
-        return ordinary.unionByName(plan(EVERY_KEY, *(frame.where(is_hot) for frame in frames)))
+        ordinary = plan(NO_KEYS, *(self.without(frame, key) for frame in frames))
+        crowded = plan(replace(self, routed=True), *(self.only(frame, key) for frame in frames))
+        return ordinary.unionByName(crowded)
+
+    def _join(self, rows: DataFrame, key: Expression, how: str) -> DataFrame:
+        return rows.join(self.listed, F.xxhash64(column(key)) == F.col("_hot_hash"), how)
 
 
-NO_KEYS = HotKeys(())
-EVERY_KEY = HotKeys(None)
+NO_KEYS = HotKeys(None)
 
 
 def find_hot_keys(*columns: KeyColumn) -> HotKeys:
     """The keys that have too many rows in any of the columns.
 
     This runs at most one job, over the key columns only, and leaves out tables that are small as
-    a whole. Should there be too many hot keys to list, every key is treated as hot.
+    a whole. The keys stay in a table, which is broadcast if it is small and shuffled otherwise.
     """
     crowded = []
-    for rows, key, pair_limit in columns:
-        limit = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-        if pair_limit or estimated_bytes(rows) > limit * _BYTES_PER_ROW:
-            counts = rows.groupBy(F.xxhash64(column(key)).alias("hash")).count()
-            crowded.append(counts.where(f"count > {min(limit, pair_limit or limit)}"))
+    for rows, key, pair_limit, is_split in columns:
+        usual = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+        if pair_limit or estimated_bytes(rows) > usual * _BYTES_PER_ROW:
+            limit = min(usual, pair_limit or usual)
+            salts = f"int(least(ceil(count / {limit}), {MAX_SALTS}))" if is_split else "1"
+            counts = rows.groupBy(F.xxhash64(column(key)).alias("_hot_hash")).count()
+            crowded.append(counts.where(f"count > {limit}").withColumn("count", F.expr(salts)))
     if not crowded:
         return NO_KEYS
-    found = reduce(DataFrame.union, crowded).orderBy("hash").take(MAX_LISTED_KEYS + 1)
-    if len(found) > MAX_LISTED_KEYS:
-        return EVERY_KEY
-    return HotKeys(tuple(dict.fromkeys(row["hash"] for row in found)))
+    found = reduce(DataFrame.union, crowded).groupBy("_hot_hash")
+    listed, keys = materialize_counted(found.agg(F.max("count").alias("_salts")), "hot-keys")
+    if not keys:
+        return NO_KEYS
+    return HotKeys(F.broadcast(listed) if keys <= MAX_BROADCAST_KEYS else listed)
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, key: str, spread_by: str, hot: HotKeys
+    left: DataFrame, right: DataFrame, key: str, spread_by: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """A left join of two large sides; a hot key's left rows are split by ``spread_by``."""
+    """A left join of two large sides; a hot key's left rows are split by ``spread_by``.
+
+    Unless the ``hot`` keys are given, the left side is searched for them.
+    """
+    if hot is None:
+        hot = find_hot_keys(KeyColumn(left, key))
     if not hot:
         return left.join(right.hint("merge"), key, "left")
-    salts = F.when(hot.holds(key), SALTS).otherwise(1)
-    salted = left.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], "left").drop("_salt")
+    salted = hot.salted(left, key, spread_by)
+    return salted.join(hot.copied(right, key), [key, "_salt"], "left").drop("_salt")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
 from carelane.functions.times import add_days, since_epoch
-from carelane.operators.hot_keys import SALTS, HotKeys
+from carelane.operators.hot_keys import HotKeys
 from carelane.operators.reshape import spread, stack
 from carelane.operators.timeline import Extreme
 
@@ -95,8 +95,8 @@ def aggregate_in_intervals(
         matches = inside
         if indexed:
             lookbacks = sorted({source.lookback_days for source in sources})
-            spans = _salted_tiles(spans, start, end, lookbacks)
-            events = _salted_cells(events, measures)
+            spans = _salted_tiles(indexed.tagged(spans, key), start, end, lookbacks)
+            events = _salted_cells(indexed.tagged(events, "_key"), measures)
             matches &= F.expr("_tile = _cell and _tile_lookback = _lookback and _tile_salt = _salt")
         else:
             # The grouping reuses the shuffle of a merge join, so a broadcast would save nothing.
@@ -164,13 +164,15 @@ def _measured(source: Events, key: str) -> DataFrame:
 
 def _salted_cells(events: DataFrame, measures: Sequence[Column]) -> DataFrame:
     """The measures per whole cell and per instant of a cut minute; wide cells once per salt."""
-    instants = events.groupBy("_key", "_lookback", "_time", "_started_by").agg(*measures)
-    salts = f"sequence(0, if(_cell between 1 and {_WIDE_CELLS}, {SALTS - 1}, 0))"
+    timeline = ["_key", "_salts", "_lookback"]
+    instants = events.groupBy(*timeline, "_time", "_started_by").agg(*measures)
+    salts = f"sequence(0, if(_cell between 1 and {_WIDE_CELLS}, _salts - 1, 0))"
     return (
         _place(instants, "_time")
-        .groupBy("_key", "_lookback", "_cell", F.expr("if(_cell < 0, _time, null)"))
+        .groupBy(*timeline, "_cell", F.expr("if(_cell < 0, _time, null)"))
         .agg(F.expr("min(_time) as _time"), F.expr("min(_started_by) as _started_by"), *measures)
         .withColumn("_salt", F.explode(F.expr(salts)))
+        .drop("_salts")
     )
 
 
@@ -178,7 +180,7 @@ def _salted_tiles(spans: DataFrame, start: str, end: str, lookbacks: list[int])
     """The tiles of each interval for each look-back, with the salt to ask a wide cell by."""
     widened = spans.withColumn("_tile_lookback", F.explode(F.lit(lookbacks)))
     tiles = _tile(widened, f"`{start}` - make_dt_interval(_tile_lookback)", end)
-    salt = f"if(_tile between 1 and {_WIDE_CELLS}, pmod(hash(`{start}`), {SALTS}), 0)"
+    salt = f"if(_tile between 1 and {_WIDE_CELLS}, pmod(hash(`{start}`), _salts), 0)"
     return tiles.withColumn("_tile_salt", F.expr(salt))
 
 

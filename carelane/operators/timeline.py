@@ -2,7 +2,8 @@
 
 No pairs of rows are formed: a running minimum or maximum carries the answer along the sorted
 timeline. The timeline of a hot key is cut into hourly slices that are swept in parallel; each
-slice starts from a seed row that summarises all the slices before it.
+slice starts from a seed row that summarises all the slices before it. A join salts the slices
+that are still too large, as they are when times are recorded as bare dates.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from carelane.functions.rules import Expression, column
 from carelane.functions.times import since_epoch
-from carelane.operators.hot_keys import HotKeys
+from carelane.operators.hot_keys import HotKeys, KeyColumn, find_hot_keys
 from carelane.operators.reshape import stack
 
 Direction = Literal["backward", "forward"]
@@ -82,15 +83,20 @@ def running_join(
     offers = right.select(column(key), column(right_time), column(value))
     offers = offers.toDF("_key", "_time", "_value").where("_key is not null and _time is not null")
     asks = left.withColumns({"_key": column(key), "_time": column(left_time), "_asks": F.lit(True)})
-    seeds = None
+    timeline = ["_key"]
     if hot:
-        is_hot = hot.holds("_key")
-        instants = offers.where(is_hot).groupBy("_key", "_time").agg(_best(extreme))
-        offers = offers.where(~is_hot).union(instants)
-        hot_asks = asks.where(is_hot).select("_key", "_time")
+        instants = hot.only(offers, "_key").groupBy("_key", "_time").agg(_best(extreme))
+        hot_asks = hot.only(asks, "_key").select("_key", "_time")
         seeds = _seeds(stack([instants, hot_asks]), extreme, direction)
+        ordinary = hot.without(offers, "_key")
+        offers = stack([ordinary, instants.withColumn("_slice", _slice()), seeds])
+        asks, timeline = _sliced(asks, hot), ["_key", "_slice"]
+        if busy := find_hot_keys(KeyColumn(hot_asks, F.struct("_key", _slice()))):
+            hour = F.struct(*timeline)
+            asks, offers = busy.salted(asks, hour, *left.columns), busy.copied(offers, hour)
+            timeline.append("_salt")
     offers_first = [F.asc_nulls_first("_asks")]
-    swept = _sweep(stack([asks, offers]), seeds, hot, extreme, direction, offers_first, name)
+    swept = _sweep(stack([asks, offers]), timeline, extreme, direction, offers_first, name)
     return swept.where("_asks").drop("_asks")
 
 
@@ -102,29 +108,35 @@ def next_time(
     Times must not be null. Rows with a null key form one timeline.
     """
     marked = rows.withColumns({"_key": column(key), "_time": column(time), "_value": column(time)})
-    seeds = _seeds(marked.where(hot.holds("_key")), F.min, "forward") if hot else None
+    timeline = ["_key"]
+    if hot:
+        seeds = _seeds(hot.only(marked, "_key"), F.min, "forward")
+        marked, timeline = stack([_sliced(marked, hot), seeds]), ["_key", "_slice"]
     last_first = [F.desc_nulls_first(tie) for tie in ties]
-    return _sweep(marked, seeds, hot, F.min, "forward", last_first, name)
+    return _sweep(marked, timeline, F.min, "forward", last_first, name)
 
 
 def _sweep(
     rows: DataFrame,
-    seeds: DataFrame | None,
-    hot: HotKeys,
+    timeline: Sequence[str],
     extreme: Extreme,
     looking: Direction,
     then_by: Sequence[Column],
     name: str,
 ) -> DataFrame:
-    """Replace ``_key``, ``_time`` and ``_value`` by the extreme of the values swept so far."""
-    timeline, order = ["_key"], [_in_turn("_time", looking), *then_by]
-    if seeds is not None:
-        rows = stack([rows.withColumn("_slice", F.when(hot.holds("_key"), _slice())), seeds])
-        timeline, order = ["_key", "_slice"], [F.asc_nulls_last("_seed"), *order]
+    """Replace the timeline, ``_time`` and ``_value`` by the extreme of the values swept so far."""
+    is_seeded = "_slice" in timeline
+    order = [F.asc_nulls_last("_seed")] * is_seeded + [_in_turn("_time", looking), *then_by]
     swept = rows.withColumn(name, extreme("_value").over(_before(timeline, order)))
-    if seeds is not None:
+    if is_seeded:
         swept = swept.where("_seed is null")
-    return swept.drop("_key", "_time", "_value", "_slice", "_seed")
+    return swept.drop(*timeline, "_time", "_value", "_seed")
+
+
+def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add the ``_slice`` of each row with a hot key; an ordinary key's timeline stays whole."""
+    of_hot_key = F.when(F.isnotnull("_salts"), _slice())
+    return hot.tagged(rows, "_key").withColumn("_slice", of_hot_key).drop("_salts")
 
 
 def _seeds(hot_rows: DataFrame, extreme: Extreme, looking: Direction) -> DataFrame:

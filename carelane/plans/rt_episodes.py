@@ -20,7 +20,7 @@ from carelane.operators.lookup import broadcast_if_small, range_lookup
 from carelane.operators.timeline import asof_join, next_time
 from carelane.plans import lookups, oncology, rt_events
 from carelane.plans.rt_events import IS_CANCELLED, IS_COMPLETED, IS_PENDING
-from carelane.session import together
+from carelane.session import materialize, together
 from carelane.sources.tables import Tables
 from carelane.standards import ECAD_LOOKBACK_DAYS
 
@@ -98,6 +98,9 @@ def linked_episodes(tables: Tables, links: Link) -> DataFrame:
         lambda: hot_patients(referrals, staged.values()),
         lambda: tumour_groups(tables) if Link.TUMOUR_GROUP in links else None,
     )
+    if crowded:
+        # The plans for ordinary and for hot patients would each repeat the steps by national id.
+        episodes = materialize(episodes, "episodes")
     episodes = crowded.route("r_number", [episodes, *staged.values()], with_patient_rows)
     episodes = episodes.withColumns(
         {
@@ -113,7 +116,7 @@ def hot_patients(referrals: DataFrame, staged: Collection[DataFrame]) -> HotKeys
     if not staged:
         return NO_KEYS
     paired = KeyColumn(referrals, "r_number", MAX_AGGREGATED_INTERVALS)
-    return find_hot_keys(paired, *(KeyColumn(rows, "r_number") for rows in staged))
+    return find_hot_keys(paired, *(KeyColumn(rows, "r_number", is_split=False) for rows in staged))
 
 
 def cut_episodes(referrals: DataFrame, hot: HotKeys) -> DataFrame:

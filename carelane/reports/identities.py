@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from carelane.functions.rules import classify, only_if
 from carelane.functions.text import compact_id
 from carelane.operators.components import connected_components
-from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
+from carelane.operators.hot_keys import salted_left_join
 from carelane.operators.reshape import stack, tagged_union
 from carelane.session import materialize
 from carelane.standards import DUMMY_PATIENT_PREFIX, UNKNOWN_NHS_NUMBER
@@ -88,8 +88,7 @@ def identity_clusters(sources: Mapping[str, DataFrame]) -> DataFrame:
         F.expr("count(*) as cluster_size"),
         F.expr("count_if(startswith(node, 'R:')) as r_numbers"),
     )
-    hot = find_hot_keys(KeyColumn(members, "component"))
-    described = salted_left_join(members, clusters, "component", "node", hot)
+    described = salted_left_join(members, clusters, "component", "node")
     return described.drop("component").withColumnRenamed("node", "identifier")
 
 

@@ -114,12 +114,15 @@ def test_prefix_sums_carry_across_blocks(spark):
     assert_same_rows(summed, expected)
 
 
-@pytest.mark.parametrize("small_remainder", [0, 1000])
-def test_components_follow_long_chains_and_stars(spark, small_remainder):
+def test_components_follow_long_chains_and_stars(spark):
     chain = [(f"c{number:02}", f"c{number + 1:02}") for number in range(40)]
     star = [(f"s{number}", "s") for number in range(50)]
     links = frame(spark, "a b", [*chain, *star, *star, ("lone", "lone")])
     members = {}
-    for row in connected_components(links, small_remainder).collect():
+    for row in connected_components(links).collect():
         members.setdefault(row.component, []).append(row.node[0])
     assert sorted(members.values()) == [["c"] * 41, ["l"], ["s"] * 51]
+
+
+def test_a_graph_without_edges_has_no_components(spark):
+    assert connected_components(frame(spark, "a b", [])).collect() == []

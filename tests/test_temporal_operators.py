@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelane.operators import hot_keys
-from carelane.operators.hot_keys import EVERY_KEY, NO_KEYS, HotKeys, KeyColumn
+from carelane.operators.hot_keys import NO_KEYS, KeyColumn
 from carelane.operators.intervals import Events, aggregate_in_intervals, latest_interval_holding
 from carelane.operators.timeline import asof_join, next_time
 from tests.helpers import assert_same_rows, frame, values
@@ -24,11 +24,16 @@ def random_time(dice, nullable=True):
     return datetime(2025, 3, 30) + timedelta(**{unit: dice.randint(-9, 9) * dice.choice([1, 7])})
 
 
-@pytest.fixture(params=["no keys", "some keys", "every key"])
+@pytest.fixture(params=["no keys", "some keys", "every key, with salted hours"])
 def hot(request, spark):
-    hashes = spark.sql("select xxhash64('hot'), xxhash64(string(null))").first()
-    choices = {"no keys": NO_KEYS, "some keys": HotKeys(tuple(hashes)), "every key": EVERY_KEY}
-    return choices[request.param]
+    if request.param == "no keys":
+        return NO_KEYS
+    keys = KEYS
+    if request.param != "some keys":
+        keys = KEYS * 4
+        request.getfixturevalue("low_hot_limit")
+    rows = frame(spark, "key", [(key,) for key in keys])
+    return hot_keys.find_hot_keys(KeyColumn(rows, "key", pair_limit=1))
 
 
 @pytest.fixture
@@ -147,14 +152,19 @@ def test_salted_join_equals_a_plain_one(spark, points, hot):
 def test_hot_keys_are_those_over_the_limit_null_included(spark):
     rows = frame(spark, "key", [("a",)] * 4 + [("b",)] * 3 + [(None,)] * 4)
     found = hot_keys.find_hot_keys(KeyColumn(rows, "key", pair_limit=3))
-    assert values(rows.where(found.holds("key")).distinct(), "key") == ["a", None]
-    assert hot_keys.find_hot_keys(KeyColumn(rows, "key")) == NO_KEYS
-
-
-@pytest.mark.usefixtures("low_hot_limit")
-def test_too_many_hot_keys_make_every_key_hot(spark, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_LISTED_KEYS", 3)
-    assert hot_keys.find_hot_keys(KeyColumn(spark.range(1000), "id div 100")) == EVERY_KEY
+    assert values(found.only(rows, "key").distinct(), "key") == ["a", None]
+    assert hot_keys.find_hot_keys(KeyColumn(rows, "key")) is NO_KEYS
+
+
+@pytest.mark.parametrize("broadcast_limit", [100_000, 3])
+def test_ordinary_keys_stay_ordinary_among_many_hot_ones(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", broadcast_limit)
+    rows = spark.range(61_000).selectExpr("id", "if(id < 60000, id div 5, id) as key")
+    found = hot_keys.find_hot_keys(KeyColumn(rows, "key", pair_limit=2))
+    routed = found.route("key", [rows], lambda hot, part: part.withColumn("hot", F.lit(bool(hot))))
+    assert values(routed.groupBy("hot").count(), "hot", "count") == [(False, 1000), (True, 60_000)]
+    copies = found.copied(rows.select("key").distinct(), "key").groupBy("key").count()
+    assert copies.where("count = if(key < 12000, 3, 1)").count() == 13_000
 
 
 def test_a_hot_key_with_overlapping_intervals_is_not_quadratic(spark):

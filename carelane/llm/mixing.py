@@ -70,9 +70,10 @@ def mix_sources(
     of times that two of its rows are drawn differ by at most one.
 
     Each draw is a row with its ``epoch``, ``shard`` and gapless ``slot``, which replace columns of
-    those names. By default there are enough ``shards`` for about a thousand blocks each. Null is a
-    source like any other. Rows whose size is null or not positive are never drawn. Rows with equal
-    ``identity`` each count, but share a block; copies of a text under different ids are spread.
+    those names. A shard is one partition, in slot order; by default there are enough ``shards`` for
+    about a thousand blocks each. Null is a source like any other. Rows whose size is null or not
+    positive are never drawn. Rows with equal ``identity`` each count, but share a block; copies of
+    a text under different ids are spread.
     """
     dice = F.xxhash64(F.lit(seed), row_hash(identity))
     carried = set_aside(rows, name=source, size=F.greatest(size, F.lit(0)), dice=dice)
@@ -95,13 +96,16 @@ def mix_sources(
 
     so_far = Window.partitionBy("source", "block").orderBy("dice")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("dice", "epoch"))
+    shuffled = Window.partitionBy("shard").orderBy("turn")
     mixed = (
         _in_blocks(carried, targets, block_size)
         .join(destinations.hint("merge"), ["source", "block"])
         .withColumn("midpoint", F.sum("size").over(so_far) - F.col("size") / 2)
         .select("*", F.inline("draws"))
         .where("midpoint <= room")
+        .withColumn("turn", F.xxhash64("dice", "epoch"))
+        .repartitionById(shards, "shard")
+        .sortWithinPartitions("shard", "turn")
         .withColumn("slot", F.row_number().over(shuffled).cast("long") - 1)
     )
     return Mix(restored(mixed, rows, "epoch", "shard", "slot"), targets)

@@ -74,6 +74,8 @@ def test_a_hot_source_caps_and_even_shards(spark):
         assert sorted(slots) == list(range(len(slots))) and 1800 < len(slots) < 2200
         assert is_hot.mean() == pytest.approx(0.325, abs=0.08)
         assert abs(np.corrcoef(slots, is_hot)[0, 1]) < 0.08
+    in_order = [row.id for row in sorted(drawn, key=lambda row: (row.shard, row.slot))]
+    assert [row.id for row in mix.rows.select("id").collect()] == in_order
     assert set(mixed(rows.repartition(3)).rows.collect()) == set(drawn)
     assert set(mixed(rows, seed=1).rows.collect()) != set(drawn)
 

@@ -67,12 +67,12 @@ def top_inner_products(
 
     asking = asking.select("*", F.lit(True), own(query_blocks), every(candidate_blocks))
     offered = offered.select("*", F.lit(False), every(query_blocks), own(candidate_blocks))
-    tile = ("query_block", "candidate_block")
     matches = (
         asking.union(offered)
-        .toDF("id", "vector", "is_query", *tile)
-        .repartition(2 * query_blocks * candidate_blocks, *tile)
-        .groupBy(*tile)
+        .toDF("id", "vector", "is_query", "across", "down")
+        .selectExpr("id", "vector", "is_query", f"across * {candidate_blocks} + down as tile")
+        .repartitionById(query_blocks * candidate_blocks, "tile")
+        .groupBy("tile")
         .applyInArrow(lambda rows: _search_tile(rows, k), "query_id long, vec_id long, score long")
     )
     ranked = top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")

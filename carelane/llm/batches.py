@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SLICE_ITEMS = 1 << 21
+_SLICE_ITEMS = 1 << 20
 _SLICE_ROWS = 1024
 
 
@@ -20,10 +20,11 @@ def batch_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable
     A single value is never cut, so working memory follows the longest value, not the batch.
     """
 
-    def in_slices(values: pa.Array) -> pa.Array:
-        filled = offsets_of(values)[:-1] // _SLICE_ITEMS + np.arange(len(values)) // _SLICE_ROWS
-        cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(values)]
-        return pa.concat_arrays([compute(values[start:stop]) for start, stop in pairwise(cuts)])
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            filled = offsets_of(batch)[:-1] // _SLICE_ITEMS + np.arange(len(batch)) // _SLICE_ROWS
+            cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]
+            yield from (compute(batch[start:stop]) for start, stop in pairwise(cuts))
 
     in_slices.__name__ = compute.__name__
     return F.arrow_udf(in_slices, returns)
@@ -66,7 +67,11 @@ def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 class Memo(dict):
-    """The results of a function by argument. It starts afresh once it holds ``limit`` of them."""
+    """The results of a function by argument. It starts afresh once it holds ``limit`` of them.
+
+    The function should not be a method of the memo's owner. Python workers are reused, and such a
+    cycle would keep the results in memory long after their task has ended.
+    """
 
     def __init__(self, compute: Callable, limit: int = 500_000):
         self._compute, self._limit = compute, limit

@@ -67,17 +67,11 @@ def with_tokens(docs: DataFrame, vocabulary: Vocabulary, text: ColumnOrName = "t
 
 
 class Encoder:
-    """Encodes batches of texts. A task works out each distinct pre-token and pair only once."""
+    """Encodes batches of texts. A task works out each distinct pre-token only once."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._added = vocabulary.added
-        self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._stay_apart = Memo(vocabulary.stay_apart, limit=250_000)
-        self._known = Memo(self._packed_ids)
-        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for spelling, token in vocabulary.whole.items():
-            self._suffixes.add_word(spelling.decode("latin-1"), token)
-        self._suffixes.make_automaton()
+        self._known = Memo(_PrefixTables(vocabulary).packed_ids)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -86,8 +80,21 @@ class Encoder:
         data, offsets = bytes_of(pa.array(packed, pa.large_binary()).take(sequence))
         return pa.ListArray.from_arrays(offsets[bounds] // 4, data.view(np.int32))
 
-    def _packed_ids(self, piece: bytes) -> bytes:
-        """The ids of one pre-token as 32-bit integers, which take far less room than a list."""
+
+class _PrefixTables:
+    """Finds the last token of every prefix of a pre-token, and from these its ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._added = vocabulary.added
+        self._lengths = [len(spelling) for spelling in vocabulary.spellings]
+        self._stay_apart = Memo(vocabulary.stay_apart, limit=150_000)
+        self._suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for spelling, token in vocabulary.whole.items():
+            self._suffixes.add_word(spelling.decode("latin-1"), token)
+        self._suffixes.make_automaton()
+
+    def packed_ids(self, piece: bytes) -> bytes:
+        """The ids as 32-bit integers, which take far less room than a list."""
         if piece in self._added:
             return array("i", [self._added[piece]]).tobytes()
         lengths, stay_apart = self._lengths, self._stay_apart

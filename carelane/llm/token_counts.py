@@ -7,6 +7,7 @@ counts as one straight away. Only the other pre-tokens are merged, each distinct
 
 from __future__ import annotations
 
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -36,9 +37,7 @@ class TokenCounter:
     def __init__(self, vocabulary: Vocabulary):
         self._added = vocabulary.added
         self._whole = pa.array([*vocabulary.whole, *vocabulary.added], pa.large_binary())
-        self._byte_tokens = vocabulary.byte_tokens
-        self._ranks, self._merged = vocabulary.ranks, vocabulary.merged
-        self._known = Memo(self._merged_length)
+        self._known = Memo(partial(_merged_length, vocabulary))
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each non-null text."""
@@ -50,26 +49,27 @@ class TokenCounter:
         before = np.append(0, counts[sequence].cumsum())
         return pa.array(np.diff(before[bounds]))
 
-    def _merged_length(self, piece: bytes) -> int:
-        """Merge a linked list of tokens, best rank first; a heap keeps long pre-tokens cheap."""
-        rank_of, length = self._ranks.get, len(piece)
-        # The closing None is the neighbour of the last token and, as index -1, of the first.
-        tokens = [*map(self._byte_tokens.__getitem__, piece), None]
-        following, preceding = list(range(1, length + 1)), list(range(-1, length))
-        turns = enumerate(map(rank_of, pairwise(tokens)))
-        queue = [(rank, left) for left, rank in turns if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, left = heappop(queue)
-            right = following[left]
-            if rank_of((tokens[left], tokens[right])) != rank:
-                continue
-            token, before, after = self._merged[rank], preceding[left], following[right]
-            tokens[left], tokens[right] = token, None
-            following[left], preceding[after] = after, left
-            length -= 1
-            if (rank := rank_of((tokens[before], token))) is not None:
-                heappush(queue, (rank, before))
-            if (rank := rank_of((token, tokens[after]))) is not None:
-                heappush(queue, (rank, left))
-        return length
+
+def _merged_length(vocabulary: Vocabulary, piece: bytes) -> int:
+    """Merge a linked list of tokens, best rank first; a heap keeps long pre-tokens cheap."""
+    rank_of, length = vocabulary.ranks.get, len(piece)
+    # The closing None is the neighbour of the last token and, as index -1, of the first.
+    tokens = [*map(vocabulary.byte_tokens.__getitem__, piece), None]
+    following, preceding = list(range(1, length + 1)), list(range(-1, length))
+    turns = enumerate(map(rank_of, pairwise(tokens)))
+    queue = [(rank, left) for left, rank in turns if rank is not None]
+    heapify(queue)
+    while queue:
+        rank, left = heappop(queue)
+        right = following[left]
+        if rank_of((tokens[left], tokens[right])) != rank:
+            continue
+        token, before, after = vocabulary.merged[rank], preceding[left], following[right]
+        tokens[left], tokens[right] = token, None
+        following[left], preceding[after] = after, left
+        length -= 1
+        if (rank := rank_of((tokens[before], token))) is not None:
+            heappush(queue, (rank, before))
+        if (rank := rank_of((token, tokens[after]))) is not None:
+            heappush(queue, (rank, left))
+    return length

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from carelane.llm import bpe, queries
+from carelane.llm import bpe, queries, token_counts
 from carelane.llm.batches import Memo
 from carelane.llm.pretokens import pretokenize
 from carelane.llm.token_counts import TokenCounter, token_count
@@ -95,7 +95,7 @@ def test_random_merge_tables_equal_merging_by_the_book(seed):
 
 def test_only_pre_tokens_outside_the_vocabulary_are_merged(vocabulary, monkeypatch):
     merged = []
-    monkeypatch.setattr(TokenCounter, "_merged_length", lambda _, piece: merged.append(piece) or 3)
+    monkeypatch.setattr(token_counts, "_merged_length", lambda _, piece: merged.append(piece) or 3)
     assert TokenCounter(vocabulary).count(pa.array(["the zqxv of the zqxv"])).to_pylist() == [9]
     assert merged == [b" zqxv"]
 

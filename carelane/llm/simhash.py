@@ -121,7 +121,7 @@ def near_duplicate_groups(
     never shuffled.
     """
     signed = docs.select(doc_id, simhash(text, shingle_words)).toDF("doc_id", "fingerprint")
-    signed = materialize(signed, "simhashes")
+    signed = materialize(signed.withColumn("row", F.monotonically_increasing_id()), "simhashes")
     distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id"))
     distinct = materialize(distinct, "fingerprints")
     components = connected_components(near_pairs(distinct, max_distance))
@@ -132,7 +132,7 @@ def near_duplicate_groups(
     labels = distinct.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(component_id, least_id) as component_id"
     )
-    grouped = salted_left_join(signed, labels, "fingerprint", "doc_id")
+    grouped = salted_left_join(signed, labels, "fingerprint", "row")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -154,6 +154,8 @@ def drop_near_duplicates(
         rows, doc_id="identity", shingle_words=shingle_words, max_distance=max_distance
     )
     keepers = groups.where("doc_id = component_id").selectExpr("doc_id as identity").distinct()
+    # With exactly the same type on both sides, the join reuses the shuffle of the step before it.
+    rows = rows.withColumn("identity", F.col("identity").cast(keepers.schema[0].dataType))
     unique = first_per_key(rows, ["identity"], [row_hash(*aside_names(docs))])
     return restored(unique.join(keepers, "identity", "semi"), docs)
 

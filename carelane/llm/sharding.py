@@ -5,8 +5,9 @@ Under a uniform permutation, the numbers of rows that each partition sends to ea
 is drawn first. Each partition permutes its rows and deals them out by its row of the matrix, and
 after the exchange the rows are permuted again.
 
-A shard is cut into *pieces*, runs of consecutive slots, and these are the matrix's columns: no task
-has to hold a whole shard. The matrix is never stored, as each task can derive its own row.
+A shard is cut into *pieces*, runs of consecutive slots no larger than the mean partition, and these
+are the matrix's columns: no task has to hold a whole shard. The matrix is never stored, as each
+task can derive its own row.
 """
 
 from __future__ import annotations
@@ -19,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelane.llm.batches import Memo
 from carelane.llm.columns import restored, set_aside
 from carelane.session import materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
-_PIECES_PER_TASK = 4
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -33,24 +32,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Shard sizes differ by at most one, the first shards being the larger. Values are never looked
     at, so nulls, copies and repeated rows cause no skew and are dealt like any others. Columns
-    called ``shard`` or ``slot`` are replaced. The result follows from the seed, the input's
-    partitions and ``spark.sql.shuffle.partitions``.
+    called ``shard`` or ``slot`` are replaced. Equal seeds and input partitions give equal results.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     # Written down, so that a retried task finds each row in the place where it was counted.
     placed = materialize(set_aside(rows, place=F.monotonically_increasing_id()), "placed")
     counts = dict(placed.groupBy(F.shiftright("place", _PLACE_BITS)).count().collect())
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    matrix = CommunicationMatrix(counts, shards, math.ceil(tasks * _PIECES_PER_TASK / shards), seed)
+    pieces_per_shard = max(1, math.ceil(len(counts) / shards))
+    matrix = CommunicationMatrix(counts, shards, pieces_per_shard, seed)
 
-    @F.arrow_udf("shard int, first_slot long, turn long")
+    @F.arrow_udf("piece int, shard int, first_slot long, turn long")
     def deal(places: pa.Array) -> pa.Array:
         return matrix.deal(places)
 
-    piece = Window.partitionBy("shard", "first_slot").orderBy("turn", "place")
-    dealt = placed.withColumn("piece", deal("place")).select(*placed.columns, "piece.*")
-    slotted = dealt.withColumn("slot", F.col("first_slot") + F.row_number().over(piece) - 1)
+    in_piece = F.row_number().over(Window.partitionBy("piece").orderBy("turn", "place")) - 1
+    slotted = (
+        placed.withColumn("dealt", deal("place"))
+        .select(*placed.columns, "dealt.*")
+        .repartitionById(shards * pieces_per_shard, "piece")
+        .withColumn("slot", F.col("first_slot") + in_piece)
+    )
     return restored(slotted, rows, "shard", "slot")
 
 
@@ -71,7 +73,7 @@ class CommunicationMatrix:
         self._first_slots = (pieces.cumsum(axis=1) - pieces).ravel()
         self._shards = np.repeat(np.arange(shards, dtype=np.int32), pieces_per_shard)
         self._seed = seed
-        self._hands = Memo(self._hand, limit=1)
+        self._latest_hand: dict[int, np.ndarray] = {}
 
     def row(self, sender: int) -> np.ndarray:
         """The counts of the n-th partition.
@@ -91,15 +93,17 @@ class CommunicationMatrix:
         return quotas
 
     def deal(self, places: pa.Array) -> pa.StructArray:
-        """For each row's place, its piece's ``shard`` and ``first_slot``, and its ``turn``."""
+        """For each row's place, its ``piece``, where that lies, and the row's ``turn`` in it."""
         partitions, positions = np.divmod(places.to_numpy(), 1 << _PLACE_BITS)
         senders = np.searchsorted(self._partitions, partitions)
         dealt = np.empty((2, len(places)), np.int64)
         for sender in np.unique(senders).tolist():
-            dealt[:, senders == sender] = self._hands[sender][:, positions[senders == sender]]
+            if sender not in self._latest_hand:
+                self._latest_hand = {sender: self._hand(sender)}
+            dealt[:, senders == sender] = self._latest_hand[sender][:, positions[senders == sender]]
         pieces, turns = dealt
-        fields = [self._shards[pieces], self._first_slots[pieces], turns]
-        return pa.StructArray.from_arrays(fields, ["shard", "first_slot", "turn"])
+        fields = [pieces, self._shards[pieces], self._first_slots[pieces], turns]
+        return pa.StructArray.from_arrays(fields, ["piece", "shard", "first_slot", "turn"])
 
     def _hand(self, sender: int) -> np.ndarray:
         """The piece of each row of a partition, and the key that orders it after the exchange."""

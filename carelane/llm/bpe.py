@@ -19,7 +19,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from carelane.llm.batches import Memo, batch_udf, bytes_of, offsets_of
 from carelane.llm.columns import ColumnOrName, restored, set_aside, text_of

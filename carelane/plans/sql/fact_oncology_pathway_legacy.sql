@@ -21,8 +21,13 @@ SELECT nhs_number, r_number, oncologist, speciality_referred, no_opa, clinic_typ
     date_diff('day', ifnull(date_received, referral_date), first_booking_date)::int
         AS days_received_to_triage,
     days_triage_to_clinic, load_timestamp, charted AS wait_days_for_chart, clinic_rag,
-    ['Deferred Follow-up', 'Future Booked', 'Historic', 'External Provider', 'Waiting']
-        [list_position([put_off, ahead, booked, external_provider_flag = 1, true], true)] AS patient_group,
+    CASE
+        WHEN put_off THEN 'Deferred Follow-up'
+        WHEN ahead THEN 'Future Booked'
+        WHEN booked THEN 'Historic'
+        WHEN external_provider_flag = 1 THEN 'External Provider'
+        ELSE 'Waiting'
+    END AS patient_group,
     include_in_operational_reporting_flag,
     if(week = 9, '8+ Weeks', format('{}-{} Weeks', week - 1, week)) AS wait_week_bucket,
     week AS wait_week_bucket_sort,
@@ -31,7 +36,8 @@ SELECT nhs_number, r_number, oncologist, speciality_referred, no_opa, clinic_typ
     if(first_booking_date > '2025-05-28', 1, 0) AS last_30_day_booking_flag,
     prompt::int AS operational_clinic_wait_flag,
     clinic_week_commencing,
-    list_position([NOT booked, ahead AND prompt, put_off, true], true) AS patient_group_sort,
+    CASE WHEN NOT booked THEN 1 WHEN ahead AND prompt THEN 2 WHEN put_off THEN 3 ELSE 4 END
+        AS patient_group_sort,
     (prompt AND NOT ahead AND no_opa IS NULL)::int AS completed_operational_clinic_flag,
     booking_week_commencing
 FROM kept

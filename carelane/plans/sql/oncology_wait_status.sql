@@ -22,7 +22,15 @@ SELECT r_number,
     ahead::int AS future_operational_clinic_flag,
     if(unbooked OR ahead OR seen, current_wait_days, NULL) AS operational_wait_days,
     if(ahead, days_to_clinic, NULL) AS future_booked_wait_days,
-    ['External Provider', 'Deferred Follow-up', 'Future Booked', 'Historic', 'Waiting']
-        [list_position([outside, put_off, ahead, seen, true], true)] AS patient_group,
-    ifnull(list_position([unbooked, ahead, put_off, seen, outside], true), 99) AS patient_group_sort
+    CASE
+        WHEN outside THEN 'External Provider'
+        WHEN put_off THEN 'Deferred Follow-up'
+        WHEN ahead THEN 'Future Booked'
+        WHEN seen THEN 'Historic'
+        ELSE 'Waiting'
+    END AS patient_group,
+    CASE
+        WHEN unbooked THEN 1 WHEN ahead THEN 2 WHEN put_off THEN 3 WHEN seen THEN 4
+        WHEN outside THEN 5 ELSE 99
+    END AS patient_group_sort
 FROM facts

@@ -1,8 +1,12 @@
 -- uses: pathway_milestones
 SELECT r_number, rt_referral_date, booking_nhs_number, rcr_category, target_days, booking_completed_date,
-    ['Treated', 'Active', 'Closed - Cancelled', 'Closed - No Treatment', 'Awaiting Booking'][
-        list_position([done, pending, has_cancelled = 1, booking_completed_date IS NOT NULL, true], true)
-    ] AS rt_pathway_status,
+    CASE
+        WHEN done THEN 'Treated'
+        WHEN pending THEN 'Active'
+        WHEN has_cancelled = 1 THEN 'Closed - Cancelled'
+        WHEN booking_completed_date IS NOT NULL THEN 'Closed - No Treatment'
+        ELSE 'Awaiting Booking'
+    END AS rt_pathway_status,
     if(done, 'Historic', if(pending, 'Active', 'Exclude')) AS performance_group,
     done::int AS treated_flag,
     (pending AND NOT done)::int AS is_active_pathway,

@@ -11,7 +11,11 @@ SELECT r_number, rt_referral_date, booking_nhs_number,
     if(since_rt > 31 AND late_by <= 0, 1, 0) AS valid_clinical_delay_flag,
     if(done, if(late_by <= 0, 1, 0), NULL) AS rcr_within_target_flag,
     late_by AS rcr_breach_days,
-    [NULL, 'No ECAD', 'Within Target', 'Minor Breach', 'Major Breach'][
-        list_position([NOT done, ecad_referral_date IS NULL, late_by <= 0, late_by <= 7, true], true)
-    ] AS rcr_performance_band
+    CASE
+        WHEN NOT done THEN NULL
+        WHEN ecad_referral_date IS NULL THEN 'No ECAD'
+        WHEN late_by <= 0 THEN 'Within Target'
+        WHEN late_by <= 7 THEN 'Minor Breach'
+        ELSE 'Major Breach'
+    END AS rcr_performance_band
 FROM waits

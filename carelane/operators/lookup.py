@@ -1,4 +1,4 @@
-"""Lookups: codes in prioritised ranges, and broadcasting behind a check of size."""
+"""Lookups: rows by key, codes in prioritised ranges, and broadcasting behind a check of size."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelane.operators.ranking import first_per_key
 from carelane.operators.reshape import literal_table
+from carelane.session import materialize_counted
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -21,6 +22,22 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(literal_table(lookup.sparkSession, rows, lookup.schema))
 
 
+def key_table(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of the rows, computed now, and marked for broadcast if they are few."""
+    keys, count = materialize_counted(rows.select(*key).distinct(), "keys")
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the ``keys`` in all of its columns, null matching null."""
+    return _matching(rows, keys, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that `with_keys` leaves out."""
+    return _matching(rows, keys, "anti")
+
+
 def range_lookup(
     codes: DataFrame,
     ranges: DataFrame,
@@ -48,6 +65,11 @@ def range_lookup(
     return first_per_key(matches, [code], precedence)
 
 
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    equal = " and ".join(f"`{name}` <=> `_key_{name}`" for name in keys.columns)
+    return rows.join(keys.toDF(*(f"_key_{name}" for name in keys.columns)), F.expr(equal), how)
+
+
 def _initial(text: str) -> Column:
     """The first code point, with everything beyond ASCII lumped together."""
     return F.least(F.ascii(text), F.lit(128))

@@ -14,13 +14,18 @@ class FileSystem:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def count(self, pattern: str) -> int:
-        """The number of files and folders that match a glob."""
-        return len(self._matches(pattern))
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme, as Spark lists it."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, pattern: str) -> list[str]:
         """The last path components of the files and folders that match a glob."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        matches = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -40,6 +45,3 @@ class FileSystem:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(path)
-
-    def _matches(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []

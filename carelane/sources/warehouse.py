@@ -14,14 +14,18 @@ import dataclasses
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelane.operators.reshape import literal_table
+from carelane.operators.lookup import without_keys
+from carelane.operators.ranking import first_per_key
+from carelane.operators.reshape import literal_table, stack
 from carelane.session import scratch_folder
 from carelane.sources.filesystem import FileSystem
 
@@ -42,7 +46,8 @@ class ConflictingChange(RuntimeError):
 class Snapshot:
     """The warehouse as one commit left it.
 
-    ``tables`` gives each table's schema, and its folders with the partition that each holds.
+    ``tables`` gives each table's schema, its folders with the partition that each holds, and its
+    key if it has been patched.
     """
 
     spark: SparkSession
@@ -61,14 +66,19 @@ class Snapshot:
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A stored table, or just some of its partitions."""
         schema = StructType.fromJson(self.tables[table]["schema"])
-        paths = [
-            f"{self.root}/{folder}"
+        paths = {
+            f"{self.root}/{folder}": partition
             for folder, partition in self.folders(table).items()
             if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        }
+        reader = self.spark.read.schema(schema)
+        rows = reader.parquet(*paths) if paths else literal_table(self.spark, [], schema)
+        if (key := self.tables[table].get("key")) and len(set(paths.values())) < len(paths):
+            patches = rows.where("_patch is not null")
+            latest = first_per_key(patches, key, [F.desc("_patch"), "_removed"])
+            unpatched = without_keys(rows.where("_patch is null"), patches.select(*key))
+            rows = unpatched.union(latest.where("not _removed"))
+        return rows.drop("_patch", "_removed")
 
 
 class Change:
@@ -85,9 +95,9 @@ class Change:
         """The warehouse with the writes made so far."""
         return dataclasses.replace(self.base, tables=self.base.tables | self.tables)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, None, kept={})
+        return self._write(table, rows, partition, kept={})
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Add ``rows``. What is stored is rewritten only once it has split into many folders."""
@@ -96,6 +106,29 @@ class Change:
             self.replace_partitions(table, self.view.read(table, split), partition, split)
         return self._write(table, rows, partition, self.view.folders(table))
 
+    def patch(
+        self,
+        table: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition: Column,
+        removed: DataFrame | None = None,
+    ) -> None:
+        """Take out the rows ``removed``, then insert ``rows`` or put them in place by their key.
+
+        Only these rows are written. Readers apply a partition's patches until it has so many that
+        `append` merges them. The key must be unique, may hold nulls, and must fix the partition.
+        """
+        parts = [rows.withColumn("_removed", F.lit(False))]
+        if removed is not None:
+            parts.append(removed.select(*key).withColumn("_removed", F.lit(True)))
+        self.append(table, stack(parts).withColumn("_patch", F.lit(self.base.number)), partition)
+        self.tables[table]["key"] = list(key)
+
+    def keep_as(self, name: str, table: str) -> None:
+        """Give the table's present rows a second, lasting name, without copying them."""
+        self.tables[name] = self.view.tables[table]
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition: Column | None, replaced: Collection[str]
     ) -> DataFrame:
@@ -134,7 +167,7 @@ class Warehouse:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after a commit, by default the latest; commit 0 is the empty warehouse."""
         if number is None:
-            number = self._files.count(f"{self.root}/_commits/*.json")
+            number = self._last_commit()
         state = {"tables": {}, "marks": {}}
         if number:
             state = json.loads(self._files.read_text(self._commit_file(number)))
@@ -155,8 +188,8 @@ class Warehouse:
         Ask only while nothing is writing, since a write in progress is not in use yet either.
         """
         state, unused = self.snapshot(), []
+        in_use = {folder for table in state.tables for folder in state.folders(table)}
         for table in state.tables:
-            in_use = state.folders(table)
             for name in self._files.names(f"{self.root}/{table}/*"):
                 write = f"{table}/{name}"
                 parts = self._files.names(f"{self.root}/{write}/part=*")
@@ -179,5 +212,16 @@ class Warehouse:
             state = {"tables": latest.tables | change.tables, "marks": latest.marks | change.marks}
             self._files.publish_text(self._commit_file(latest.number + 1), json.dumps(state))
 
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._commit_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _commit_file(self, number: int) -> str:
         return f"{self.root}/_commits/{number:010d}.json"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelane.session import scratch_folder
 from carelane.sources.warehouse import ConflictingChange, Warehouse
-from tests.helpers import values
+from tests.helpers import frame, values
 
 
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, warehouse):
@@ -52,6 +52,21 @@ def test_many_appends_do_not_leave_many_folders(spark, warehouse, monkeypatch):
     assert len(warehouse.snapshot().folders("numbers")) == 2
 
 
+def test_patches_apply_in_order_and_are_merged_in_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("carelane.sources.warehouse.MAX_FOLDERS", 3)
+    state, part = {"a": 0, "b": 0, None: 0}, F.lit("only")
+    with warehouse.change() as change:
+        change.append("counts", frame(spark, "key n:int", [*state.items()]), part)
+    for number, (put, gone) in enumerate([(None, "a"), ("b", "b"), ("a", None), ("c", "b")], 1):
+        with warehouse.change() as change:
+            rows = frame(spark, "key n:int", [(put, number)])
+            change.patch("counts", rows, ["key"], part, removed=frame(spark, "key", [(gone,)]))
+        state = {key: n for key, n in state.items() if key != gone} | {put: number}
+        assert values(warehouse.read("counts"), "key", "n") == sorted(state.items(), key=repr)
+        assert warehouse.snapshot().number == number + 1
+        assert len(warehouse.snapshot().folders("counts")) <= 3
+
+
 def test_overlapping_changes_merge_unless_they_touch_the_same_table(spark, warehouse):
     with warehouse.change() as change:
         change.replace("first", spark.range(1))

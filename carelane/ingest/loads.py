@@ -19,7 +19,7 @@ from carelane.operators.reshape import stack
 from carelane.session import materialize
 from carelane.sources import workbooks
 from carelane.sources.csv_files import FILE_ORDER
-from carelane.sources.partitions import month_partition, months_of
+from carelane.sources.partitions import gathered_by_month, month_partition, months_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import UNPARTITIONED, Change
 
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 CLINIC = "oncology_clinic"
 
-# Every workbook that a load has opened, with its problem if it was not usable.
+# Every workbook that a load has opened, with its number of records or its problem.
 WORKBOOK_LOG = "clinic_workbook_log"
 
 
@@ -91,12 +91,13 @@ def load_extract(
 ) -> LoadReport:
     """Write the staging table as the extract leaves it; a rejected extract leaves it as it is.
 
-    A table's first load writes it whole. Later ones append, or rewrite the months they touch.
+    A table's first load copies it into the warehouse. Later ones append, or rewrite the months
+    that they touch.
     """
-    feed = extract.feed
-    if feed in MERGE_RULES and feed in change.base and extract.accepted:
-        counts = _merge_into_months(change, files, extract, clock)
-    else:
+    feed, counts = extract.feed, {}
+    if feed in MERGE_RULES and extract.accepted:
+        counts = _merge_into_months(change, staged, files, extract, clock)
+    elif extract.accepted or feed not in change.base:
         counts = _create_or_extend(change, feed, loaded_rows(staged, files, extract, clock))
     return _logged(LoadReport(feed, extract.records, problem=extract.problem, **counts))
 
@@ -135,7 +136,8 @@ def load_workbooks(
     unpacked, problem = open_workbooks(files)
     records = workbooks.workbook_records(unpacked).withColumn("load_timestamp", load_timestamp)
     counts = _create_or_extend(change, CLINIC, _appended(staged, records))
-    change.append(WORKBOOK_LOG, unpacked.select("path", "extracted_at", "problem"))
+    size = "aggregate(sheets, 0L, (total, sheet) -> total + size(sheet.rows)) as records"
+    change.append(WORKBOOK_LOG, unpacked.selectExpr("path", "extracted_at", "problem", size))
     return _logged(LoadReport(CLINIC, counts["inserted"], problem=problem, **counts))
 
 
@@ -171,20 +173,28 @@ def _create_or_extend(change: Change, table: str, rows: DataFrame) -> dict[str,
 
 
 def _merge_into_months(
-    change: Change, files: DataFrame, extract: Extract, clock: RunClock
+    change: Change, staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
 ) -> dict[str, int]:
-    """Rewrite the months in which a row comes, changes or goes; the rest is only searched."""
+    """Merge into the months in which a row comes, changes or goes; the rest is only searched.
+
+    Rows of other months that are not yet laid out by month are copied there, without a shuffle.
+    """
     feed, rule = extract.feed, MERGE_RULES[extract.feed]
-    staged = change.base.read(feed)
     records = materialize(kept_records(files, [extract]).select(*staged.columns), "records")
     affected = [records, staged.join(records, rule.key, "left_semi")]
     if extract.deletes:
         affected.append(staged.where(rule.expected(clock)))
     months = months_of(stack(affected), rule.event_time) | {UNPARTITIONED}
     by_month = month_partition(rule.event_time)
+    if feed in change.base:
+        staged = change.base.read(feed, months)
+    is_touched = by_month.isin(*sorted(months))
+    merged = _merged(staged.where(is_touched), records, extract, clock)
+    rows = gathered_by_month(merged, rule.event_time)
+    if feed not in change.base or UNPARTITIONED in change.base.folders(feed).values():
+        rows = rows.unionByName(with_action(staged.where(~is_touched), "untouched"))
     return _counting_actions(
-        _merged(change.base.read(feed, months), records, extract, clock),
-        lambda remaining: change.replace_partitions(feed, remaining, by_month, months),
+        rows, lambda remaining: change.replace_partitions(feed, remaining, by_month, months)
     )
 
 

@@ -18,3 +18,9 @@ def months_of(rows: DataFrame, *times: Expression) -> set[str]:
     """The partitions that the rows touch. There are as few as the calendar has months."""
     months = F.explode(F.array(*map(month_partition, times)))
     return {month for (month,) in rows.select(months).distinct().collect()}
+
+
+def gathered_by_month(rows: DataFrame, time: Expression) -> DataFrame:
+    """Bring each month's rows together in tasks of even size, lest every task write every month."""
+    dated = rows.withColumn("_month", month_partition(time))
+    return dated.hint("rebalance", "_month").drop("_month")

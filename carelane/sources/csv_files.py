@@ -43,10 +43,15 @@ def names_per_feed(feeds: Iterable[str], names: Callable[[Layout], Sequence[str]
     return F.expr(f"map({', '.join(arrays)})[feed]")
 
 
-def feed_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
-    """The files that belong to the feeds, without the strays that share their folders."""
+def is_feed_file(feeds: Iterable[str]) -> Column:
+    """Whether a file belongs to one of the feeds, and is not a stray that shares its folder."""
     belongs = (f"feed = '{feed}' and path rlike r'{LAYOUTS[feed].file_pattern}'" for feed in feeds)
-    return files.where(" or ".join(belongs))
+    return F.expr(" or ".join(belongs))
+
+
+def feed_files(files: DataFrame, feeds: Iterable[str]) -> DataFrame:
+    """The files that belong to the feeds."""
+    return files.where(is_feed_file(feeds))
 
 
 def with_header(files: DataFrame, feeds: Iterable[str]) -> DataFrame:

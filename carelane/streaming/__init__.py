@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files and rows arrive.
 
 Records can come weeks late and none may be dropped, so no watermark could ever clear a state
-store. The state lives in warehouse tables instead, and a micro-batch rewrites only the months
-that it touches.
+store. The state lives in warehouse tables instead, and a micro-batch recomputes and writes only
+the keys that it touches.
 """

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelane.functions.times import since_epoch
 from carelane.ingest.loads import CLINIC, load_workbooks
+from carelane.operators.lookup import key_table, with_keys
 from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Change, Warehouse
@@ -41,16 +42,21 @@ def follow_attendance(
 
 
 def _update_attendance(versions: DataFrame, change: Change) -> None:
-    months = set()
-    if ATTENDANCE in change.base:
-        months = months_of(versions, "appointment_date")
-        versions = versions.unionByName(change.base.read(ATTENDANCE, months))
+    by_month = month_partition("appointment_date")
+    if ATTENDANCE not in change.base:
+        change.append(ATTENDANCE, _latest(versions), by_month)
+        return
+    touched = key_table(versions, *_APPOINTMENT)
+    known = with_keys(change.base.read(ATTENDANCE, months_of(touched, "appointment_date")), touched)
+    change.patch(ATTENDANCE, _latest(versions.unionByName(known)), _APPOINTMENT, by_month)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
     ranked = [(-since_epoch("microsecond", "load_timestamp")).alias("age")]
     for name in _OUTCOME:
         ranked += [F.isnull(name).alias(f"no_{name}"), name]
-    latest = (
+    return (
         versions.groupBy(*_APPOINTMENT)
         .agg(F.min(F.struct(*ranked)).alias("best"), F.expr("sum(versions) as versions"))
         .select(*_APPOINTMENT, *(f"best.{name}" for name in _OUTCOME), "versions")
     )
-    change.replace_partitions(ATTENDANCE, latest, month_partition("appointment_date"), months)

@@ -1,25 +1,29 @@
 """Continuous ingest of the keyed CSV feeds: every extract applied once, whole and in order.
 
-Files arrive one by one and in any order, and no file says how many others its extract has. So
-arriving files are first landed in an inbox, and an extract is applied when it is *due*:
-
-* when it has a file from each of the ``centres``, if their number is given;
-* otherwise at once for a feed that never deletes, as a part can do it no harm;
-* in any case when the caller closes the delivery, which says that all files are in.
-
-If a file turns up for an extract that is already applied, or for an older one, the feed goes
-back to the last stored state before it and applies the extracts from there again. The final
-tables thus depend only on which files came.
+Files arrive one by one and in any order, and a part of an extract can do harm: it looks as if the
+other centres' rows had been deleted, and a later part may get the extract rejected. So files are
+first landed in an inbox, and an extract is applied only once it is *sealed*:
+
+* by a manifest, a file ``*.manifest`` that is delivered like the others and names them all, one
+  to a line; or
+* by the caller closing the delivery, which says that every landed extract is whole.
+
+An unsealed extract holds back its feed's later ones, and all of these are listed in
+`HELD_EXTRACTS`. If a sealed extract is older than one already applied, or has gained a file, the
+feed goes back to the last stored state before it and applies the extracts from there again. The
+final tables thus depend only on which files came.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,22 +31,27 @@ from carelane.clock import RunClock
 from carelane.ingest.extracts import Extract, inspect, list_extracts
 from carelane.ingest.history import staging_history
 from carelane.ingest.loads import load_extract
-from carelane.ingest.rules import DELETING_FEEDS, KEYED_FEEDS
+from carelane.ingest.rules import KEYED_FEEDS, MERGE_RULES
 from carelane.operators.reshape import literal_table
 from carelane.session import concurrently
-from carelane.sources.csv_files import feed_files
+from carelane.sources.csv_files import feed_files, is_feed_file
+from carelane.sources.partitions import gathered_by_month, month_partition
 from carelane.sources.schemas import INPUTS, schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.streaming.runner import follow
 
+log = logging.getLogger(__name__)
+
 INBOX = "extract_inbox"
 EXTRACT_LOG = "extract_log"
+HELD_EXTRACTS = "held_extracts"
 
 # A backlog is applied this many extracts at a time, each lot in one pass over the staging table.
 _EXTRACTS_PER_JOB = 16
 
-_LOG_SCHEMA = schema_of(
+_HELD_SCHEMA = schema_of("feed extracted_at:time files:long reason")
+LOG_SCHEMA = schema_of(
     """feed extracted_at:time files:long records:long accepted:boolean problem staged_rows:long
     base_commit:long"""
 )
@@ -67,12 +76,13 @@ class _Applied(NamedTuple):
 
 
 class _Pass(NamedTuple):
-    """The work of one feed: the state to start from, the log rows that stand, what to apply."""
+    """One feed's work: its starting state, the log rows that stand, what to apply and hold."""
 
     feed: str
     base_commit: int
     settled: list[_Applied]
     pending: list[Extract]
+    held: list[tuple]
 
 
 @dataclass(frozen=True)
@@ -85,29 +95,35 @@ class ExtractIngest:
     inputs: Tables
     warehouse: Warehouse
     feeds: Sequence[str] = KEYED_FEEDS
-    centres: int | None = None
 
     def follow(self, files: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Land the feeds' arriving files, ignoring strays, and apply the extracts that are due."""
+        """Land the feeds' arriving files, ignoring strays, and apply the sealed extracts."""
 
         def land(batch: DataFrame, change: Change) -> None:
             change.append(INBOX, batch, partition=F.col("feed"))
-            self._apply_due(change, closed=False)
+            self._apply_sealed(change, closed=False)
 
-        return follow("extracts", feed_files(files, self.feeds), self.warehouse, land, every)
+        wanted = files.where(is_feed_file(self.feeds) | self._is_manifest())
+        return follow("extracts", wanted, self.warehouse, land, every)
 
     def close_delivery(self) -> None:
         """Declare every landed extract whole, and apply those that were held back."""
         with self.warehouse.change() as change:
-            self._apply_due(change, closed=True)
+            self._apply_sealed(change, closed=True)
 
-    def _apply_due(self, change: Change, closed: bool) -> None:
+    def _apply_sealed(self, change: Change, closed: bool) -> None:
         spark, stored = self.warehouse.spark, self.inputs.over(change.view)
         inbox = stored.stored_or(INBOX, lambda: literal_table(spark, [], INPUTS["extract_files"]))
         logged = stored[EXTRACT_LOG].collect() if stored.is_stored(EXTRACT_LOG) else []
         applied = sorted(_Applied(*row) for row in logged)
         landed = list_extracts(inbox, self.feeds)
-        passes = [self._work(feed, landed, applied, closed, change) for feed in self.feeds]
+        sealed = set(map(_arrival, landed)) if closed else self._sealed_by_manifests(inbox)
+        passes = [self._work(feed, landed, applied, sealed, change) for feed in self.feeds]
+
+        held = [row for each in passes for row in each.held]
+        change.replace(HELD_EXTRACTS, literal_table(spark, held, _HELD_SCHEMA).coalesce(1))
+        if held:
+            log.info("%d extracts are held back; see the table %s", len(held), HELD_EXTRACTS)
         unstored = {feed for feed in self.feeds if closed and feed not in change.base}
         busy = [each for each in passes if each.pending or each.feed in unstored]
         if not busy:
@@ -115,33 +131,56 @@ class ExtractIngest:
         rows = [row for each in passes for row in each.settled]
         for new_rows in concurrently(spark, lambda each: self._run(each, inbox, change), busy):
             rows += new_rows
-        change.replace(EXTRACT_LOG, literal_table(spark, rows, _LOG_SCHEMA).coalesce(1))
+        change.replace(EXTRACT_LOG, literal_table(spark, rows, LOG_SCHEMA).coalesce(1))
+
+    def _is_manifest(self) -> Column:
+        return F.col("feed").isin(*self.feeds) & F.col("path").endswith(".manifest")
+
+    def _sealed_by_manifests(self, inbox: DataFrame) -> set[tuple]:
+        """The `_arrival` of each extract whose files are just those that its manifests name."""
+        extract = ["feed", "extracted_at"]
+        lines = r"explode(regexp_extract_all(string(content), r'[^\r\n]+', 0)) as name"
+        named = inbox.where(self._is_manifest()).selectExpr(*extract, lines, "false as landed")
+        names = "substring_index(path, '/', -1)"
+        whole = (
+            named.union(feed_files(inbox, self.feeds).selectExpr(*extract, names, "true"))
+            .groupBy(*extract, "name")
+            .agg(F.expr("count_if(landed) as files"), F.expr("min(landed) < max(landed) as agreed"))
+            .groupBy(*extract)
+            .agg(F.expr("sum(files) as files"), F.expr("every(agreed) as agreed"))
+            .where("agreed")
+        )
+        return set(map(_arrival, whole.collect()))
 
     def _work(
-        self, feed: str, landed: list[Extract], log: list[_Applied], closed: bool, change: Change
+        self,
+        feed: str,
+        landed: list[Extract],
+        logged: list[_Applied],
+        sealed: Collection[tuple],
+        change: Change,
     ) -> _Pass:
-        """Find where the feed's log stops agreeing with its due extracts, and start from there."""
-        applied = [row for row in log if row.feed == feed]
-        begun = {row.extracted_at for row in applied}
-        due = [
-            extract
-            for extract in landed
-            if extract.feed == feed
-            and (closed or extract.extracted_at in begun or self._is_due(extract))
+        """Find where the feed's log stops agreeing with its sealed extracts, and start there."""
+        applied = [row for row in logged if row.feed == feed]
+        extracts = [extract for extract in landed if extract.feed == feed]
+        done = set(map(_arrival, applied))
+        whole = done.union(sealed)
+        due = list(takewhile(lambda extract: _arrival(extract) in whole, extracts))
+        if applied and (not due or due[-1].extracted_at < applied[-1].extracted_at):
+            # Going back now would undo extracts that cannot be applied again yet.
+            base_commit, settled, pending = change.base.number, applied, []
+        else:
+            outdated = (row for row, each in zip(applied, due) if _arrival(row) != _arrival(each))
+            base_commit = next((row.base_commit for row in outdated), change.base.number)
+            settled = [row for row in applied if row.base_commit < base_commit]
+            pending = due[len(settled) :]
+        done.update(map(_arrival, pending))
+        held = [
+            (*arrival, "waits for another extract" if arrival in sealed else "not sealed")
+            for arrival in map(_arrival, extracts)
+            if arrival not in done
         ]
-        outdated = (
-            row.base_commit
-            for row, extract in zip(applied, due)
-            if (row.extracted_at, row.files) != (extract.extracted_at, extract.files)
-        )
-        base_commit = next(outdated, change.base.number)
-        settled = [row for row in applied if row.base_commit < base_commit]
-        return _Pass(feed, base_commit, settled, due[len(settled) :])
-
-    def _is_due(self, extract: Extract) -> bool:
-        if self.centres:
-            return extract.files >= self.centres
-        return extract.feed not in DELETING_FEEDS
+        return _Pass(feed, base_commit, settled, pending, held)
 
     def _run(self, work: _Pass, inbox: DataFrame, change: Change) -> list[_Applied]:
         """Load a feed's next extract in the usual way, and replay anything more."""
@@ -168,7 +207,16 @@ class ExtractIngest:
             ]
             history = staging_history(staged, inbox, extracts).observe(sizes, *standing)
             current = history.where("ended_at is null").select(*staged.columns)
-            staged = change.replace(work.feed, current)
+            by_month = None
+            if rule := MERGE_RULES.get(work.feed):
+                current = gathered_by_month(current, rule.event_time)
+                by_month = month_partition(rule.event_time)
+            staged = change.replace(work.feed, current, by_month)
             for extract, staged_rows in zip(extracts, sizes.get.values()):
                 applied.append(_Applied.of(extract, staged_rows, work.base_commit))
         return applied
+
+
+def _arrival(extract: Extract | _Applied | Row) -> tuple[str, datetime, int]:
+    """Which extract this is, and how many of its files had landed."""
+    return extract.feed, extract.extracted_at, extract.files

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelane.functions.rules import flag
 from carelane.functions.times import add_days, day_of
+from carelane.operators.lookup import key_table, with_keys
 from carelane.plans.machines import MACHINE_DAY, daily_capacity, diary_entries, patient_slots
 from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.warehouse import Change, Warehouse
@@ -42,11 +43,10 @@ def _update_capacity(batch: DataFrame, change: Change) -> None:
     if CAPACITY not in change.base:
         change.append(CAPACITY, daily_capacity(arrived), by_month)
         return
-    months = months_of(arrived, "appt_date")
-    touched = arrived.select(*MACHINE_DAY).distinct()
-    entries = change.view.read(_DIARY, months).join(touched, MACHINE_DAY, "left_semi")
-    others = change.base.read(CAPACITY, months).join(touched, MACHINE_DAY, "left_anti")
-    change.replace_partitions(CAPACITY, others.union(daily_capacity(entries)), by_month, months)
+    months, touched = months_of(arrived, "appt_date"), key_table(arrived, *MACHINE_DAY)
+    entries = with_keys(change.view.read(_DIARY, months), touched)
+    known = with_keys(change.base.read(CAPACITY, months), touched)
+    change.patch(CAPACITY, daily_capacity(entries), MACHINE_DAY, by_month, removed=known)
 
 
 def _update_courses(slots: DataFrame, change: Change) -> None:
@@ -70,13 +70,16 @@ def _update_courses(slots: DataFrame, change: Change) -> None:
         .withColumn("dates", F.expr(f"filter({spanned}, day -> bit_get(attended, {place}) = 1)"))
         .drop("period", "attended")
     )
-    months = set()
-    if COURSES in change.base:
-        reached = months_of(slots, add_days("appt_start", -COURSE_BREAK_DAYS))
-        stored = change.base.folders(COURSES).values()
-        months = {month for month in stored if reached and month >= min(reached)}
-        pieces = pieces.unionByName(change.base.read(COURSES, months).drop("treatment_days"))
-    change.replace_partitions(COURSES, _joined_up(pieces), month_partition("course_end"), months)
+    by_month = month_partition("course_end")
+    if COURSES not in change.base:
+        change.append(COURSES, _joined_up(pieces), by_month)
+        return
+    reached = months_of(slots, add_days("appt_start", -COURSE_BREAK_DAYS))
+    stored = change.base.folders(COURSES).values()
+    months = {month for month in stored if reached and month >= min(reached)}
+    known = with_keys(change.base.read(COURSES, months), key_table(slots, "r_number"))
+    courses = _joined_up(pieces.unionByName(known.drop("treatment_days")))
+    change.patch(COURSES, courses, ["r_number", "course_end"], by_month, removed=known)
 
 
 def _joined_up(pieces: DataFrame) -> DataFrame:

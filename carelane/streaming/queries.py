@@ -2,6 +2,9 @@
 
 Given the same ``warehouse_dir`` again, a query resumes and reads only the files added since.
 Without one it starts afresh in a scratch warehouse.
+
+More files may yet reach a resumable warehouse, so its extracts wait for their manifests unless the
+caller says ``close``. A scratch run takes its folder to be finished.
 """
 
 from __future__ import annotations
@@ -9,34 +12,39 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from carelane.ingest.loads import CLINIC
 from carelane.ingest.rules import KEYED_FEEDS
+from carelane.operators.reshape import literal_table
+from carelane.plans.machines import daily_capacity, diary_entries
+from carelane.sources.schemas import STAGING, schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Warehouse
 from carelane.streaming import clinics, machines, treatment_watch
-from carelane.streaming.extracts import EXTRACT_LOG, ExtractIngest
+from carelane.streaming.extracts import EXTRACT_LOG, LOG_SCHEMA, ExtractIngest
 
 
 def stream_treat_extracts(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, close: bool = False
 ) -> DataFrame:
-    """The staged treatment appointments after every arriving extract, deletions included."""
-    return _ingest(["rt_treat"], spark, input_dir, warehouse_dir).read("rt_treat")
+    """The staged treatment appointments after every sealed extract, deletions included."""
+    return _ingest(["rt_treat"], spark, input_dir, warehouse_dir, close)["rt_treat"]
 
 
 def stream_referral_extracts(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, close: bool = False
 ) -> DataFrame:
-    """The staged radiotherapy referrals, with what is new in every arriving extract."""
-    return _ingest(["rt_referral"], spark, input_dir, warehouse_dir).read("rt_referral")
+    """The staged radiotherapy referrals, with what is new in every sealed extract."""
+    return _ingest(["rt_referral"], spark, input_dir, warehouse_dir, close)["rt_referral"]
 
 
 def stream_keyed_feeds(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, close: bool = False
 ) -> DataFrame:
     """Ingest all seven keyed feeds in one stream, and return the log of what each extract did."""
-    log = _ingest(KEYED_FEEDS, spark, input_dir, warehouse_dir).read(EXTRACT_LOG)
+    tables = _ingest(KEYED_FEEDS, spark, input_dir, warehouse_dir, close)
+    log = tables.stored_or(EXTRACT_LOG, lambda: literal_table(spark, [], LOG_SCHEMA))
     return log.select("feed", "extracted_at", "records", "accepted", "staged_rows")
 
 
@@ -47,7 +55,7 @@ def stream_clinic_workbooks(
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     files = inputs.stream("clinic_workbooks")
     clinics.follow_workbooks(files, inputs, warehouse).awaitTermination()
-    return warehouse.read(CLINIC)
+    return inputs.over(warehouse.snapshot())[CLINIC]
 
 
 def stream_clinic_attendance(
@@ -56,7 +64,9 @@ def stream_clinic_attendance(
     """The latest known outcome of every clinic appointment, as repeats and corrections arrive."""
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     clinics.follow_attendance(inputs.stream(CLINIC), warehouse).awaitTermination()
-    return warehouse.read(clinics.ATTENDANCE)
+    columns = """pas_number nhs_number appointment_date:time appointment_attended
+        appointment_attendance_status load_timestamp:time versions:long"""
+    return _live_table(warehouse, clinics.ATTENDANCE, schema_of(columns))
 
 
 def stream_machine_capacity(
@@ -65,7 +75,9 @@ def stream_machine_capacity(
     """Each machine-day's capacity and utilisation, kept current as diary slots arrive."""
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     machines.follow_capacity(inputs.stream("machine_appointments"), warehouse).awaitTermination()
-    return warehouse.read(machines.CAPACITY)
+    no_slots = literal_table(spark, [], STAGING["machine_appointments"])
+    stored = inputs.over(warehouse.snapshot())
+    return stored.stored_or(machines.CAPACITY, lambda: daily_capacity(diary_entries(no_slots)))
 
 
 def stream_treatment_courses(
@@ -74,7 +86,8 @@ def stream_treatment_courses(
     """Each patient's arriving machine slots, grouped into courses of treatment."""
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     machines.follow_courses(inputs.stream("machine_appointments"), warehouse).awaitTermination()
-    return warehouse.read(machines.COURSES).drop("dates")
+    columns = "r_number course_start:time course_end:time slots:long treatment_days:long"
+    return _live_table(warehouse, machines.COURSES, schema_of(columns))
 
 
 def stream_referral_to_treatment(
@@ -84,15 +97,29 @@ def stream_referral_to_treatment(
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     referrals, treatments = inputs.stream("rt_referral"), inputs.stream("rt_treat")
     treatment_watch.follow_waits(referrals, treatments, warehouse).awaitTermination()
-    return warehouse.read(treatment_watch.WAITS)
+    columns = """r_number rt_referral_date:time treated_at:time days_to_treatment:int
+        within_31_days:boolean"""
+    return _live_table(warehouse, treatment_watch.WAITS, schema_of(columns))
 
 
 def _ingest(
-    feeds: Sequence[str], spark: SparkSession, input_dir: str, warehouse_dir: str | None
-) -> Warehouse:
-    """Take in a finished delivery of extract files."""
+    feeds: Sequence[str],
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None,
+    close: bool,
+) -> Tables:
     inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
     ingest = ExtractIngest(inputs, warehouse, feeds)
     ingest.follow(inputs.stream("extract_files")).awaitTermination()
-    ingest.close_delivery()
-    return warehouse
+    if close or warehouse_dir is None:
+        ingest.close_delivery()
+    return inputs.over(warehouse.snapshot())
+
+
+def _live_table(warehouse: Warehouse, table: str, shown: StructType) -> DataFrame:
+    """Some columns of a stream's table, which is empty until the first rows have arrived."""
+    stored = warehouse.snapshot()
+    if table not in stored:
+        return literal_table(warehouse.spark, [], shown)
+    return stored.read(table).select(*shown.names)

@@ -9,9 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from carelane.functions.rules import only_if
 from carelane.functions.times import add_days, elapsed_days
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys
+from carelane.operators.lookup import key_table, with_keys
 from carelane.operators.timeline import asof_join
 from carelane.plans import rt_events
 from carelane.plans.rt_events import EPISODE_KEY
+from carelane.session import materialize
 from carelane.sources.partitions import month_partition, months_of
 from carelane.sources.warehouse import Change, Warehouse
 from carelane.standards import RT_REFERRAL_STANDARD_DAYS
@@ -66,14 +68,16 @@ def _update_waits(events: DataFrame, change: Change) -> None:
     referrals = events.where("is_referral").selectExpr("r_number", "time as rt_referral_date")
     given = events.where("not is_referral").selectExpr("r_number", "time as treated_at")
     treatments = change.append(_TREATMENTS, given, month_partition("treated_at"))
-    months = set()
-    if WAITS in change.base:
-        months = _months_around(events, _REACH, 0)
-        referrals = referrals.union(change.base.read(WAITS, months).select(*EPISODE_KEY))
-        in_reach = _months_around(events, _REACH + _LONGEST_MONTH, _LONGEST_MONTH + _REACH)
-        treatments = change.view.read(_TREATMENTS, in_reach)
-    waits = treated_in_time(referrals, treatments)
-    change.replace_partitions(WAITS, waits, month_partition("rt_referral_date"), months)
+    by_month = month_partition("rt_referral_date")
+    if WAITS not in change.base:
+        change.append(WAITS, treated_in_time(referrals, treatments), by_month)
+        return
+    patients = key_table(events, "r_number")
+    known = with_keys(change.base.read(WAITS, _months_around(events, _REACH, 0)), patients)
+    referrals = materialize(referrals.union(known.select(*EPISODE_KEY)), "referrals")
+    in_reach = _months_around(events, _REACH + _LONGEST_MONTH, _LONGEST_MONTH + _REACH)
+    treatments = with_keys(change.view.read(_TREATMENTS, in_reach), patients)
+    change.patch(WAITS, treated_in_time(referrals, treatments), EPISODE_KEY, by_month)
 
 
 def _months_around(events: DataFrame, days_before: int, days_after: int) -> set[str]:

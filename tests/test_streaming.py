@@ -8,15 +8,19 @@ from pyspark.errors import StreamingQueryException
 
 from carelane import cli
 from carelane.ingest.rules import KEYED_FEEDS
+from carelane.queries import QUERIES
+from carelane.sources.schemas import INPUTS
 from carelane.sources.tables import Tables
-from carelane.streaming import queries
+from carelane.sources.warehouse import UNPARTITIONED
+from carelane.streaming import machines, queries, treatment_watch
 from carelane.streaming.clinics import ATTENDANCE, follow_attendance
-from carelane.streaming.extracts import EXTRACT_LOG, ExtractIngest
+from carelane.streaming.extracts import EXTRACT_LOG, HELD_EXTRACTS, ExtractIngest
 from carelane.streaming.runner import follow
 from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
     by_plain_sql,
+    csv_file,
     day,
     feed_file,
     read_table,
@@ -115,7 +119,7 @@ def test_a_late_treatment_reaches_a_referral_two_months_back(spark, warehouse, t
 @pytest.mark.parametrize("inputs", ["medium_dir", "awkward_dir"])
 def test_all_keyed_feeds_equal_one_load_after_another(spark, request, inputs, warehouse):
     folder = request.getfixturevalue(inputs)
-    log = queries.stream_keyed_feeds(spark, folder, warehouse.root)
+    log = queries.stream_keyed_feeds(spark, folder, warehouse.root, close=True)
     for feed in KEYED_FEEDS:
         table, entries = replayed(folder, feed)
         assert_same_rows(warehouse.read(feed), table)
@@ -136,7 +140,7 @@ def test_files_in_any_order_over_restarts(spark, medium_dir, warehouse, tmp_path
     first = [file for file in files if file["extracted_at"] == oldest]
     for lot in (first, *deliveries([file for file in files if file not in first])):
         write_part(tmp_path, "extract_files", lot)
-        result = query(spark, str(tmp_path), warehouse.root)
+        result = query(spark, str(tmp_path), warehouse.root, close=True)
     table, entries = replayed(medium_dir, feed)
     assert_same_rows(result, table)
     assert_same_rows(warehouse.read(EXTRACT_LOG).select(*entries[0]), entries)
@@ -148,8 +152,9 @@ def test_extracts_day_by_day_and_then_a_straggler(spark, awkward_dir, warehouse,
     files.sort(key=lambda file: file["extracted_at"])
     for lot in (files[:2], files[2:4], files[4:5], files[6:], files[5:6]):
         write_part(tmp_path, "extract_files", lot)
-        result = queries.stream_treat_extracts(spark, str(tmp_path), warehouse.root)
+        result = queries.stream_treat_extracts(spark, str(tmp_path), warehouse.root, close=True)
         table, entries = replayed(tmp_path, "rt_treat")
+        assert UNPARTITIONED not in warehouse.snapshot().folders("rt_treat").values()
         assert_same_rows(result, table)
         assert_same_rows(warehouse.read(EXTRACT_LOG).select(*entries[0]), entries)
 
@@ -160,23 +165,93 @@ def test_a_backlog_is_applied_in_lots(spark, awkward_dir, monkeypatch):
     assert_same_rows(queries.stream_treat_extracts(spark, awkward_dir), table)
 
 
-@pytest.mark.parametrize("centres", [2, None])
-def test_a_partly_arrived_extract_deletes_nothing(spark, warehouse, tmp_path, centres):
+def manifest(*files):
+    names = "".join(file["path"].rpartition("/")[2] + "\r\n" for file in files)
+    feed, moment = files[0]["feed"], files[0]["extracted_at"]
+    return csv_file(feed, f"{moment:%F_%H%M}.manifest", moment, names)
+
+
+@pytest.mark.parametrize("sealed_by", ["manifest", "closing"])
+def test_a_partly_arrived_extract_deletes_nothing(spark, warehouse, tmp_path, sealed_by):
     staged = [{ID: name, "first_treat_date": day(5)} for name in ("dropped", "east", "west")]
-    inputs = Tables(spark, write_inputs(tmp_path, rt_treat=staged))
-    ingest = ExtractIngest(inputs, warehouse, ["rt_treat"], centres)
-
-    def staged_ids():
-        return values(inputs.over(warehouse.snapshot())["rt_treat"], ID)
-
-    for centre, record in enumerate(staged[1:]):
-        assert staged_ids() == ["dropped", "east", "west"]
-        write_part(tmp_path, "extract_files", [feed_file("rt_treat", day(0), [record], centre)])
-        ingest.follow(inputs.stream("extract_files", files_per_batch=1)).awaitTermination()
-    if centres is None:
-        assert staged_ids() == ["dropped", "east", "west"]
-        ingest.close_delivery()
-    assert staged_ids() == ["east", "west"]
+    folder = write_inputs(tmp_path, rt_treat=staged)
+    east, west = (feed_file("rt_treat", day(0), [row], row[ID]) for row in staged[1:])
+
+    def arrive(*files, close=False):
+        write_part(tmp_path, "extract_files", files)
+        ids = values(queries.stream_treat_extracts(spark, folder, warehouse.root, close), ID)
+        return ids, values(warehouse.read(HELD_EXTRACTS), "files", "reason")
+
+    announced = [manifest(east, west)] if sealed_by == "manifest" else []
+    assert arrive(east, *announced) == (["dropped", "east", "west"], [(1, "not sealed")])
+    assert arrive(west, close=not announced) == (["east", "west"], [])
+    for number in range(warehouse.snapshot().number + 1):
+        state = Tables(spark, folder).over(warehouse.snapshot(number))
+        assert {"east", "west"} <= set(values(state["rt_treat"], ID))
+
+
+def test_no_part_of_a_rejected_extract_is_ever_staged(spark, warehouse, tmp_path):
+    folder = write_inputs(tmp_path)
+    east, west = (feed_file("rt_ct", day(-1), [{ID: "twice"}], centre) for centre in (0, 1))
+    later = feed_file("rt_ct", day(0), [{ID: "sound"}])
+
+    def arrive(*files):
+        write_part(tmp_path, "extract_files", files)
+        log = queries.stream_keyed_feeds(spark, folder, warehouse.root)
+        scans = Tables(spark, folder).over(warehouse.snapshot())["rt_ct"]
+        held = values(warehouse.read(HELD_EXTRACTS), "reason")
+        return values(log, "accepted"), values(scans, ID), held
+
+    held = ["not sealed", "waits for another extract"]
+    assert arrive(east, later, manifest(later)) == ([], [], held)
+    assert arrive(west, manifest(east, west)) == ([False, True], ["sound"], [])
+    surplus = feed_file("rt_ct", day(0), [{ID: "unannounced"}], centre=1)
+    assert arrive(surplus) == ([False, True], ["sound"], ["not sealed"])
+
+
+def test_a_manifest_seals_an_extract_of_a_running_stream(spark, warehouse, tmp_path):
+    file = feed_file("rt_ecad", day(0), [{ID: "new"}])
+    inputs = Tables(spark, write_inputs(tmp_path, extract_files=[file]))
+    ingest = ExtractIngest(inputs, warehouse)
+    running = ingest.follow(inputs.stream("extract_files"), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        assert "rt_ecad" not in warehouse.snapshot()
+        write_part(tmp_path, "extract_files", [manifest(file)])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert values(warehouse.read("rt_ecad"), ID) == ["new"]
+
+
+@pytest.mark.parametrize(
+    "name, source, table",
+    [
+        ("stream_clinic_attendance", "oncology_clinic", ATTENDANCE),
+        ("stream_treatment_courses", "machine_appointments", machines.COURSES),
+        ("stream_referral_to_treatment", "rt_referral", treatment_watch.WAITS),
+    ],
+)
+def test_one_late_row_writes_only_its_key(spark, warehouse, tmp_path, name, source, table):
+    times = dict.fromkeys(("appointment_date", "appt_start", "rt_referral_date"), day(-42))
+    visit = times | {"record_source": "Appointment", "load_timestamp": day(0)}
+    rows = [visit | {"r_number": str(n), "pas_number": str(n)} for n in range(50)]
+    folder = write_inputs(tmp_path, **{source: rows})
+    QUERIES[name](spark, folder, warehouse.root)
+    before = set(warehouse.read(table).inputFiles())
+    write_part(tmp_path, source, rows[:1])
+    assert QUERIES[name](spark, folder, warehouse.root).count() == 50
+    written = spark.read.parquet(*set(warehouse.read(table).inputFiles()) - before)
+    assert {row[0] for row in written.collect()} == {"0"}
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, name):
+    for table in INPUTS:
+        (tmp_path / f"bare/{table}.parquet").mkdir(parents=True)
+    result = QUERIES[name](spark, str(tmp_path / "bare"))
+    assert result.collect() == []
+    assert result.dtypes == QUERIES[name](spark, write_inputs(tmp_path / "no rows")).dtypes
 
 
 def test_the_command_line_follows_real_drop_folders(spark, warehouse, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
 from carelane.plans import lookups, machines, oncology, rt_events, rt_pathway
-from carelane.plans.rt_episodes import Link
+from carelane.plans.rt_episodes import Link, linked_episodes
 from carelane.session import concurrently
 from carelane.sources.tables import Tables, publish
 
@@ -63,9 +63,20 @@ VIEWS: dict[str, Model] = {
 
 MODELS = FACTS | VIEWS
 
+# How to work out a stored fact's measures anew; it holds all the milestones that they need.
+_REMEASURE = {
+    "fact_oncology_pathway": oncology.pathway,
+    "fact_rt_pathway": rt_pathway.with_measures,
+}
+
 
 def model(name: str, tables: Tables, clock: RunClock) -> DataFrame:
-    """A model as the warehouse has stored it, or else derived from staging."""
+    """A model as the warehouse has stored it, or else derived from staging.
+
+    Whichever day a fact was stored on, its waits and risks are those of the clock's day.
+    """
+    if name in _REMEASURE and tables.is_stored(name):
+        return _REMEASURE[name](tables[name], clock)
     return tables.stored_or(name, lambda: MODELS[name](tables, clock))
 
 
@@ -75,10 +86,18 @@ def rt_pathways(tables: Tables, clock: RunClock, links: Link) -> DataFrame:
     Unless bookings are linked, a row stands for as many pathways as its ``copies`` column says.
     """
     if tables.is_stored("fact_rt_pathway"):
-        return tables["fact_rt_pathway"].withColumn("copies", F.lit(1))
+        return model("fact_rt_pathway", tables, clock).withColumn("copies", F.lit(1))
     return rt_pathway.pathway(tables, clock, links)
 
 
+def rt_episodes(tables: Tables, links: Link, *columns: str) -> DataFrame:
+    """Each episode once, with columns from the stored fact, or else from its ``links``."""
+    wanted = [*rt_events.EPISODE_KEY, *columns]
+    if tables.is_stored("fact_rt_pathway"):
+        return tables["fact_rt_pathway"].select(*wanted).distinct()
+    return linked_episodes(tables, links).select(*wanted)
+
+
 def publish_models(tables: Tables, clock: RunClock) -> dict[str, DataFrame]:
     """Expose every model to SQL under its name."""
     models = concurrently(tables.spark, lambda name: model(name, tables, clock), MODELS)

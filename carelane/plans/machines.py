@@ -6,7 +6,7 @@ starts. Durations are added up in whole microseconds, so that thresholds are met
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.functions.rules import classify, only_if, percentage
@@ -19,6 +19,7 @@ _OPENS = f"startswith(r_number, '{DUMMY_PATIENT_PREFIX}') is true"
 _CLOSES = "contains(lower(activity_name), 'closed') is true"
 _CANCELLED = "contains(lower(appointment_status), 'cancelled') is true"
 _FOR_PATIENT = f"r_number is not null and not ({_CLOSES}) and not ({_CANCELLED})"
+_IS_OPEN_DAY = "capacity_end > capacity_start + interval 1 hour"
 
 
 def typed_slots(appointments: DataFrame) -> DataFrame:
@@ -60,11 +61,8 @@ def operating_windows(entries: DataFrame) -> DataFrame:
     return (
         entries.where("opens or closes")
         .groupBy(*MACHINE_DAY)
-        .agg(
-            F.min(only_if("opens", "appt_end")).alias("capacity_start"),
-            F.min(only_if("closes", "appt_start")).alias("capacity_end"),
-        )
-        .where("capacity_end > capacity_start + interval 1 hour")
+        .agg(*(time.alias(name) for name, time in _opening_hours().items()))
+        .where(_IS_OPEN_DAY)
         .withColumn("capacity_minutes", elapsed_minutes("capacity_start", "capacity_end"))
     )
 
@@ -73,12 +71,13 @@ def open_day_entries(entries: DataFrame) -> DataFrame:
     """The distinct stretches of each open machine-day, with that day's opening hours.
 
     Entries with the same start and end merge before the shuffle, so copies cannot pile up in one
-    task. There is one window to dozens of entries, so hashing the windows spares sorting both.
+    task. The stretches keep the markers, so the diary is read only once.
     """
-    stretches = entries.groupBy(*MACHINE_DAY, "appt_start", "appt_end").agg(
-        F.expr("bool_or(closes) as closes"), F.expr("bool_or(for_patient) as for_patient")
-    )
-    return stretches.join(operating_windows(entries).hint("shuffle_hash"), MACHINE_DAY)
+    roles = (F.bool_or(role).alias(role) for role in ("opens", "closes", "for_patient"))
+    stretches = entries.groupBy(*MACHINE_DAY, "appt_start", "appt_end").agg(*roles)
+    day = Window.partitionBy(*MACHINE_DAY)
+    hours = {name: time.over(day) for name, time in _opening_hours().items()}
+    return stretches.withColumns(hours).where(_IS_OPEN_DAY)
 
 
 def daily_capacity(entries: DataFrame) -> DataFrame:
@@ -101,11 +100,6 @@ def daily_capacity(entries: DataFrame) -> DataFrame:
         )
         .withColumn("net_capacity", F.expr("capacity - lost"))
     )
-    pressure = {
-        "Over Capacity": "demand > net_capacity",
-        "High Pressure": "demand > 0.9 * net_capacity",
-        "Moderate": "demand > 0.75 * net_capacity",
-    }
     return days.select(
         *MACHINE_DAY,
         "capacity_start",
@@ -118,5 +112,22 @@ def daily_capacity(entries: DataFrame) -> DataFrame:
             "utilisation_pct"
         ),
         F.expr(f"(demand - net_capacity) / {MICROS_PER_MINUTE} as variance_minutes"),
-        classify(pressure, "OK").alias("capacity_status"),
+        pressure().alias("capacity_status"),
     )
+
+
+def pressure() -> Column:
+    """The label for a ``demand`` against a ``net_capacity``, both in whole microseconds."""
+    levels = {
+        "Over Capacity": "demand > net_capacity",
+        "High Pressure": "demand > 0.9 * net_capacity",
+        "Moderate": "demand > 0.75 * net_capacity",
+    }
+    return classify(levels, "OK")
+
+
+def _opening_hours() -> dict[str, Column]:
+    return {
+        "capacity_start": F.min(only_if("opens", "appt_end")),
+        "capacity_end": F.min(only_if("closes", "appt_start")),
+    }

@@ -50,6 +50,7 @@ class Link(Flag):
     ``CLINIC`` is the ``ONCOLOGY`` referral together with its first clinic. ``BOOKING`` repeats an
     episode for each national id that its patient is booked under. ``URGENCY`` in its place gives
     one row per urgency category, with the number of ``copies`` that the row stands for.
+    ``OWN_BOOKING`` is the first completion among the booking tasks that fall due in the episode.
     """
 
     NOTHING = 0
@@ -58,6 +59,7 @@ class Link(Flag):
     TREATMENT = auto()
     BOOKING = auto()
     URGENCY = auto()
+    OWN_BOOKING = auto()
     ONCOLOGY = auto()
     CLINIC = auto()
     TUMOUR_GROUP = auto()
@@ -71,6 +73,7 @@ _PATIENT_TABLES = {
     Link.TREATMENT: "rt_treat",
     Link.BOOKING: "rt_booking",
     Link.URGENCY: "rt_booking",
+    Link.OWN_BOOKING: "rt_booking",
 }
 
 
@@ -143,8 +146,12 @@ def with_oncology_referral(episodes: DataFrame, pathways: DataFrame, hot: HotKey
 def with_milestones(
     episodes: DataFrame, staged: Mapping[Link, DataFrame], hot: HotKeys
 ) -> DataFrame:
-    """Attach the latest ECAD, the first scan and the treatments, from the staging tables given."""
+    """Attach the events that lie within each episode, from the staging tables given."""
     sources = []
+    if Link.OWN_BOOKING in staged:
+        tasks = rt_events.completed_tasks(staged[Link.OWN_BOOKING])
+        first = {"own_booking_date": (F.min, "booking_completed_date")}
+        sources.append(Events(tasks, "due_date", first))
     if Link.ECAD in staged:
         latest = {"ecad_referral_date": (F.max, "ecad_date")}
         dates = rt_events.ecads(staged[Link.ECAD])

@@ -16,6 +16,8 @@ IS_COMPLETED = "appointment_status_group = 'Completed'"
 IS_CANCELLED = "appointment_status_group = 'Cancelled'"
 IS_PENDING = "appointment_status_group in ('Open', 'In Progress')"
 
+_TASK_DONE = "booking_status = 'Completed'"
+
 # Patterns of the free-text treatment statuses, ignoring case; the first group to match wins.
 _STATUS_PATTERNS = {
     "Cancelled": ("%cancel%",),
@@ -35,20 +37,25 @@ def referrals(staged: DataFrame) -> DataFrame:
 def bookings(staged: DataFrame, categories: DataFrame) -> DataFrame:
     """Each patient's booking tasks in one row: first completion and least urgency category."""
     named = categories.withColumnRenamed("raw_activity_name", "activity_name")
-    done = "booking_status = 'Completed'"
-    first_completion = F.min(only_if(done, "booking_completed_date"))
+    first_completion = F.min(only_if(_TASK_DONE, "booking_completed_date"))
     return (
         staged.join(named, "activity_name", "left")
         .groupBy("r_number", "nhs_number")
         .agg(
             first_completion.alias("booking_completed_date"),
             flag(F.isnotnull(first_completion)).alias("has_valid_booking_timestamp"),
-            F.max(flag(done)).alias("booking_completed_flag"),
+            F.max(flag(_TASK_DONE)).alias("booking_completed_flag"),
             F.min("rcr_category").alias("rcr_category"),
         )
     )
 
 
+def completed_tasks(staged: DataFrame) -> DataFrame:
+    """The completed booking tasks; one without a due date is taken as due when it was done."""
+    due = F.coalesce("booking_due_date", "booking_completed_date")
+    return staged.where(_TASK_DONE).withColumn("due_date", due)
+
+
 def ecads(staged: DataFrame) -> DataFrame:
     """The earliest clinically appropriate dates that are set and not marked ``Cancelled``.
 

@@ -72,6 +72,14 @@ _ACTIVE = "has_completed = 0 and has_active_booking = 1"
 
 def pathway(tables: Tables, clock: RunClock, links: Link = Link.EVERYTHING) -> DataFrame:
     """Episodes with their treatments and further ``links``, and the measures that these allow."""
+    links |= Link.TREATMENT
+    if Link.BOOKING not in links:
+        links |= Link.URGENCY
+    return with_measures(linked_episodes(tables, links), clock, links)
+
+
+def with_measures(episodes: DataFrame, clock: RunClock, links: Link = Link.EVERYTHING) -> DataFrame:
+    """Add the measures that the episodes' ``links`` allow, replacing any that they have."""
     allowed_by = {
         Link.TREATMENT: lambda: _progress(clock),
         Link.BOOKING: _booking_state,
@@ -82,19 +90,27 @@ def pathway(tables: Tables, clock: RunClock, links: Link = Link.EVERYTHING) -> D
         Link.ONCOLOGY: lambda: _oncology_waits(clock),
         Link.CLINIC: _clinic_waits,
     }
-    links |= Link.TREATMENT
-    if Link.BOOKING not in links:
-        links |= Link.URGENCY
     measures = {}
     for needed, group in allowed_by.items():
         if needed in links:
             measures |= group()
-    return linked_episodes(tables, links).withColumns(measures)
+    return episodes.withColumns(measures)
+
+
+def status(booking_completed: Column) -> Column:
+    """An episode's state, from its treatments and failing these from its booking task."""
+    states = {
+        "Treated": _TREATED,
+        "Active": _ACTIVE,
+        "Closed - Cancelled": "has_cancelled = 1",
+        "Closed - No Treatment": booking_completed,
+    }
+    return classify(states, "Awaiting Booking")
 
 
 def analysed(pathways: DataFrame) -> DataFrame:
     """The pathways that reports cover: those that are treated or have a treatment booked."""
-    return pathways.where("include_in_analysis_flag = 1")
+    return pathways.where("has_completed = 1 or has_active_booking = 1")
 
 
 def full_pathway(pathways: DataFrame, clock: RunClock) -> DataFrame:
@@ -129,14 +145,8 @@ def _progress(clock: RunClock) -> dict[str, Column]:
 
 def _booking_state() -> dict[str, Column]:
     """What the completion of its booking task adds to an episode's state."""
-    states = {
-        "Treated": _TREATED,
-        "Active": _ACTIVE,
-        "Closed - Cancelled": "has_cancelled = 1",
-        "Closed - No Treatment": F.isnotnull(_BOOKED),
-    }
     return {
-        "rt_pathway_status": classify(states, "Awaiting Booking"),
+        "rt_pathway_status": status(F.isnotnull(_BOOKED)),
         "booking_open_flag": flag(F.isnull(_BOOKED)),
         "days_rt_to_booking": forward_days(_REFERRAL, _BOOKED),
     }

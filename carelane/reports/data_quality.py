@@ -22,8 +22,8 @@ from carelane.standards import ECAD_LOOKBACK_DAYS
 _ORDERED_STAGES = {
     "clinic booking to clinic": ("oncology_booking_date", "oncology_clinic_date"),
     "clinic to referral": ("oncology_clinic_date", "rt_referral_date"),
-    "referral to booking": ("rt_referral_date", "booking_completed_date"),
-    "booking to scan": ("booking_completed_date", "ct_date"),
+    "referral to booking": ("rt_referral_date", "own_booking_date"),
+    "booking to scan": ("own_booking_date", "ct_date"),
     "scan to treatment": ("ct_date", "first_completed_treat_date"),
     "ECAD to treatment": ("ecad_referral_date", "first_completed_treat_date"),
 }
@@ -86,17 +86,21 @@ def _outside_episodes(
     return events.withColumn("moment", F.struct(*moment)).join(moments, "moment").drop("moment")
 
 
-def sequence_faults(pathways: DataFrame) -> DataFrame:
-    """The pairs of milestones that are recorded in the wrong order, and so have no wait."""
+def sequence_faults(tables: Tables) -> DataFrame:
+    """The pairs of a treated or booked episode's milestones that are recorded in the wrong order.
+
+    The booking is the episode's own. The patient's first, which the pathways show, would make every
+    returning patient look faulty.
+    """
+    links = Link.OWN_BOOKING | Link.ECAD | Link.CT | Link.TREATMENT | Link.CLINIC
     stages = ", ".join(
         f"struct('{stage}' as stage, {start} as start_time, {end} as end_time)"
         for stage, (start, end) in _ORDERED_STAGES.items()
     )
     return (
-        analysed(pathways)
+        analysed(linked_episodes(tables, links))
         .selectExpr(*EPISODE_KEY, f"inline(array({stages}))")
         .where("end_time < start_time")
-        .distinct()
     )
 
 

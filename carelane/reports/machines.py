@@ -9,12 +9,13 @@ from carelane.clock import RunClock
 from carelane.functions.rules import only_if
 from carelane.functions.times import MICROS_PER_MINUTE, day_of, elapsed, month_of, week_of
 from carelane.operators.hot_keys import HotKeys
-from carelane.operators.intervals import latest_interval_holding
+from carelane.operators.intervals import Events, aggregate_in_intervals, latest_interval_holding
 from carelane.operators.reshape import stack, with_totals
-from carelane.plans.machines import MACHINE_DAY, open_day_entries, patient_slots
+from carelane.plans.machines import MACHINE_DAY, open_day_entries, patient_slots, pressure
 from carelane.plans.rt_episodes import SPAN
+from carelane.plans.rt_events import IS_COMPLETED
 from carelane.session import materialize
-from carelane.standards import OUTLOOK_DAYS
+from carelane.standards import OUTLOOK_DAYS, RT_REFERRAL_STANDARD_DAYS
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -155,6 +156,53 @@ def time_by_tumour_group(appointments: DataFrame, episodes: DataFrame, hot: HotK
     )
 
 
+def waits_by_pressure(
+    episodes: DataFrame, treatments: DataFrame, capacity: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """Treated episodes per tumour group and load on the machine of their first treatment.
+
+    The load is that of the 31 days from the referral. Episodes are summed per machine and day
+    first, so a window over a machine's calendar takes the place of a range join.
+    """
+    first = "struct(first_treat_date as time, resource_name is null, resource_name as machine)"
+    given = Events(treatments.where(IS_COMPLETED), "first_treat_date", {"first": (F.min, first)})
+    spans = episodes.select("r_number", *SPAN.values(), "tumour_group")
+    if hot:
+        spans = materialize(spans, "episodes")
+    wait = elapsed("day", "rt_referral_date", "first.time")
+    referred = (
+        aggregate_in_intervals(spans, [given], key="r_number", hot=hot, **SPAN)
+        .where("first is not null")
+        .withColumns({"machine": F.col("first.machine"), "appt_date": day_of("rt_referral_date")})
+        .groupBy(*MACHINE_DAY, "tumour_group")
+        .agg(
+            F.expr("count(*) as episodes"),
+            F.count_if(wait <= RT_REFERRAL_STANDARD_DAYS).alias("within_31"),
+            F.sum(wait).alias("days"),
+        )
+    )
+    calendar = Window.partitionBy("machine").orderBy(F.unix_date("appt_date"))
+
+    def micros_ahead(minutes: str) -> Column:
+        micros = F.rint(F.col(minutes) * MICROS_PER_MINUTE).cast("long")
+        return F.sum(micros).over(calendar.rangeBetween(0, RT_REFERRAL_STANDARD_DAYS))
+
+    loads = capacity.select(*MACHINE_DAY, "demand_minutes", "net_capacity_minutes")
+    return (
+        stack([referred, loads])
+        .withColumn("demand", F.zeroifnull(micros_ahead("demand_minutes")))
+        .withColumn("net_capacity", micros_ahead("net_capacity_minutes"))
+        .where("episodes is not null")
+        .withColumn("pressure", F.when(F.isnull("net_capacity"), "Unknown").otherwise(pressure()))
+        .groupBy("tumour_group", "pressure")
+        .agg(
+            F.expr("sum(episodes) as episodes"),
+            F.expr("sum(within_31) as within_31"),
+            F.expr("sum(days) / sum(episodes) as mean_wait_days"),
+        )
+    )
+
+
 def patients_served(appointments: DataFrame) -> DataFrame:
     """Slots and sketched numbers of different patients, per machine, per month, both and overall.
 

@@ -9,7 +9,7 @@ from carelane.clock import RunClock
 from carelane.functions.text import strip
 from carelane.functions.times import month_of
 from carelane.operators.ranking import first_per_key
-from carelane.operators.reshape import with_totals
+from carelane.operators.reshape import stack, with_totals
 from carelane.plans.oncology_legacy import IS_REPORTED, with_legacy_rules
 
 # Each headline count: the flag that it counts, the days that it averages and the mean's name.
@@ -123,3 +123,32 @@ def non_attendance(clinic: DataFrame) -> DataFrame:
         )
         .withColumn("missed_rate", F.expr("try_divide(missed, attended + missed)"))
     )
+
+
+def cohort_funnel(pathways: DataFrame, episodes: DataFrame, clock: RunClock) -> DataFrame:
+    """How many patients of each referral month and speciality reach each later stage.
+
+    An episode carries the time and speciality of its oncology referral, and those who share that
+    time and a national id share the referral. So both sides are counted without a join.
+    """
+    cohort = ["referral_month", "speciality_referred"]
+    referred = pathways.groupBy(*cohort).agg(
+        F.expr("count(*) as patients"),
+        F.expr("count(first_booking_date) as clinic_booked"),
+        F.count_if(F.col("first_clinic_date") <= clock.midnight()).alias("clinic_reached"),
+    )
+    onward = (
+        episodes.where("oncology_referral_date is not null")
+        .withColumn("referral_month", month_of("oncology_referral_date"))
+        .groupBy(*cohort, "nhs_number", "oncology_referral_date")
+        .agg(
+            F.expr("1 as rt_referred"),
+            F.expr("max(has_ct_flag) as scanned"),
+            F.expr("max(has_completed) as treated"),
+            F.expr("count(*) as episodes"),
+        )
+    )
+    both = stack([referred, onward.drop("nhs_number", "oncology_referral_date")])
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in both.drop(*cohort).columns)
+    funnel = both.groupBy(*cohort).agg(*totals)
+    return funnel.withColumn("treated_share", F.expr("treated / patients"))

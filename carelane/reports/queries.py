@@ -12,15 +12,24 @@ from carelane.clock import DEFAULT_CLOCK, RunClock
 from carelane.ingest.loads import load_newest
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.intervals import MAX_SEARCHED_INTERVALS
-from carelane.plans import catalog, rt_pathway
+from carelane.plans import catalog, lookups, rt_events
 from carelane.plans.machines import diary_entries
-from carelane.plans.rt_episodes import Link, linked_episodes
+from carelane.plans.rt_episodes import Link, hot_patients, linked_episodes
 from carelane.reports import data_quality, identities, machines, oncology, radiotherapy
+from carelane.reports.changes import pathway_changes
+from carelane.reports.stage_waits import stage_waits
 from carelane.session import concurrently
 from carelane.sources.schemas import STAGING
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Warehouse
 
+_TREATMENT_COLUMNS = (
+    "has_completed",
+    "has_active_booking",
+    "first_completed_treat_date",
+    "next_treatment_date",
+)
+
 
 def oncology_waiting_list_profile(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
@@ -66,8 +75,30 @@ def rcr_category_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def pathway_stage_waits(spark: SparkSession, folder: str) -> DataFrame:
     """The bottlenecks: typical and long waits at each stage of the pathway, by tumour group."""
-    links = Link.BOOKING | Link.CT | Link.CLINIC | Link.TUMOUR_GROUP
-    return radiotherapy.stage_waits(_rt_pathways(spark, folder, links))
+    tables = Tables.open(spark, folder)
+    pathways = catalog.rt_pathways(tables, DEFAULT_CLOCK, Link.CT | Link.CLINIC | Link.TUMOUR_GROUP)
+    bookings = rt_events.bookings(tables["rt_booking"], lookups.categories(tables))
+    return stage_waits(pathways, bookings)
+
+
+def referral_cohort_funnel(
+    spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
+) -> DataFrame:
+    """Each month's oncology referrals followed through clinic, radiotherapy, scan and treatment."""
+    tables = Tables.open(spark, folder)
+    episodes = linked_episodes(tables, Link.ONCOLOGY | Link.CT | Link.TREATMENT)
+    return oncology.cohort_funnel(_oncology_pathways(spark, folder, clock), episodes, clock)
+
+
+def waits_by_machine_pressure(spark: SparkSession, folder: str) -> DataFrame:
+    """The waits of treated episodes, by the load on their machine in the month after referral."""
+    tables = Tables.open(spark, folder)
+    return machines.waits_by_pressure(
+        linked_episodes(tables, Link.TUMOUR_GROUP),
+        rt_events.treatments(tables["rt_treat"]),
+        _capacity(tables),
+        hot_patients(tables["rt_referral"], [tables["rt_treat"]]),
+    )
 
 
 def oncologist_breach_worklist(
@@ -89,7 +120,8 @@ def rt_time_to_treatment_curve(
     spark: SparkSession, folder: str, clock: RunClock = DEFAULT_CLOCK
 ) -> DataFrame:
     """The share treated by each day after referral, allowing for those who are still waiting."""
-    return radiotherapy.time_to_treatment_curve(_grouped_episodes(spark, folder), clock)
+    episodes = linked_episodes(Tables.open(spark, folder), Link.TREATMENT | Link.TUMOUR_GROUP)
+    return radiotherapy.time_to_treatment_curve(episodes, clock)
 
 
 def rt_weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,12 +137,7 @@ def rt_pathway_load_changes(
     feeds = ("rt_referral", "rt_booking", "rt_treat")
     with Warehouse(spark).change() as trial:
         concurrently(spark, lambda feed: load_newest(trial, staged, feed, clock), feeds)
-    before, after = concurrently(
-        spark,
-        lambda tables: rt_pathway.pathway(tables, clock, Link.BOOKING),
-        [staged, staged.over(trial.view)],
-    )
-    return radiotherapy.pathway_changes(before, after)
+    return pathway_changes(staged, staged.over(trial.view))
 
 
 def approx_wait_percentiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +166,7 @@ def rt_demand_outlook(
     """The next 30 days' likely and booked radiotherapy demand against spare machine time."""
     tables = Tables.open(spark, folder)
     likely = catalog.model("fact_predicted_rt_demand", tables, clock)
-    episodes = linked_episodes(tables, Link.TREATMENT)
+    episodes = catalog.rt_episodes(tables, Link.TREATMENT, *_TREATMENT_COLUMNS)
     return machines.demand_outlook(likely, episodes, _capacity(tables), clock)
 
 
@@ -166,8 +193,7 @@ def unlinked_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def pathway_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Milestones recorded in the wrong order, which the stage waits silently leave out."""
-    pathways = _rt_pathways(spark, folder, Link.BOOKING | Link.ECAD | Link.CT | Link.CLINIC)
-    return data_quality.sequence_faults(pathways)
+    return data_quality.sequence_faults(Tables.open(spark, folder))
 
 
 def cancelled_ecads_in_use(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +229,8 @@ def _rt_pathways(
 
 
 def _grouped_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    return linked_episodes(Tables.open(spark, folder), Link.TREATMENT | Link.TUMOUR_GROUP)
+    tables, links = Tables.open(spark, folder), Link.TREATMENT | Link.TUMOUR_GROUP
+    return catalog.rt_episodes(tables, links, *_TREATMENT_COLUMNS, "tumour_group")
 
 
 def _capacity(tables: Tables) -> DataFrame:

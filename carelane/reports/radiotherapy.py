@@ -12,23 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
-from carelane.functions.rules import classify
+from carelane.functions.rules import only_if
 from carelane.functions.times import MICROS_PER_DAY, calendar_days, elapsed, elapsed_days, month_of
 from carelane.operators.ranking import first_per_key, top_per_key
-from carelane.operators.reshape import stack, with_totals
+from carelane.operators.reshape import with_totals
 from carelane.plans.rt_events import EPISODE_KEY
-from carelane.plans.rt_pathway import PATHWAY_KEY, analysed
+from carelane.plans.rt_pathway import analysed
 from carelane.standards import ONCOLOGY_REFERRAL_STANDARD_DAYS, RT_REFERRAL_STANDARD_DAYS
 
-STAGES = [
-    "days_oncology_to_booking",
-    "days_oncology_booking_to_oncology_clinic",
-    "days_clinic_to_rt",
-    "days_rt_to_booking",
-    "days_booking_to_ct",
-    "days_ct_to_treat",
-]
-
 _BANDS = {
     "within_target": "Within Target",
     "minor_breach": "Minor Breach",
@@ -82,27 +73,6 @@ def category_performance(pathways: DataFrame) -> DataFrame:
     )
 
 
-def stage_waits(pathways: DataFrame) -> DataFrame:
-    """Typical and long waits per tumour group and stage.
-
-    The exact quantiles come from a histogram of whole days, which does not grow with the patients.
-    """
-    histogram = (
-        analysed(pathways)
-        .unpivot("tumour_group", STAGES, "stage", "days")
-        .groupBy("tumour_group", "stage", "days")
-        .count()
-        .where("days is not null")
-    )
-    return histogram.groupBy("tumour_group", "stage").agg(
-        F.expr("sum(count) as pathways"),
-        F.expr("sum(days * count) / sum(count) as mean_days"),
-        F.expr("percentile(days, 0.5, count) as median_days"),
-        F.expr("percentile(days, 0.9, count) as p90_days"),
-        F.expr("max(days) as max_days"),
-    )
-
-
 def breach_worklist(pathways: DataFrame, length: int = 10) -> DataFrame:
     """Each oncologist's booked but untreated episodes that have the fewest days left."""
     shown = [
@@ -128,7 +98,7 @@ def waiting_list_history(episodes: DataFrame, clock: RunClock, weeks: int = 52)
     """
     last_monday = clock.today - timedelta(clock.today.weekday())
     first_monday = last_monday - timedelta(weeks=weeks - 1)
-    waits = episodes.where("has_completed = 1 or has_active_booking = 1").selectExpr(
+    waits = analysed(episodes).selectExpr(
         "tumour_group",
         "date(rt_referral_date - interval 1 microsecond) + 1 as first_midnight",
         f"greatest(next_day(date(rt_referral_date), 'Monday'), date '{first_monday}') as first",
@@ -165,25 +135,6 @@ def weekly_activity(pathways: DataFrame) -> DataFrame:
     )
 
 
-def pathway_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The pathways that are new, gone, or differ in state or next treatment between two builds."""
-    compared = {"status": "rt_pathway_status", "next_treatment": "next_treatment_date"}
-    sides = stack(
-        pathways.selectExpr(
-            *PATHWAY_KEY, *(f"{source} as {side}_{name}" for name, source in compared.items())
-        )
-        for side, pathways in (("old", before), ("new", after))
-    )
-    values = [f"{side}_{name}" for name in compared for side in ("old", "new")]
-    change = classify({"added": "old_status is null", "removed": "new_status is null"}, "changed")
-    return (
-        sides.groupBy(*PATHWAY_KEY)
-        .agg(*(F.expr(f"max({name}) as {name}") for name in values))
-        .where(" or ".join(f"old_{name} is distinct from new_{name}" for name in compared))
-        .select(*PATHWAY_KEY, change.alias("change"), *values)
-    )
-
-
 def wait_percentiles(episodes: DataFrame) -> DataFrame:
     """Sketched percentiles of the days from referral to treatment, per tumour group and overall."""
     wait = elapsed("microsecond", "rt_referral_date", "first_completed_treat_date") / MICROS_PER_DAY
@@ -200,17 +151,20 @@ def wait_percentiles(episodes: DataFrame) -> DataFrame:
 def time_to_treatment_curve(episodes: DataFrame, clock: RunClock) -> DataFrame:
     """The share of a tumour group treated by each day of waiting, by the Kaplan-Meier method.
 
-    Figures over treated patients alone flatter a service whose queue is growing. Here a patient
-    who is booked but still waiting counts for the days waited so far.
+    Figures over treated patients alone flatter a service whose queue is growing. Here every episode
+    counts for as long as it waits, booked or not: until its treatment or today. One that is closed
+    untreated leaves the count when it closes, which is at the patient's next referral or, if all
+    its appointments are cancelled, at the first of these.
     """
     today = clock.midnight()
     treated = F.col("first_completed_treat_date") <= today
-    days = elapsed_days("rt_referral_date", F.least("first_completed_treat_date", today))
+    called_off = only_if("has_completed = 0 and has_active_booking = 0", "first_cancelled_date")
+    ends = F.least("first_completed_treat_date", today, "next_rt_referral_date", called_off)
+    days = elapsed_days("rt_referral_date", ends)
     group = Window.partitionBy("tumour_group")
     untreated = F.product(F.expr("1 - treated / waiting")).over(group.orderBy("day"))
     return (
-        episodes.where("has_completed = 1 or has_active_booking = 1")
-        .where(F.col("rt_referral_date") <= today)
+        episodes.where(F.col("rt_referral_date") <= today)
         .withColumn("day", days)
         .groupBy("tumour_group", "day")
         .agg(

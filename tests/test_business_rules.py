@@ -66,6 +66,67 @@ def test_radiotherapy_thresholds(spark, tmp_path):
     assert pick(rows, waiting, "operational_risk_group") == risks
 
 
+def test_predicted_overdue_and_excused_breaches(spark, tmp_path):
+    names = ("rt_referral", "rt_booking", "rt_ecad", "rt_treat", "oncology_intake")
+    tables = {name: [] for name in names}
+
+    def patient(name, referred, ecad, booked=None, treated=None):
+        status = "Completed" if treated else "Open"
+        task = {"activity_name": "Bookings CAT1", "booking_status": "Completed"}
+        rows = (
+            {"rt_referral_date": referred},
+            task | {"booking_completed_date": booked},
+            {"ecad": ecad},
+            {"first_treat_date": treated or day(5), "appointment_status": status},
+            {"date_referred": referred},
+        )
+        for table, row in zip(names, rows):
+            tables[table].append(row | {"r_number": name, "nhs_number": name})
+
+    patient("on the day", day(-62), day(-30), booked=day(-13, 23))
+    patient("an hour over", day(-62, -1), day(-30), booked=day(-12))
+    patient("a day over", day(-63), day(-30))
+    patient("prompt", day(-50), day(-36), booked=day(-1), treated=day(-19))
+    patient("excused", day(-50), day(-35), treated=day(-18))
+    patient("late", day(-50), day(-36), treated=day(-18))
+    rows = build(spark, tmp_path, "fact_rt_pathway", "r_number", tables)
+    cases = ["on the day", "an hour over", "a day over", "prompt"]
+    assert pick(rows, cases, "predicted_breach_days") == [0, 1, None, None]
+    assert pick(rows, cases, "predicted_breach_flag") == [0, 1, 0, 0]
+    assert pick(rows, cases, "overdue_62_day") == [0, 1, 1, 0]
+    assert pick(rows, cases, "days_to_62_breach") == [0, 0, -1, None]
+    assert pick(rows, cases, "currently_breaching_62_flag") == [0, 0, 1, 0]
+    assert pick(rows, ["prompt", "excused", "late"], "valid_clinical_delay_flag") == [0, 1, 0]
+
+
+def test_superseded_oncology_rules(spark, tmp_path):
+    visits = {
+        "seen": (day(-30), day(0)),
+        "later today": (day(-30, 1), day(0, 9)),
+        "84 days": (day(-40), day(44)),
+        "85 days": (day(-40), day(45)),
+        "unbooked": None,
+    }
+    referral = {"date_referred": day(-41, 12), "referral_source": "SRH"}
+    intake = [referral | {"r_number": name, "nhs_number": name} for name in visits]
+    clinic = [
+        {"nhs_number": name, "booking_date": visit[0], "appointment_date": visit[1]}
+        for name, visit in visits.items()
+        if visit
+    ]
+    intake.append(referral | {"r_number": "twice", "no_opa": "Duplicate"})
+    folder = write_inputs(tmp_path, oncology_intake=intake, oncology_clinic=clinic)
+    legacy = queries.fact_oncology_pathway_legacy(spark, folder)
+    rows = {row["r_number"]: row for row in dicts(legacy)}
+    assert rows.keys() == visits.keys()
+    groups = ["Historic", *["Future Booked"] * 2, "Deferred Follow-up", "External Provider"]
+    assert pick(rows, visits, "patient_group") == groups
+    assert pick(rows, visits, "patient_group_sort") == [4, 2, 2, 3, 1]
+    assert pick(rows, visits, "wait_days_for_chart") == [41, 40, 84, 85, 41]
+    assert pick(rows, visits, "future_booked_wait_days") == [None, 41, 85, None, None]
+    assert pick(rows, visits, "last_30_day_booking_flag") == [0, 1, 0, 0, 0]
+
+
 def test_capacity_thresholds(spark, tmp_path):
     slots, opening = [], day(0, 8)
 

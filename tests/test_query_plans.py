@@ -5,8 +5,9 @@ import re
 import pytest
 
 from carelane.queries import QUERIES
-from tests.helpers import day, values, write_inputs
+from tests.helpers import day, feed_file, values, write_inputs
 
+ID = "activity_instance_id"
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
 
@@ -60,15 +61,51 @@ def test_the_choice_of_an_extract_reaches_the_scan(plan_of):
     assert "EqualTo(feed,oncology_intake)" in pushed and "GreaterThanOrEqual(path" in pushed
 
 
-def test_counting_pathways_does_not_pair_episodes_with_bookings(spark, tmp_path):
-    """One made-up placeholder id, used for 30,000 people, stands for 900 million pathways."""
+def test_the_diary_is_scanned_once(plan_of):
+    assert plan_of("machine_occupancy").count("FileScan") == 1
+
+
+@pytest.fixture(scope="module")
+def placeholder_dir(tmp_path_factory):
+    """One made-up placeholder id, used for 30,000 people, stands for 900 million pathways.
+
+    The referrals fill the thirty days up to today, and all bookings were completed today.
+    """
     people = [{"r_number": "TEMP", "nhs_number": str(number)} for number in range(30_000)]
-    treatment = {"r_number": "TEMP", "first_treat_date": day(0), "appointment_status": "Completed"}
-    folder = write_inputs(
-        tmp_path,
+    done = {"booking_status": "Completed", "booking_completed_date": day(0)}
+    visit = {"r_number": "TEMP", "appointment_status": "Completed", ID: "1"}
+    newcomer = {"r_number": "TEMP", "nhs_number": "new", ID: "new"}
+    extracts = {"rt_referral": [], "rt_booking": [newcomer], "rt_treat": []}
+    return write_inputs(
+        tmp_path_factory.mktemp("placeholder"),
         rt_referral=[row | {"rt_referral_date": day(-n / 1000)} for n, row in enumerate(people)],
-        rt_booking=people,
-        rt_treat=[treatment],
+        rt_booking=[row | done | {ID: row["nhs_number"]} for row in people],
+        rt_treat=[visit | {"first_treat_date": day(0)}],
+        rt_ct=[visit | {"ct_date": day(2)}],
+        extract_files=[feed_file(feed, day(0), records) for feed, records in extracts.items()],
     )
-    report = QUERIES["waiting_time_compliance"](spark, folder)
+
+
+def test_counting_pathways_does_not_pair_episodes_with_bookings(spark, placeholder_dir):
+    report = QUERIES["waiting_time_compliance"](spark, placeholder_dir)
     assert values(report, "treated", "rate_31") == [(900_000_000, 1.0)] * 2
+    waits = QUERIES["pathway_stage_waits"](spark, placeholder_dir)
+    assert values(waits, "stage", "pathways", "mean_days", "max_days") == [
+        ("days_booking_to_ct", 900_000_000, 2, 2),
+        ("days_rt_to_booking", 900_000_000, 14.5, 29),
+    ]
+
+
+def test_faults_and_changes_form_only_the_pairs_that_they_report(spark, placeholder_dir):
+    faults = QUERIES["pathway_sequence_faults"](spark, placeholder_dir)
+    assert faults.groupBy("stage").count().collect() == [("scan to treatment", 30_000)]
+    changes = QUERIES["rt_pathway_load_changes"](spark, placeholder_dir)
+    kinds = changes.groupBy("change", "booking_nhs_number").count()
+    assert kinds.collect() == [("added", "new", 30_000)]
+
+
+def test_a_hot_patient_does_not_repeat_the_oncology_link(spark, placeholder_dir, capsys):
+    QUERIES["fact_full_pathway"](spark, placeholder_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "oncology_intake.parquet" not in plan
+    assert len(set(re.findall(r"/episodes-\w+", plan))) == 1

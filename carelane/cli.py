@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from carelane.clock import RunClock
 from carelane.ingest import loads
 from carelane.ingest.rules import ALL_FEEDS
-from carelane.jobs.refresh import last_clock, rebuild, refresh
+from carelane.jobs.backfill import backfill
+from carelane.jobs.refresh import last_clock, last_refresh_clock, rebuild, refresh
+from carelane.jobs.registration import register
 from carelane.plans.catalog import publish_models
 from carelane.queries import QUERIES
 from carelane.session import build_session
+from carelane.sources.drop_folders import DropFolders
 from carelane.sources.tables import Tables, publish
 from carelane.sources.warehouse import Warehouse
 from carelane.streaming import clinics, machines, treatment_watch
@@ -56,6 +59,14 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--input", required=True, help="folder of <table>.parquet inputs")
     folders.add_argument("--warehouse", required=True, help="folder for the stored tables")
     folders.add_argument("--drop-dir", help="take the raw files from <drop-dir>/<feed>/")
+    folders.add_argument(
+        "--feed-dir",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("FEED", "FOLDER"),
+        help="take one feed's raw files from a folder of any name",
+    )
     clock.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
     clock.add_argument("--today", type=date.fromisoformat, help="default: the run time's day")
     output.add_argument("--output", help="write Parquet to this new folder instead of printing")
@@ -70,17 +81,21 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("refresh", _refresh, folders, clock).add_argument(
-        "--resume", action="store_true", help="finish the last run instead of starting one"
+        "--resume", action="store_true", help="finish the last refresh instead of starting one"
     )
     command("rebuild", _rebuild, folders, clock)
+    catch_up = command("backfill", _backfill, folders)
+    for end in ("first_day", "last_day"):
+        catch_up.add_argument(end, type=date.fromisoformat)
+    command("register", _register, folders, clock).add_argument("namespace")
     command("load", _load, folders, clock).add_argument("feed", choices=[*ALL_FEEDS, "workbooks"])
     command("seed-ranges", _seed_ranges, folders)
     follow = command("follow", _follow, folders)
     follow.add_argument("stream", choices=["extracts", "workbooks", *_LIVE_TABLES])
-    follow.add_argument("--every", help="keep running, with this trigger interval")
     follow.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
-    follow.add_argument("--centres", type=int, help="number of files that make a whole extract")
-    follow.add_argument("--close", action="store_true", help="all extract files have arrived")
+    ending = follow.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running at this interval; manifests seal extracts")
+    ending.add_argument("--close", action="store_true", help="all extract files have arrived")
     query = command("query", _query, clock, output)
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder", help="an input folder or a built warehouse")
@@ -94,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load all feeds, then rebuild the warehouse."""
     inputs, warehouse = _folders(spark, options)
-    resumed = last_clock(warehouse) if options.resume else None
+    resumed = last_refresh_clock(warehouse) if options.resume else None
     refresh(inputs, warehouse, _clock(options, resumed))
 
 
@@ -103,6 +118,17 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     rebuild(*_folders(spark, options), _clock(options))
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Refresh as of each missed day, keeping dated snapshots of the facts."""
+    backfill(*_folders(spark, options), options.first_day, options.last_day)
+
+
+def _register(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the warehouse's tables and models lasting names in the session's catalog."""
+    inputs, warehouse = _folders(spark, options)
+    register(inputs, warehouse, _clock(options, last_clock(warehouse)), options.namespace)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the newest files of one feed into staging."""
     inputs, warehouse = _folders(spark, options)
@@ -130,7 +156,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
         files = stream("clinic_workbooks")
         clinics.follow_workbooks(files, inputs, warehouse, options.every).awaitTermination()
     else:
-        ingest = ExtractIngest(inputs, warehouse, centres=options.centres)
+        ingest = ExtractIngest(inputs, warehouse)
         ingest.follow(stream("extract_files"), options.every).awaitTermination()
         if options.close:
             ingest.close_delivery()
@@ -161,7 +187,10 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _folders(spark: SparkSession, options: argparse.Namespace) -> tuple[Tables, Warehouse]:
-    return Tables(spark, options.input, options.drop_dir), Warehouse(spark, options.warehouse)
+    drops = None
+    if options.drop_dir or options.feed_dir:
+        drops = DropFolders(options.drop_dir, dict(options.feed_dir))
+    return Tables(spark, options.input, drops), Warehouse(spark, options.warehouse)
 
 
 def _clock(options: argparse.Namespace, stored: RunClock | None = None) -> RunClock:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelane.clock import DEFAULT_CLOCK, RunClock
+from carelane.jobs.backfill import backfill, trend
 from carelane.jobs.refresh import LOADS, RefreshStopped, rebuild, refresh
+from carelane.jobs.registration import data_dictionary, register
 from carelane.operators.reshape import stack
 from carelane.plans.catalog import FACTS
 from carelane.session import scratch_folder
@@ -65,3 +68,30 @@ def warehouse_rebuild(
         rows.selectExpr(f"'{name}' as model", "count(*) as row_count")
         for name, rows in models.items()
     )
+
+
+def warehouse_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = DEFAULT_CLOCK.today - timedelta(days=3),
+    last_day: date = DEFAULT_CLOCK.today,
+) -> DataFrame:
+    """Catch up on missed days, and return the trend of waits, risk and capacity over them."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    backfill(Tables(spark, input_dir), warehouse, first_day, last_day)
+    return trend(warehouse.snapshot(), first_day, last_day)
+
+
+def publish_catalog(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    clock: RunClock = DEFAULT_CLOCK,
+    namespace: str = "carelane",
+) -> DataFrame:
+    """Build the warehouse, register it in the catalog, and describe what a new session finds."""
+    inputs, warehouse = Tables(spark, input_dir), Warehouse(spark, warehouse_dir)
+    rebuild(inputs, warehouse, clock)
+    register(inputs, warehouse, clock, namespace)
+    return data_dictionary(spark.newSession(), namespace)

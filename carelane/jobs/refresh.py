@@ -1,7 +1,7 @@
 """The daily refresh: load the eight feeds, then rebuild and publish the warehouse.
 
-Each stage commits its table together with a mark that names the run. Starting a run again with
-the same clock therefore skips exactly the stages that are complete, wherever it had stopped.
+A run first records its clock, and each stage commits its table together with a mark that names the
+run. Starting again with that clock skips exactly the complete stages, wherever the run had stopped.
 """
 
 from __future__ import annotations
@@ -37,22 +37,40 @@ STAGES = (*LOADS, *FROM_STAGING, *FROM_FACTS)
 RUN_LOG = "run_log"
 _RUN_LOG_SCHEMA = schema_of("run_time:time stage outcome detail")
 
+# The prefix of the marks that hold the clock of the refresh last begun.
+_REFRESH = "refresh:"
+
+
+class FeedFailed(loads.LoadError):
+    """A ``feed`` has no extract or a rejected one, so the refresh cannot go on."""
+
+    def __init__(self, feed: str, problem: str):
+        super().__init__(problem)
+        self.feed = feed
+
 
 class RefreshStopped(RuntimeError):
     """The refresh was told to stop early, and has stages left."""
 
 
 def refresh(
-    inputs: Tables, warehouse: Warehouse, clock: RunClock, stop_after: str | None = None
+    inputs: Tables,
+    warehouse: Warehouse,
+    clock: RunClock,
+    stop_after: str | None = None,
+    load_until_failure: bool = False,
 ) -> dict[str, DataFrame]:
     """Run or resume the refresh of the clock's day, and return the published models by name.
 
-    All extracts are checked before any is loaded. If one is missing or rejected, `LoadError` is
-    raised and no table changes. ``stop_after`` names one of `STAGES` after which the run breaks
-    off with `RefreshStopped`.
+    All extracts are checked before any is loaded. If one is missing or rejected, `FeedFailed` is
+    raised and no table changes, except that ``load_until_failure`` loads the feeds before it.
+    ``stop_after`` names one of `STAGES` after which the run breaks off with `RefreshStopped`.
     """
     stages = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
-    _Run(inputs, warehouse, clock, f"refresh of {clock.today} at {clock.run_time}").complete(stages)
+    with warehouse.change() as change:
+        change.marks |= _clock_marks(clock, _REFRESH)
+    run = _Run(inputs, warehouse, clock, f"refresh of {clock.today} at {clock.run_time}")
+    run.complete(stages, load_until_failure)
     if stop_after:
         raise RefreshStopped(f"stopped after {stop_after}")
     return catalog.publish_models(inputs.over(warehouse.snapshot()), clock)
@@ -67,10 +85,22 @@ def rebuild(inputs: Tables, warehouse: Warehouse, clock: RunClock) -> dict[str,
 
 def last_clock(warehouse: Warehouse) -> RunClock | None:
     """The clock of the run that last completed a stage in the warehouse."""
+    return _marked_clock(warehouse)
+
+
+def last_refresh_clock(warehouse: Warehouse) -> RunClock | None:
+    """The clock of the refresh that was last begun, however far it came."""
+    return _marked_clock(warehouse, _REFRESH)
+
+
+def _clock_marks(clock: RunClock, prefix: str = "") -> dict[str, str]:
+    return {f"{prefix}today": str(clock.today), f"{prefix}run_time": clock.run_time.isoformat()}
+
+
+def _marked_clock(warehouse: Warehouse, prefix: str = "") -> RunClock | None:
     marks = warehouse.snapshot().marks
-    if "today" not in marks:
-        return None
-    return RunClock(date.fromisoformat(marks["today"]), datetime.fromisoformat(marks["run_time"]))
+    today, run_time = (marks.get(prefix + name) for name in ("today", "run_time"))
+    return RunClock(date.fromisoformat(today), datetime.fromisoformat(run_time)) if today else None
 
 
 class _Run:
@@ -89,7 +119,7 @@ class _Run:
         """One listing for the whole attempt, so that no file is loaded without being checked."""
         return self.inputs["extract_files"]
 
-    def complete(self, stages: Sequence[str]) -> None:
+    def complete(self, stages: Sequence[str], load_until_failure: bool = False) -> None:
         """Do the stages that this run has not done yet, and log the outcomes even on failure."""
         marks = self.warehouse.snapshot().marks
         pending = [stage for stage in stages if marks.get(f"stage:{stage}") != self.name]
@@ -97,7 +127,11 @@ class _Run:
             if stage not in pending:
                 self._record(stage, "skipped", "completed by an earlier attempt")
         try:
-            self._validate([feed for feed in KEYED_FEEDS if feed in pending])
+            if failure := self._first_failure([feed for feed in KEYED_FEEDS if feed in pending]):
+                self._record(failure.feed, "failed", str(failure))
+                earlier = pending[: pending.index(failure.feed)] if load_until_failure else []
+                concurrently(self.inputs.spark, self._commit, earlier)
+                raise failure
             for group in (LOADS, FROM_STAGING, FROM_FACTS):
                 concurrently(self.inputs.spark, self._commit, filter(pending.__contains__, group))
         finally:
@@ -105,23 +139,21 @@ class _Run:
             with self.warehouse.change() as change:
                 change.append(RUN_LOG, outcomes.coalesce(1))
 
-    def _validate(self, feeds: Sequence[str]) -> None:
+    def _first_failure(self, feeds: Sequence[str]) -> FeedFailed | None:
         if feeds:
             self.extracts = newest_extracts(self.files, feeds)
         for feed in feeds:
-            with self._recording_failure(feed):
-                if problem := loads.required_extract(self.extracts, feed).problem:
-                    raise loads.LoadError(f"the newest extract of {feed} is rejected: {problem}")
+            if feed not in self.extracts:
+                return FeedFailed(feed, f"feed {feed} has no extract")
+            if problem := self.extracts[feed].problem:
+                return FeedFailed(feed, f"the newest extract of {feed} is rejected: {problem}")
+        return None
 
     def _commit(self, stage: str) -> None:
         with self._recording_failure(stage), self.warehouse.change() as change:
             detail = self._perform(stage, change)
-            change.marks |= {
-                f"stage:{stage}": self.name,
-                "today": self.clock.today.isoformat(),
-                "run_time": self.clock.run_time.isoformat(),
-                INPUT_MARK: self.inputs.input_dir,
-            }
+            change.marks |= {f"stage:{stage}": self.name, INPUT_MARK: self.inputs.input_dir}
+            change.marks |= _clock_marks(self.clock)
         self._record(stage, "completed", detail)
 
     def _perform(self, stage: str, change: Change) -> str:

@@ -1,39 +1,66 @@
-"""Real drop folders, ``<drop_dir>/<feed>/<file>``, presented as the tables of raw files."""
+"""Real folders of dropped files, presented as the tables of raw files."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from carelane.functions.times import TimeFormat, parse_time
+from carelane.operators.reshape import stack
+from carelane.sources.filesystem import FileSystem
 from carelane.sources.schemas import INPUTS
 
-# The drop folders that each table of raw files covers, as LIKE patterns.
+# The feeds that each table of raw files covers, as LIKE patterns.
 FOLDERS = {"extract_files": "%", "clinic_workbooks": "oncology_clinic"}
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _STAMPED_NAME = r"\A.*(\d{4}-\d\d-\d\d)_(\d\d)(\d\d)(?!\d)[^/]*\z"
 
 
-def dropped_files(
-    reader: DataFrameReader | DataStreamReader, drop_dir: str, table: str
-) -> DataFrame:
-    """One row per file, as a batch or a stream; content is read only by queries that use it.
+@dataclass(frozen=True)
+class DropFolders:
+    """Where each feed's files lie: in its own folder among ``feeds``, or else in ``<root>/<feed>``.
 
-    ``extracted_at`` is the stamp ``yyyy-MM-dd_HHmm`` in the file's name, which ties the files of
-    several centres into one extract. A file without a stamp goes by its modification time.
+    A file's ``extracted_at`` is its modification time. With ``stamped_names``, a stamp
+    ``yyyy-MM-dd_HHmm`` in its name comes first, which ties several centres' files into one extract.
+    Spark does not list empty files, nor those whose names start with a dot or an underscore.
     """
-    everything = reader.load(drop_dir, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+
+    root: str | None = None
+    feeds: Mapping[str, str] = field(default_factory=dict)
+    stamped_names: bool = True
+
+    def files(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        """One row per file, as a batch or a stream; content is read only by queries that use it.
+
+        The ``path`` of a file in a feed's own folder is relative to that folder.
+        """
+        found = []
+        for feed, folder in self.feeds.items():
+            files = _listed(reader, folder)
+            prefix = FileSystem(files.sparkSession, folder).qualified(folder)
+            within = F.substr("path", F.lit(len(prefix) + 2))
+            found.append(files.withColumns({"path": within, "feed": F.lit(feed)}))
+        if self.root:
+            parent = F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1)
+            files = _listed(reader, self.root).withColumn("feed", parent)
+            found.append(files.where(~F.col("feed").isin(*self.feeds)))
+        time = F.col("modified").cast("timestamp_ntz")
+        if self.stamped_names:
+            stamp = parse_time(F.regexp_replace("path", _STAMPED_NAME, "$1 $2:$3"), TimeFormat.ISO)
+            time = F.coalesce(stamp, time)
+        timed = stack(found).withColumn("extracted_at", time)
+        return timed.where(F.col("feed").like(FOLDERS[table])).select(*INPUTS[table].names)
+
+
+def _listed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     # Spark applies filters on ``_metadata`` to the listing, before it opens any file.
-    files = everything.selectExpr(
-        "_metadata.file_path as path", "_metadata.file_modification_time as modified", "content"
-    )
-    stamp = parse_time(F.regexp_replace("path", _STAMPED_NAME, "$1 $2:$3"), TimeFormat.ISO)
-    listed = files.withColumns(
-        {
-            "feed": F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1),
-            "extracted_at": F.coalesce(stamp, F.col("modified").cast("timestamp_ntz")),
-        }
+    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) as path",
+        "_metadata.file_modification_time as modified",
+        "content",
     )
-    return listed.where(F.col("feed").like(FOLDERS[table])).select(*INPUTS[table].names)

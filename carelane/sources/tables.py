@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelane.sources.drop_folders import FOLDERS, dropped_files
+from carelane.functions.times import wall_clock
+from carelane.sources.drop_folders import FOLDERS, DropFolders
 from carelane.sources.schemas import INPUTS
 from carelane.sources.warehouse import Snapshot, Warehouse
 
@@ -19,14 +21,16 @@ INPUT_MARK = "input_dir"
 class Tables:
     """An input folder of ``<name>.parquet`` tables, overlaid by what a warehouse has stored.
 
-    The input's staging tables are the opening state; they are never written to. With a
-    ``drop_dir``, the two tables of raw files are listed from real drop folders instead.
+    The input's staging tables are the opening state; they are never written to. With ``drops``,
+    the two tables of raw files are listed from real folders instead. Files that were extracted
+    after ``until`` are left out.
     """
 
     spark: SparkSession
     input_dir: str
-    drop_dir: str | None = None
+    drops: DropFolders | None = None
     stored: Snapshot | None = None
+    until: datetime | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Tables:
@@ -54,15 +58,19 @@ class Tables:
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self.drop_dir and name in FOLDERS:
-            return dropped_files(reader, self.drop_dir, name)
+        if self.drops and name in FOLDERS:
+            return self.drops.files(reader, name)
         # As a glob, the path may name a single file as well as a folder.
         return reader.schema(INPUTS[name]).parquet(f"{self.input_dir}/{{{name}.parquet}}")
 
     def _input(self, name: str) -> DataFrame:
-        if self.drop_dir and name in FOLDERS:
-            return dropped_files(self.spark.read, self.drop_dir, name)
-        return self.spark.read.schema(INPUTS[name]).parquet(f"{self.input_dir}/{name}.parquet")
+        if self.drops and name in FOLDERS:
+            rows = self.drops.files(self.spark.read, name)
+        else:
+            rows = self.spark.read.schema(INPUTS[name]).parquet(f"{self.input_dir}/{name}.parquet")
+        if self.until and name in FOLDERS:
+            rows = rows.where(rows["extracted_at"] <= wall_clock(self.until))
+        return rows
 
 
 def publish(name: str, rows: DataFrame) -> DataFrame:

@@ -110,7 +110,8 @@ def feed_file(feed: str, moment: datetime, content: str | Sequence[Mapping], cen
     layout = LAYOUTS[feed]
     if not isinstance(content, str):
         content = [layout.columns, *([*map(record.get, layout.columns)] for record in content)]
-    return csv_file(feed, f"{layout.prefix}_{moment:%F_%H%M}_{centre}.csv", moment, content)
+    name = f"{layout.prefix or 'Diary'}_{moment:%F_%H%M}_{centre}.csv"
+    return csv_file(feed, name, moment, content)
 
 
 def sheet_xml(rows: Sequence[Sequence]) -> str:

@@ -12,19 +12,23 @@ from carelane.jobs import queries
 from carelane.jobs.refresh import LOADS, RUN_LOG, STAGES, rebuild, refresh
 from carelane.plans import catalog
 from carelane.queries import QUERIES
+from carelane.reports.changes import pathway_changes
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Warehouse
 from tests import brute_force
+from tests.awkward_data import awkward_tables
 from tests.helpers import (
     TODAY,
     assert_same_rows,
     bag,
     by_plain_sql,
     day,
+    dicts,
     feed_file,
     read_table,
     values,
     write_inputs,
+    write_part,
 )
 
 
@@ -57,7 +61,15 @@ def test_refresh_publishes_the_pathways_of_the_loaded_tables(spark, refreshed, l
 
 
 @pytest.mark.parametrize(
-    "name", ["waiting_time_compliance", "oncology_rule_change_impact", "machine_backlog_carryover"]
+    "name",
+    [
+        "waiting_time_compliance",
+        "oncology_rule_change_impact",
+        "machine_backlog_carryover",
+        "pathway_stage_waits",
+        "rt_waiting_list_history",
+        "rt_demand_outlook",
+    ],
 )
 def test_reports_over_a_warehouse_read_its_stored_facts(spark, refreshed, loaded_dir, name):
     report = QUERIES[name](spark, refreshed[0])
@@ -112,7 +124,38 @@ def test_rebuilding_a_filled_warehouse_replaces_its_facts(spark, warehouse, smal
         assert_same_rows(models[name], by_plain_sql(small_dir, name))
 
 
-def test_load_changes_are_the_difference_between_two_builds(spark, medium_dir, loaded_dir):
+def days_files(moment, **records):
+    return [feed_file(feed, moment, records.get(feed, [])) for feed in KEYED_FEEDS]
+
+
+def test_resuming_after_a_failed_validation_and_after_a_rebuild(spark, warehouse, tmp_path):
+    folder = write_inputs(tmp_path, extract_files=days_files(day(-1)))
+
+    def command(*words):
+        return cli.main([*words, "--input", folder, "--warehouse", warehouse.root])
+
+    assert command("refresh", "--run-time", str(day(-1, 6))) == 0
+    news = {"rt_booking": [{"activity_instance_id": "new"}], "rt_referral": [{"r_number": "R1"}]}
+    write_part(tmp_path, "extract_files", days_files(day(0), rt_ct="CT Date\n", **news))
+    assert command("refresh", "--run-time", str(day(0, 6))) == 1
+    write_part(tmp_path, "extract_files", [feed_file("rt_ct", day(0, 7), [])])
+    for words in (["refresh", "--resume"], ["rebuild"], ["refresh", "--resume"]):
+        assert command(*words) == 0
+        assert values(warehouse.read("rt_booking"), "activity_instance_id") == ["new"]
+        assert values(warehouse.read("rt_referral"), "r_number", "nhs_number") == [("R1", None)]
+
+
+@pytest.mark.parametrize(
+    "name", ["oncologist_breach_worklist", "oncology_rule_change_impact", "fact_full_pathway"]
+)
+def test_a_warehouse_reports_on_the_day_that_it_is_asked_for(spark, refreshed, loaded_dir, name):
+    later = DEFAULT_CLOCK.at(day(30, 6))
+    expected = dicts(QUERIES[name](spark, loaded_dir, later))
+    assert bag(expected) != bag(by_plain_sql(loaded_dir, name))
+    assert_same_rows(QUERIES[name](spark, refreshed[0], later), expected)
+
+
+def changes_by_brute_force(old_folder, new_folder):
     key = ("r_number", "rt_referral_date", "booking_nhs_number")
 
     def state(folder):
@@ -125,9 +168,9 @@ def test_load_changes_are_the_difference_between_two_builds(spark, medium_dir, l
                 states.setdefault(tuple(map(row.get, key)), []).append(row[name])
         return states
 
-    old, new = state(medium_dir), state(loaded_dir)
+    old, new = state(old_folder), state(new_folder)
     names = (*key, "old_status", "old_next_treatment", "new_status", "new_next_treatment")
-    expected = [
+    return [
         dict(
             zip(names, [*pathway, *old.get(pathway, [None] * 2), *new.get(pathway, [None] * 2)]),
             change="added" if pathway not in old else "changed" if pathway in new else "removed",
@@ -135,5 +178,26 @@ def test_load_changes_are_the_difference_between_two_builds(spark, medium_dir, l
         for pathway in old | new
         if old.get(pathway) != new.get(pathway)
     ]
+
+
+def test_changes_between_awkward_states(spark, tmp_path):
+    tables, folders = awkward_tables(seed=1), []
+    for side in range(2):
+        thinned = {
+            name: [row for n, row in enumerate(tables[name]) if n % every in kept[side]]
+            for name, every, kept in [
+                ("rt_referral", 9, (range(8), range(1, 9))),
+                ("rt_treat", 30, ([0, 1], [1, 2])),
+                ("rt_booking", 5, ([0, 1], [1, 2])),
+            ]
+        }
+        folders.append(write_inputs(tmp_path / str(side), **tables | thinned))
+    expected = changes_by_brute_force(*folders)
+    assert {row["change"] for row in expected} == {"added", "removed", "changed"}
+    assert_same_rows(pathway_changes(*(Tables(spark, folder) for folder in folders)), expected)
+
+
+def test_load_changes_are_the_difference_between_two_builds(spark, medium_dir, loaded_dir):
+    expected = changes_by_brute_force(medium_dir, loaded_dir)
     assert expected
     assert_same_rows(QUERIES["rt_pathway_load_changes"](spark, medium_dir), expected)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from carelane.ingest.queries import read_clinic_workbooks
 from carelane.sources.csv_files import feed_files, read_records
 from carelane.sources.layouts import LAYOUTS
+from carelane.sources.drop_folders import DropFolders
 from carelane.sources.tables import Tables
 from tests import brute_force
 from tests.helpers import (
@@ -126,7 +127,7 @@ def test_drop_folders_give_feed_and_extraction_time(spark, tmp_path):
         file.parent.mkdir()
         file.write_bytes(b"content")
         os.utime(file, (0, 1_704_067_200))
-    tables = Tables(spark, "unused", drop_dir=str(tmp_path))
+    tables = Tables(spark, "unused", DropFolders(str(tmp_path)))
     assert values(tables["extract_files"], "feed", "extracted_at") == [
         ("oncology_clinic", datetime(2024, 1, 1)),
         ("rt_ct", datetime(2025, 6, 27, 5)),

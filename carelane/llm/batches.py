@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -57,12 +58,11 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def as_matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per list, filled up with zeros to the given width."""
-    lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
+    values = pc.list_flatten(lists).to_numpy()
     matrix = np.zeros((len(lists), width), values.dtype)
-    matrix[np.arange(width) < lists.value_lengths().to_numpy()[:, None]] = values
+    matrix[np.arange(width) < pc.list_value_length(lists).to_numpy()[:, None]] = values
     return matrix
 
 

@@ -11,10 +11,11 @@ from itertools import product
 
 import numpy as np
 
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
+
 _LEAF_SIZE = 64
 _MAX_CHILDREN = 32
 _CHUNK = 1024
-_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
 
 class CoverTree:
@@ -30,14 +31,13 @@ class CoverTree:
         points = vectors.astype(np.float64)
         nodes, radii, self.children = [(0, np.arange(len(points)))], [], []
         for centre, members in nodes:
-            gaps = _distances(points[members], points[centre])
-            radii.append(gaps.max())
-            below = _split(points, centre, members, gaps) if len(members) > _LEAF_SIZE else []
+            radii.append(_distances(points[members], points[centre]).max())
+            below = _split(points, centre, members, radii[-1]) if len(members) > _LEAF_SIZE else []
             self.children.append(np.arange(len(nodes), len(nodes) + len(below)))
             nodes.extend(below)
         self.members = [members for _, members in nodes]
         self.centres = points[[centre for centre, _ in nodes]]
-        self.norms, self.radii = np.linalg.norm(self.centres, axis=1), np.array(radii)
+        self.radii = np.array(radii)
         self.is_leaf = np.array([not len(below) for below in self.children])
 
     def groups(self, nodes: np.ndarray) -> list[np.ndarray]:
@@ -58,9 +58,9 @@ class CoverTree:
 class DualTreeSearch:
     """The ``k`` best candidates of each query, for two non-empty matrices of integers.
 
-    Ties go to the earlier candidate. A candidate with the query's id is never taken. ``best`` has
-    the candidates' row numbers, or -1 where there are too few, and ``scores`` their scores.
-    ``scored`` is the number of pairs that could not be pruned.
+    Ties go to the earlier candidate. A candidate with the query's id, or with a score below its
+    entry in ``floors``, is never taken. ``best`` has the candidates' row numbers, or -1 where there
+    are too few, and ``scores`` their scores. ``scored`` counts the pairs that were not pruned.
     """
 
     def __init__(
@@ -70,24 +70,27 @@ class DualTreeSearch:
         candidates: np.ndarray,
         candidate_ids: np.ndarray,
         k: int,
+        floors: np.ndarray | int = LOWEST,
     ):
         self._queries, self._query_ids = queries, query_ids
         self._candidates, self._candidate_ids = candidates, candidate_ids
         self._query_tree, self._candidate_tree = CoverTree(queries), CoverTree(candidates)
         self.best = np.full((len(queries), k), -1)
-        self.scores = np.full((len(queries), k), _LOWEST)
+        self.scores = np.full((len(queries), k), np.reshape(floors, (-1, 1)))
         self.scored = 0
         self._visit(np.array([0]), np.array([0]))
 
     def _visit(self, askers: np.ndarray, offers: np.ndarray) -> None:
         """Search between sibling nodes of the query tree and sibling nodes of the other."""
         left, right = self._query_tree, self._candidate_tree
-        ceilings = self._ceilings(askers, offers)
+        bounds = ceilings(
+            left.centres[askers], left.radii[askers], right.centres[offers], right.radii[offers]
+        )
         for rows in left.groups(askers):
             floors = self._floors(askers[rows])
-            promise = ceilings[rows].max(axis=0)
+            promise = bounds[rows].max(axis=0)
             for columns in sorted(right.groups(offers), key=lambda group: -promise[group].max()):
-                is_open = ceilings[np.ix_(rows, columns)] >= floors[:, None]
+                is_open = bounds[np.ix_(rows, columns)] >= floors[:, None]
                 if not is_open.any():
                     continue
                 asking, offered = askers[rows[is_open.any(1)]], offers[columns[is_open.any(0)]]
@@ -98,14 +101,6 @@ class DualTreeSearch:
                     self._visit(left.below(asking), right.below(offered))
                 floors = self._floors(askers[rows])
 
-    def _ceilings(self, askers: np.ndarray, offers: np.ndarray) -> np.ndarray:
-        """For each pair of nodes, a score that no two members exceed, with room for rounding."""
-        left, right = self._query_tree, self._candidate_tree
-        norms = left.norms[askers], right.norms[offers]
-        reach = np.outer(norms[0] + left.radii[askers], norms[1] + right.radii[offers])
-        at_centres = left.centres[askers] @ right.centres[offers].T
-        return np.maximum(at_centres + reach * (1 + 1e-9) - np.outer(*norms), _LOWEST)
-
     def _floors(self, askers: np.ndarray) -> np.ndarray:
         """The worst k-th score among the queries of each node."""
         return np.array([self.scores[self._query_tree.members[node], -1].min() for node in askers])
@@ -125,21 +120,42 @@ class DualTreeSearch:
         self.best[queries], self.scores[queries] = found[kept], values[kept]
 
 
-def _split(
-    points: np.ndarray, centre: int, members: np.ndarray, gaps: np.ndarray
-) -> list[tuple[int, np.ndarray]]:
-    """The centre and members of each child, chosen farthest first; none if that gains nothing."""
-    inside, reach = points[members], gaps.max() / 2
-    centres, nearest = [centre], np.zeros(len(members), int)
-    while gaps.max() > reach and len(centres) < _MAX_CHILDREN:
-        centres.append(members[gaps.argmax()])
-        distances = _distances(inside, points[centres[-1]])
+def ceilings(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> np.ndarray:
+    """For each pair of balls, a score that no two members exceed, with room for rounding."""
+    norms = np.linalg.norm(centres, axis=1), np.linalg.norm(other_centres, axis=1)
+    reach = np.outer(norms[0] + radii, norms[1] + other_radii)
+    return np.maximum(centres @ other_centres.T + reach * (1 + 1e-9) - np.outer(*norms), LOWEST)
+
+
+def farthest_first(
+    points: np.ndarray, first: int, most: int, reach: float = 0.0
+) -> tuple[list[int], np.ndarray]:
+    """Choose centres until all points are within ``reach`` of one, or there are ``most`` of them.
+
+    Returns their row numbers, and for each point the place of its nearest centre in that list.
+    """
+    centres, nearest = [first], np.zeros(len(points), int)
+    gaps = _distances(points, points[first])
+    while gaps.max() > reach and len(centres) < most:
+        centres.append(gaps.argmax())
+        distances = _distances(points, points[centres[-1]])
         nearest[distances < gaps] = len(centres) - 1
         gaps = np.minimum(gaps, distances)
-    is_lopsided = gaps.max() > reach and np.bincount(nearest).max() > 0.9 * len(members)
+    return centres, nearest
+
+
+def _split(
+    points: np.ndarray, centre: int, members: np.ndarray, radius: float
+) -> list[tuple[int, np.ndarray]]:
+    """The centre and members of each child; none if splitting gains nothing."""
+    first = np.searchsorted(members, centre)
+    centres, nearest = farthest_first(points[members], first, _MAX_CHILDREN, radius / 2)
+    is_lopsided = len(centres) == _MAX_CHILDREN and np.bincount(nearest).max() > 0.9 * len(members)
     if len(centres) == 1 or is_lopsided:
         return []
-    return [(centre, members[nearest == child]) for child, centre in enumerate(centres)]
+    return [(members[row], members[nearest == child]) for child, row in enumerate(centres)]
 
 
 def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -152,4 +168,4 @@ def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     floats = left.astype(np.float64), right.astype(np.float64)
     if np.abs(floats[0]).sum(axis=1).max() * np.abs(floats[1]).max(initial=0) < 2**53:
         return (floats[0] @ floats[1].T).astype(np.int64)
-    return (left.astype(object) @ right.astype(object).T).clip(_LOWEST, _HIGHEST).astype(np.int64)
+    return (left.astype(object) @ right.astype(object).T).clip(LOWEST, HIGHEST).astype(np.int64)

@@ -1,8 +1,10 @@
 """Exact top-k search by inner product, over integer vectors.
 
-Queries and candidates are each dealt into blocks of bounded size by a hash of id and vector, which
-also spreads a vector that has very many copies. Every pair of blocks is searched with two cover
-trees, and only ``k`` matches per query leave it.
+The top level of the candidates' tree spans the cluster. Each candidate belongs to the *region* of
+its nearest centre, and a hash deals a large region into *blocks*, which also spreads a vector that
+has very many copies. A query first searches one promising block. Its k-th score there is a *floor*,
+and it then visits only the regions whose covering radii let them reach that floor. Within a block,
+its visiting queries and its candidates are searched with two cover trees.
 """
 
 from __future__ import annotations
@@ -15,15 +17,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelane.llm.batches import as_matrix
+from carelane.llm import cover_tree
+from carelane.llm.batches import as_matrix, batch_udf
 from carelane.llm.columns import ColumnOrName
-from carelane.llm.cover_tree import DualTreeSearch
+from carelane.llm.sampling import hash_sample
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.ranking import top_per_key
+from carelane.operators.reshape import stack
+from carelane.session import materialize
 
 # The components that a block holds by default: 32 MB.
 BLOCK_COMPONENTS = 1 << 22
 
+# The centres are chosen from a sample of bounded size; it affects the speed and never the result.
+MAX_REGIONS = 2048
+SAMPLE_PER_REGION = 8
+
 _MIN_BLOCK_ROWS = 2048
+_ROUTED_AT_ONCE = 1024
 
 
 def quantised(vector: ColumnOrName, scale: float) -> Column:
@@ -54,29 +65,98 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asking, offered = (_usable(rows, vec_id, vector) for rows in (queries, candidates))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = _block_count(asking, block_components, cores=1)
-    candidate_blocks = _block_count(offered, block_components, cores)
-
-    def own(blocks: int) -> Column:
-        return F.pmod(F.hash("id", "vector"), F.lit(blocks))
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    asking = asking.select("*", F.lit(True), own(query_blocks), every(candidate_blocks))
-    offered = offered.select("*", F.lit(False), every(query_blocks), own(candidate_blocks))
-    matches = (
-        asking.union(offered)
-        .toDF("id", "vector", "is_query", "across", "down")
-        .selectExpr("id", "vector", "is_query", f"across * {candidate_blocks} + down as tile")
-        .repartitionById(query_blocks * candidate_blocks, "tile")
-        .groupBy("tile")
-        .applyInArrow(lambda rows: _search_tile(rows, k), "query_id long, vec_id long, score long")
-    )
-    ranked = top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    regions = Regions(_usable(candidates, vec_id, vector), block_components)
+    asking = materialize(regions.with_home_block(_usable(queries, vec_id, vector)), "queries")
+    at_home = regions.search(asking.withColumn("floor", F.lit(cover_tree.LOWEST)), k)
+    at_home = materialize(at_home, "matches")
+    floors = at_home.where(F.col("rank") == k).selectExpr("query_id as id", "score as floor")
+    further = regions.within_reach(asking.join(floors, "id", "left"))
+    return _ranked(at_home.union(regions.search(further, k)), k)
+
+
+class Regions:
+    """The candidates, given as ``id, vector``, stored by region and block."""
+
+    def __init__(self, candidates: DataFrame, block_components: int):
+        spark = candidates.sparkSession
+        total, width = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+        per_core = max(total // spark.sparkContext.defaultParallelism, _MIN_BLOCK_ROWS)
+        self._block_rows = max(1, min(block_components // width, per_core))
+        wanted = min(MAX_REGIONS, total // self._block_rows + 1)
+        sample = hash_sample(candidates.select("vector"), SAMPLE_PER_REGION * wanted).toArrow()
+        points = _points(sample["vector"], width) if total else np.zeros((1, width))
+        centres = self._centres = points[cover_tree.farthest_first(points, 0, wanted)[0]]
+
+        def nearest(vectors: pa.Array) -> pa.Array:
+            points = _points(vectors, width)
+            regions = (2 * points @ centres.T - (centres**2).sum(axis=1)).argmax(axis=1)
+            gaps = np.linalg.norm(points - centres[regions], axis=1)
+            return pa.StructArray.from_arrays([regions, gaps], ["region", "gap"])
+
+        place = batch_udf(nearest, "region int, gap double")("vector")
+        placed = candidates.distinct().withColumn("place", place).select("id", "vector", "place.*")
+        placed = materialize(placed, "regions")
+        self._radii, blocks = np.zeros(len(centres)), np.ones(len(centres), np.int32)
+        extents = placed.groupBy("region").agg(F.max("gap"), F.count("*"))
+        for region, radius, size in extents.collect():
+            self._radii[region], blocks[region] = radius, math.ceil(size / self._block_rows)
+        listed = pa.table({"region": np.arange(len(centres), dtype=np.int32), "blocks": blocks})
+        self._blocks = F.broadcast(spark.createDataFrame(listed))
+        usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = max(2 * int(blocks.sum()), usual_tasks)
+        self._candidates = self._in_blocks(placed)
+
+    def with_home_block(self, queries: DataFrame) -> DataFrame:
+        """Each distinct query with one ``block`` of the ``region`` whose centre scores highest."""
+        centres = self._centres
+
+        def most_promising(vectors: pa.Array) -> pa.Array:
+            return pa.array((_points(vectors, centres.shape[1]) @ centres.T).argmax(axis=1))
+
+        region = batch_udf(most_promising, "int")("vector")
+        return self._in_blocks(queries.distinct().withColumn("region", region))
+
+    def within_reach(self, queries: DataFrame) -> DataFrame:
+        """Each query once for every other block that could hold a score at its ``floor``."""
+        centres, radii = self._centres, self._radii
+
+        def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            points = _points(vectors, centres.shape[1])
+            ceilings = cover_tree.ceilings(points, np.zeros(len(points)), centres, radii)
+            is_open = ceilings >= floors.fill_null(cover_tree.LOWEST).to_numpy()[:, None]
+            ends = is_open.sum(axis=1).cumsum()
+            return pa.ListArray.from_arrays(np.append(0, ends), is_open.nonzero()[1])
+
+        @F.arrow_udf("array<int>")
+        def open_regions(vectors: pa.Array, floors: pa.Array) -> pa.Array:
+            parts = (slice(n, n + _ROUTED_AT_ONCE) for n in range(0, len(floors), _ROUTED_AT_ONCE))
+            return pa.concat_arrays([reachable(vectors[part], floors[part]) for part in parts])
+
+        return (
+            queries.withColumn("home", F.struct("region", "block"))
+            .withColumn("region", F.explode_outer(open_regions("vector", "floor")))
+            .join(self._blocks, "region")
+            .withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+            .where("struct(region, block) != home")
+            .drop("home", "blocks")
+        )
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each query's best matches, at or above its ``floor``, in the blocks that it visits.
+
+        A block with too many visitors is copied, and each copy takes a share of them.
+        """
+        block = F.struct("region", "block")
+        busy = find_hot_keys(KeyColumn(visits, block, pair_limit=self._block_rows))
+        sides = busy.salted(visits, block, "id", "vector"), busy.copied(self._candidates, block)
+        tile = ("region", "block", "_salt")
+        tiles = stack(sides).repartition(self._tasks, *tile).groupBy(*tile)
+        fields = "query_id long, vec_id long, score long"
+        return _ranked(tiles.applyInArrow(lambda rows: _search_tile(rows, k), fields), k)
+
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        block = "pmod(hash(vector, id), blocks) as block"
+        return rows.join(self._blocks, "region", "left").selectExpr("id", "vector", "region", block)
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: ColumnOrName) -> DataFrame:
@@ -85,26 +165,33 @@ def _usable(rows: DataFrame, vec_id: str, vector: ColumnOrName) -> DataFrame:
         .toDF("id", "vector")
         .selectExpr("bigint(id) as id", "cast(vector as array<bigint>) as vector")
         .where("id is not null and forall(vector, component -> component is not null)")
-        .distinct()
     )
 
 
-def _block_count(rows: DataFrame, block_components: int, cores: int) -> int:
-    """Enough blocks to bound their size and, if there are rows enough, to occupy the cores."""
-    total, width = rows.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
-    return max(1, math.ceil(total * width / block_components), min(cores, total // _MIN_BLOCK_ROWS))
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    ranked = top_per_key(matches, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _search_tile(rows: pa.Table, k: int) -> pa.Table:
-    queries = rows.filter(rows["is_query"])
-    candidates = rows.filter(pc.invert(rows["is_query"])).sort_by("id")
+    queries = rows.filter(rows["floor"].is_valid())
+    candidates = rows.filter(rows["floor"].is_null()).sort_by("id")
     names = ["query_id", "vec_id", "score"]
     if not queries.num_rows or not candidates.num_rows:
         return pa.table([np.empty(0, np.int64)] * 3, names)
-    width = pc.max(pc.list_value_length(rows["vector"])).as_py()
     query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
+    width, floors = _longest(rows["vector"]), queries["floor"].to_numpy()
     asking, offered = as_matrix(queries["vector"], width), as_matrix(candidates["vector"], width)
-    search = DualTreeSearch(asking, query_ids, offered, candidate_ids, k)
+    search = cover_tree.DualTreeSearch(asking, query_ids, offered, candidate_ids, k, floors)
     found = np.nonzero(search.best >= 0)
     matches = [query_ids[found[0]], candidate_ids[search.best[found]], search.scores[found]]
     return pa.table(matches, names)
+
+
+def _points(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The vectors as rows of floats; components beyond the candidates' ``width`` score nothing."""
+    return as_matrix(vectors, max(width, _longest(vectors)))[:, :width].astype(np.float64)
+
+
+def _longest(vectors: pa.Array | pa.ChunkedArray) -> int:
+    return pc.max(pc.list_value_length(vectors)).as_py() or 0

@@ -8,7 +8,7 @@ import pytest
 
 from carelane.llm import plain_sql, queries
 from carelane.llm.cover_tree import CoverTree, DualTreeSearch
-from carelane.llm.search import top_inner_products
+from carelane.llm.search import Regions, top_inner_products
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import by_sql, with_extras, write_corpus
 
@@ -70,6 +70,23 @@ def test_many_blocks_with_ties_and_clashing_names(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_queries_visit_few_blocks_of_clustered_vectors(spark, monkeypatch):
+    visits, search = [], Regions.search
+
+    def counting(regions, visitors, k):
+        visits.append(visitors.count())
+        return search(regions, visitors, k)
+
+    monkeypatch.setattr(Regions, "search", counting)
+    vectors = vectors_of("clustered")
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id int, vector array<int>")
+    found = top_inner_products(rows.where("vec_id < 100"), rows, 3, block_components=50 * 32)
+    best, scores = brute_force(vectors, range(100), 3)
+    expected = [(n, k + 1, best[n, k], scores[n, k]) for n in range(100) for k in range(3)]
+    assert sorted(found.collect()) == expected
+    assert sum(visits) < 0.1 * 100 * len(vectors) / 50
+
+
 def test_uneven_lengths_huge_components_and_too_few_candidates(spark):
     vectors = [(0, [2**40, 1]), (1, [2**22, 1, 7]), (2, []), (3, [2**40]), (4, [-(2**40)])]
     rows = spark.createDataFrame(vectors, "vec_id long, vector array<long>")

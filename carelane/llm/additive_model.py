@@ -13,7 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-_SINGLE_BINS = 128
+# A feature is cut into this many bins by count and again by width, for a table of one or of two.
+_SINGLE_BINS = 64
 _PAIR_BINS = 24
 _LEARNING_RATE = 0.1
 _RIDGE = 0.1
@@ -105,7 +106,7 @@ def _tree(term: Term, cells: np.ndarray, labels: np.ndarray, log_odds: np.ndarra
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Cuts at equal counts and, for the tails, at equal widths; each halfway between two values."""
-    seen, shares = np.unique(values), np.linspace(0, 1, bins // 2)
+    seen, shares = np.unique(values), np.linspace(0, 1, bins + 1)
     by_count = np.quantile(values, shares, method="lower")
     by_width = seen[0] + shares * (seen[-1] - seen[0])
     places = np.unique(np.searchsorted(seen, [by_count, by_width], side="right") - 1)

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelane.llm.additive_model import AdditiveModel, fit_additive_model
-from carelane.llm.batches import as_lists, as_matrix, batch_udf, offsets_of
+from carelane.llm.batches import as_lists, as_matrix, batch_udf, bytes_of
 from carelane.llm.columns import ColumnOrName, text_of
+from carelane.llm.sampling import hash_sample
 
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 20_000
@@ -33,12 +34,16 @@ _BYTE_KINDS = {
     "markup": b"|<>[]{}\\/",
 }
 _KIND_OF_BYTE = np.array([[byte in kind for kind in _BYTE_KINDS.values()] for byte in range(256)])
+_IS_WORDLIKE = np.array([byte >= 128 or chr(byte).isalnum() for byte in range(256)])
+_IS_USUAL_ENDING = _IS_WORDLIKE | np.isin(range(256), list(b".,"))
 
 FEATURES = (
     *_BYTE_KINDS,
     "words",
     "word_length",
     "short_words",
+    "bare_symbols",
+    "odd_endings",
     "distinct_words",
     "commonest_word",
     "stuttered_words",
@@ -64,14 +69,8 @@ def fit_quality_model(
     their measures are collected. Null ids and other labels are passed over. Repeats count once; a
     document with both labels counts for both. Without examples, every text scores one half.
     """
-    picked = (
-        labels.select(doc_id, F.col(label).cast("double"))
-        .toDF("id", "label")
-        .where("id is not null and label in (0, 1)")
-        .distinct()
-        .orderBy(F.xxhash64("id"), "label")
-        .limit(max_examples)
-    )
+    verdicts = labels.select(doc_id, F.col(label).cast("double")).toDF("id", "label")
+    picked = hash_sample(verdicts.where("id is not null and label in (0, 1)"), max_examples)
 
     def measures(texts: pa.Array) -> pa.Array:
         return as_lists(measure_texts(texts))
@@ -118,12 +117,15 @@ def _word_measures(words: list[bytes]) -> tuple[float, ...]:
     numbered = pa.array(words, pa.binary()).dictionary_encode()
     numbers = numbered.indices.to_numpy().astype(np.int64)
     counts = np.bincount(numbers)
-    lengths = np.diff(offsets_of(numbered.dictionary))
+    spellings, offsets = bytes_of(numbered.dictionary)
+    lengths = np.diff(offsets)
     triples = np.sort((numbers[:-2] * len(counts) + numbers[1:-1]) * len(counts) + numbers[2:])
     return (
         total,
         counts @ lengths / total,
         counts @ (lengths <= 3) / total,
+        counts @ ~np.logical_or.reduceat(_IS_WORDLIKE[spellings], offsets[:-1]) / total,
+        counts @ ~_IS_USUAL_ENDING[spellings[offsets[1:] - 1]] / total,
         len(counts) / total,
         counts.max() / total,
         np.count_nonzero(numbers[1:] == numbers[:-1]) / total,

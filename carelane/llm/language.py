@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from carelane.llm.batches import as_lists, as_matrix, batch_udf
 from carelane.llm.columns import ColumnOrName, text_of
+from carelane.llm.sampling import among_least
 from carelane.operators.ranking import top_per_key
 from carelane.operators.reshape import spread
 from carelane.session import materialize, materialize_counted
@@ -154,10 +155,9 @@ def _balanced_sample(labelled: DataFrame, size: int, max_languages: int) -> tupl
     if languages > min(size, max_languages):
         raise ValueError(f"{languages} languages need at least as many landmarks and examples")
     quota = size // max(languages, 1)
-    # Thinning first means that a language sends little more than its quota through the shuffle.
     thinned = (
         hashed.join(F.broadcast(counts), "language")
-        .where(f"hash / power(2, 64) + 0.5 <= {1.2 * quota + 50}d / texts")
+        .where(among_least(F.col("hash"), quota, F.col("texts")))
         .select("language", "hash", "text")
         .distinct()
     )
@@ -168,7 +168,8 @@ def _balanced_sample(labelled: DataFrame, size: int, max_languages: int) -> tupl
 def _ridge(kernel: np.ndarray, among_landmarks: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """One-versus-rest coefficients per landmark, scaled so that a softmax gives probabilities.
 
-    The scale is the one under which the leave-one-out predictions are likeliest.
+    The scale is the one under which the leave-one-out predictions are likeliest. It has a lower
+    limit, since languages with a single example would otherwise flatten all probabilities.
     """
     values, vectors = np.linalg.eigh(among_landmarks.astype(np.float64))
     whitening = vectors[:, values > 1e-5] / np.sqrt(values[values > 1e-5])
@@ -181,7 +182,7 @@ def _ridge(kernel: np.ndarray, among_landmarks: np.ndarray, classes: np.ndarray)
     def likelihood(scale: float) -> float:
         return np.log(_softmax(scale * left_out)[targets == 1] + 1e-12).sum()
 
-    return max(np.geomspace(1, 32, 21), key=likelihood) * whitening @ solution
+    return max(np.geomspace(4, 32, 13), key=likelihood) * whitening @ solution
 
 
 def _presence(spectra: Sequence[np.ndarray], grams: np.ndarray) -> Iterator[np.ndarray]:

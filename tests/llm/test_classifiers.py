@@ -88,6 +88,9 @@ def test_measures_worked_out_by_hand():
         | dict(commonest_word=4 / 6, stuttered_words=0.5, distinct_triples=5 / 6)
         | dict(line_length=3, distinct_lines=1, finished_lines=0.5)
     )
+    (row,) = quality.measure_texts(pa.array(["café | now!! 7, -- été.".encode()]))
+    measures = dict(zip(quality.FEATURES, row))
+    assert (measures["bare_symbols"], measures["odd_endings"]) == (2 / 6, 3 / 6)
 
 
 def test_quality_training_is_bounded_and_ignores_other_columns(spark, monkeypatch):
@@ -141,6 +144,13 @@ def test_a_rare_language_is_learnt_beside_a_flood_of_copies(spark):
         language.fit_language_model(docs, landmarks=1)
 
 
+def test_one_example_of_each_language_is_recognised_with_confidence(spark):
+    phrases = {"en": "the red house", "de": "das rote Haus", "fr": "où est-il", "pl": "żółty dom"}
+    docs = documents(spark, [(0, text, name) for name, text in phrases.items()])
+    guess = language.predict_language("text", language.fit_language_model(docs))
+    assert docs.where((guess["language"] == docs.lang) & (guess["score"] > 0.5)).count() == 4
+
+
 def test_without_examples_no_language_is_determined(spark):
     docs = documents(spark, [(1, "some text", None)])
     guess = language.predict_language("text", language.fit_language_model(docs))

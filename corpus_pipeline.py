@@ -32,10 +32,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the documents' languages with a probability of one half.
 
-    Null texts and those without a letter go, and so does everything if no language can be learnt.
+    Null texts and those without a letter go. If no language can be learnt, all rows stay.
     A row's own ``lang``, null or not, is no input of its score, and repeated rows fare alike.
     """
     model = language.fit_language_model(docs.where(~corpus.LANGUAGE_HOLD_OUT.holds()))
+    if not model.languages:
+        return docs
     return docs.where(language.predict_language("text", model)["score"] >= MIN_LANGUAGE_SCORE)
 
 

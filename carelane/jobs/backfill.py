@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelane.clock import RunClock
 from carelane.jobs.refresh import FeedFailed, refresh
 from carelane.operators.reshape import literal_table, stack
-from carelane.plans.catalog import FACTS
+from carelane.plans.catalog import FACTS, publish_models
 from carelane.sources.schemas import schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Snapshot, Warehouse
@@ -20,8 +20,10 @@ BACKFILL_LOG = "backfill_log"
 
 _LOG_SCHEMA = schema_of("run_time:time outcome failed_feed")
 
-# The mark that holds the last day that has been dealt with.
+# The marks for the last day dealt with, and for the commit and run time of the last good one.
 _DONE_UNTIL = "backfill:done_until"
+_GOOD_COMMIT = "backfill:good_commit"
+_GOOD_RUN_TIME = "backfill:good_run_time"
 
 # The columns of each fact whose values the trend counts.
 _MEASURES = {
@@ -39,6 +41,7 @@ def backfill(
     A missing or rejected extract ends its day after the loads before it, and the next day goes on.
     A day's snapshots, its log row and its mark are one commit, so a restart skips or doubles
     nothing. Staging only moves forward: days up to the last one dealt with are passed over.
+    The models of the last successful day are left published.
     """
     done_until = warehouse.snapshot().marks.get(_DONE_UNTIL, "")
     for day in (day for day in _days(first_day, last_day) if str(day) > done_until):
@@ -53,8 +56,13 @@ def backfill(
             if not failed_feed:
                 for fact in FACTS:
                     change.keep_as(snapshot_name(fact, day), fact)
+                change.marks[_GOOD_COMMIT] = change.base.number
+                change.marks[_GOOD_RUN_TIME] = str(clock.run_time)
             change.append(BACKFILL_LOG, literal_table(inputs.spark, [entry], _LOG_SCHEMA))
             change.marks[_DONE_UNTIL] = str(day)
+    if _GOOD_COMMIT in (marks := warehouse.snapshot().marks):
+        clock = RunClock.at(datetime.fromisoformat(marks[_GOOD_RUN_TIME]))
+        publish_models(inputs.over(warehouse.snapshot(marks[_GOOD_COMMIT])), clock)
 
 
 def snapshot_name(fact: str, day: date) -> str:

@@ -51,7 +51,9 @@ def test_a_backfill_passes_a_failed_day_and_survives_a_crash(
     ]
     assert catch_up() == expected
     state = warehouse.snapshot()
+    spark.catalog.dropTempView("fact_rt_pathway")
     assert catch_up() == expected and warehouse.snapshot() == state
+    assert spark.table("fact_rt_pathway").count() == 3
     assert values(warehouse.read("rt_referral"), "r_number") == ["-1", "-2", "0"]
     (kept,) = state.folders(snapshot_name("fact_rt_pathway", day(-2)))
     assert f"{warehouse.root}/{kept}" not in warehouse.unused_folders()

@@ -136,8 +136,8 @@ def load_workbooks(
     unpacked, problem = open_workbooks(files)
     records = workbooks.workbook_records(unpacked).withColumn("load_timestamp", load_timestamp)
     counts = _create_or_extend(change, CLINIC, _appended(staged, records))
-    size = "aggregate(sheets, 0L, (total, sheet) -> total + size(sheet.rows)) as records"
-    change.append(WORKBOOK_LOG, unpacked.selectExpr("path", "extracted_at", "problem", size))
+    opened = unpacked.groupBy("path", "extracted_at", "problem")
+    change.append(WORKBOOK_LOG, opened.agg(F.expr("sum(array_size(sheet.rows)) as records")))
     return _logged(LoadReport(CLINIC, counts["inserted"], problem=problem, **counts))
 
 

@@ -121,6 +121,13 @@ def test_workbook_cells_read_alike_however_they_are_stored(spark, tmp_path, capl
     assert "3 workbooks are not usable" in caplog.text
 
 
+def test_a_long_sheet_is_read_in_pieces(spark, tmp_path):
+    sheets = {"New Bookings": sheet_xml([["PAS No"], *([n] for n in range(2, 4502))])}
+    workbook = workbook_file("long.xlsx", day(0), sheets | {"Appointments": ""})
+    rows = read_clinic_workbooks(spark, write_inputs(tmp_path, clinic_workbooks=[workbook]))
+    assert sorted(values(rows, "sheet_row", "pas_number")) == [(n, str(n)) for n in range(2, 4502)]
+
+
 def test_drop_folders_give_feed_and_extraction_time(spark, tmp_path):
     for name in ("rt_ct/RT_CT_2025-06-27_0500_7.csv", "oncology_clinic/Clinics.xlsx"):
         file = tmp_path / name

@@ -1,34 +1,37 @@
 """Finding extracts, deciding whether they may be loaded, and choosing the records to keep.
 
-An extract is all files of one feed with the same ``extracted_at``. Only one line of facts per
-extract ever leaves the cluster, however many files and records it has.
+An extract is all files of one feed with the same ``extracted_at``. Its files are parsed once, into
+a table that is both checked and loaded. Only one line of facts per extract ever leaves the cluster,
+however many files and records it has.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelane.functions.text import marker_to_null, usable_id
 from carelane.functions.times import wall_clock
 from carelane.ingest.records import clean_records, keyed_intake_records
 from carelane.ingest.rules import DELETING_FEEDS, MERGE_RULES
 from carelane.operators.ranking import first_per_key, keep_latest, key_frequencies
-from carelane.session import concurrently
+from carelane.session import concurrently, materialize
 from carelane.sources import csv_files
-from carelane.sources.layouts import ACTIVITY_ID, LAYOUTS
+from carelane.sources.layouts import LAYOUTS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, order=True)
 class Extract:
-    """One extract; `inspect` fills in the fields that depend on the content of its files."""
+    """One extract; `inspect` fills in the fields that depend on the content of its files.
+
+    ``parsed`` holds its records, and those of its feed's extracts that were inspected with it.
+    """
 
     feed: str
     extracted_at: datetime
@@ -39,6 +42,7 @@ class Extract:
     absent_columns: tuple[str, ...] = ()
     has_ids: bool = False
     problem: str | None = None
+    parsed: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
     def accepted(self) -> bool:
@@ -80,30 +84,19 @@ def files_of(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
 
 def summarise(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
     """One row per extract among `feed_files`: its size, and the columns that some file lacks."""
-
-    def has_id(line: Column) -> Column:
-        text = csv_files.field_text(csv_files.split_line(line), "id_index")
-        return F.isnotnull(usable_id(marker_to_null(text)))
-
     expected = csv_files.names_per_feed(feeds, lambda layout: layout.columns)
-    opened = csv_files.with_header(files, feeds).withColumns(
-        {"lines": csv_files.lines(), "id_index": csv_files.field_index(ACTIVITY_ID)}
-    )
-    below_header = F.expr("slice(lines, 2, size(lines))")
-    per_file = opened.select(
+    per_file = csv_files.with_header(files, feeds).select(
         "feed",
         "extracted_at",
         F.length("content").alias("bytes"),
-        csv_files.record_count("lines").alias("records"),
+        csv_files.record_count(csv_files.lines()).alias("records"),
         F.array_except(expected, "header").alias("absent"),
-        (F.expr("id_index >= 0") & F.exists(below_header, has_id)).alias("has_ids"),
     )
     return per_file.groupBy("feed", "extracted_at").agg(
         F.expr("count(*) as files"),
         F.expr("sum(bytes) as total_bytes"),
         F.expr("sum(records) as records"),
         F.expr("sort_array(array_distinct(flatten(collect_set(absent)))) as absent_columns"),
-        F.expr("bool_or(has_ids) as has_ids"),
     )
 
 
@@ -112,22 +105,16 @@ def inspect(files: DataFrame, extracts: Sequence[Extract]) -> list[Extract]:
     if not extracts:
         return []
     summary = summarise(files_of(files, extracts), list(_by_feed(extracts)))
-    found = {(row.feed, row.extracted_at): row for row in summary.collect()}
+    headers = summary.select("feed", "extracted_at", "absent_columns")
+    found = {(feed, time): tuple(absent) for feed, time, absent in headers.collect()}
     described = []
     for extract in extracts:
-        row = found[extract.feed, extract.extracted_at]
-        missing = [name for name in LAYOUTS[extract.feed].required if name in row.absent_columns]
-        described.append(
-            replace(
-                extract,
-                records=row.records,
-                absent_columns=tuple(row.absent_columns),
-                has_ids=row.has_ids,
-                problem=f"required columns are missing: {', '.join(missing)}" if missing else None,
-            )
-        )
+        absent = found[extract.feed, extract.extracted_at]
+        missing = [name for name in LAYOUTS[extract.feed].required if name in absent]
+        problem = f"required columns are missing: {', '.join(missing)}" if missing else None
+        described.append(replace(extract, absent_columns=absent, problem=problem))
     groups = concurrently(
-        files.sparkSession, lambda group: _check_ids(files, group), _by_feed(described).values()
+        files.sparkSession, lambda group: _parsed(files, group), _by_feed(described).values()
     )
     inspected = sorted(extract for group in groups for extract in group)
     for each in inspected:
@@ -136,15 +123,20 @@ def inspect(files: DataFrame, extracts: Sequence[Extract]) -> list[Extract]:
     return inspected
 
 
-def kept_records(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
-    """The records that loads take from accepted extracts of one feed: one per id and extract."""
-    records = _records(files, extracts)
+def kept_records(extracts: Sequence[Extract]) -> DataFrame:
+    """The records that loads take, one per id and extract.
+
+    The extracts must be accepted ones of one feed, from one call of `inspect`.
+    """
+    times = [wall_clock(extract.extracted_at) for extract in extracts]
+    records = extracts[0].parsed.where(F.col("extracted_at").isin(*times))
     rule = MERGE_RULES.get(extracts[0].feed)
     if not rule or rule.strict_ids:
         return records
     # Partitioned by the id alone, a single extract needs no second shuffle for its merge.
     keys = [rule.key] if len(extracts) == 1 else [rule.key, "extracted_at"]
-    return keep_latest(records, keys, rule.event_time, csv_files.FILE_ORDER)
+    usable = records.where(F.isnotnull(rule.key))
+    return keep_latest(usable, keys, rule.event_time, csv_files.FILE_ORDER)
 
 
 def _listing(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
@@ -159,20 +151,28 @@ def _records(files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     return clean_records(chosen, extracts[0].feed)
 
 
-def _check_ids(files: DataFrame, extracts: list[Extract]) -> list[Extract]:
-    """Reject the extracts with null or repeated ids, if their feed does not tolerate them."""
-    rule = MERGE_RULES.get(extracts[0].feed)
-    complete = [extract for extract in extracts if extract.accepted]
-    if not rule or not rule.strict_ids or not complete:
-        return extracts
-    faults = dict(
-        key_frequencies(_records(files, complete), ["extracted_at", rule.key])
-        .where(f"{rule.key} is null or records > 1")
-        .groupBy("extracted_at")
-        .agg(F.expr("sum(records) || ' records have an unusable or repeated id'"))
-        .collect()
+def _parsed(files: DataFrame, extracts: list[Extract]) -> list[Extract]:
+    """Parse and count one feed's extracts, rejecting null or repeated ids if the feed is strict."""
+    feed, rule = extracts[0].feed, MERGE_RULES.get(extracts[0].feed)
+    columns = "extracted_at", *csv_files.FILE_ORDER, *LAYOUTS[feed].columns
+    parsed = materialize(_records(files, extracts).select(*columns), "records")
+    ids = parsed.selectExpr("extracted_at", f"{rule.key if rule else 'null'} as id", "1 as records")
+    if is_strict := rule is not None and rule.strict_ids:
+        ids = key_frequencies(ids, ["extracted_at", "id"])
+    counts = ids.groupBy("extracted_at").agg(
+        F.expr("sum(records)"),
+        F.expr("count(id) > 0"),
+        F.expr("sum(if(id is null or records > 1, records, 0))"),
     )
-    return [replace(each, problem=faults.get(each.extracted_at, each.problem)) for each in extracts]
+    facts = {time: values for time, *values in counts.collect()}
+
+    def described(extract: Extract) -> Extract:
+        records, has_ids, faulty = facts.get(extract.extracted_at, (0, False, 0))
+        if extract.accepted and is_strict and faulty:
+            extract = replace(extract, problem=f"{faulty} records have an unusable or repeated id")
+        return replace(extract, records=records, has_ids=has_ids, parsed=parsed)
+
+    return [described(extract) for extract in extracts]
 
 
 def _by_feed(extracts: Sequence[Extract]) -> dict[str, list[Extract]]:

@@ -18,7 +18,7 @@ from carelane.sources.csv_files import FILE_ORDER
 from carelane.sources.layouts import ACTIVITY_ID
 
 
-def staging_history(staged: DataFrame, files: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
+def staging_history(staged: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     """The `version_history` of a staging table under a series of its feed's inspected extracts.
 
     Step ``n`` is the n-th extract, loaded with its own day as today.
@@ -28,7 +28,7 @@ def staging_history(staged: DataFrame, files: DataFrame, extracts: Sequence[Extr
     if not accepted:
         return unchanged
     step = F.array_position(_step_times(extracts), F.col("extracted_at")).cast("int")
-    records = kept_records(files, accepted).withColumn("step", step)
+    records = kept_records(accepted).withColumn("step", step)
     rule = MERGE_RULES.get(accepted[0].feed)
     if not rule:
         added = absent_rows(staged, records, REFERRAL_KEY, ["step", *FILE_ORDER])
@@ -53,7 +53,7 @@ def reschedules(staged: DataFrame, files: DataFrame) -> DataFrame:
         "brought forward": "new_time < old_time",
     }
     return (
-        staging_history(staged, files, extracts)
+        staging_history(staged, extracts)
         .withColumns({"following": following, "old_time": F.col("first_treat_date")})
         .withColumn("new_time", only_if("following.step = ended_at", "following.first_treat_date"))
         .where("ended_at is not null and old_time is not null and not old_time <=> new_time")

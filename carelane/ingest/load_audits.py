@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
-from carelane.ingest.extracts import Extract, files_of, kept_records, newest_extracts
+from carelane.ingest.extracts import Extract, kept_records, newest_extracts
 from carelane.ingest.loads import loaded_rows, with_action
-from carelane.ingest.records import clean_records
 from carelane.ingest.rules import ACTIVITY_FEEDS, DELETING_FEEDS, KEYED_FEEDS, MERGE_RULES
 from carelane.operators.merge import vanished
 from carelane.operators.reshape import literal_table, stack
@@ -28,7 +27,7 @@ def row_counts(tables: Tables, clock: RunClock) -> DataFrame:
 
     def counted(feed: str) -> DataFrame:
         if extract := extracts.get(feed):
-            records, rows = extract.records, loaded_rows(tables[feed], files, extract, clock)
+            records, rows = extract.records, loaded_rows(tables[feed], extract, clock)
         else:
             records, rows = 0, with_action(tables[feed], "untouched")
         return rows.selectExpr(
@@ -50,8 +49,7 @@ def pending_deletions(tables: Tables, clock: RunClock) -> DataFrame:
 
     def deletions(extract: Extract) -> DataFrame:
         feed, rule = extract.feed, MERGE_RULES[extract.feed]
-        reported = clean_records(files_of(files, [extract]), feed)
-        gone = vanished(tables[feed], reported, rule.key, rule.expected(clock))
+        gone = vanished(tables[feed], kept_records([extract]), rule.key, rule.expected(clock))
         labelled = gone.withColumns({"feed": F.lit(feed), "event_time": F.col(rule.event_time)})
         return labelled.select(*_DELETIONS.names)
 
@@ -65,7 +63,7 @@ def ignored_corrections(tables: Tables) -> DataFrame:
     files = tables["extract_files"]
 
     def corrections(extract: Extract) -> DataFrame:
-        return _discarded_values(tables[extract.feed], kept_records(files, [extract]), extract.feed)
+        return _discarded_values(tables[extract.feed], kept_records([extract]), extract.feed)
 
     extracts = [each for each in newest_extracts(files, ACTIVITY_FEEDS).values() if each.accepted]
     found = concurrently(tables.spark, corrections, extracts)

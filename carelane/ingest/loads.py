@@ -68,16 +68,14 @@ def with_action(rows: DataFrame, action: str) -> DataFrame:
     return rows.withColumn("action", F.lit(action))
 
 
-def loaded_rows(
-    staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
-) -> DataFrame:
+def loaded_rows(staged: DataFrame, extract: Extract, clock: RunClock) -> DataFrame:
     """The staging table under a load of the extract, each row with the ``action`` taken on it.
 
     Deleted rows are still in. Nothing is written, so this also serves as a dry run.
     """
     if not extract.accepted:
         return with_action(staged, "untouched")
-    records = kept_records(files, [extract])
+    records = kept_records([extract])
     if extract.feed in MERGE_RULES:
         return _merged(staged, records, extract, clock)
     if extract.feed == CLINIC:
@@ -87,7 +85,7 @@ def loaded_rows(
 
 
 def load_extract(
-    change: Change, staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
+    change: Change, staged: DataFrame, extract: Extract, clock: RunClock
 ) -> LoadReport:
     """Write the staging table as the extract leaves it; a rejected extract leaves it as it is.
 
@@ -96,17 +94,16 @@ def load_extract(
     """
     feed, counts = extract.feed, {}
     if feed in MERGE_RULES and extract.accepted:
-        counts = _merge_into_months(change, staged, files, extract, clock)
+        counts = _merge_into_months(change, staged, extract, clock)
     elif extract.accepted or feed not in change.base:
-        counts = _create_or_extend(change, feed, loaded_rows(staged, files, extract, clock))
+        counts = _create_or_extend(change, feed, loaded_rows(staged, extract, clock))
     return _logged(LoadReport(feed, extract.records, problem=extract.problem, **counts))
 
 
 def load_newest(change: Change, tables: Tables, feed: str, clock: RunClock) -> LoadReport:
     """Load the feed's newest extract; raise `LoadError` if it has none."""
-    files = tables["extract_files"]
-    extract = required_extract(newest_extracts(files, [feed]), feed)
-    return load_extract(change, tables[feed], files, extract, clock)
+    extract = required_extract(newest_extracts(tables["extract_files"], [feed]), feed)
+    return load_extract(change, tables[feed], extract, clock)
 
 
 def load_newest_workbooks(change: Change, tables: Tables, clock: RunClock) -> LoadReport:
@@ -173,15 +170,16 @@ def _create_or_extend(change: Change, table: str, rows: DataFrame) -> dict[str,
 
 
 def _merge_into_months(
-    change: Change, staged: DataFrame, files: DataFrame, extract: Extract, clock: RunClock
+    change: Change, staged: DataFrame, extract: Extract, clock: RunClock
 ) -> dict[str, int]:
     """Merge into the months in which a row comes, changes or goes; the rest is only searched.
 
     Rows of other months that are not yet laid out by month are copied there, without a shuffle.
     """
     feed, rule = extract.feed, MERGE_RULES[extract.feed]
-    records = materialize(kept_records(files, [extract]).select(*staged.columns), "records")
-    affected = [records, staged.join(records, rule.key, "left_semi")]
+    records = kept_records([extract]).select(*staged.columns)
+    ids = extract.parsed.select(rule.key).distinct()
+    affected = [extract.parsed, staged.join(ids, rule.key, "left_semi")]
     if extract.deletes:
         affected.append(staged.where(rule.expected(clock)))
     months = months_of(stack(affected), rule.event_time) | {UNPARTITIONED}

@@ -13,7 +13,7 @@ from carelane.sources.csv_files import lines, read_records, record_count
 
 
 def clean_records(files: DataFrame, feed: str) -> DataFrame:
-    """The feed's records after its own cleaning; repeats are still in."""
+    """All of the feed's records after its own cleaning, which turns unusable ids into null."""
     records = read_records(files, feed)
     if feed == "oncology_clinic":
         return records.withColumns({name: strip(name) for name in ("pas_number", "nhs_number")})
@@ -22,7 +22,7 @@ def clean_records(files: DataFrame, feed: str) -> DataFrame:
         records = records.withColumn("appointment_status", status)
     rule = MERGE_RULES.get(feed)
     if rule and not rule.strict_ids:
-        return records.withColumn(rule.key, usable_id(rule.key)).where(F.isnotnull(rule.key))
+        return records.withColumn(rule.key, usable_id(rule.key))
     return records
 
 

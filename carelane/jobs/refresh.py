@@ -11,7 +11,6 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -114,11 +113,6 @@ class _Run:
         self.extracts: dict[str, Extract] = {}
         self.outcomes: list[tuple] = []
 
-    @cached_property
-    def files(self) -> DataFrame:
-        """One listing for the whole attempt, so that no file is loaded without being checked."""
-        return self.inputs["extract_files"]
-
     def complete(self, stages: Sequence[str], load_until_failure: bool = False) -> None:
         """Do the stages that this run has not done yet, and log the outcomes even on failure."""
         marks = self.warehouse.snapshot().marks
@@ -141,7 +135,7 @@ class _Run:
 
     def _first_failure(self, feeds: Sequence[str]) -> FeedFailed | None:
         if feeds:
-            self.extracts = newest_extracts(self.files, feeds)
+            self.extracts = newest_extracts(self.inputs["extract_files"], feeds)
         for feed in feeds:
             if feed not in self.extracts:
                 return FeedFailed(feed, f"feed {feed} has no extract")
@@ -159,8 +153,7 @@ class _Run:
     def _perform(self, stage: str, change: Change) -> str:
         tables = self.inputs.over(change.base)
         if stage in KEYED_FEEDS:
-            extract = self.extracts[stage]
-            return str(loads.load_extract(change, tables[stage], self.files, extract, self.clock))
+            return str(loads.load_extract(change, tables[stage], self.extracts[stage], self.clock))
         if stage == loads.CLINIC:
             return str(loads.load_newest_workbooks(change, tables, self.clock))
         if stage == "lookups":

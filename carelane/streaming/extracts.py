@@ -188,7 +188,7 @@ class ExtractIngest:
             return self._replay(work, inbox, change)
         (extract,) = inspect(inbox, work.pending)
         staged, clock = change.base.read(work.feed), RunClock.at(extract.extracted_at)
-        report = load_extract(change, staged, inbox, extract, clock)
+        report = load_extract(change, staged, extract, clock)
         staged_rows = work.settled[-1].staged_rows + report.inserted - report.deleted
         return [_Applied.of(extract, staged_rows, work.base_commit)]
 
@@ -205,7 +205,7 @@ class ExtractIngest:
                 F.expr(f"count_if(step <= {step} and (ended_at > {step}) is not false) as `{step}`")
                 for step in range(1, len(extracts) + 1)
             ]
-            history = staging_history(staged, inbox, extracts).observe(sizes, *standing)
+            history = staging_history(staged, extracts).observe(sizes, *standing)
             current = history.where("ended_at is null").select(*staged.columns)
             by_month = None
             if rule := MERGE_RULES.get(work.feed):

@@ -64,9 +64,10 @@ def fingerprints(
     only if ``docs`` is not already partitioned by a kept column.
     """
     kept = docs.select(*keep)
-    names = aside_names(kept)
+    # Repeated rows are merged and counted, but only within a partition, which bounds their number.
+    names = [*aside_names(kept), "partition"]
     postings = (
-        docs.select(*keep, _terms(text))
+        docs.select(*keep, F.spark_partition_id(), _terms(text))
         .toDF(*names, "terms")
         .withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
         .select(*names, "all_terms", F.posexplode_outer("terms").alias("place", "term"))

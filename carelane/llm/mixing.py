@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from carelane.llm.columns import ColumnOrName, restored, row_hash, set_aside
 from carelane.llm.splitting_tree import split_quotas
+from carelane.operators.hot_keys import KeyColumn, find_hot_keys
 from carelane.operators.lookup import MAX_BROADCAST_ROWS
+from carelane.operators.prefix_sums import total_before
 from carelane.session import materialize, materialize_counted
 
 MIN_SHARDS = 32
@@ -72,12 +74,16 @@ def mix_sources(
     Each draw is a row with its ``epoch``, ``shard`` and gapless ``slot``, which replace columns of
     those names. A shard is one partition, in slot order; by default there are enough ``shards`` for
     about a thousand blocks each. Null is a source like any other. Rows whose size is null or not
-    positive are never drawn. Rows with equal ``identity`` each count, but share a block; copies of
-    a text under different ids are spread.
+    positive are never drawn. Rows with equal ``identity`` are drawn independently, and which of
+    them gets which draws is left open.
     """
     dice = F.xxhash64(F.lit(seed), row_hash(identity))
     carried = set_aside(rows, name=source, size=F.greatest(size, F.lit(0)), dice=dice)
     sizes = materialize(carried.select("name", "size", "dice"), "sizes")
+    if repeats := find_hot_keys(KeyColumn(sizes, "dice", pair_limit=1)):
+        apart = _told_apart(repeats.only(carried, "dice"))
+        carried = repeats.without(carried, "dice").union(apart)
+        sizes = repeats.without(sizes, "dice").union(apart.select(*sizes.columns))
     totals = sizes.groupBy(F.col("name").alias("source")).agg(F.sum("size").alias("source_size"))
     weighted = totals.withColumn("weight", weight)
     targets, sources = materialize_counted(_targets(weighted, share, max_epochs), "targets")
@@ -111,6 +117,14 @@ def mix_sources(
     return Mix(restored(mixed, rows, "epoch", "shard", "slot"), targets)
 
 
+def _told_apart(repeated: DataFrame) -> DataFrame:
+    """Number the repeats of each row and give each its own ``dice``, lest they share a block."""
+    listed = repeated.withColumns({"row": F.monotonically_increasing_id(), "one": F.lit(1)})
+    listed = materialize(listed, "repeats")
+    numbered = total_before(listed, group="dice", order="row", amount="one", name="repeat")
+    return numbered.withColumn("dice", F.xxhash64("dice", "repeat")).select(*repeated.columns)
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Each source's weight times a common level, but no more than its cap.
 

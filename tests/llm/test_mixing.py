@@ -80,6 +80,19 @@ def test_a_hot_source_caps_and_even_shards(spark):
     assert set(mixed(rows, seed=1).rows.collect()) != set(drawn)
 
 
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_shards(spark):
+    rows = spark.range(6000).selectExpr("greatest(id, 2000) as id", "'a' as source", "5 as words")
+
+    def drawn(rows):
+        mix = mix_sources(rows, cycling_weights(1), size="words", block_size=20, shards=4)
+        return sorted(mix.rows.select("id", "shard", "slot").collect())
+
+    placed = drawn(rows)
+    repeats = Counter(row.shard for row in placed if row.id == 2000)
+    assert sum(repeats.values()) == 2001 and max(repeats.values()) < 600
+    assert drawn(rows.repartition(3)) == placed
+
+
 @pytest.mark.parametrize("shards", [1, 7, 100])
 def test_the_tree_hands_out_every_position_once(spark, shards):
     quotas = {"a": 61, "b": 1, "c": 0, "d": 20}

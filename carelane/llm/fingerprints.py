@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from carelane.llm.columns import ColumnOrName, aside_names, restored, text_of
 from carelane.session import materialize_counted
 
-# Each subset keeps a term with probability 2 ** -halvings.
+# Each of five series halves the lexicon ten times, and every half that it takes off is a subset.
 SUBSETS_PER_SIZE = 5
-SUBSET_HALVINGS = tuple(halvings for halvings in range(1, 11) for _ in range(SUBSETS_PER_SIZE))
+HALVINGS = 10
 
 MAX_BROADCAST_TERMS = 4_000_000
 
@@ -110,9 +110,16 @@ def _terms(text: ColumnOrName) -> Column:
 
 
 def _subsets(seed: int) -> Column:
-    """The ``terms`` within each subset: those whose hash has given values at some random bits."""
-    dice, subsets = random.Random(seed), []
-    for halvings in SUBSET_HALVINGS:
-        bits = sum(1 << bit for bit in dice.sample(range(63), halvings))
-        subsets.append(f"filter(terms, term -> (term & {bits}L) = {bits & dice.getrandbits(63)}L)")
-    return F.expr(f"array({', '.join(subsets)})")
+    """The ``terms`` within each subset. Every halving goes by another random bit of the hashes."""
+    bits = random.Random(seed).sample(range(64), SUBSETS_PER_SIZE * HALVINGS)
+
+    def series(number: int) -> str:
+        return f"""aggregate(
+            array({", ".join(map(str, bits[number::SUBSETS_PER_SIZE]))}),
+            (terms as rest, cast(array() as array<array<bigint>>) as taken),
+            (so_far, bit) -> (
+                filter(so_far.rest, term -> bit_get(term, bit) = 0) as rest,
+                array_append(so_far.taken, filter(so_far.rest, term -> bit_get(term, bit) = 1))
+                    as taken)).taken"""
+
+    return F.concat(*(F.expr(series(number)) for number in range(SUBSETS_PER_SIZE)))

@@ -66,12 +66,12 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1")
     regions = Regions(_usable(candidates, vec_id, vector), block_components)
-    asking = materialize(regions.with_home_block(_usable(queries, vec_id, vector)), "queries")
-    at_home = regions.search(asking.withColumn("floor", F.lit(cover_tree.LOWEST)), k)
-    at_home = materialize(at_home, "matches")
+    asking = materialize(regions.with_home_block(_usable(queries, vec_id, vector), k), "queries")
+    no_floor = F.lit(cover_tree.LOWEST)
+    at_home = materialize(regions.search(asking.withColumn("floor", no_floor), k), "matches")
     floors = at_home.where(F.col("rank") == k).selectExpr("query_id as id", "score as floor")
-    further = regions.within_reach(asking.join(floors, "id", "left"))
-    return _ranked(at_home.union(regions.search(further, k)), k)
+    floored = asking.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    return _ranked(at_home.union(regions.search(regions.within_reach(floored), k)), k)
 
 
 class Regions:
@@ -96,22 +96,27 @@ class Regions:
         place = batch_udf(nearest, "region int, gap double")("vector")
         placed = candidates.distinct().withColumn("place", place).select("id", "vector", "place.*")
         placed = materialize(placed, "regions")
-        self._radii, blocks = np.zeros(len(centres)), np.ones(len(centres), np.int32)
+        self._radii, self._sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
         extents = placed.groupBy("region").agg(F.max("gap"), F.count("*"))
         for region, radius, size in extents.collect():
-            self._radii[region], blocks[region] = radius, math.ceil(size / self._block_rows)
+            self._radii[region], self._sizes[region] = radius, size
+        blocks = np.ceil(self._sizes / self._block_rows).clip(min=1).astype(np.int32)
         listed = pa.table({"region": np.arange(len(centres), dtype=np.int32), "blocks": blocks})
         self._blocks = F.broadcast(spark.createDataFrame(listed))
         usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._tasks = max(2 * int(blocks.sum()), usual_tasks)
         self._candidates = self._in_blocks(placed)
 
-    def with_home_block(self, queries: DataFrame) -> DataFrame:
-        """Each distinct query with one ``block`` of the ``region`` whose centre scores highest."""
-        centres = self._centres
+    def with_home_block(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each distinct query with one ``block`` of the ``region`` whose centre scores highest.
+
+        A region of a few outliers may lack a k-th score, so it is no home while larger ones exist.
+        """
+        homes = np.flatnonzero(self._sizes >= min(k + 1, self._sizes.max()))
+        centres = self._centres[homes]
 
         def most_promising(vectors: pa.Array) -> pa.Array:
-            return pa.array((_points(vectors, centres.shape[1]) @ centres.T).argmax(axis=1))
+            return pa.array(homes[(_points(vectors, centres.shape[1]) @ centres.T).argmax(axis=1)])
 
         region = batch_udf(most_promising, "int")("vector")
         return self._in_blocks(queries.distinct().withColumn("region", region))
@@ -123,7 +128,7 @@ class Regions:
         def reachable(vectors: pa.Array, floors: pa.Array) -> pa.Array:
             points = _points(vectors, centres.shape[1])
             ceilings = cover_tree.ceilings(points, np.zeros(len(points)), centres, radii)
-            is_open = ceilings >= floors.fill_null(cover_tree.LOWEST).to_numpy()[:, None]
+            is_open = ceilings >= floors.to_numpy()[:, None]
             ends = is_open.sum(axis=1).cumsum()
             return pa.ListArray.from_arrays(np.append(0, ends), is_open.nonzero()[1])
 
@@ -174,6 +179,7 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 
 
 def _search_tile(rows: pa.Table, k: int) -> pa.Table:
+    """Search among the rows of a block: queries, which all have a ``floor``, and candidates."""
     queries = rows.filter(rows["floor"].is_valid())
     candidates = rows.filter(rows["floor"].is_null()).sort_by("id")
     names = ["query_id", "vec_id", "score"]

@@ -70,6 +70,17 @@ def test_many_blocks_with_ties_and_clashing_names(spark):
     assert sorted(found.collect()) == expected
 
 
+@pytest.mark.parametrize("k", [5, 30], ids=["a lone outlier", "more than any block holds"])
+def test_queries_whose_first_block_has_too_few_matches(spark, k):
+    vectors = np.random.default_rng(0).integers(-20, 21, (40, 2))
+    vectors[0] = 1000, 1000
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id int, vector array<int>")
+    found = top_inner_products(rows, rows, k, block_components=16)
+    best, scores = brute_force(vectors, range(40), k)
+    expected = [(n, at + 1, best[n, at], scores[n, at]) for n in range(40) for at in range(k)]
+    assert sorted(found.collect()) == expected
+
+
 def test_queries_visit_few_blocks_of_clustered_vectors(spark, monkeypatch):
     visits, search = [], Regions.search
 

@@ -8,7 +8,7 @@ import re
 import pyarrow as pa
 from pyarrow import fs
 
-_READ_AHEAD = 1 << 16
+_READ_AHEAD = 1 << 18
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
@@ -19,21 +19,25 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class Stretch:
-    """The bytes of a file from ``start`` to ``stop``, and on demand those that follow."""
+    """The ``size`` bytes of a file from ``start`` to ``stop``, and on demand those that follow.
+
+    Of the bytes that follow, only the ones last asked for are held.
+    """
 
     def __init__(self, file: pa.NativeFile, start: int, stop: int):
+        self.size = stop - start
         self._file, self._start = file, start
-        self.data = bytearray(file.read_at(stop - start, start))
-
-    def extend(self, size: int) -> bool:
-        """Read on by at least ``size`` bytes, if there are any; false at the end of the file."""
-        end = self._start + len(self.data)
-        more = self._file.read_at(min(max(size, _READ_AHEAD), self._file.size() - end), end)
-        self.data += more
-        return bool(more)
+        self._own = self._read(0, self.size)
+        self._ahead, self._ahead_at = b"", 0
 
-    def between(self, low: int, high: int) -> bytearray:
+    def between(self, low: int, high: int) -> bytes:
         """The bytes between two positions, counted from ``start``; fewer if the file ends first."""
-        if high > len(self.data):
-            self.extend(high - len(self.data))
-        return self.data[low:high]
+        if high <= len(self._own):
+            return self._own[low:high]
+        if low < self._ahead_at or high > self._ahead_at + len(self._ahead):
+            self._ahead, self._ahead_at = self._read(low, high), low
+        return self._ahead[low - self._ahead_at : high - self._ahead_at]
+
+    def _read(self, low: int, high: int) -> bytes:
+        stop = min(high + _READ_AHEAD, self._file.size() - self._start)
+        return self._file.read_at(stop - low, self._start + low) if low < stop else b""

@@ -9,7 +9,6 @@ arrays within a range, and with joins from range to range. Payloads are never sh
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from carelane.llm.warc.files import Stretch, locate
 from carelane.llm.warc.records import (
     GZIP_MAGIC,
-    GZIP_WINDOW,
+    Record,
+    contents,
     gzip_candidates,
     parse,
     plain_candidates,
@@ -31,6 +31,7 @@ from carelane.session import materialize
 RANGE_BYTES = 8 << 20
 
 _RANGES_PER_TASK = 8
+_BATCH_BYTES = 8 << 20
 _CANDIDATES = pa.schema(
     {"path": pa.string(), "start": pa.int64()}
     | dict.fromkeys(("offsets", "successors", "exits"), pa.list_(pa.int64()))
@@ -64,6 +65,9 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
     the whole ``header``, ``http_header``, ``payload``, and the main header fields, null if absent.
     Empty files and folders give no rows. A damaged or cut-off archive fails the job with its path
     and offset, rather than losing records silently.
+
+    A task holds one range and a few megabytes of records, or one record if that is larger. A file
+    that was compressed as a whole is one member, which a single task has to stream through.
     """
     listing = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     files = materialize(listing.selectExpr("path", "length as size").where("size > 0"), "archives")
@@ -126,21 +130,30 @@ def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each range, the records that can be reached from its ``entry``."""
-    for part in (row for batch in batches for row in batch.to_pylist()):
-        (system, path), start, spans = locate(part["path"]), part["entry"], _chain(part)
-        rows = []
-        with system.open_input_file(path) as file:
-            stretch, is_compressed = Stretch(file, start, spans[-1][0]), _is_compressed(file)
-            for offset, successor in spans:
-                data = stretch.between(offset - start, successor - start)
-                data = zlib.decompress(data, GZIP_WINDOW) if is_compressed else bytes(data)
-                place = part["path"], offset, successor - offset
-                try:
-                    rows += [(*place, *record) for record in parse(data)]
-                except ValueError as error:
-                    raise ValueError(f"{part['path']} is damaged at {offset}: {error}") from None
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
+    """The records of the ranges, in batches that stay small however well they were compressed."""
+    parts = (part for batch in batches for part in batch.to_pylist())
+    rows, held = [], 0
+    for place, record in (found for part in parts for found in _reachable_records(part)):
+        rows.append((*place, *record))
+        held += len(record.header) + len(record.payload)
+        if held >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
+            rows, held = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
+
+
+def _reachable_records(part: dict) -> Iterator[tuple[tuple[str, int, int], Record]]:
+    """The path, offset and length of each record on the way from a range's ``entry``, with it."""
+    (system, path), start, spans = locate(part["path"]), part["entry"], _chain(part)
+    with system.open_input_file(path) as file:
+        stretch, is_compressed = Stretch(file, start, spans[-1][0]), _is_compressed(file)
+        for offset, successor in spans:
+            place = part["path"], offset, successor - offset
+            pieces = contents(stretch, offset - start, successor - start, is_compressed)
+            try:
+                yield from ((place, record) for record in parse(pieces))
+            except ValueError as error:
+                raise ValueError(f"{part['path']} is damaged at {offset}: {error}") from None
 
 
 def _chain(part: dict) -> list[tuple[int, int]]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from carelane.llm.warc.files import Stretch
@@ -12,6 +13,7 @@ from carelane.llm.warc.files import Stretch
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
+_VERSION = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _HEADER = re.compile(rb"WARC/1\.\d\r\n(?:[^\r\n]+\r\n){1,256}\r\n")
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
@@ -32,18 +34,22 @@ def plain_candidates(stretch: Stretch) -> Iterator[tuple[int, int]]:
 
     Every record ends with a blank line, so no look-alike can run on into a real header.
     """
-    size = len(stretch.data)
-    while stretch.data.find(_BLANK_LINE, size) < 0 and stretch.extend(len(stretch.data) - size):
-        pass
-    for header in _HEADER.finditer(stretch.data):
-        if header.start() < size and (length := _LENGTH.search(header[0])):
-            yield header.start(), header.end() + int(length[1]) + len(_BLANK_LINE)
+    data = _with_overhang(stretch, _VERSION)
+    if (last := data.rfind(_VERSION)) < 0:
+        return
+    while data.find(_BLANK_LINE, last) < 0:
+        if not (more := stretch.between(len(data), 2 * len(data) - last + _CHUNK)):
+            break
+        data += more
+    for header in _HEADER.finditer(data):
+        if header.start() <= last and (end := _claimed_end(header)):
+            yield header.start(), end
 
 
 def gzip_candidates(stretch: Stretch) -> Iterator[tuple[int, int]]:
     """Where a whole gzip member starts in the stretch, and where it ends."""
-    for start in [found.start() for found in re.finditer(GZIP_MAGIC, stretch.data)]:
-        inflater, position = zlib.decompressobj(GZIP_WINDOW), start
+    for magic in re.finditer(GZIP_MAGIC, _with_overhang(stretch, GZIP_MAGIC)):
+        inflater, position = zlib.decompressobj(GZIP_WINDOW), magic.start()
         try:
             while not inflater.eof and (chunk := stretch.between(position, position + _CHUNK)):
                 inflater.decompress(chunk)
@@ -51,22 +57,44 @@ def gzip_candidates(stretch: Stretch) -> Iterator[tuple[int, int]]:
         except zlib.error:
             continue
         if inflater.eof:
-            yield start, position - len(inflater.unused_data)
-
-
-def parse(data: bytes) -> Iterator[Record]:
-    """The records that fill ``data`` exactly; anything else raises a ValueError."""
-    position = 0
-    while position < len(data):
-        header = _HEADER.match(data, position)
-        if not header or not (length := _LENGTH.search(header[0])):
-            raise ValueError("no record header")
-        end = header.end() + int(length[1])
-        if not data.startswith(_BLANK_LINE, end):
-            raise ValueError("the record does not end where its header says")
-        http_header, payload = None, data[header.end() : end]
-        if _HOLDS_HTTP.search(header[0]):
-            message, _, payload = payload.partition(_BLANK_LINE)
-            http_header = message.decode("latin-1")
-        yield Record(header[0].decode(errors="replace"), http_header, payload)
-        position = end + len(_BLANK_LINE)
+            yield magic.start(), position - len(inflater.unused_data)
+
+
+def contents(stretch: Stretch, low: int, high: int, is_compressed: bool) -> Iterator[bytes]:
+    """What the candidate between two positions holds, a bounded piece at a time."""
+    chunks = (stretch.between(at, min(at + _CHUNK, high)) for at in range(low, high, _CHUNK))
+    chunks = takewhile(bool, chunks)
+    return map(zlib.decompressobj(GZIP_WINDOW).decompress, chunks) if is_compressed else chunks
+
+
+def parse(pieces: Iterable[bytes]) -> Iterator[Record]:
+    """The records that fill the pieces exactly, one at a time; anything else is a ValueError."""
+    data = bytearray()
+    for piece in pieces:
+        data += piece
+        while (header := _HEADER.match(data)) and 0 < (end := _claimed_end(header)) <= len(data):
+            yield _record(header[0], bytes(data[header.end() : end]))
+            del data[:end]
+    if data:
+        raise ValueError("no whole record")
+
+
+def _record(header: bytes, block: bytes) -> Record:
+    if not block.endswith(_BLANK_LINE):
+        raise ValueError("the record does not end where its header says")
+    http_header, payload = None, block.removesuffix(_BLANK_LINE)
+    if _HOLDS_HTTP.search(header):
+        message, _, payload = payload.partition(_BLANK_LINE)
+        http_header = message.decode("latin-1")
+    return Record(header.decode(errors="replace"), http_header, payload)
+
+
+def _claimed_end(header: re.Match) -> int:
+    """Where a record ends by its header, with the closing blank line; 0 if it does not say."""
+    length = _LENGTH.search(header[0])
+    return header.end() + int(length[1]) + len(_BLANK_LINE) if length else 0
+
+
+def _with_overhang(stretch: Stretch, magic: bytes) -> bytes:
+    """The stretch, and just enough more to recognise a ``magic`` that starts at its last byte."""
+    return stretch.between(0, stretch.size + len(magic) - 1)

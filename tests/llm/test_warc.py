@@ -5,15 +5,20 @@ All pages, look-alike records and damaged files here are made up for the tests.
 
 import gzip
 import io
+import random
+import tracemalloc
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
 from carelane.llm import plain_sql, queries
+from carelane.llm.warc.files import Stretch
 from carelane.llm.warc.reader import read_warc
+from carelane.llm.warc.records import gzip_candidates, plain_candidates
 from carelane.llm.warc.writer import write_warc
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpora import by_sql, prose, table, with_extras, write_corpus
@@ -73,6 +78,35 @@ def test_look_alikes_inside_payloads_are_no_records(spark, tmp_path, compressed,
     assert sorted(found.collect()) == list(zip(offsets, map(len, stored), payloads))
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_range_may_end_at_any_byte(spark, tmp_path, compressed):
+    payloads = [b"one", b"", b"three"]
+    stored = [gzip.compress(record(each)) if compressed else record(each) for each in payloads]
+    (tmp_path / "cut.warc").write_bytes(b"".join(stored))
+    found = read_warc(spark, str(tmp_path), range_bytes=1)
+    assert [row.payload for row in found.orderBy("offset").collect()] == payloads
+
+
+@pytest.mark.parametrize("scan", [plain_candidates, gzip_candidates])
+def test_scanning_a_range_does_not_hold_the_rest_of_a_huge_record(scan):
+    huge = record(random.Random(0).randbytes(16 << 20).replace(b"\r", b" "))
+    stored = gzip.compress(huge, 0) if scan is gzip_candidates else huge
+    file = pa.BufferReader(stored)
+    tracemalloc.start()
+    found = [[*scan(Stretch(file, start, start + 1000))] for start in (0, 1000)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[(0, len(stored))], []]
+    assert peak < 4 << 20
+
+
+def test_an_archive_compressed_as_a_whole_is_read(spark, tmp_path):
+    payloads = [b"%d " % number * 100_000 for number in range(100, 160)]
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(map(record, payloads)), 1))
+    found = read_warc(spark, str(tmp_path), 50_000).selectExpr("offset", "sha1(payload) as digest")
+    assert sorted(found.collect()) == sorted((0, sha1(each).hexdigest()) for each in payloads)
+
+
 @pytest.mark.parametrize(
     "content",
     [

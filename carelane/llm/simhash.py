@@ -13,6 +13,8 @@ are equal in two parts, so they share a *cell*: the values of those two parts' c
 from __future__ import annotations
 
 import random
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -35,6 +37,9 @@ _HASH_SEED = 42
 _PIVOTS_PER_PART = 12
 _FREE_PIVOTS = 15
 
+# A text is shingled 256 kB at a time, each piece running on to the end of a word.
+_PIECE = re.compile(rb".{1,262144}\S*", re.DOTALL)
+
 
 def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of each whole text, as a signed long.
@@ -45,11 +50,12 @@ def simhash(text: ColumnOrName, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprint(content: bytes) -> bytes:
-        words = content.lower().split()
-        shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+        lead = np.zeros(64, np.int64)
+        for shingles in _shingles(content, shingle_words):
+            hashes = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
+            bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
+            lead += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
+        return np.packbits(lead > 0).tobytes()
 
     def simhashes(texts: pa.Array) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(map(fingerprint, texts.to_pylist())), np.int64))
@@ -160,6 +166,18 @@ def drop_near_duplicates(
     return restored(unique.join(keepers, "identity", "semi"), docs)
 
 
+def _shingles(content: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """All shingles of a text, a piece at a time; the words that end a piece also start the next."""
+    words, is_short = [], True
+    for piece in _PIECE.finditer(content):
+        words += piece[0].lower().split()
+        if len(words) >= length:
+            yield zip(*(words[start:] for start in range(length)))
+            words, is_short = words[len(words) - length + 1 :], False
+    if words and is_short:
+        yield [words]
+
+
 def _pivots(parts: int) -> list[int]:
     """Zero, then the pivots of each part in turn, then some with bits anywhere."""
     dice = random.Random(0)

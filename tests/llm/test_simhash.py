@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from carelane.llm import queries
+from carelane.llm import queries, simhash
 from carelane.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_pairs
 from tests.helpers import assert_same_rows, frame, read_table, values
 from tests.llm.corpora import ODD_DOCUMENTS, documents, plan_of, prose, with_extras, words_of
@@ -47,6 +47,13 @@ def test_query_equals_brute_force(spark, any_dir):
     assert_same_rows(queries.near_duplicates(spark, any_dir), groups_of(docs))
 
 
+def test_shingles_run_across_the_pieces_of_a_long_text(spark):
+    gap, word = " " * 300_000, "X" * 300_000
+    texts = [gap, f"{gap}a{gap}b", f"a b c{gap}{gap}d", f"{word} {word}", f"a {word} b {word} c d"]
+    found = documents(spark, list(enumerate(texts))).select("doc_id", simhash.simhash("text"))
+    assert [value % 2**64 for _, value in sorted(found.collect())] == [*map(fingerprint, texts)]
+
+
 @pytest.mark.parametrize("max_distance, tile_size", [(0, 256), (2, 256), (2, 8), (3, 16)])
 def test_no_link_is_lost_in_crowded_cells(spark, max_distance, tile_size):
     dice, prints = random.Random(max_distance), [0, -1, -(2**63)]

@@ -33,8 +33,10 @@ _LONGEST_GRAM = 4
 _GRAM_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MATRIX_CELLS = 1 << 22
+_PIECE_CHARS = 1 << 18
 _RIDGE = 0.01
 _LETTER = r"\p{L}"
+_IN_TURN = [("language", "ascending"), ("turn", "ascending")]
 
 
 class LanguageModel(NamedTuple):
@@ -60,18 +62,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` whole texts, shared equally among the languages.
 
-    They are picked by a hash of the text, and copies count once. Rows without a language or
-    without a letter are passed over. The executors compare each example with the ``landmarks``,
-    and only those kernel values are collected. There must be no more languages than landmarks.
+    They are picked by a hash of the text, and copies count once. Rows whose language is null or
+    ``und``, and those without a letter, are passed over. No text leaves the executors: only the
+    spectra of the ``landmarks`` are collected, and each example's kernel values with them. There
+    must be no more languages than landmarks.
     """
     labelled = docs.select(text_of(text), language).toDF("text", "language")
-    labelled = labelled.where(F.col("language").isNotNull() & F.col("text").rlike(_LETTER))
+    labelled = labelled.where((F.col("language") != UNDETERMINED) & F.col("text").rlike(_LETTER))
     sample, languages = _balanced_sample(labelled, max_examples, landmarks)
     if not languages:
         return LanguageModel([], np.empty(0, np.int32), np.empty((0, 0)))
 
-    chosen = sample.where(F.col("turn") <= landmarks // languages)
-    basis = [spectrum(row.text) for row in sorted(chosen.collect())]
+    basis = _spectra(sample.where(F.col("turn") <= landmarks // languages))
     kernel = Kernel(basis)
 
     def kernel_rows(texts: pa.Array) -> pa.Array:
@@ -81,7 +83,7 @@ def fit_language_model(
         spread(sample, "language", "turn")
         .select("language", "turn", batch_udf(kernel_rows, "array<float>")("text").alias("kernel"))
         .toArrow()
-        .sort_by([("language", "ascending"), ("turn", "ascending")])
+        .sort_by(_IN_TURN)
     )
     names, classes = np.unique(examples["language"].to_numpy(), return_inverse=True)
     coefficients = _ridge(as_matrix(examples["kernel"], len(basis)), kernel.rows(basis), classes)
@@ -111,12 +113,16 @@ def predict_language(text: ColumnOrName, model: LanguageModel) -> Column:
 
 def spectrum(text: str) -> np.ndarray:
     """The sorted distinct 22-bit hashes of the n-grams of a text, lower-cased between spaces."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    hashes = [points * _MULTIPLIER]
-    for shift in range(1, _LONGEST_GRAM):
-        hashes.append((hashes[-1][:-1] + points[shift:]) * _MULTIPLIER)
-    grams = np.sort(np.concatenate(hashes) >> (32 - _GRAM_BITS))
-    return grams[np.append(True, grams[1:] != grams[:-1])]
+    padded, grams = f" {text.lower()} ", np.empty(0, np.uint32)
+    for start in range(0, len(padded), _PIECE_CHARS):
+        piece = padded[start : start + _PIECE_CHARS + _LONGEST_GRAM - 1]
+        points = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
+        hashes = [points * _MULTIPLIER]
+        for shift in range(1, _LONGEST_GRAM):
+            hashes.append((hashes[-1][:-1] + points[shift:]) * _MULTIPLIER)
+        grams = np.sort(np.append(grams, np.concatenate(hashes) >> (32 - _GRAM_BITS)))
+        grams = grams[np.append(True, grams[1:] != grams[:-1])]
+    return grams
 
 
 class Kernel:
@@ -165,6 +171,17 @@ def _balanced_sample(labelled: DataFrame, size: int, max_languages: int) -> tupl
     return materialize(sample, "examples"), languages
 
 
+def _spectra(examples: DataFrame) -> list[np.ndarray]:
+    """The spectra of a few examples, in order of language and turn."""
+
+    def spectra(texts: pa.Array) -> pa.Array:
+        return pa.array([spectrum(text).view(np.int32) for text in texts.to_pylist()])
+
+    grams = batch_udf(spectra, "array<int>")("text").alias("grams")
+    found = examples.select("language", "turn", grams).toArrow().sort_by(_IN_TURN)
+    return [held.values.to_numpy().view(np.uint32) for held in found["grams"]]
+
+
 def _ridge(kernel: np.ndarray, among_landmarks: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """One-versus-rest coefficients per landmark, scaled so that a softmax gives probabilities.
 

@@ -125,6 +125,14 @@ def test_the_kernel_counts_shared_n_grams():
     assert model.probabilities(spectra) == pytest.approx(odds / odds.sum(1)[:, None], abs=1e-6)
 
 
+@pytest.mark.parametrize("piece_chars", [1, 2, 5])
+def test_a_spectrum_does_not_depend_on_where_a_long_text_is_cut(monkeypatch, piece_chars):
+    texts = ["", "x", "Der Kater saß 😀 auf der Matte"]
+    whole = [language.spectrum(text).tolist() for text in texts]
+    monkeypatch.setattr(language, "_PIECE_CHARS", piece_chars)
+    assert [language.spectrum(text).tolist() for text in texts] == whole
+
+
 def test_texts_without_letters_or_in_an_unknown_script(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     model = language.fit_language_model(with_extras(docs, "language hash turn texts kernel"))
@@ -152,6 +160,6 @@ def test_one_example_of_each_language_is_recognised_with_confidence(spark):
 
 
 def test_without_examples_no_language_is_determined(spark):
-    docs = documents(spark, [(1, "some text", None)])
+    docs = documents(spark, [(1, "some text", None), (2, "other text", "und")])
     guess = language.predict_language("text", language.fit_language_model(docs))
-    assert docs.select(guess).collect() == [(("und", 0.0),)]
+    assert docs.select(guess).collect() == [(("und", 0.0),)] * 2

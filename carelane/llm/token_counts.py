@@ -7,6 +7,7 @@ counts as one straight away. Only the other pre-tokens are merged, each distinct
 
 from __future__ import annotations
 
+from array import array
 from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -52,15 +53,16 @@ class TokenCounter:
 
 def _merged_length(vocabulary: Vocabulary, piece: bytes) -> int:
     """Merge a linked list of tokens, best rank first; a heap keeps long pre-tokens cheap."""
-    rank_of, length = vocabulary.ranks.get, len(piece)
+    rank_of, size, length = vocabulary.ranks.get, len(piece), len(piece)
     # The closing None is the neighbour of the last token and, as index -1, of the first.
     tokens = [*map(vocabulary.byte_tokens.__getitem__, piece), None]
-    following, preceding = list(range(1, length + 1)), list(range(-1, length))
+    following, preceding = array("i", range(1, size + 1)), array("i", range(-1, size))
+    # A rank and a place make one number, which takes far less room than a pair.
     turns = enumerate(map(rank_of, pairwise(tokens)))
-    queue = [(rank, left) for left, rank in turns if rank is not None]
+    queue = [rank * size + left for left, rank in turns if rank is not None]
     heapify(queue)
     while queue:
-        rank, left = heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = following[left]
         if rank_of((tokens[left], tokens[right])) != rank:
             continue
@@ -69,7 +71,7 @@ def _merged_length(vocabulary: Vocabulary, piece: bytes) -> int:
         following[left], preceding[after] = after, left
         length -= 1
         if (rank := rank_of((tokens[before], token))) is not None:
-            heappush(queue, (rank, before))
+            heappush(queue, rank * size + before)
         if (rank := rank_of((token, tokens[after]))) is not None:
-            heappush(queue, (rank, left))
+            heappush(queue, rank * size + left)
     return length

@@ -1,10 +1,13 @@
 """Exact top-k search by inner product, over integer vectors.
 
 The top level of the candidates' tree spans the cluster. Each candidate belongs to the *region* of
-its nearest centre, and a hash deals a large region into *blocks*, which also spreads a vector that
-has very many copies. A query first searches one promising block. Its k-th score there is a *floor*,
-and it then visits only the regions whose covering radii let them reach that floor. Within a block,
-its visiting queries and its candidates are searched with two cover trees.
+its nearest centre, and a hash deals a large region into *blocks*. A query first searches one
+promising block. Its k-th score there is a *floor*, and it then visits only the regions whose
+covering radii let them reach that floor. Within a block, its visiting queries and its candidates
+are searched with two cover trees.
+
+Copies of a vector tie on every score, which no radius can prune. But ties go to the smaller id, so
+only the first k + 1 copies can ever be matches, and the others are left out of the tree.
 """
 
 from __future__ import annotations
@@ -65,7 +68,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    regions = Regions(_usable(candidates, vec_id, vector), block_components)
+    regions = Regions(_usable(candidates, vec_id, vector), k + 1, block_components)
     asking = materialize(regions.with_home_block(_usable(queries, vec_id, vector), k), "queries")
     no_floor = F.lit(cover_tree.LOWEST)
     at_home = materialize(regions.search(asking.withColumn("floor", no_floor), k), "matches")
@@ -75,9 +78,9 @@ def top_inner_products(
 
 
 class Regions:
-    """The candidates, given as ``id, vector``, stored by region and block."""
+    """The first ``copies`` of each vector among ``id, vector`` rows, stored by region and block."""
 
-    def __init__(self, candidates: DataFrame, block_components: int):
+    def __init__(self, candidates: DataFrame, copies: int, block_components: int):
         spark = candidates.sparkSession
         total, width = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
         per_core = max(total // spark.sparkContext.defaultParallelism, _MIN_BLOCK_ROWS)
@@ -94,7 +97,8 @@ class Regions:
             return pa.StructArray.from_arrays([regions, gaps], ["region", "gap"])
 
         place = batch_udf(nearest, "region int, gap double")("vector")
-        placed = candidates.distinct().withColumn("place", place).select("id", "vector", "place.*")
+        contenders = top_per_key(candidates.distinct(), ["vector"], ["id"], copies, "copy")
+        placed = contenders.withColumn("place", place).select("id", "vector", "place.*")
         placed = materialize(placed, "regions")
         self._radii, self._sizes = np.zeros(len(centres)), np.zeros(len(centres), np.int64)
         extents = placed.groupBy("region").agg(F.max("gap"), F.count("*"))

@@ -81,14 +81,33 @@ def test_queries_whose_first_block_has_too_few_matches(spark, k):
     assert sorted(found.collect()) == expected
 
 
-def test_queries_visit_few_blocks_of_clustered_vectors(spark, monkeypatch):
-    visits, search = [], Regions.search
+@pytest.fixture
+def visits(monkeypatch):
+    """How many visits of a query to a block each step of a search has made."""
+    counts, search = [], Regions.search
 
     def counting(regions, visitors, k):
-        visits.append(visitors.count())
+        counts.append(visitors.count())
         return search(regions, visitors, k)
 
     monkeypatch.setattr(Regions, "search", counting)
+    return counts
+
+
+def test_copies_of_a_vector_are_not_all_compared(spark, visits):
+    vectors = vectors_of("clustered")
+    vectors[::3] = 2 * vectors[0]
+    rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id int, vector array<int>")
+    copies = range(0, 300, 3)
+    asking = rows.where(rows.vec_id.isin(*copies))
+    found = top_inner_products(asking, rows.union(rows), 3, block_components=50 * 32)
+    best, scores = brute_force(vectors, copies, 3)
+    expected = [(3 * n, k + 1, best[n, k], scores[n, k]) for n in range(100) for k in range(3)]
+    assert sorted(found.collect()) == expected
+    assert sum(visits) < 2 * len(copies)
+
+
+def test_queries_visit_few_blocks_of_clustered_vectors(spark, visits):
     vectors = vectors_of("clustered")
     rows = spark.createDataFrame(enumerate(vectors.tolist()), "vec_id int, vector array<int>")
     found = top_inner_products(rows.where("vec_id < 100"), rows, 3, block_components=50 * 32)

@@ -8,10 +8,15 @@ The table also says which pairs to look at. The 64 bits are divided into two mor
 link may have differing bits, and each part has pivots with bits in that part only. The distance
 to such a pivot, less the distance to zero, depends on nothing but that part. Linked fingerprints
 are equal in two parts, so they share a *cell*: the values of those two parts' coordinates.
+
+Many variants of one text crowd into a few cells. The members of such a cell get further pivots,
+whose parts cut across the earlier ones, and the same argument divides the cell again. At two bits,
+three divisions leave eight bits free, so the work stays linear in the number of fingerprints.
 """
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,6 +33,7 @@ from carelane.llm.columns import ColumnOrName, aside_names, restored, row_hash,
 from carelane.operators.components import connected_components
 from carelane.operators.hot_keys import KeyColumn, find_hot_keys, salted_left_join
 from carelane.operators.ranking import first_per_key
+from carelane.operators.reshape import stack
 from carelane.session import materialize
 
 SHINGLE_WORDS = 3
@@ -69,24 +75,14 @@ def near_pairs(
     """Every pair ``a < b`` of a distinct ``fingerprint`` column within ``max_distance`` bits.
 
     A cell with over ``tile_size`` members is dealt into groups of about that size, and each pair
-    of groups is compared on its own, so that no task depends on the size of a cell.
+    of groups is compared on its own, so that no task depends on the size of a cell. Where that
+    would copy the members more often than dividing the cell does, it is divided first.
     """
     if not 0 <= max_distance <= 14:
         raise ValueError("max_distance must be from 0 to 14")
     parts = max_distance + 2
-    pivots = ", ".join(f"{pivot}L" for pivot in _pivots(parts))
-    table = F.expr(f"transform(array({pivots}), pivot -> tinyint(bit_count(fingerprint ^ pivot)))")
-    cells = _cells(fingerprints.select("fingerprint", table.alias("distances")), parts)
-    crowded = find_hot_keys(KeyColumn(cells, "cell", pair_limit=tile_size))
-    members = materialize(
-        crowded.tagged(cells, "cell")
-        .selectExpr("fingerprint", "cell", "coalesce(_salts, 1) as groups")
-        .withColumn("own", F.expr("int(pmod(xxhash64(fingerprint), groups))"))
-        .withColumn("members", F.count("*").over(Window.partitionBy("cell", "own")))
-        .where("members > 1 or groups > 1")
-        .withColumn("distances", table),
-        "cells",
-    )
+    pivots = _pivots(parts, stride=1) + _random_pivots(seed=0, masks=[2**64 - 1] * _FREE_PIVOTS)
+    members = _small_cells(fingerprints, parts, tile_size).withColumn("distances", _table(pivots))
     left = members.selectExpr(
         "fingerprint as a",
         "distances as a_distances",
@@ -101,11 +97,13 @@ def near_pairs(
         "explode(sequence(0, own)) as low",
         "own as high",
     )
-    lower_bound = "array_max(zip_with(a_distances, b_distances, (x, y) -> abs(x - y)))"
+    # The free pivots come first: they tell the members of a cell apart soonest.
+    coordinates = f"sequence({len(pivots) - 1}, 0)"
+    survives = f"forall({coordinates}, n -> abs(a_distances[n] - b_distances[n]) <= {max_distance})"
     return (
         left.join(right.hint("merge"), ["cell", "low", "high"])
         .where("low < high or a < b")
-        .where(f"{lower_bound} <= {max_distance} and bit_count(a ^ b) <= {max_distance}")
+        .where(f"{survives} and bit_count(a ^ b) <= {max_distance}")
         .selectExpr("least(a, b) as a", "greatest(a, b) as b")
         .distinct()
     )
@@ -178,20 +176,58 @@ def _shingles(content: bytes, length: int) -> Iterator[Iterable[Sequence[bytes]]
         yield [words]
 
 
-def _pivots(parts: int) -> list[int]:
-    """Zero, then the pivots of each part in turn, then some with bits anywhere."""
-    dice = random.Random(0)
-    masks = [sum(1 << bit for bit in range(part, 64, parts)) for part in range(parts)]
-    within = [mask & dice.getrandbits(64) for mask in masks for _ in range(_PIVOTS_PER_PART)]
-    free = [dice.getrandbits(64) for _ in range(_FREE_PIVOTS)]
-    return np.array([0, *within, *free], np.uint64).view(np.int64).tolist()
+def _small_cells(fingerprints: DataFrame, parts: int, tile_size: int) -> DataFrame:
+    """Cells, dealt into groups, such that any two linked fingerprints share at least one."""
+    is_overfull = F.col("groups") > math.comb(parts, 2)
+    overfull, settled, stride = fingerprints.selectExpr("fingerprint", "0L as cell"), [], 1
+    while True:
+        members = _in_groups(_divided(overfull, parts, stride), tile_size)
+        overfull, stride = members.where(is_overfull), stride * parts
+        if stride * parts > 64 or overfull.isEmpty():
+            return stack([*settled, members])
+        settled.append(members.where(~is_overfull))
 
 
-def _cells(tables: DataFrame, parts: int) -> DataFrame:
-    """Each fingerprint once for every two parts, with the ``cell`` that its distances put it in."""
+def _divided(members: DataFrame, parts: int, stride: int) -> DataFrame:
+    """Each member once for every two parts, in the smaller ``cell`` that its distances give it."""
     of_part = f"slice(distances, 2 + part * {_PIVOTS_PER_PART}, {_PIVOTS_PER_PART})"
     place = f"xxhash64(part, transform({of_part}, distance -> distance - distances[0]))"
-    cells = (f"xxhash64(places[{i}], places[{j}])" for i, j in combinations(range(parts), 2))
-    return tables.withColumn(
-        "places", F.expr(f"transform(sequence(0, {parts - 1}), part -> {place})")
-    ).selectExpr("fingerprint", f"explode(array({', '.join(cells)})) as cell")
+    cells = (f"xxhash64(cell, places[{i}], places[{j}])" for i, j in combinations(range(parts), 2))
+    return (
+        members.withColumn("distances", _table(_pivots(parts, stride)))
+        .withColumn("places", F.expr(f"transform(sequence(0, {parts - 1}), part -> {place})"))
+        .selectExpr("fingerprint", f"explode(array({', '.join(cells)})) as cell")
+    )
+
+
+def _in_groups(members: DataFrame, tile_size: int) -> DataFrame:
+    """The members that share their cell, with its number of ``groups`` and their ``own`` one."""
+    crowded = find_hot_keys(KeyColumn(members, "cell", pair_limit=tile_size))
+    grouped = (
+        crowded.tagged(members, "cell")
+        .selectExpr("fingerprint", "cell", "coalesce(_salts, 1) as groups")
+        .withColumn("own", F.expr("int(pmod(xxhash64(fingerprint), groups))"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("cell", "own")))
+    )
+    return materialize(grouped.where("members > 1 or groups > 1").drop("members"), "cells")
+
+
+def _table(pivots: Sequence[int]) -> Column:
+    """The Hamming distances from the ``fingerprint`` to the pivots."""
+    listed = ", ".join(f"{pivot}L" for pivot in pivots)
+    return F.expr(f"transform(array({listed}), pivot -> tinyint(bit_count(fingerprint ^ pivot)))")
+
+
+def _pivots(parts: int, stride: int) -> list[int]:
+    """Zero, then the pivots of each part; the bits are dealt to the parts ``stride`` at a time."""
+    masks = [0] * parts
+    for bit in range(64):
+        masks[bit // stride % parts] |= 1 << bit
+    return [0, *_random_pivots(stride, [mask for mask in masks for _ in range(_PIVOTS_PER_PART)])]
+
+
+def _random_pivots(seed: int, masks: Sequence[int]) -> list[int]:
+    """For each mask, a signed long with a random choice of its bits."""
+    dice = random.Random(seed)
+    unsigned = np.array([mask & dice.getrandbits(64) for mask in masks], np.uint64)
+    return unsigned.view(np.int64).tolist()

@@ -1,5 +1,6 @@
 """SimHash groups equal those from comparing every pair of documents."""
 
+import math
 import random
 import re
 import string
@@ -69,6 +70,19 @@ def test_no_link_is_lost_in_crowded_cells(spark, max_distance, tile_size):
     assert not re.search("Cartesian|NestedLoop", plan_of(pairs))
 
 
+def test_variants_of_one_fingerprint_are_not_all_compared(spark):
+    dice, unsteady = random.Random(0), 0x3333_3333_3333_3333
+    flips = [dice.getrandbits(64) & dice.getrandbits(64) & unsteady for _ in range(4000)]
+    prints = np.unique(flips)
+    rows = frame(spark, "fingerprint:long", [(value,) for value in prints.tolist()])
+    sizes = simhash._small_cells(rows, parts=4, tile_size=8).groupBy("cell").count().collect()
+    assert sum(math.comb(size, 2) for _, size in sizes) < math.comb(len(prints), 2) / 20
+
+    a, b = np.nonzero(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 2, 1))
+    near = list(zip(prints[a].tolist(), prints[b].tolist()))
+    assert near and sorted(map(tuple, near_pairs(rows, tile_size=8).collect())) == near
+
+
 @pytest.mark.usefixtures("low_hot_limit")
 def test_a_drifting_text_and_many_copies(spark):
     words = prose(1, 3300).split()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Hashable, Iterator
 from itertools import pairwise
+from operator import length_hint
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 _SLICE_ITEMS = 1 << 20
 _SLICE_ROWS = 1024
+_ITEMS_PER_ENTRY = 32
 
 
 def batch_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
@@ -69,15 +71,19 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 class Memo(dict):
     """The results of a function by argument. It starts afresh once it holds ``limit`` of them.
 
+    A long argument counts as many, so that the limit bounds memory whatever the arguments are.
+
     The function should not be a method of the memo's owner. Python workers are reused, and such a
     cycle would keep the results in memory long after their task has ended.
     """
 
     def __init__(self, compute: Callable, limit: int = 500_000):
-        self._compute, self._limit = compute, limit
+        self._compute, self._limit, self._held = compute, limit, 0
 
     def __missing__(self, key: Hashable):
-        if len(self) >= self._limit:
+        if self._held >= self._limit:
             self.clear()
+            self._held = 0
+        self._held += 1 + length_hint(key) // _ITEMS_PER_ENTRY
         result = self[key] = self._compute(key)
         return result

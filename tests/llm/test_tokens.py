@@ -106,6 +106,13 @@ def test_a_full_memo_starts_afresh():
     assert len(memo) == 2
 
 
+def test_long_arguments_fill_a_memo_sooner():
+    memo = Memo(len, limit=1000)
+    for byte in range(200):
+        assert memo[bytes([byte]) * 10_000] == 10_000
+        assert sum(map(len, memo)) <= 40_000
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         load_vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))

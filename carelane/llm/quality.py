@@ -10,6 +10,7 @@ import string
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ from carelane.llm.sampling import hash_sample
 MIN_SCORE = 0.3
 MAX_EXAMPLES = 20_000
 
+_PIECE_BYTES = 1 << 18
+
 # The kinds of byte whose shares of a text are measured.
 _BYTE_KINDS = {
     "lower_case": string.ascii_lowercase.encode(),
@@ -104,17 +107,24 @@ def quality_score(text: ColumnOrName, model: AdditiveModel) -> Column:
 def measure_texts(texts: pa.Array) -> np.ndarray:
     """A row of `FEATURES` for each text, given as UTF-8 bytes; zeros for a blank text."""
     rows = np.zeros((len(texts), len(FEATURES)))
-    for row, text in zip(rows, texts.to_pylist()):
-        if words := text.split():
-            byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-            shares = byte_counts @ _KIND_OF_BYTE / len(text)
-            row[:] = *shares, *_word_measures(words), *_line_measures(text, len(words))
+    split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.cast(pa.large_string())))
+    for row, text, words in zip(rows, texts.to_pylist(), split):
+        if text and not text.isspace():
+            shares = _byte_counts(text) @ _KIND_OF_BYTE / len(text)
+            row[:] = *shares, *_word_measures(words.values), *_line_measures(text, len(words))
     return rows
 
 
-def _word_measures(words: list[bytes]) -> tuple[float, ...]:
+def _byte_counts(text: bytes) -> np.ndarray:
+    """How often each byte occurs; counted in pieces, since numpy widens each byte to eight."""
+    data = np.frombuffer(text, np.uint8)
+    pieces = (data[start : start + _PIECE_BYTES] for start in range(0, len(data), _PIECE_BYTES))
+    return sum(np.bincount(piece, minlength=256) for piece in pieces)
+
+
+def _word_measures(words: pa.Array) -> tuple[float, ...]:
     total = len(words)
-    numbered = pa.array(words, pa.binary()).dictionary_encode()
+    numbered = words.dictionary_encode()
     numbers = numbered.indices.to_numpy().astype(np.int64)
     counts = np.bincount(numbers)
     spellings, offsets = bytes_of(numbered.dictionary)

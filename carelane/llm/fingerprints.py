@@ -28,13 +28,16 @@ MAX_BROADCAST_TERMS = 4_000_000
 
 
 def fit_lexicon(
-    docs: DataFrame, text: ColumnOrName = "text", min_idf: float = 2.0, max_idf: float = 8.0
+    docs: DataFrame, text: ColumnOrName = "text", min_idf: float = 0.85, max_idf: float = 8.0
 ) -> DataFrame:
     """The ``term`` hashes for which ``ln(documents / documents with the term)`` lies in the band.
 
     Terms are lower-cased runs of letters and digits, counted over all documents. The lexicon has
     at most ``exp(max_idf)`` times as many terms as the mean document, whatever the corpus's size.
     It is marked for broadcast if it is small, and is otherwise joined by a shuffle.
+
+    Copies make their own terms common. The default band reaches up to 42.7% of the documents, so a
+    text whose copies are a third of them keeps each term that at most 14% of the others hold.
     """
     idf = F.log(F.lit(docs.count()) / F.col("count"))
     frequencies = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").count()
@@ -55,12 +58,12 @@ def fingerprints(
     """One row per document: the ``keep`` columns and a ``fingerprint``, an array of signatures.
 
     The first signature is over the whole lexicon, and documents that share it are near duplicates.
-    A text with fewer than ``min_terms`` lexicon terms is signed by all of its terms instead, lest
-    unrelated short texts agree. The other signatures are over the subsets, and are null where a
-    subset has none of the text's terms.
+    The other signatures are over the subsets, and are null where a subset has none of the text's
+    terms. A text with fewer than ``min_terms`` lexicon terms takes every signature from all of its
+    terms instead, lest unrelated texts agree or near copies have nothing to agree on.
 
     Texts are read whole, and null counts as empty. Null ids and repeated rows are kept. A kept
-    column called ``fingerprint`` is replaced. Texts are not shuffled, and their lexicon terms
+    column called ``fingerprint`` is replaced. Texts are not shuffled, and their term hashes
     only if ``docs`` is not already partitioned by a kept column.
     """
     kept = docs.select(*keep)
@@ -73,15 +76,17 @@ def fingerprints(
         .select(*names, "all_terms", F.posexplode_outer("terms").alias("place", "term"))
         .join(lexicon.select(F.col("term").alias("listed")), F.expr("term = listed"), "left")
         .withColumn("is_first", F.expr("place is null or place = 0"))
-        .where("is_first or listed is not null")
     )
     documents = postings.groupBy(*names, "all_terms").agg(
-        F.sort_array(F.collect_set("listed")).alias("terms"),
+        F.collect_set("listed").alias("listed"),
+        F.expr("collect_set(term) filter (where listed is null)").alias("unlisted"),
         F.count_if("is_first").alias("copies"),
     )
-    main = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("all_terms"))
+    has_enough = F.size("listed") >= min_terms
+    signing = F.when(has_enough, F.col("listed")).otherwise(F.concat("listed", "unlisted"))
+    documents = documents.withColumn("terms", F.sort_array(signing))
     others = F.transform(_subsets(seed), lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
-    signed = documents.withColumn("fingerprint", F.concat(F.array(main), others))
+    signed = documents.withColumn("fingerprint", F.concat(F.array(F.xxhash64("terms")), others))
     repeated = signed.withColumn("copy", F.expr("explode(sequence(1, copies))"))
     return restored(repeated, kept, "fingerprint")
 
@@ -91,7 +96,7 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
 
     It is 1 if the first signatures agree. Otherwise a signature agrees if its subset holds a shared
     term and no differing one. Each halving of the differing terms' share lets one more size of
-    subset do that.
+    subset do that. A text with too few lexicon terms takes part with all of its terms.
     """
     equal = F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda is_equal: is_equal)
     estimate = 1 - F.pow(0.5, F.size(equal) / SUBSETS_PER_SIZE)

@@ -57,6 +57,30 @@ def test_likeness_estimates_the_share_of_common_terms(spark):
         assert mean(estimates) == pytest.approx(jaccard, abs=0.07 if 0 < jaccard < 1 else 0)
 
 
+def test_a_text_keeps_its_lexicon_terms_when_its_copies_are_a_third_of_the_rows(spark):
+    others = [f"the other{n} {'shared' if n < 8 else ''}" for n in range(60)]
+    docs = documents(spark, list(enumerate(["the copied shared"] * 30 + others)))
+    lexicon = {term % 2**64 for term in values(imatch.fit_lexicon(docs), "term")}
+    words = ["the", "copied", "shared"]
+    listed = [word for word in words if xxhash.xxh64_intdigest(word.encode(), 42) in lexicon]
+    assert listed == ["copied", "shared"]
+
+
+@pytest.mark.parametrize("copies", [21, 50, 120])
+def test_near_copies_are_alike_within_a_large_group(spark, copies):
+    text = prose(0, 120)
+    near = [f"{text} added", f"{text} two more", text.split(" ", 1)[1]]
+    group = [text] * (copies - len(near)) + near
+    others = [prose(n, 120) for n in range(copies, 150)]
+    docs = documents(spark, list(enumerate(group + others)))
+    signed = imatch.fingerprints(docs, imatch.fit_lexicon(docs))
+    original = signed.where("doc_id = 0").selectExpr("fingerprint as original")
+    likeness = imatch.likeness("fingerprint", "original")
+    found = dict(signed.crossJoin(original).select("doc_id", likeness).collect())
+    assert min(found[n] for n in range(copies)) > 0.9
+    assert max(found[n] for n in range(copies, 150)) < 0.5
+
+
 def test_odd_rows_and_clashing_names(spark):
     names = "term terms place listed copies all_terms Fingerprint"
     docs = with_extras(documents(spark, ODD_DOCUMENTS), names)

@@ -3,8 +3,8 @@
 The *lexicon* is the terms whose inverse document frequency lies in a band: commoner terms say
 nothing about a document, and rarer ones are mostly noise. A *signature* is the hash of a text's
 sorted distinct lexicon terms. One changed term changes it, so a *fingerprint* adds signatures over
-random subsets of the lexicon, some of which miss the change. The subsets range from a half to a
-thousandth of the lexicon, so that short and long texts alike have some with just a few terms.
+random subsets of the lexicon, some of which miss the change. The subsets halve in size until none
+of a text's terms is left, so that short and long texts alike have some with just a few terms.
 
 Everything here is built-in Spark functions. Terms travel as 64-bit hashes.
 """
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from carelane.llm.columns import ColumnOrName, aside_names, restored, text_of
 from carelane.session import materialize_counted
 
-# Each of five series halves the lexicon ten times, and every half that it takes off is a subset.
+# Each of five series keeps halving the lexicon, and every half that it takes off is a subset.
+# All fingerprints have the first ten halvings, and as many further ones as their terms last for.
 SUBSETS_PER_SIZE = 5
-HALVINGS = 10
+FIRST_HALVINGS = 10
 
 MAX_BROADCAST_TERMS = 4_000_000
 
@@ -60,7 +61,8 @@ def fingerprints(
     The first signature is over the whole lexicon, and documents that share it are near duplicates.
     The other signatures are over the subsets, and are null where a subset has none of the text's
     terms. A text with fewer than ``min_terms`` lexicon terms takes every signature from all of its
-    terms instead, lest unrelated texts agree or near copies have nothing to agree on.
+    terms instead, lest unrelated texts agree or near copies have nothing to agree on. Fingerprints
+    grow with the logarithm of the number of terms; a place stands for the same subset in them all.
 
     Texts are read whole, and null counts as empty. Null ids and repeated rows are kept. A kept
     column called ``fingerprint`` is replaced. Texts are not shuffled, and their term hashes
@@ -84,8 +86,8 @@ def fingerprints(
     )
     has_enough = F.size("listed") >= min_terms
     signing = F.when(has_enough, F.col("listed")).otherwise(F.concat("listed", "unlisted"))
-    documents = documents.withColumn("terms", F.sort_array(signing))
-    others = F.transform(_subsets(seed), lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
+    documents = _with_subsets(documents.withColumn("terms", F.sort_array(signing)), seed)
+    others = F.transform("subsets", lambda terms: F.when(F.size(terms) > 0, F.xxhash64(terms)))
     signed = documents.withColumn("fingerprint", F.concat(F.array(F.xxhash64("terms")), others))
     repeated = signed.withColumn("copy", F.expr("explode(sequence(1, copies))"))
     return restored(repeated, kept, "fingerprint")
@@ -114,9 +116,33 @@ def _terms(text: ColumnOrName) -> Column:
     return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
-def _subsets(seed: int) -> Column:
-    """The ``terms`` within each subset. Every halving goes by another random bit of the hashes."""
-    bits = random.Random(seed).sample(range(64), SUBSETS_PER_SIZE * HALVINGS)
+def _with_subsets(documents: DataFrame, seed: int) -> DataFrame:
+    """Add ``subsets``, the ``terms`` within each. Those of the further halvings come last, by size.
+
+    A series hashes its remaining terms anew, and takes each off at the lowest bit that is set.
+    """
+
+    def further_place(term: Column, series: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(term, series, F.lit(seed)), 1)
+        halvings = F.bit_count(F.bitwise_not(bits).bitwiseAND(bits - 1))
+        return F.struct(term.alias("term"), (halvings * SUBSETS_PER_SIZE + series).alias("place"))
+
+    def placed(rest: Column, series: Column) -> Column:
+        return F.transform(rest, lambda term: further_place(term, series))
+
+    further = """transform(
+        array_repeat(0, coalesce(array_max(remaining.place) + 1, 0)),
+        (unused, number) -> filter(remaining, one -> one.place = number).term)"""
+    return (
+        documents.withColumn("halved", _first_halvings(seed))
+        .withColumn("remaining", F.flatten(F.transform("halved.rest", placed)))
+        .withColumn("subsets", F.concat(F.flatten("halved.taken"), F.expr(further)))
+    )
+
+
+def _first_halvings(seed: int) -> Column:
+    """Per series, the halves ``taken`` off ``terms`` by random bits of theirs, and the ``rest``."""
+    bits = random.Random(seed).sample(range(64), SUBSETS_PER_SIZE * FIRST_HALVINGS)
 
     def series(number: int) -> str:
         return f"""aggregate(
@@ -125,6 +151,6 @@ def _subsets(seed: int) -> Column:
             (so_far, bit) -> (
                 filter(so_far.rest, term -> bit_get(term, bit) = 0) as rest,
                 array_append(so_far.taken, filter(so_far.rest, term -> bit_get(term, bit) = 1))
-                    as taken)).taken"""
+                    as taken))"""
 
-    return F.concat(*(F.expr(series(number)) for number in range(SUBSETS_PER_SIZE)))
+    return F.array(*(F.expr(series(number)) for number in range(SUBSETS_PER_SIZE)))

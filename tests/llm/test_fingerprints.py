@@ -57,6 +57,21 @@ def test_likeness_estimates_the_share_of_common_terms(spark):
         assert mean(estimates) == pytest.approx(jaccard, abs=0.07 if 0 < jaccard < 1 else 0)
 
 
+@pytest.mark.parametrize("terms", [30_000, 300_000])
+def test_likeness_is_graded_for_very_long_texts(spark, terms):
+    shifts = [0, terms // 20, terms // 3, terms]
+    texts = [" ".join(f"t{number}" for number in range(shift, shift + terms)) for shift in shifts]
+    docs = documents(spark, list(zip(shifts, texts))).repartition(8, "doc_id")
+    lexicon = spark.range(2 * terms).selectExpr("xxhash64('t' || id) as term")
+    signed = dict(imatch.fingerprints(docs, lexicon).collect())
+    rows = [(shift, signed[0], signed[shift]) for shift in shifts]
+    pairs = spark.createDataFrame(rows, "shift int, one array<bigint>, other array<bigint>")
+    for shift, estimate in pairs.select("shift", imatch.likeness("one", "other")).collect():
+        differing = 2 * shift / (terms + shift)
+        assert differing / 2 <= 1 - estimate <= differing * 2
+        assert (estimate > 0) == (shift < terms)
+
+
 def test_a_text_keeps_its_lexicon_terms_when_its_copies_are_a_third_of_the_rows(spark):
     others = [f"the other{n} {'shared' if n < 8 else ''}" for n in range(60)]
     docs = documents(spark, list(enumerate(["the copied shared"] * 30 + others)))

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelane.clock import RunClock
+from carelane.ingest.extracts import Extract, newest_extracts
+from carelane.ingest.rules import KEYED_FEEDS
 from carelane.jobs.refresh import FeedFailed, refresh
 from carelane.operators.reshape import literal_table, stack
 from carelane.plans.catalog import FACTS, publish_models
+from carelane.session import together
 from carelane.sources.schemas import schema_of
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Snapshot, Warehouse
@@ -44,22 +50,15 @@ def backfill(
     The models of the last successful day are left published.
     """
     done_until = warehouse.snapshot().marks.get(_DONE_UNTIL, "")
-    for day in (day for day in _days(first_day, last_day) if str(day) > done_until):
-        clock, failed_feed = RunClock.at(datetime.combine(day, run_at)), None
-        try:
-            known_then = replace(inputs, until=clock.run_time)
-            refresh(known_then, warehouse, clock, load_until_failure=True)
-        except FeedFailed as failure:
-            failed_feed = failure.feed
-        entry = clock.run_time, "failed" if failed_feed else "completed", failed_feed
-        with warehouse.change() as change:
-            if not failed_feed:
-                for fact in FACTS:
-                    change.keep_as(snapshot_name(fact, day), fact)
-                change.marks[_GOOD_COMMIT] = change.base.number
-                change.marks[_GOOD_RUN_TIME] = str(clock.run_time)
-            change.append(BACKFILL_LOG, literal_table(inputs.spark, [entry], _LOG_SCHEMA))
-            change.marks[_DONE_UNTIL] = str(day)
+    days = [day for day in _days(first_day, last_day) if str(day) > done_until]
+    clocks, extracts = [RunClock.at(datetime.combine(day, run_at)) for day in days], None
+    for clock, following in zip_longest(clocks, clocks[1:]):
+        # Reading extracts changes no table, so the next day's are read while this day is built.
+        _, extracts = together(
+            inputs.spark,
+            partial(_catch_up, inputs, warehouse, clock, extracts),
+            partial(_extracts_as_of, inputs, following),
+        )
     if _GOOD_COMMIT in (marks := warehouse.snapshot().marks):
         clock = RunClock.at(datetime.fromisoformat(marks[_GOOD_RUN_TIME]))
         publish_models(inputs.over(warehouse.snapshot(marks[_GOOD_COMMIT])), clock)
@@ -89,6 +88,32 @@ def trend(stored: Snapshot, first_day: date, last_day: date) -> DataFrame:
     return days.where(F.col("run_date").between(first_day, last_day))
 
 
+def _catch_up(
+    inputs: Tables, warehouse: Warehouse, clock: RunClock, extracts: Mapping[str, Extract] | None
+) -> None:
+    failed_feed = None
+    try:
+        known_then = replace(inputs, until=clock.run_time)
+        refresh(known_then, warehouse, clock, load_until_failure=True, extracts=extracts)
+    except FeedFailed as failure:
+        failed_feed = failure.feed
+    entry = clock.run_time, "failed" if failed_feed else "completed", failed_feed
+    with warehouse.change() as change:
+        if not failed_feed:
+            for fact in FACTS:
+                change.keep_as(snapshot_name(fact, clock.today), fact)
+            change.marks[_GOOD_COMMIT] = change.base.number
+            change.marks[_GOOD_RUN_TIME] = str(clock.run_time)
+        change.append(BACKFILL_LOG, literal_table(inputs.spark, [entry], _LOG_SCHEMA))
+        change.marks[_DONE_UNTIL] = str(clock.today)
+
+
+def _extracts_as_of(inputs: Tables, clock: RunClock | None) -> dict[str, Extract] | None:
+    if clock is None:
+        return None
+    return newest_extracts(replace(inputs, until=clock.run_time)["extract_files"], KEYED_FEEDS)
+
+
 def _days(first_day: date, last_day: date) -> list[date]:
     if last_day < first_day:
         raise ValueError("the last day is before the first")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -19,17 +19,21 @@ from carelane.ingest import loads
 from carelane.ingest.extracts import Extract, newest_extracts
 from carelane.ingest.rules import KEYED_FEEDS
 from carelane.operators.reshape import literal_table
-from carelane.plans import catalog, lookups
-from carelane.session import concurrently
+from carelane.plans import catalog, lookups, machines
+from carelane.session import concurrently, together
+from carelane.sources.partitions import in_months
 from carelane.sources.schemas import schema_of
 from carelane.sources.tables import INPUT_MARK, Tables
 from carelane.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
+_DIARY = "machine_appointments"
+_CAPACITY = "fact_rt_machine_capacity"
+
 # The stages of one group do not read each other's tables, and run side by side.
 LOADS = (*KEYED_FEEDS, loads.CLINIC)
-FROM_STAGING = ("lookups", "fact_oncology_pathway", "fact_rt_machine_capacity")
+FROM_STAGING = ("lookups", "fact_oncology_pathway", _CAPACITY)
 FROM_FACTS = ("fact_rt_pathway",)
 STAGES = (*LOADS, *FROM_STAGING, *FROM_FACTS)
 
@@ -58,17 +62,20 @@ def refresh(
     clock: RunClock,
     stop_after: str | None = None,
     load_until_failure: bool = False,
+    extracts: Mapping[str, Extract] | None = None,
 ) -> dict[str, DataFrame]:
     """Run or resume the refresh of the clock's day, and return the published models by name.
 
     All extracts are checked before any is loaded. If one is missing or rejected, `FeedFailed` is
     raised and no table changes, except that ``load_until_failure`` loads the feeds before it.
     ``stop_after`` names one of `STAGES` after which the run breaks off with `RefreshStopped`.
+    ``extracts`` are the `newest_extracts` of the inputs, if these have been read already.
     """
     stages = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
     with warehouse.change() as change:
         change.marks |= _clock_marks(clock, _REFRESH)
     run = _Run(inputs, warehouse, clock, f"refresh of {clock.today} at {clock.run_time}")
+    run.extracts = extracts
     run.complete(stages, load_until_failure)
     if stop_after:
         raise RefreshStopped(f"stopped after {stop_after}")
@@ -77,7 +84,7 @@ def refresh(
 
 def rebuild(inputs: Tables, warehouse: Warehouse, clock: RunClock) -> dict[str, DataFrame]:
     """Rebuild and publish every model from staging as it stands, without loading any file."""
-    run = _Run(inputs, warehouse, clock, f"rebuild {uuid.uuid4().hex}")
+    run = _Run(inputs, warehouse, clock, f"rebuild {uuid.uuid4().hex}", from_scratch=True)
     run.complete([*FROM_STAGING, *FROM_FACTS])
     return catalog.publish_models(inputs.over(warehouse.snapshot()), clock)
 
@@ -105,12 +112,20 @@ def _marked_clock(warehouse: Warehouse, prefix: str = "") -> RunClock | None:
 class _Run:
     """One attempt at a named run."""
 
-    def __init__(self, inputs: Tables, warehouse: Warehouse, clock: RunClock, name: str):
+    def __init__(
+        self,
+        inputs: Tables,
+        warehouse: Warehouse,
+        clock: RunClock,
+        name: str,
+        from_scratch: bool = False,
+    ):
         self.inputs = inputs
         self.warehouse = warehouse
         self.clock = clock
         self.name = name
-        self.extracts: dict[str, Extract] = {}
+        self.from_scratch = from_scratch
+        self.extracts: Mapping[str, Extract] | None = None
         self.outcomes: list[tuple] = []
 
     def complete(self, stages: Sequence[str], load_until_failure: bool = False) -> None:
@@ -126,15 +141,25 @@ class _Run:
                 earlier = pending[: pending.index(failure.feed)] if load_until_failure else []
                 concurrently(self.inputs.spark, self._commit, earlier)
                 raise failure
-            for group in (LOADS, FROM_STAGING, FROM_FACTS):
-                concurrently(self.inputs.spark, self._commit, filter(pending.__contains__, group))
+            self._commit_groups(pending, LOADS)
+            # No model reads the capacity, so the pathways need not wait for it.
+            others = [stage for stage in pending if stage != _CAPACITY]
+            together(
+                self.inputs.spark,
+                lambda: self._commit_groups(others, FROM_STAGING, FROM_FACTS),
+                lambda: self._commit_groups(pending, [_CAPACITY]),
+            )
         finally:
             outcomes = literal_table(self.inputs.spark, self.outcomes, _RUN_LOG_SCHEMA)
             with self.warehouse.change() as change:
                 change.append(RUN_LOG, outcomes.coalesce(1))
 
+    def _commit_groups(self, pending: Sequence[str], *groups: Sequence[str]) -> None:
+        for group in groups:
+            concurrently(self.inputs.spark, self._commit, filter(pending.__contains__, group))
+
     def _first_failure(self, feeds: Sequence[str]) -> FeedFailed | None:
-        if feeds:
+        if feeds and self.extracts is None:
             self.extracts = newest_extracts(self.inputs["extract_files"], feeds)
         for feed in feeds:
             if feed not in self.extracts:
@@ -159,9 +184,24 @@ class _Run:
         if stage == "lookups":
             lookups.seed_rcr_lookups(change)
             return "seeded"
-        change.replace(stage, catalog.FACTS[stage](tables, self.clock))
+        if stage == _CAPACITY:
+            change.replace(stage, self._capacity(tables))
+            change.note_source(stage, _DIARY)
+        else:
+            change.replace(stage, catalog.FACTS[stage](tables, self.clock))
         return "replaced"
 
+    def _capacity(self, tables: Tables) -> DataFrame:
+        """The whole capacity fact, worked out anew for the months in which the diary has changed.
+
+        A machine-day depends on nothing but its own slots, so the other months' rows still hold.
+        """
+        stale = tables.stored.stale_partitions(_CAPACITY, _DIARY)
+        if self.from_scratch or stale is None:
+            return catalog.FACTS[_CAPACITY](tables, self.clock)
+        renewed = machines.daily_capacity(machines.diary_entries(tables.stored.read(_DIARY, stale)))
+        return renewed.unionByName(tables[_CAPACITY].where(~in_months("appt_date", stale)))
+
     @contextmanager
     def _recording_failure(self, stage: str) -> Iterator[None]:
         try:

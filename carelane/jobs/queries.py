@@ -8,15 +8,30 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from carelane.clock import DEFAULT_CLOCK, RunClock
+from carelane.ingest.rules import MERGE_RULES
 from carelane.jobs.backfill import backfill, trend
 from carelane.jobs.refresh import LOADS, RefreshStopped, rebuild, refresh
 from carelane.jobs.registration import data_dictionary, register
+from carelane.operators.repeats import count_rows
 from carelane.operators.reshape import stack
 from carelane.plans.catalog import FACTS
-from carelane.session import scratch_folder
+from carelane.plans.machines import MACHINE_DAY
+from carelane.plans.rt_events import EPISODE_KEY
+from carelane.session import concurrently, scratch_folder
+from carelane.sources.schemas import STAGING
 from carelane.sources.tables import Tables
 from carelane.sources.warehouse import Warehouse
 
+# For each stored table, columns that tell most of its rows apart.
+_TELLING_COLUMNS = {
+    **{feed: [rule.key] for feed, rule in MERGE_RULES.items()},
+    "rt_referral": EPISODE_KEY,
+    "oncology_clinic": STAGING["oncology_clinic"].names,
+    "fact_oncology_pathway": ["r_number"],
+    "fact_rt_pathway": EPISODE_KEY,
+    "fact_rt_machine_capacity": MACHINE_DAY,
+}
+
 
 def daily_refresh(
     spark: SparkSession,
@@ -44,15 +59,10 @@ def daily_refresh_resume(
     stored = Warehouse(spark, root).snapshot()
 
     def counted(name: str) -> DataFrame:
-        rows = stored.read(name)
-        copies = rows.groupBy(*rows.columns).count()
-        return copies.selectExpr(
-            f"'{name}' as table_name",
-            "zeroifnull(sum(count)) as row_count",
-            "count(*) as distinct_rows",
-        )
-
-    return stack(map(counted, (*LOADS, *FACTS)))
+        counts = count_rows(stored.read(name), _TELLING_COLUMNS[name])
+        return counts.selectExpr(f"'{name}' as table_name", "*")
+
+    return stack(concurrently(spark, counted, (*LOADS, *FACTS)))
 
 
 def warehouse_rebuild(
